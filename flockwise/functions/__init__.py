@@ -1 +1,5 @@
-"""Column expressions, and the small NumPy kernel that runs inside tasks."""
+"""Spark SQL expressions, and the small NumPy kernel that runs inside tasks.
+
+Expressions are built as text, for ``selectExpr``, ``where`` and ``F.expr``. Most are repeated for every feature,
+and each ``Column`` operator costs several calls into the JVM: seconds per query, before any data is read.
+"""

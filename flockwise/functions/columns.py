@@ -1,18 +1,34 @@
-"""General helpers for building column expressions."""
+"""General helpers for building expressions."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Container, Mapping, Sequence
+from datetime import date
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def named(name: str) -> Column:
-    """The column of exactly this name, even if a CSV header put dots or backticks into it."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quote(name: str) -> str:
+    """The column of exactly this name, whatever characters a CSV header put into it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def string(text: str) -> str:
+    """A string constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double(value: float | None) -> str:
+    """A double constant with exactly this value, or null."""
+    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+
+
+def timestamp(moment: date) -> str:
+    """A zone-less timestamp constant; midnight for a date."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
 def literal(value: Any, data_type: str) -> Column:
@@ -20,30 +36,39 @@ def literal(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def evaluated_once(struct: Column) -> Column:
-    """The fields of a costly struct as columns.
+def columns_except(rows: DataFrame, names: Container[str]) -> list[str]:
+    """The quoted names of all other columns."""
+    return [quote(name) for name in rows.columns if name not in names]
+
+
+def compute_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns by expressions that are too costly to evaluate twice.
 
-    Catalyst copies a projected expression into every filter that uses it, but does not look inside a
+    Catalyst copies a projected expression into every filter that uses it, but does not look through a
     generator. Filters on other columns still reach the scan.
     """
-    return F.inline(F.array(struct))
+    others = columns_except(rows, expressions)
+    computed = rows.selectExpr(*others, *[f"{sql} AS {quote(name)}" for name, sql in expressions.items()])
+    return computed.selectExpr(*others, f"inline(array(struct({', '.join(map(quote, expressions))})))")
+
+
+def add_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns, through a generator for the reason given at ``compute_once``."""
+    return rows.select("*", F.inline(F.array(struct)))
 
 
-def row_per_feature(features: Sequence[str], fields: Callable[[str], Mapping[str, Column]]) -> Column:
-    """Turn a wide row into one row per feature: its name as ``feature``, and the columns that ``fields`` gives."""
-    rows = [
-        F.struct(F.lit(name).alias("feature"), *[value.alias(field) for field, value in fields(name).items()])
-        for name in features
-    ]
-    return F.inline(F.array(*rows))
+def row_per_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Turn one struct column per feature into rows: the other columns, ``feature`` and the struct's fields."""
+    others = columns_except(rows, features)
+    return rows.unpivot(others, list(map(quote, features)), "feature", "_fields").select(*others, "feature", "_fields.*")
 
 
-def uniform(*keys: Column | int) -> Column:
+def uniform(*keys: str | int) -> str:
     """A repeatable draw from [0, 1) that depends on the keys alone, not on row order, partitions or retries."""
-    digest = F.xxhash64(*[F.lit(key).cast("bigint") for key in keys])
-    return F.shiftrightunsigned(digest, 11) * 2.0**-53
+    digest = f"xxhash64({', '.join(f'bigint({key})' for key in keys)})"
+    return f"(shiftrightunsigned({digest}, 11) * {double(2.0**-53)})"
 
 
-def period_start(moment: str, period: str = "month") -> Column:
-    """The first day of a timestamp's calendar month or quarter. Zone-less timestamps stay zone-less."""
-    return F.trunc(F.col(moment).cast("date"), period)
+def period_start(moment: str, period: str = "month") -> str:
+    """The first day of a timestamp's calendar month or quarter. No time zone is applied to a zone-less one."""
+    return f"trunc(date({moment}), {string(period)})"

@@ -6,11 +6,6 @@ characters as padding, and turns ``1e999`` into infinity.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Decimal or exponent notation with optional padding. In Java patterns \s and \d are ASCII only.
 # Possessive quantifiers keep matching linear in the length of a junk cell.
 _NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
@@ -19,35 +14,35 @@ _NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
 NEGLIGIBLE = 1e-9
 
 
-def parse_number(cell: Column) -> Column:
+def parse_number(cell: str) -> str:
     """The cell as a finite double, or null."""
-    value = F.when(cell.rlike(rf"\A{_NUMBER}\z"), cell.try_cast("double"))
+    value = rf"CASE WHEN {cell} RLIKE r'\A{_NUMBER}\z' THEN try_cast({cell} AS DOUBLE) END"
     # Infinity minus itself is NaN. Using the value twice in the condition also makes Spark compute it only once.
-    return F.when(value - value == 0, value)
+    return f"CASE WHEN {value} - {value} = 0 THEN {value} END"
 
 
-def parse_vector(text: Column) -> Column:
+def parse_vector(text: str) -> str:
     """Comma-separated numbers as an array of finite doubles, or null if any cell is something else."""
-    values = F.when(text.rlike(rf"\A{_NUMBER}(?:,{_NUMBER})*+\z"), F.split(text, ",").try_cast("array<double>"))
-    return F.when(F.greatest(F.array_max(values), -F.array_min(values)) < math.inf, values)
+    all_numbers = rf"{text} RLIKE r'\A{_NUMBER}(?:,{_NUMBER})*+\z'"
+    values = f"CASE WHEN {all_numbers} THEN try_cast(split({text}, ',') AS ARRAY<DOUBLE>) END"
+    return f"CASE WHEN greatest(array_max({values}), -array_min({values})) < double('inf') THEN {values} END"
 
 
-def parse_count(cell: Column) -> Column:
+def parse_count(cell: str) -> str:
     """ASCII digits, perhaps between spaces, as a positive 32-bit integer, or null."""
-    value = F.when(cell.rlike(r"\A *+\d++ *+\z"), F.trim(cell).try_cast("int"))
-    return F.when(value > 0, value)
+    return rf"CASE WHEN {cell} RLIKE r'\A *+0*+[1-9]\d*+ *+\z' THEN try_cast({cell} AS INT) END"
 
 
-def is_missing(cell: Column) -> Column:
+def is_missing(cell: str) -> str:
     """Whether a cell says that there is no value: null, blank or ``NA``."""
-    return cell.isNull() | cell.rlike(r"\A\s*+(?:NA)?+\s*+\z")
+    return rf"({cell} IS NULL OR {cell} RLIKE r'\A\s*+(?:NA)?+\s*+\z')"
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(value: str) -> str:
     """False for null, NaN and the infinities. Spark orders NaN above infinity."""
-    return value.isNotNull() & (value > -math.inf) & (value < math.inf)
+    return f"({value} IS NOT NULL AND abs({value}) < double('inf'))"
 
 
-def snap_to_zero(value: Column) -> Column:
+def snap_to_zero(value: str) -> str:
     """Zero where a value differs from it by floating-point residue only."""
-    return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
+    return f"if(abs({value}) < {NEGLIGIBLE}D, 0D, {value})"

@@ -1,9 +1,8 @@
-"""Column expressions over ``array<double>`` vectors."""
+"""Expressions over ``array<double>`` vectors."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,44 +10,54 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from flockwise.functions.columns import quote
 from flockwise.functions.geometry import as_matrix
+from flockwise.functions.numbers import is_finite
 
 # Up to this width a distance is spelled out term by term, which keeps it inside generated code.
 _MAX_UNROLLED_WIDTH = 32
 
 
-def is_vector(vector: Column, width: int) -> Column:
+def is_vector(vector: str, width: int) -> str:
     """Whether an array holds exactly ``width`` values, all of them finite."""
-    return (F.size(vector) == width) & F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
+    extremes = f"{is_finite(f'array_min({vector})')} AND {is_finite(f'array_max({vector})')}"
+    # Looking for a value that is not there gives null, rather than false, if the array holds a null.
+    has_no_null = f"array_contains({vector}, double('inf')) IS NOT NULL"
+    return f"(size({vector}) = {width:d} AND {extremes} AND {has_no_null})"
 
 
-def distance(left: Column, right: Column, dims: int) -> Column:
+def distance(left: str, right: str, dims: int) -> str:
     """The Euclidean distance over the first ``dims`` dimensions, with squares added from left to right."""
     if dims > _MAX_UNROLLED_WIDTH:
-        gaps = F.zip_with(F.slice(left, 1, dims), F.slice(right, 1, dims), lambda a, b: a - b)
-        return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    gaps = [left[dim] - right[dim] for dim in range(dims)]
-    return F.sqrt(sum((gap * gap for gap in gaps), F.lit(0.0)))
+        gaps = f"zip_with(slice({left}, 1, {dims}), slice({right}, 1, {dims}), (a, b) -> a - b)"
+        return f"sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap * gap))"
+    gaps = [f"({left}[{dim}] - {right}[{dim}])" for dim in range(dims)]
+    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
 
 
-def unpack(vector: str, names: Sequence[str]) -> list[Column]:
-    """The elements of a vector column as named columns."""
-    return [F.col(vector)[dim].alias(name) for dim, name in enumerate(names)]
+def pack(values: Iterable[str]) -> str:
+    """Some expressions as one array."""
+    return f"array({', '.join(values)})"
+
+
+def unpack(vector: str, names: Sequence[str]) -> list[str]:
+    """The elements of a vector as named columns."""
+    return [f"{vector}[{dim}] AS {quote(name)}" for dim, name in enumerate(names)]
 
 
 def vectorized(
-    compute: Callable[[np.ndarray], pa.Array], width: int, result: DataType | str, vector: Column | str = "features"
+    compute: Callable[[np.ndarray], pa.Array], width: int, result: DataType | str, vector: str = "features"
 ) -> Column:
     """Apply a function to the matrix that each Arrow batch of a vector column forms."""
 
     def measure_points(vectors: pa.Array) -> pa.Array:
         return compute(as_matrix(vectors, width))
 
-    return F.arrow_udf(measure_points, result)(vector)
+    return F.arrow_udf(measure_points, result)(F.expr(vector))
 
 
 def per_point(
-    compute: Callable[[np.ndarray], Sequence[pa.Array]], width: int, fields: str, vector: Column | str = "features"
+    compute: Callable[[np.ndarray], Sequence[pa.Array]], width: int, fields: str, vector: str = "features"
 ) -> Column:
     """``vectorized`` for a function that gives several columns, which become the ``fields`` of a struct."""
     struct = StructType.fromDDL(fields)

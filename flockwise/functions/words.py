@@ -1,23 +1,19 @@
-"""Column expressions that cut text into lines and tokens."""
+"""Expressions that cut text into lines and tokens."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 _LINE_BREAK = r"\r\n|\n|\r"
 
 
-def split_lines(text: Column) -> Column:
+def split_lines(text: str) -> str:
     """The lines of a text, as a file reader sees them: a final break starts no new line. Null for an empty text."""
-    return F.when(text != "", F.split(F.regexp_replace(text, rf"(?:{_LINE_BREAK})\z", ""), _LINE_BREAK))
+    return rf"if({text} = '', NULL, split(regexp_replace({text}, r'(?:{_LINE_BREAK})\z', ''), r'{_LINE_BREAK}'))"
 
 
-def split_tokens(line: Column) -> Column:
+def split_tokens(line: str) -> str:
     """The pieces of a line between single spaces.
 
     Empty pieces count, except at the end of the line. So an empty line is one empty token, and a line of
     nothing but spaces has no tokens, which is given as null.
     """
-    trimmed = F.rtrim(line)
-    return F.when((trimmed != "") | (line == ""), F.split(trimmed, " "))
+    return f"if(rtrim({line}) = '' AND {line} != '', NULL, split(rtrim({line}), ' '))"

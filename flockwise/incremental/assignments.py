@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from flockwise.incremental.months import loaded_in, months_of
 from flockwise.operators.scoring import Scorer
 from flockwise.session import cached
 from flockwise.sources.keyed_table import KeyedTable
@@ -32,13 +32,19 @@ class AssignmentTable:
             spark, f"{folder}/quarantine", f"{_VERSION}, first_bad string, cells array<string>", ["flight_id", "loaded_at"]
         )
 
-    def merge(self, delivery: DataFrame) -> None:
-        """Score a delivery of raw flights and merge it into the table."""
-        scored = self._scorer.score(delivery)
-        with cached(scored.select("flight_id", "loaded_at", "cluster_id", "dist", "first_bad", "cells")) as rows:
-            is_valid = F.col("first_bad").isNull()
-            self._quarantine.upsert(rows.where(~is_valid))
-            self._flights.upsert(rows.withColumn("is_valid", is_valid))
+    def merge(self, deliveries: DataFrame) -> None:
+        """Score raw flights, and merge each month's delivery into the table as a commit of its own.
+
+        The input is read once, however many months it spans.
+        """
+        scored = self._scorer.score(deliveries).selectExpr(
+            "flight_id", "loaded_at", "first_bad IS NULL AS is_valid", "cluster_id", "dist", "first_bad", "cells"
+        )
+        # In load order, the cache can skip the batches of other months by their minimum and maximum.
+        with cached(scored.sortWithinPartitions("loaded_at")) as rows:
+            self._quarantine.upsert(rows.where("NOT is_valid"))
+            for month in months_of(rows):
+                self._flights.upsert(rows.where(loaded_in(month)))
 
     def read(self) -> DataFrame:
         """``(flight_id, loaded_at, cluster_id, dist)`` for every flight whose latest version is valid."""

@@ -2,43 +2,37 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flockwise.functions.columns import period_start
+from flockwise.functions.columns import period_start, timestamp
 from flockwise.session import collect_bounded
 
+LOAD_MONTH = period_start("loaded_at")
+
 
 def months_of(rows: DataFrame) -> list[date]:
     """The first days of the months in which rows were loaded, in order."""
-    starts = rows.select(period_start("loaded_at").alias("start")).distinct()
+    starts = rows.selectExpr(f"{LOAD_MONTH} AS start").distinct()
     return sorted(collect_bounded(starts, "months")["start"].to_pylist())
 
 
-def period_number(period: str) -> Column:
+def period_number(period: str) -> str:
     """A row's month or quarter of loading as a cohort number: ``date.toordinal`` of its first day."""
-    return F.unix_date(period_start("loaded_at", period)) + date(1970, 1, 1).toordinal()
+    return f"unix_date({period_start('loaded_at', period)}) + {date(1970, 1, 1).toordinal()}"
 
 
-def loaded_in(*months: date) -> Column:
+def loaded_in(*months: date) -> str:
     """Whether a row was loaded in one of these months, as ranges that a Parquet scan can skip by."""
     ranges: list[list[date]] = []
     for month in sorted(months):
         if not ranges or ranges[-1][1] != month:
             ranges.append([month, month])
         ranges[-1][1] = (month + timedelta(days=31)).replace(day=1)
-    loaded_at = F.col("loaded_at")
-    inside = [(loaded_at >= _midnight(first)) & (loaded_at < _midnight(end)) for first, end in ranges]
-    return reduce(operator.or_, inside, F.lit(False))
-
-
-def _midnight(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    inside = [f"loaded_at >= {timestamp(first)} AND loaded_at < {timestamp(end)}" for first, end in ranges]
+    return f"({' OR '.join(inside) or 'FALSE'})"
 
 
 def require_later(new_months: Iterable[date], merged: Sequence[date]) -> None:

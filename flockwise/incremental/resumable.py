@@ -69,7 +69,7 @@ class ResumableFit:
 
     def log(self) -> DataFrame:
         """One row per completed iteration: surviving centers, shift, and the cost at the new means."""
-        return self._log.table(_LOG).withColumn("shift", snap_to_zero(F.col("shift")))
+        return self._log.table(_LOG).withColumn("shift", F.expr(snap_to_zero("shift")))
 
     def centers(self) -> DataFrame:
         """The final ``(cluster_id, center)`` rows; none until the fit has ended."""

@@ -9,11 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockwise.functions.columns import named, period_start
-from flockwise.incremental.months import loaded_in, require_later
+from flockwise.incremental.months import LOAD_MONTH, loaded_in, require_later
 from flockwise.operators.features import valid_rows
-from flockwise.operators.scaling import FeatureStats, describe
-from flockwise.session import collect_bounded
+from flockwise.operators.scaling import FeatureStats, fit_stats_by
 from flockwise.sources.journal import Journal
 
 _STATS = "struct<n bigint, mean_value double, std_value double, min_value double, max_value double>"
@@ -33,15 +31,11 @@ class StatsHistory:
         merged into the stored version before it.
         """
         merged = [date.fromisoformat(name) for name in self._versions.names()]
-        rows = valid_rows(deliveries.where(~loaded_in(*merged)), self._features)
-        summary = rows.groupBy(period_start("loaded_at").alias("month")).agg(
-            F.array(*[describe(named(name)) for name in self._features]).alias("stats")
-        )
-        by_month = {row["month"]: row["stats"] for row in collect_bounded(summary, "months").to_pylist()}
+        rows = valid_rows(deliveries.where(f"NOT {loaded_in(*merged)}"), self._features)
+        by_month = fit_stats_by(rows, LOAD_MONTH, self._features)
         require_later(by_month, merged)
         for month in sorted(by_month):
-            pairs = zip(self.current().items(), by_month[month], strict=True)
-            stats = {name: asdict(so_far.merged(FeatureStats(**new))) for (name, so_far), new in pairs}
+            stats = {name: asdict(so_far.merged(by_month[month][name])) for name, so_far in self.current().items()}
             self._versions.save(month.isoformat(), {"month_start": month.isoformat(), "stats": stats})
         return sorted(by_month)
 

@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flockwise.functions.columns import period_start
+from flockwise.functions.columns import quote
 from flockwise.functions.numbers import snap_to_zero
-from flockwise.incremental.months import loaded_in, require_later
+from flockwise.functions.vectors import pack
+from flockwise.incremental.months import LOAD_MONTH, loaded_in, require_later
 from flockwise.operators.scoring import Scorer
 from flockwise.session import cached, collect_bounded
 from flockwise.sources.journal import Journal
@@ -35,8 +36,8 @@ class TotalsHistory:
         """Merge the raw flights of one or more whole months, and return the months that were new."""
         stored = map(date.fromisoformat, self._versions.names())
         merged = [month for month in stored if self._ledger.has_batch(month.toordinal())]
-        scored = self._scorer.score(deliveries.where(~loaded_in(*merged))).select(
-            "flight_id", "loaded_at", "cluster_id", "features", period_start("loaded_at").alias("month")
+        scored = self._scorer.score(deliveries.where(f"NOT {loaded_in(*merged)}")).selectExpr(
+            "flight_id", "loaded_at", "cluster_id", "features", f"{LOAD_MONTH} AS month"
         )
         with cached(newest_per_key(scored, ["flight_id", "month"], ["loaded_at"])) as arrivals:
             changes = defaultdict(list)
@@ -59,11 +60,11 @@ class TotalsHistory:
         entries = history.withColumn("replaced_in", replaced_in).selectExpr(
             "cluster_id", "features", "stack(2, month, 1, replaced_in, -1) AS (month, sign)"
         )
-        sums = [F.sum(F.col("sign") * F.col("features")[dim]) for dim in range(self._scorer.centers.width)]
+        sums = pack(f"sum(sign * features[{dim}])" for dim in range(self._scorer.centers.width))
         return (
             entries.where(F.col("month").isNotNull())
             .groupBy("month", "cluster_id")
-            .agg(F.sum("sign").alias("n"), F.array(*sums).alias("sums"))
+            .agg(F.sum("sign").alias("n"), F.expr(sums).alias("sums"))
         )
 
     def _add_version(self, month: date, changes: list[dict]) -> None:
@@ -82,5 +83,5 @@ class TotalsHistory:
         """``(month_start, cluster_id, n)`` and the mean of each scaled feature, for the non-empty clusters."""
         clusters = "array<struct<cluster_id bigint, n bigint, sums array<double>>>"
         rows = self._versions.table(f"month_start date, clusters {clusters}").select("month_start", F.inline("clusters"))
-        means = [snap_to_zero(F.col("sums")[dim] / F.col("n")).alias(name) for dim, name in enumerate(self._scorer.stats)]
-        return rows.select("month_start", "cluster_id", "n", *means)
+        means = [f"{snap_to_zero(f'sums[{dim}] / n')} AS {quote(name)}" for dim, name in enumerate(self._scorer.stats)]
+        return rows.selectExpr("month_start", "cluster_id", "n", *means)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions import geometry
-from flockwise.functions.columns import evaluated_once, literal
+from flockwise.functions.columns import add_fields, literal
 from flockwise.functions.numbers import snap_to_zero
 from flockwise.functions.vectors import distance, per_point, vectorized
 from flockwise.operators.centers import Centers
@@ -26,7 +26,7 @@ def _no_hits(count: int) -> list[pa.Array]:
     return [pa.nulls(count, pa.int64()), pa.nulls(count, pa.float64())]
 
 
-def nearest_center(features: Column | str, centers: Centers) -> Column:
+def nearest_center(features: str, centers: Centers) -> Column:
     """``struct<cluster_id, dist>`` of a vector's nearest center, with ties going to the lowest id.
 
     Both fields are null if a feature is null or not finite, or if there are no centers.
@@ -46,12 +46,12 @@ def nearest_center(features: Column | str, centers: Centers) -> Column:
 
 def label_rows(rows: DataFrame, centers: Centers) -> DataFrame:
     """Add ``cluster_id`` and ``dist`` to every row. They are null for rows that cannot be placed."""
-    return rows.select("*", evaluated_once(nearest_center("features", centers)))
+    return add_fields(rows, nearest_center("features", centers))
 
 
 def assign(points: DataFrame, centers: Centers) -> DataFrame:
     """The points that belong to a cluster, with its ``cluster_id`` and the ``dist`` to its center."""
-    return label_rows(points, centers).where(F.col("cluster_id").isNotNull())
+    return label_rows(points, centers).where("cluster_id IS NOT NULL")
 
 
 def assign_per_config(points: DataFrame, center_sets: Mapping[int, Centers], width: int) -> DataFrame:
@@ -89,8 +89,8 @@ def assign_with_margin(points: DataFrame, centers: Centers) -> DataFrame:
         return winner + _hits(centers, second, centers.distances(points, second))
 
     fields = "cluster_id bigint, dist double, second_cluster_id bigint, second_dist double"
-    ranked = points.select("*", evaluated_once(per_point(compute, centers.width, fields)))
-    return ranked.where(F.col("cluster_id").isNotNull()).withColumn("margin", F.col("second_dist") - F.col("dist"))
+    ranked = add_fields(points, per_point(compute, centers.width, fields))
+    return ranked.where("cluster_id IS NOT NULL").withColumn("margin", F.col("second_dist") - F.col("dist"))
 
 
 def assign_by_known_features(rows: DataFrame, centers: Centers) -> DataFrame:
@@ -110,8 +110,7 @@ def assign_by_known_features(rows: DataFrame, centers: Centers) -> DataFrame:
         dist = geometry.distances(points, vectors[labels], skip_missing=True)
         return [pa.array(n_known), *_hits(centers, labels, dist, n_known == 0)]
 
-    placed = per_point(compute, centers.width, "n_known int, cluster_id bigint, dist double")
-    return rows.select("*", evaluated_once(placed))
+    return add_fields(rows, per_point(compute, centers.width, "n_known int, cluster_id bigint, dist double"))
 
 
 def distances_to_all(points: DataFrame, centers: Centers) -> DataFrame:
@@ -121,7 +120,7 @@ def distances_to_all(points: DataFrame, centers: Centers) -> DataFrame:
         [{"cluster_id": cluster_id, "center": center} for cluster_id, center in rows],
         "array<struct<cluster_id bigint, center array<double>>>",
     )
-    dist = distance(F.col("features"), F.col("center"), centers.dims or centers.width)
+    dist = F.expr(distance("features", "center", centers.dims or centers.width))
     return points.select("*", F.inline(every_center)).withColumn("dist", dist).drop("center")
 
 
@@ -131,8 +130,6 @@ def join_new_means(points: DataFrame, fit: Fit) -> DataFrame:
     Points are not assigned again, even if another mean has come nearer. The broadcast side has a row per center.
     """
     means = local_table(points.sparkSession, fit.clusters(), "cluster_id bigint, mean array<double>, cluster_n bigint")
-    dist = distance(F.col("features"), F.col("mean"), fit.centers.dims or fit.centers.width)
-    joined = assign(points, fit.previous).drop("dist").join(F.broadcast(means), "cluster_id")
-    return joined.select(*points.columns, "cluster_id", "cluster_n", dist.alias("dist")).withColumn(
-        "dist", snap_to_zero(F.col("dist"))
-    )
+    dist = F.expr(distance("features", "mean", fit.centers.dims or fit.centers.width))
+    joined = assign(points, fit.previous).join(F.broadcast(means), "cluster_id").withColumn("dist", dist)
+    return joined.withColumn("dist", F.expr(snap_to_zero("dist"))).drop("mean")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.functions import geometry
-from flockwise.functions.columns import evaluated_once
+from flockwise.functions.columns import add_fields
 from flockwise.functions.vectors import per_point
 from flockwise.operators.blocks import PointBlocks
 from flockwise.operators.spread_seeding import overall_mean
@@ -126,7 +126,7 @@ def assign_leaves(points: DataFrame, tree: ClusterTree) -> DataFrame:
         labels = tree.label(matrix)
         return [pa.array(paths).take(labels), pa.array(geometry.distances(matrix, means[labels]))]
 
-    return points.select("*", evaluated_once(per_point(compute, means.shape[1], "path string, dist double")))
+    return add_fields(points, per_point(compute, means.shape[1], "path string, dist double"))
 
 
 def tree_table(spark: SparkSession, tree: ClusterTree) -> DataFrame:

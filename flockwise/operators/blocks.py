@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,17 +85,20 @@ class PointBlocks:
 
 
 def scan_blocks(
-    points: DataFrame, width: int, *, id_column: str | None = None, cohort: Column | None = None
+    points: DataFrame, width: int, *, id_column: str | None = None, cohort: str | None = None
 ) -> PointBlocks:
-    """Blocks that are read from their source on every pass: the cheaper choice for one or two passes."""
-    ids = [F.col(id_column).cast("bigint").alias("id")] if id_column else []
-    frame = points.select("features", (F.lit(0) if cohort is None else cohort).cast("bigint").alias("cohort"), *ids)
+    """Blocks that are read from their source on every pass: the cheaper choice for one or two passes.
+
+    ``cohort`` is an integer expression that numbers the cohorts. Without it all points are in cohort 0.
+    """
+    ids = [f"bigint({id_column}) AS id"] if id_column else []
+    frame = points.selectExpr("features", f"bigint({cohort or 0}) AS cohort", *ids)
     return PointBlocks(frame if cohort is None else frame.sortWithinPartitions("cohort"), width, _blocks_from_rows)
 
 
 @contextmanager
 def cached_blocks(
-    points: DataFrame, width: int, *, id_column: str | None = None, cohort: Column | None = None
+    points: DataFrame, width: int, *, id_column: str | None = None, cohort: str | None = None
 ) -> Iterator[PointBlocks]:
     """Blocks that stay cached on the executors for the length of a ``with`` block.
 

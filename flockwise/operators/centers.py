@@ -75,7 +75,7 @@ def load_center_sets(table: DataFrame, width: int) -> dict[int, Centers]:
 
     Centers without exactly ``width`` finite values are ignored, and so are configurations left without any.
     """
-    usable = table.where(is_vector(F.col("center"), width)).select("config_id", "cluster_id", "center")
+    usable = table.where(is_vector("center", width)).select("config_id", "cluster_id", "center")
     rows = collect_bounded(usable, "centers", MAX_MODEL_VALUES // width)
     rows = rows.sort_by([("config_id", "ascending"), ("cluster_id", "ascending")])
     ids, vectors = rows["cluster_id"].to_numpy().astype(np.int64), geometry.as_matrix(rows["center"], width)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from flockwise.functions.columns import evaluated_once, named, row_per_feature
+from flockwise.functions.columns import columns_except, compute_once, quote, row_per_feature, string
 from flockwise.functions.numbers import is_finite, is_missing, parse_number, parse_vector
+from flockwise.functions.vectors import pack
 
 
 def select_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -19,13 +17,16 @@ def select_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str
     wanted = [*keep, *features]
     if absent := [name for name in wanted if name.lower() not in available]:
         raise ValueError(f"the input has no column {', '.join(absent)}")
-    return rows.select(*[named(available[name.lower()]).alias(name) for name in wanted])
+    return rows.selectExpr(*[f"{quote(available[name.lower()])} AS {quote(name)}" for name in wanted])
 
 
 def parse_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the text in the feature columns by doubles, or by null where it is not a finite number."""
-    others = [named(column) for column in rows.columns if column not in features]
-    return rows.select(*others, evaluated_once(F.struct(*[parse_number(named(name)).alias(name) for name in features])))
+    return compute_once(rows, {name: parse_number(quote(name)) for name in features})
+
+
+def _first_bad(features: Sequence[str]) -> str:
+    return f"CASE {' '.join(f'WHEN {quote(name)} IS NULL THEN {string(name)}' for name in features)} END"
 
 
 def cast_features(rows: DataFrame, features: Sequence[str], *, strict: bool = False) -> DataFrame:
@@ -33,12 +34,8 @@ def cast_features(rows: DataFrame, features: Sequence[str], *, strict: bool = Fa
 
     With ``strict``, a bad cell raises ``ValueError`` with the name of its column.
     """
-    is_bad = {name: named(name).isNull() for name in features}
-    typed = parse_features(rows, features).select(
-        "*",
-        reduce(operator.add, [bad.cast("int") for bad in is_bad.values()]).alias("n_bad"),
-        F.coalesce(*[F.when(bad, name) for name, bad in is_bad.items()]).alias("first_bad"),
-    )
+    n_bad = " + ".join(f"int({quote(name)} IS NULL)" for name in features)
+    typed = parse_features(rows, features).selectExpr("*", f"{n_bad} AS n_bad", f"{_first_bad(features)} AS first_bad")
     if strict and (bad_row := typed.where("n_bad > 0").select("first_bad").first()):
         raise ValueError(f"column {bad_row.first_bad} holds a cell that is not a finite number")
     return typed
@@ -46,24 +43,28 @@ def cast_features(rows: DataFrame, features: Sequence[str], *, strict: bool = Fa
 
 def screen(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Parse the features, and keep what a quarantine needs: an invalid row's ``first_bad`` and its raw ``cells``."""
-    typed = cast_features(rows.withColumn("cells", F.array(*map(named, features))), features).drop("n_bad")
-    return typed.withColumn("cells", F.when(F.col("first_bad").isNotNull(), F.col("cells")))
+    typed = parse_features(rows.selectExpr("*", f"{pack(map(quote, features))} AS _cells"), features)
+    return typed.selectExpr(
+        *columns_except(typed, ["_cells"]),
+        f"{_first_bad(features)} AS first_bad",
+        f"if({_first_bad(features)} IS NULL, NULL, _cells) AS cells",
+    )
 
 
 def valid_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The rows whose feature cells are all numbers, with these as doubles."""
-    return parse_features(rows, features).where(reduce(operator.and_, [named(name).isNotNull() for name in features]))
+    return parse_features(rows, features).dropna(subset=list(map(quote, features)))
 
 
-def all_finite(features: Sequence[str]) -> Column:
-    """Whether a row of doubles can be a point. As a filter, this is pushed into a Parquet scan."""
-    return reduce(operator.and_, [is_finite(named(name)) for name in features])
+def all_finite(features: Sequence[str]) -> str:
+    """Whether a row of doubles can be a point."""
+    return f"({' AND '.join(is_finite(quote(name)) for name in features)})"
 
 
 def assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Pack the feature columns into the vector column ``features``."""
-    others = [named(column) for column in rows.columns if column not in features]
-    return rows.select(*others, F.array(*map(named, features)).cast("array<double>").alias("features"))
+    vector = pack(f"double({quote(name)})" for name in features)
+    return rows.selectExpr(*columns_except(rows, features), f"{vector} AS features")
 
 
 def finite_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -73,21 +74,19 @@ def finite_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def assemble_lines(lines: DataFrame) -> DataFrame:
     """Add ``features``: the comma-separated numbers of ``line``, however many, or null if any cell is no number."""
-    return lines.select("*", evaluated_once(F.struct(parse_vector(F.col("line")).alias("features"))))
+    return compute_once(lines, {"features": parse_vector("line")})
 
 
 def quality_report(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature of a raw table: how many cells are numbers, missing or malformed, and the numbers' range."""
-    cells = rows.select(row_per_feature(features, lambda name: {"cell": named(name)}))
-    value = F.col("value")
-    parsed = cells.select("*", evaluated_once(F.struct(parse_number(F.col("cell")).alias("value"))))
-    n_rows, n_number, n_missing = F.count("*"), F.count(value), F.count_if(value.isNull() & is_missing(F.col("cell")))
-    return parsed.groupBy("feature").agg(
-        n_rows.alias("n_rows"),
-        n_number.alias("n_number"),
-        n_missing.alias("n_missing"),
-        (n_rows - n_number - n_missing).alias("n_malformed"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.avg(value).alias("mean_value"),
-    )
+    numbers = {f"_number{place}": parse_number(quote(name)) for place, name in enumerate(features)}
+
+    def profile(cell: str, number: str) -> str:
+        n_missing = f"count_if({number} IS NULL AND {is_missing(cell)})"
+        return f"""struct(
+            count(*) AS n_rows, count({number}) AS n_number, {n_missing} AS n_missing,
+            count(*) - count({number}) - {n_missing} AS n_malformed,
+            min({number}) AS min_value, max({number}) AS max_value, avg({number}) AS mean_value) AS {cell}"""
+
+    profiles = compute_once(rows, numbers).selectExpr(*map(profile, map(quote, features), numbers))
+    return row_per_feature(profiles, features)

@@ -10,10 +10,10 @@ from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flockwise.functions.columns import uniform
+from flockwise.functions.columns import double, uniform
 from flockwise.functions.numbers import NEGLIGIBLE
+from flockwise.functions.vectors import pack
 from flockwise.operators.blocks import cached_blocks
 from flockwise.operators.centers import Centers, load_center_sets
 from flockwise.operators.lloyd import StopRule, fit_many
@@ -42,8 +42,9 @@ def gap_curve(
     fitted for every k in the same passes; only the data, where a bad start matters, gets restarts. The chosen
     k is the smallest whose gap is within a standard error of the next one's, or else the largest.
     """
-    spark, values = points.sparkSession, [F.col("features")[dim] for dim in range(width)]
-    total, lows, highs = points.agg(F.count("*"), F.array(*map(F.min, values)), F.array(*map(F.max, values))).first()
+    spark = points.sparkSession
+    corners = [pack(f"{extreme}(features[{dim}])" for dim in range(width)) for extreme in ("min", "max")]
+    total, lows, highs = points.selectExpr("count(*)", *corners).first()
     ks = sorted({k for k in ks if k <= total})
     if not ks:
         return local_table(spark, [], _SCHEMA)
@@ -56,7 +57,7 @@ def gap_curve(
         for k in ks
     ]
     cohorts, starts = (dict(enumerate(column)) for column in zip(*runs, strict=True))
-    with cached_blocks(_with_noise(points, lows, highs, noise_sets, seed), width, cohort=F.col("cohort")) as blocks:
+    with cached_blocks(_with_noise(points, lows, highs, noise_sets, seed), width, cohort="cohort") as blocks:
         fits = fit_many(blocks, starts, COST_SETTLED, cohorts=cohorts)
 
     data_costs, noise_costs = defaultdict(list), defaultdict(list)
@@ -68,13 +69,12 @@ def gap_curve(
 
 def _with_noise(points: DataFrame, lows: list[float], highs: list[float], noise_sets: int, seed: int) -> DataFrame:
     """The points as cohort 0, and beside each of them one uniform point for every further cohort."""
-    cohort = F.col("cohort")
-    noise = [
-        low + (high - low) * uniform(seed, cohort, dim, F.col("point_id"))
+    noise = pack(
+        f"{double(low)} + {double(high - low)} * {uniform(seed, 'cohort', dim, 'point_id')}"
         for dim, (low, high) in enumerate(zip(lows, highs, strict=True))
-    ]
-    copies = points.withColumn("cohort", F.explode(F.sequence(F.lit(0), F.lit(noise_sets))))
-    return copies.select(cohort, F.when(cohort == 0, F.col("features")).otherwise(F.array(*noise)).alias("features"))
+    )
+    copies = points.selectExpr("*", f"explode(sequence(0, {noise_sets:d})) AS cohort")
+    return copies.selectExpr("cohort", f"if(cohort = 0, features, {noise}) AS features")
 
 
 def _gap_rows(data_costs: Mapping[int, list[float]], noise_costs: Mapping[int, list[float]]) -> list[tuple]:

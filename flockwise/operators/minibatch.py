@@ -32,7 +32,7 @@ def fit_minibatch(
     """
     fraction = min(1.0, max(batch_fraction, min_batch_size / max(1, total_points)))
     centers, weights = start, np.zeros(len(start))
-    with cached_blocks(deal_batches(points, updates, fraction, seed), start.width, cohort=F.col("batch")) as blocks:
+    with cached_blocks(deal_batches(points, updates, fraction, seed), start.width, cohort="batch") as blocks:
         for update in range(updates):
             totals = cluster_totals(blocks.only([update]), {0: centers}, coordinates)[0]
             remembered = weights * (update / updates) ** 2
@@ -48,6 +48,6 @@ def deal_batches(points: DataFrame, batches: int, fraction: float, seed: int = D
     """
     per_deal = int(1 / fraction)
     dealt = points.withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(math.ceil(batches / per_deal) - 1))))
-    hand = F.floor(uniform(seed, F.col("deal"), F.col("point_id")) / fraction)
+    hand = F.floor(F.expr(uniform(seed, "deal", "point_id")) / fraction)
     numbered = dealt.where(hand < per_deal).withColumn("batch", F.col("deal") * per_deal + hand)
     return numbered.where(F.col("batch") < batches).drop("deal")

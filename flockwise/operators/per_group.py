@@ -75,7 +75,7 @@ def _fit_large_groups(keyed: DataFrame, keys: Sequence, start: Centers, rule: St
     numbers = local_table(spark, enumerate(keys), f"cohort bigint, large_key {key_type}")
     members = keyed.join(F.broadcast(numbers), F.col("key").eqNullSafe(F.col("large_key")))
     cohorts = {cohort: cohort for cohort in range(len(keys))}
-    with cached_blocks(members, start.width, cohort=F.col("cohort")) as blocks:
+    with cached_blocks(members, start.width, cohort="cohort") as blocks:
         fits = fit_many(blocks, dict.fromkeys(cohorts, start), rule, cohorts=cohorts)
     rows = ((keys[cohort], *cluster, fit.iterations) for cohort, fit in fits.items() for cluster in fit.clusters())
     return local_table(spark, rows, schema)

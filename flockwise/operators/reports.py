@@ -11,46 +11,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flockwise.functions.columns import literal, named, period_start, row_per_feature
+from flockwise.functions.columns import literal, period_start, quote, row_per_feature
+from flockwise.functions.vectors import pack
 from flockwise.operators.order_statistics import Search, order_statistics
-from flockwise.operators.scaling import FeatureStats, describe
+from flockwise.operators.scaling import describe, fit_stats_by
 from flockwise.session import cached, collect_bounded, cut_lineage, local_table, materialize
 
 
 def profiles(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per cluster and feature column: ``n``, mean, standard deviation, minimum, exact median and maximum."""
-    width = len(features)
-    with cached(assigned.select("cluster_id", *map(named, features))) as rows:
-        summary = rows.groupBy("cluster_id").agg(F.array(*[describe(named(name)) for name in features]).alias("stats"))
-        clusters = collect_bounded(summary, "clusters").to_pylist()
-        stats = [FeatureStats(**known) for cluster in clusters for known in cluster["stats"]]
-        middles = [((known.n + 1) // 2, known.n // 2 + 1) for known in stats]
-
-        # Groups are numbered like ``stats``: by cluster, then by feature.
-        offsets = [(cluster["cluster_id"], place * width) for place, cluster in enumerate(clusters)]
-        values = (
-            rows.join(F.broadcast(local_table(rows.sparkSession, offsets, "cluster_id bigint, _first int")), "cluster_id")
-            .select("_first", F.posexplode(F.array(*map(named, features))).alias("dim", "value"))
-            .select((F.col("_first") + F.col("dim")).alias("group"), "value")
-        )
+    spark = assigned.sparkSession
+    with cached(assigned.select("cluster_id", *map(quote, features))) as rows:
+        stats = fit_stats_by(rows, "cluster_id", features)
+        groups = [(cluster_id, name, stats[cluster_id][name]) for cluster_id in stats for name in features]
+        middles = [((known.n + 1) // 2, known.n // 2 + 1) for _, _, known in groups]
         searches = [
             Search(group, rank, known.min_value, known.max_value, known.n)
-            for group, known in enumerate(stats)
+            for group, (_, _, known) in enumerate(groups)
             for rank in middles[group]
         ]
-        found = order_statistics(values, searches)
-
-    def profile(group: int, known: FeatureStats) -> tuple:
-        cluster_id, feature = clusters[group // width]["cluster_id"], features[group % width]
-        median = sum(found[group, rank] / 2 for rank in middles[group])
-        return cluster_id, feature, known.n, known.mean_value, known.std_value, known.min_value, median, known.max_value
-
-    measures = "mean_value double, std_value double, min_value double, median_value double, max_value double"
-    return local_table(
-        assigned.sparkSession,
-        [profile(group, known) for group, known in enumerate(stats)],
-        f"cluster_id bigint, feature string, n bigint, {measures}",
+        places = F.broadcast(local_table(spark, enumerate(stats), "_place bigint, cluster_id bigint"))
+        cells = rows.join(places, "cluster_id").selectExpr("_place", f"posexplode({pack(map(quote, features))})")
+        found = order_statistics(cells.selectExpr(f"_place * {len(features)} + pos AS group", "col AS value"), searches)
+
+    medians = [found[group, lower] / 2 + found[group, upper] / 2 for group, (lower, upper) in enumerate(middles)]
+    described = (
+        (cluster_id, name, known.n, known.mean_value, known.std_value, known.min_value, median, known.max_value)
+        for (cluster_id, name, known), median in zip(groups, medians, strict=True)
     )
+    measures = "mean_value double, std_value double, min_value double, median_value double, max_value double"
+    return local_table(spark, described, f"cluster_id bigint, feature string, n bigint, {measures}")
 
 
 def outliers(assigned: DataFrame, pct: int = 99) -> DataFrame:
@@ -109,8 +99,8 @@ def cluster_mix(assigned: DataFrame, key: str) -> DataFrame:
 
 def explained_variance(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature column: ``total_ss``, ``within_ss``, and the share of variance that the clusters ``explained``."""
-    summary = assigned.groupBy("cluster_id").agg(*[describe(named(name)).alias(name) for name in features])
-    cells = summary.select(row_per_feature(features, lambda name: {"stats": named(name)})).select("feature", "stats.*")
+    described = [F.expr(f"{describe(name)} AS {name}") for name in map(quote, features)]
+    cells = row_per_feature(assigned.groupBy("cluster_id").agg(*described), features)
     n, mean, same_feature = F.col("n"), F.col("mean_value"), Window.partitionBy("feature")
     cells = cells.withColumn("offset", mean - F.sum(n * mean).over(same_feature) / F.sum(n).over(same_feature))
 
@@ -127,7 +117,7 @@ def monthly_drift(assigned: DataFrame, moment: str, cluster_ids: Sequence[int])
 
     ``share_change`` is against the calendar month before, and null if that month has no rows.
     """
-    dated = assigned.where(F.col(moment).isNotNull()).withColumn("month_start", period_start(moment))
+    dated = assigned.where(F.col(moment).isNotNull()).withColumn("month_start", F.expr(period_start(moment)))
     cells = dated.groupBy("month_start", "cluster_id").agg(F.count("*").alias("n"), F.avg("dist").alias("mean_dist"))
     by_cluster = F.map_from_entries(F.collect_list(F.struct("cluster_id", F.struct("n", "mean_dist"))))
     months = cells.groupBy("month_start").agg(F.sum("n").alias("total"), by_cluster.alias("cells"))

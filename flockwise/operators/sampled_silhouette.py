@@ -67,8 +67,8 @@ def sampled_silhouettes(
         .select(
             "cluster_id",
             "features",
-            F.when(uniform(seed, 0, F.col("point_id")) < chance, 1 / chance).alias("weight"),
-            (uniform(seed, 1, F.col("point_id")) * size < probes).alias("is_probe"),
+            F.when(F.expr(uniform(seed, 0, "point_id")) < chance, 1 / chance).alias("weight"),
+            (F.expr(uniform(seed, 1, "point_id")) * size < probes).alias("is_probe"),
         )
         .where(F.col("weight").isNotNull() | F.col("is_probe"))
     )

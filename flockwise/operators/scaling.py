@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockwise.functions.columns import named, period_start, row_per_feature
+from flockwise.functions.columns import columns_except, double, period_start, quote, row_per_feature, string
+from flockwise.functions.vectors import pack
 from flockwise.session import collect_bounded, local_table
 
 STATISTICS = ("mean_value", "std_value", "min_value", "max_value")
@@ -44,25 +46,30 @@ class FeatureStats:
 Stats = Mapping[str, FeatureStats]
 
 
-def describe(value: Column) -> Column:
+def describe(value: str) -> str:
     """The aggregate that gives the fields of ``FeatureStats`` as a struct. A constant comes out exactly."""
-    low, high = F.min(value), F.max(value)
-    constant = low == high
-    return F.struct(
-        F.when(constant, low).otherwise(F.avg(value)).alias("mean_value"),
-        F.when(constant, 0.0).otherwise(F.stddev_samp(value)).alias("std_value"),
-        low.alias("min_value"),
-        high.alias("max_value"),
-        F.count("*").alias("n"),
-    )
+    constant = f"min({value}) = max({value})"
+    return f"""struct(
+        if({constant}, min({value}), avg({value})) AS mean_value, if({constant}, 0D, stddev_samp({value})) AS std_value,
+        min({value}) AS min_value, max({value}) AS max_value, count(*) AS n)"""
 
 
 def fit_stats(rows: DataFrame, features: Sequence[str]) -> dict[str, FeatureStats]:
     """Learn the statistics of all features in one pass over valid rows."""
-    row = rows.agg(*[describe(named(name)) for name in features]).first()
+    row = rows.selectExpr(*[f"{describe(quote(name))} AS {quote(name)}" for name in features]).first()
     return {name: FeatureStats(*stats) for name, stats in zip(features, row, strict=True)}
 
 
+def fit_stats_by(rows: DataFrame, key: str, features: Sequence[str]) -> dict[Any, dict[str, FeatureStats]]:
+    """The same for each value of an expression that has few of them, such as a month or a cluster id."""
+    stats = F.expr(pack(describe(quote(name)) for name in features))
+    groups = collect_bounded(rows.groupBy(F.expr(key).alias("key")).agg(stats.alias("stats")), "groups")
+    return {
+        group["key"]: {name: FeatureStats(**known) for name, known in zip(features, group["stats"], strict=True)}
+        for group in groups.to_pylist()
+    }
+
+
 def stats_table(spark: SparkSession, stats: Stats) -> DataFrame:
     """Statistics in the form in which they are saved: one row per ``feature``."""
     rows = ((name, *[getattr(known, field) for field in STATISTICS], known.n) for name, known in stats.items())
@@ -71,7 +78,7 @@ def stats_table(spark: SparkSession, stats: Stats) -> DataFrame:
 
 def load_stats(table: DataFrame, features: Sequence[str]) -> dict[str, FeatureStats]:
     """Saved statistics of the given features. Whatever is absent, null or not finite is unknown."""
-    wanted = table.where(F.col("feature").isin(*features)).select("feature", *STATISTICS)
+    wanted = table.where(f"feature IN ({', '.join(map(string, features))})").select("feature", *STATISTICS)
     stats = dict.fromkeys(features, FeatureStats())
     for row in collect_bounded(wanted, "rows of statistics", len(features)).to_pylist():
         known = {field: row[field] for field in STATISTICS if row[field] is not None and math.isfinite(row[field])}
@@ -79,55 +86,54 @@ def load_stats(table: DataFrame, features: Sequence[str]) -> dict[str, FeatureSt
     return stats
 
 
-def min_max(value: Column, stats: FeatureStats) -> Column:
+def min_max(value: str, stats: FeatureStats) -> str:
     """Map the known range to [0, 1], without clipping. 0.5 for a constant feature, null for an unknown range."""
     if stats.min_value is None or stats.max_value is None:
-        return F.lit(None).cast("double")
+        return double(None)
     span = stats.max_value - stats.min_value
-    return (value - stats.min_value) / span if span else F.lit(0.5)
+    return f"({value} - {double(stats.min_value)}) / {double(span)}" if span else double(0.5)
 
 
-def z_score(value: Column, stats: FeatureStats) -> Column:
+def z_score(value: str, stats: FeatureStats) -> str:
     """Subtract the mean and divide by the standard deviation. 0 for a constant feature, null if either is unknown."""
-    if stats.mean_value is None:
-        return F.lit(None).cast("double")
-    return unit_std(value - stats.mean_value, stats)
+    return double(None) if stats.mean_value is None else unit_std(f"({value} - {double(stats.mean_value)})", stats)
 
 
-def unit_std(value: Column, stats: FeatureStats) -> Column:
+def unit_std(value: str, stats: FeatureStats) -> str:
     """Divide by the standard deviation without centering. 0 for a constant feature, null if it is unknown."""
-    if stats.std_value is None:
-        return F.lit(None).cast("double")
-    return value / stats.std_value if stats.std_value else F.lit(0.0)
+    return double(0.0) if stats.std_value == 0 else f"{value} / {double(stats.std_value)}"
 
 
-SCALERS: dict[str, Callable[[Column, FeatureStats], Column]] = {
-    "minmax": min_max,
-    "zscore": z_score,
-    "unit_std": unit_std,
-}
+SCALERS: dict[str, Callable[[str, FeatureStats], str]] = {"minmax": min_max, "zscore": z_score, "unit_std": unit_std}
 
 
 def scale(rows: DataFrame, stats: Stats, method: str = "minmax", suffix: str = "_scaled") -> DataFrame:
     """Replace each feature that ``stats`` names by its scaled value, in a column ``<feature><suffix>``."""
-    others = [named(column) for column in rows.columns if column not in stats]
-    return rows.select(*others, *[SCALERS[method](named(name), stats[name]).alias(name + suffix) for name in stats])
+    scaled = [f"{SCALERS[method](quote(name), known)} AS {quote(name + suffix)}" for name, known in stats.items()]
+    return rows.selectExpr(*columns_except(rows, stats), *scaled)
 
 
-def scaled_vector(stats: Stats, method: str = "minmax") -> Column:
+def scaled_vector(stats: Stats, method: str = "minmax") -> str:
     """The scaled values of the feature columns as one vector, in the order of ``stats``."""
-    return F.array(*[SCALERS[method](named(name), known) for name, known in stats.items()])
+    return pack(SCALERS[method](quote(name), known) for name, known in stats.items())
 
 
-def from_min_max(value: Column, stats: FeatureStats) -> Column:
-    """Take a min-max scaled value back to the feature's own units."""
-    return F.lit(stats.min_value) + value * (F.lit(stats.max_value).cast("double") - stats.min_value)
+def from_min_max(vector: str, stats: Stats) -> list[str]:
+    """The elements of a min-max scaled vector as feature columns in their own units."""
+    return [
+        f"{low} + {vector}[{dim}] * ({high} - {low}) AS {quote(name)}"
+        for dim, (name, (low, high)) in enumerate(_ranges(stats).items())
+    ]
 
 
-def count_outside(stats: Stats) -> Column:
+def count_outside(stats: Stats) -> str:
     """How many of a row's features lie strictly outside their known range."""
-    outside = [(named(name) < known.min_value) | (named(name) > known.max_value) for name, known in stats.items()]
-    return sum((F.when(is_outside, 1).otherwise(0) for is_outside in outside), F.lit(0))
+    ranges = _ranges(stats).items()
+    return " + ".join(f"if({quote(name)} NOT BETWEEN {low} AND {high}, 1, 0)" for name, (low, high) in ranges)
+
+
+def _ranges(stats: Stats) -> dict[str, tuple[str, str]]:
+    return {name: (double(known.min_value), double(known.max_value)) for name, known in stats.items()}
 
 
 def standardize_vectors(points: DataFrame, width: int) -> DataFrame:
@@ -135,26 +141,24 @@ def standardize_vectors(points: DataFrame, width: int) -> DataFrame:
 
     The plan has the same size at any width, where a column per dimension would outgrow code generation.
     """
-    cells = points.select("*", F.posexplode("features").alias("dim", "value")).drop("features")
-    per_dim = cells.groupBy("dim").agg(describe(F.col("value")).alias("stats")).select("dim", "stats.*")
-    stats = collect_bounded(per_dim.select("dim", "mean_value", "std_value"), "dimensions", width)
-    scaled = F.coalesce(F.try_divide(F.col("value") - F.col("mean_value"), "std_value"), F.lit(0.0))
-    joined = cells.join(F.broadcast(points.sparkSession.createDataFrame(stats)), "dim")
-    return joined.select(*cells.drop("value").columns, scaled.alias("scaled"))
+    others = columns_except(points, ["features"])
+    cells = points.selectExpr(*others, "posexplode(features) AS (dim, value)")
+    per_dim = cells.groupBy("dim").agg(F.expr(describe("value")).alias("stats"))
+    stats = points.sparkSession.createDataFrame(collect_bounded(per_dim, "dimensions", width), per_dim.schema)
+    scaled = "coalesce(try_divide(value - stats.mean_value, stats.std_value), 0D) AS scaled"
+    return cells.join(F.broadcast(stats), "dim").selectExpr(*others, "dim", scaled)
 
 
 def range_drift(rows: DataFrame, stats: Stats, moment: str) -> DataFrame:
     """Per month of ``moment`` and feature: rows outside the saved range, and the mean's shift in saved deviations."""
 
-    def drift(name: str) -> Column:
-        value, known, unknown = named(name), stats[name], F.lit(None)
-        n_below = unknown if known.min_value is None else F.count_if(value < known.min_value)
-        n_above = unknown if known.max_value is None else F.count_if(value > known.max_value)
-        mean_shift = z_score(F.avg(value), known) if known.std_value else unknown
-        return F.struct(n_below, n_above, mean_shift).cast("struct<n_below bigint, n_above bigint, mean_shift double>")
+    def drift(value: str, known: FeatureStats) -> str:
+        n_below = "NULL" if known.min_value is None else f"count_if({value} < {double(known.min_value)})"
+        n_above = "NULL" if known.max_value is None else f"count_if({value} > {double(known.max_value)})"
+        shift = z_score(f"avg({value})", known) if known.std_value else double(None)
+        return f"struct(bigint({n_below}) AS n_below, bigint({n_above}) AS n_above, {shift} AS mean_shift) AS {value}"
 
-    monthly = rows.groupBy(period_start(moment).alias("month_start")).agg(
-        F.count("*").alias("n"), *[drift(name).alias(name) for name in stats]
+    monthly = rows.groupBy(F.expr(period_start(moment)).alias("month_start")).agg(
+        F.count("*").alias("n"), *[F.expr(drift(quote(name), known)) for name, known in stats.items()]
     )
-    per_feature = monthly.select("month_start", "n", row_per_feature(list(stats), lambda name: {"drift": named(name)}))
-    return per_feature.select("month_start", "feature", "n", "drift.*")
+    return row_per_feature(monthly, list(stats)).selectExpr("month_start", "feature", "* EXCEPT (month_start, feature)")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flockwise.functions.columns import named
+from flockwise.functions.columns import columns_except, quote
+from flockwise.functions.vectors import pack
 from flockwise.operators.assign import label_rows
 from flockwise.operators.centers import Centers
 from flockwise.operators.features import screen
@@ -27,9 +27,9 @@ class Scorer:
         No row is lost: an invalid one has no cluster, and ``first_bad`` and ``cells`` say why. A feature whose
         saved range is empty or unknown counts as 0.5. Values outside the range are not clipped.
         """
-        is_valid = F.col("first_bad").isNull()
-        scaled = [
-            F.when(is_valid, F.coalesce(min_max(named(name), known), F.lit(0.5))) for name, known in self.stats.items()
-        ]
-        screened = screen(rows, list(self.stats)).withColumn("features", F.array(*scaled))
-        return label_rows(screened.drop(*self.stats), self.centers)
+        scaled = pack(
+            f"if(first_bad IS NULL, coalesce({min_max(quote(name), known)}, 0.5D), NULL)"
+            for name, known in self.stats.items()
+        )
+        screened = screen(rows, list(self.stats))
+        return label_rows(screened.selectExpr(*columns_except(screened, self.stats), f"{scaled} AS features"), self.centers)

@@ -60,8 +60,9 @@ class FeatureScalerModel(_ScalerStage, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         saved = self.getOrDefault(self.stats)
         stats = {name: FeatureStats(**saved[name]) for name in self.getInputCols()}
-        scaled = scale(dataset.withColumn("n_outside", count_outside(stats)), stats, self.getOrDefault(self.method))
-        return scaled.select(*scaled.drop("n_outside").columns, "n_outside")
+        counted = dataset.selectExpr("*", f"{count_outside(stats)} AS n_outside")
+        scaled = scale(counted, stats, self.getOrDefault(self.method))
+        return scaled.selectExpr("* EXCEPT (n_outside)", "n_outside")
 
 
 def feature_chain(features: Sequence[str], keep: Sequence[str] = (), method: str = "minmax") -> Pipeline:

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.words import split_lines, split_tokens
 
+_TOKENS = split_tokens("line")
+
 # Sketches are merged in two steps, so that no task has to take in one from every partition of a huge scan.
 _SKETCH_GROUPS = 256
 
 
 def lines_of(texts: DataFrame, column: str) -> DataFrame:
     """One row per ``line`` of the texts in a column; the other columns pass through."""
-    return texts.withColumn("line", F.explode(split_lines(F.col(column)))).drop(column)
+    return texts.withColumn("line", F.explode(F.expr(split_lines(column)))).drop(column)
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
     """One row per ``token``, with its ``pos`` in the line; the other columns pass through."""
-    return lines.select("*", F.posexplode(split_tokens(F.col("line"))).alias("pos", "token")).drop("line")
+    return lines.selectExpr("*", f"posexplode({_TOKENS}) AS (pos, token)").drop("line")
 
 
 def count_words(lines: DataFrame, *by: str) -> DataFrame:
@@ -28,7 +30,7 @@ def count_words(lines: DataFrame, *by: str) -> DataFrame:
 
     Every task counts its own tokens first, so even the most frequent word sends one row per task.
     """
-    words = lines.select(*by, F.explode(split_tokens(F.col("line"))).alias("word"))
+    words = lines.selectExpr(*by, f"explode({_TOKENS}) AS word")
     return words.groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
@@ -39,7 +41,7 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     sketch of m items errs by at most 3.5 / m of the total; m is chosen to keep that under ``min_share / 4``.
     """
     tracked = math.ceil(16 / min_share)
-    words = lines.select(F.explode(split_tokens(F.col("line"))).alias("word")).where(F.col("word") != "")
+    words = lines.selectExpr(f"explode({_TOKENS}) AS word").where("word != ''")
     sketches = words.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group")).agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("total_words")
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockwise.flights import FEATURES, WIDTH
-from flockwise.functions.columns import row_per_feature
 from flockwise.functions.numbers import snap_to_zero
 from flockwise.operators import assign
 from flockwise.operators.blocks import scan_blocks
@@ -60,7 +59,7 @@ def subspace_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_incomplete_points(spark: SparkSession, folder: str) -> DataFrame:
     """The rows with missing features, such as cancelled flights, placed by the features that they do have."""
-    rows = assemble(read_table(spark, folder, "flight_points").where(~all_finite(FEATURES)), FEATURES)
+    rows = assemble(read_table(spark, folder, "flight_points").where(f"NOT {all_finite(FEATURES)}"), FEATURES)
     placed = assign.assign_by_known_features(rows, inputs.start_centers(spark, folder))
     return placed.select("point_id", "n_known", "cluster_id", "dist")
 
@@ -89,15 +88,14 @@ def cluster_sums(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_means(spark: SparkSession, folder: str) -> DataFrame:
     """One update step in long form: size, sum and new mean for each non-empty cluster and feature."""
-    cells = row_per_feature(FEATURES, lambda name: {"sum_value": F.col(name), "mean_value": F.col(name) / F.col("n")})
-    rows = cluster_sums(spark, folder).select("cluster_id", "pos", "n", cells)
-    return rows.select("cluster_id", "feature", "pos", "n", "sum_value", "mean_value")
+    cells = cluster_sums(spark, folder).unpivot(["cluster_id", "pos", "n"], list(FEATURES), "feature", "sum_value")
+    return cells.selectExpr("cluster_id", "feature", "pos", "n", "sum_value", "sum_value / n AS mean_value")
 
 
 def order_centers(spark: SparkSession, folder: str) -> DataFrame:
     """The centers after one update step, renumbered without gaps as they would stand in a text file."""
-    means = [(F.col(name) / F.col("n")).alias(name) for name in FEATURES]
-    return cluster_sums(spark, folder).select("pos", "cluster_id", *means).orderBy("pos")
+    means = [f"{name} / n AS {name}" for name in FEATURES]
+    return cluster_sums(spark, folder).selectExpr("pos", "cluster_id", *means).orderBy("pos")
 
 
 def join_centers(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +118,6 @@ def center_shift(spark: SparkSession, folder: str) -> DataFrame:
     blocks, starts = scan_blocks(inputs.points(spark, folder), WIDTH), inputs.sweep_centers(spark, folder)
     fits = fit_many(blocks, starts, _ONE_STEP)
     configs = configs_table(spark, starts).join(progress_table(spark, fits, SWEEP), "config_id")
-    return config_costs(last_assignment_costs(blocks, fits), configs).select(
-        "config_id", "k", "k_effective", snap_to_zero(F.col("shift")).alias("shift"), "converged", "sum_dist", "sse"
+    return config_costs(last_assignment_costs(blocks, fits), configs).selectExpr(
+        "config_id", "k", "k_effective", f"{snap_to_zero('shift')} AS shift", "converged", "sum_dist", "sse"
     )

@@ -28,8 +28,8 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
         fit = fit_one(blocks, inputs.start_centers(spark, folder))
         costs = materialize(last_assignment_costs(blocks, {0: fit}), "clusters")
     clusters = fits_table(spark, {0: fit}).join(costs.select("cluster_id", "sum_dist", "sse"), "cluster_id")
-    converged = F.lit(SINGLE_FIT.converged(fit)).alias("converged")
-    return clusters.select("cluster_id", *inputs.center_features(), "n", "sum_dist", "sse", "rounds", converged)
+    converged = f"{SINGLE_FIT.converged(fit)} AS converged"
+    return clusters.selectExpr("cluster_id", *inputs.CENTER_FEATURES, "n", "sum_dist", "sse", "rounds", converged)
 
 
 def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,13 +37,13 @@ def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
     starts = inputs.sweep_centers(spark, folder)
     with cached_blocks(inputs.points(spark, folder), WIDTH) as blocks:
         clusters = fits_table(spark, fit_many(blocks, starts)).join(configs_table(spark, starts), "config_id")
-    return clusters.select("config_id", "cluster_id", "k", *inputs.center_features(), "n", "rounds")
+    return clusters.selectExpr("config_id", "cluster_id", "k", *inputs.CENTER_FEATURES, "n", "rounds")
 
 
 def kmeans_per_airport(spark: SparkSession, folder: str) -> DataFrame:
     """A model of its own for every origin airport, each fitted from the given centers."""
     models = fit_per_group(inputs.points(spark, folder), "origin", inputs.start_centers(spark, folder))
-    return models.select("origin", "cluster_id", *inputs.center_features(), "n", "rounds")
+    return models.selectExpr("origin", "cluster_id", *inputs.CENTER_FEATURES, "n", "rounds")
 
 
 def kmeans_refill_empty(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +53,7 @@ def kmeans_refill_empty(spark: SparkSession, folder: str) -> DataFrame:
     columns = (fit.centers.ids, fit.centers.vectors, fit.last.sizes, fit.refills)
     rows = ((*cluster, fit.last.iterations) for cluster in zip(*[column.tolist() for column in columns], strict=True))
     clusters = local_table(spark, rows, "cluster_id bigint, center array<double>, n bigint, refills int, rounds int")
-    return clusters.select("cluster_id", *inputs.center_features(), "n", "refills", "rounds")
+    return clusters.selectExpr("cluster_id", *inputs.CENTER_FEATURES, "n", "refills", "rounds")
 
 
 def kmeans_wide_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +68,8 @@ def kmeans_wide_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def _measured_on(blocks: PointBlocks, centers: Centers, **counts: int) -> DataFrame:
     """Each center with the number of its points and their squared cost, followed by some overall counts."""
     clusters = centers_table(blocks.spark, centers).join(cluster_costs(blocks, {0: centers}), "cluster_id")
-    overall = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
-    return clusters.select("cluster_id", *inputs.center_features(), "n", "sse", *overall)
+    overall = [f"bigint({count}) AS {name}" for name, count in counts.items()]
+    return clusters.selectExpr("cluster_id", *inputs.CENTER_FEATURES, "n", "sse", *overall)
 
 
 def kmeans_auto_start(spark: SparkSession, folder: str, *, k: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:

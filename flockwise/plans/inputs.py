@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.flights import FEATURES, WIDTH
 from flockwise.functions.vectors import is_vector, unpack
@@ -15,10 +14,13 @@ from flockwise.sources.tables import read_table
 
 EMBEDDING_WIDTH = 64
 
+# The vector column "center" as the 13 named features.
+CENTER_FEATURES = unpack("center", FEATURES)
+
 
 def valid_flights(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
     """The raw flights whose 13 cells are all numbers: the columns ``keep`` and the features as doubles."""
-    return valid_rows(read_table(spark, folder, "flights").select(*keep, *FEATURES), FEATURES)
+    return valid_rows(read_table(spark, folder, "flights").selectExpr(*keep, *FEATURES), FEATURES)
 
 
 def points(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +30,8 @@ def points(spark: SparkSession, folder: str) -> DataFrame:
 
 def labeled_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """``(vec_id, label, features)`` for the embeddings with 64 finite values."""
-    embeddings = read_table(spark, folder, "embeddings").where(is_vector(F.col("embedding"), EMBEDDING_WIDTH))
-    return embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("features"))
+    embeddings = read_table(spark, folder, "embeddings").where(is_vector("embedding", EMBEDDING_WIDTH))
+    return embeddings.selectExpr("vec_id", "label", "CAST(embedding AS ARRAY<DOUBLE>) AS features")
 
 
 def start_centers(spark: SparkSession, folder: str) -> Centers:
@@ -50,8 +52,3 @@ def saved_stats(spark: SparkSession, folder: str) -> Stats:
 def saved_model(spark: SparkSession, folder: str) -> Scorer:
     """The saved statistics together with the given centers, ready to label raw flights."""
     return Scorer(saved_stats(spark, folder), start_centers(spark, folder))
-
-
-def center_features() -> list[Column]:
-    """The vector column ``center`` as the 13 named features."""
-    return unpack("center", FEATURES)

@@ -41,7 +41,7 @@ def feature_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many scaled rows there are, and how many of them can be clustered."""
     rows = read_table(spark, folder, "flight_points")
-    return rows.agg(F.count("*").alias("n_rows"), F.count_if(features.all_finite(FEATURES)).alias("n_points"))
+    return rows.selectExpr("count(*) AS n_rows", f"count_if({features.all_finite(FEATURES)}) AS n_points")
 
 
 def seed_sets_load(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
@@ -53,10 +53,10 @@ def seed_sets_load(spark: SparkSession, folder: str, *, strict: bool = False) ->
 
 def model_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The given configurations, exported in each text layout and loaded again from the files alone."""
-    centers = read_table(spark, folder, "sweep_centers").where(is_vector(F.col("center"), WIDTH))
+    centers = read_table(spark, folder, "sweep_centers").where(is_vector("center", WIDTH))
     exports, loaded = scratch_folder(spark, "model-exports"), []
     for layout in model_text.LAYOUTS:
         model_text.export_models(centers, f"{exports}/{layout}", layout)
         loaded.append(model_text.import_models(spark, f"{exports}/{layout}", layout).withColumn("layout", F.lit(layout)))
-    pos = F.col("cluster_id").cast("int").alias("pos")
-    return reduce(DataFrame.union, loaded).select("layout", "config_id", pos, "k", *inputs.center_features())
+    everything = reduce(DataFrame.union, loaded)
+    return everything.selectExpr("layout", "config_id", "int(cluster_id) AS pos", "k", *inputs.CENTER_FEATURES)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockwise.flights import FEATURES, WIDTH
-from flockwise.functions.vectors import unpack
+from flockwise.functions.vectors import pack, unpack
 from flockwise.operators import reports
 from flockwise.operators.assign import assign, nearest_center
 from flockwise.operators.blocks import cached_blocks
@@ -14,7 +14,7 @@ from flockwise.operators.centers import centers_table, load_centers
 from flockwise.operators.lloyd import SINGLE_FIT, fit_many, fit_one
 from flockwise.operators.scaling import fit_stats, from_min_max, scaled_vector
 from flockwise.plans import inputs
-from flockwise.session import cached
+from flockwise.session import cached, spread
 
 
 def _assigned(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +23,8 @@ def _assigned(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster of raw flights described in minutes, miles and clock times, so that people can name it."""
-    with cached(inputs.valid_flights(spark, folder)) as flights:
-        points = flights.withColumn("features", scaled_vector(fit_stats(flights, FEATURES)))
+    with cached(spread(inputs.valid_flights(spark, folder))) as flights:
+        points = flights.withColumn("features", F.expr(scaled_vector(fit_stats(flights, FEATURES))))
         return reports.profiles(assign(points, inputs.start_centers(spark, folder)), FEATURES)
 
 
@@ -51,7 +51,7 @@ def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_separation(spark: SparkSession, folder: str) -> DataFrame:
     """Which features drive the clustering: the share of each one's variance that the clusters explain."""
-    rows = _assigned(spark, folder).select("cluster_id", *unpack("features", FEATURES))
+    rows = _assigned(spark, folder).selectExpr("cluster_id", *unpack("features", FEATURES))
     return reports.explained_variance(rows, FEATURES)
 
 
@@ -81,15 +81,13 @@ def scaler_comparison(spark: SparkSession, folder: str) -> DataFrame:
     feature scales to the same value in points and starts, so it has no part in any distance.
     """
     given = centers_table(spark, inputs.start_centers(spark, folder))
-    with cached(inputs.valid_flights(spark, folder)) as flights:
+    with cached(spread(inputs.valid_flights(spark, folder))) as flights:
         stats = fit_stats(flights, FEATURES)
-        raw_starts = given.withColumns(
-            {name: from_min_max(F.col("center")[dim], stats[name]) for dim, name in enumerate(FEATURES)}
-        )
+        raw_starts = given.selectExpr("cluster_id", *from_min_max("center", stats))
         views = [scaled_vector(stats, "minmax"), scaled_vector(stats, "zscore")]
-        starts = {cohort: load_centers(raw_starts.withColumn("center", view), WIDTH) for cohort, view in enumerate(views)}
-        points = flights.select(F.posexplode(F.array(*views)).alias("cohort", "features"))
-        with cached_blocks(points, WIDTH, cohort=F.col("cohort")) as blocks:
+        starts = dict(enumerate(load_centers(raw_starts.withColumn("center", F.expr(view)), WIDTH) for view in views))
+        points = flights.selectExpr(f"posexplode({pack(views)}) AS (cohort, features)")
+        with cached_blocks(points, WIDTH, cohort="cohort") as blocks:
             fits = fit_many(blocks, starts, SINGLE_FIT, cohorts={cohort: cohort for cohort in starts})
         minmax, zscore = (nearest_center(view, fits[cohort].previous).cluster_id for cohort, view in enumerate(views))
         return reports.cross_tabulate(flights, minmax_cluster_id=minmax, zscore_cluster_id=zscore)

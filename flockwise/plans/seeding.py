@@ -24,7 +24,7 @@ def seed_centers(spark: SparkSession, folder: str, *, k: int = 25, seed: int = D
     """k points, drawn uniformly, as the initial centers of one fit."""
     points = inputs.points(spark, folder)
     seeds = draw_seeds(points, k_grid(spark, [k]), points.count(), seed)
-    return seeds.select("cluster_id", "point_id", *inputs.center_features())
+    return seeds.selectExpr("cluster_id", "point_id", *inputs.CENTER_FEATURES)
 
 
 def seed_grid(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -34,7 +34,7 @@ def seed_grid(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) ->
     lines = parse_k_lines(read_table(spark, folder, "k_lines"), total)
     rejected_lines(lines).write.parquet(f"{output}/rejected")
     seeds = draw_seeds(points, accepted_configs(lines), total, seed)
-    return write_table(seeds.select("*", *inputs.center_features()).drop("center"), f"{output}/centers")
+    return write_table(seeds.selectExpr("*", *inputs.CENTER_FEATURES).drop("center"), f"{output}/centers")
 
 
 def farthest_first_seeds(spark: SparkSession, folder: str, *, k: int = 25) -> DataFrame:

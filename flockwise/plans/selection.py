@@ -75,7 +75,7 @@ def holdout_cost_by_k(spark: SparkSession, folder: str, *, first_held_out_day: i
     """Each configuration fitted without the last days of every month, and its mean distance on both parts."""
     starts = inputs.sweep_centers(spark, folder)
     report, train, test = configs_table(spark, starts), 0, 1
-    part = F.when(F.dayofmonth("loaded_at") >= first_held_out_day, test).otherwise(train)
+    part = f"if(day(loaded_at) >= {first_held_out_day:d}, {test}, {train})"
     with cached_blocks(inputs.points(spark, folder), WIDTH, cohort=part) as blocks:
         models = final_centers(fit_many(blocks.only([train]), starts))
         for name, cohort in (("train", train), ("test", test)):

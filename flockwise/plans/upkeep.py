@@ -39,15 +39,13 @@ def kmeans_warm_refit(spark: SparkSession, folder: str) -> DataFrame:
     """Every quarterly version of a model that is refitted on all points so far, each from the version before."""
     history = ModelHistory(spark, scratch_folder(spark, "model-history"), inputs.start_centers(spark, folder))
     history.refit(inputs.points(spark, folder))
-    return history.versions().select("quarter_start", "cluster_id", *inputs.center_features(), "n", "rounds")
+    return history.versions().selectExpr("quarter_start", "cluster_id", *inputs.CENTER_FEATURES, "n", "rounds")
 
 
 def assignments_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each flight's current cluster, after the monthly deliveries have been merged into a stored table in turn."""
-    flights = read_table(spark, folder, "flights")
     table = AssignmentTable(spark, scratch_folder(spark, "assignments"), inputs.saved_model(spark, folder))
-    for month in months_of(flights):
-        table.merge(flights.where(loaded_in(month)))
+    table.merge(read_table(spark, folder, "flights"))
     return table.read()
 
 

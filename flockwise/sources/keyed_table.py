@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +12,15 @@ from pyspark.sql.types import StructType
 from flockwise.session import local_table
 from flockwise.sources.journal import Journal
 
-_PART = "_part"
+_PART = "part"
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the last by ``order``. An aggregate, so a key's copies collapse before the shuffle."""
     values = [name for name in rows.columns if name not in keys]
-    newest = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*").select(*rows.columns)
+    newest = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS newest")
+    restored = [name if name in keys else f"newest.{name}" for name in rows.columns]
+    return rows.groupBy(*keys).agg(newest).selectExpr(*restored)
 
 
 class KeyedTable:
@@ -74,25 +74,26 @@ class KeyedTable:
         if batch_id is not None and self.has_batch(batch_id):
             return
         parts, commit = self._state["parts"], self._state["commit"] + 1
-        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        rows = changes.select(*typed, F.lit(len(parts)).alias(_PART))
+        part = f"{commit:08d}-{uuid.uuid4().hex[:8]}"
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
+        rows = changes.selectExpr(*typed, f"'{part}' AS {_PART}")
         if len(parts) >= self._max_parts:
             rows, parts = rows.union(self._stored()), []
-        part = f"{commit:08d}-{uuid.uuid4().hex[:8]}"
-        self._merged(rows).write.parquet(f"{self._path}/parts/{part}")
+        self._merged(rows).write.parquet(self._folder_of(part))
         last_batch = self._state["batch_id"] if batch_id is None else batch_id
         state = {"commit": commit, "parts": [*parts, part], "batch_id": last_batch}
         self._commits.save(f"{commit:08d}", state)
         self._state = state
 
+    def _folder_of(self, part: str) -> str:
+        return f"{self._path}/parts/{_PART}={part}"
+
     def _stored(self) -> DataFrame:
-        parts = [
-            self._spark.read.schema(self._schema).parquet(f"{self._path}/parts/{part}").withColumn(_PART, F.lit(age))
-            for age, part in enumerate(self._state["parts"])
-        ]
-        if not parts:
-            return local_table(self._spark, [], f"{self._ddl}, {_PART} int")
-        return reduce(DataFrame.union, parts)
+        """The rows of all listed folders, each with its folder's name. These sort in the order of writing."""
+        schema, folders = f"{self._ddl}, {_PART} string", list(map(self._folder_of, self._state["parts"]))
+        if not folders:
+            return local_table(self._spark, [], schema)
+        return self._spark.read.schema(schema).option("basePath", f"{self._path}/parts").parquet(*folders)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if self._additive:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flockwise.functions.columns import timestamp
 from flockwise.operators.scoring import Scorer
 from flockwise.session import cached, local_table
 from flockwise.sources.journal import Journal
@@ -54,7 +55,7 @@ class FlightScores(StreamJob):
                 for batch in self._batches
                 if datetime.fromisoformat(batch["first"]) <= last and first <= datetime.fromisoformat(batch["last"])
             ]
-            in_span = F.col("loaded_at").between(*[F.lit(end.isoformat()).cast("timestamp_ntz") for end in (first, last)])
+            in_span = f"loaded_at BETWEEN {timestamp(first)} AND {timestamp(last)}"
             batch = {"part": f"{name}-{uuid.uuid4().hex[:8]}", "first": first.isoformat(), "last": last.isoformat()}
             is_valid = F.col("first_bad").isNull()
             for table, belongs in (("labeled", is_valid), ("quarantine", ~is_valid)):

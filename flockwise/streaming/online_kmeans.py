@@ -35,7 +35,7 @@ class OnlineKMeans(StreamJob):
 
     def update(self, points: DataFrame, batch_id: int) -> None:
         """Apply one batch. Each model records the batches it contains, so a repeated batch changes nothing."""
-        month = F.greatest(period_number("month"), F.lit(self._open_month(batch_id).toordinal()))
+        month = f"greatest({period_number('month')}, {self._open_month(batch_id).toordinal()})"
         with cached_blocks(points, self._start.width, cohort=month) as blocks:
             for number in sorted(blocks.sizes):
                 self._update_month(date.fromordinal(number).isoformat(), blocks.only([number]), batch_id)
