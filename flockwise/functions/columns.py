@@ -59,8 +59,9 @@ def add_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def row_per_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn one struct column per feature into rows: the other columns, ``feature`` and the struct's fields."""
-    others = columns_except(rows, features)
-    return rows.unpivot(others, list(map(quote, features)), "feature", "_fields").select(*others, "feature", "_fields.*")
+    # Not ``unpivot``: it takes the nullability of fields from the first struct, and reads nulls of the others as 0.
+    structs = ", ".join(f"struct({string(name)} AS feature, {quote(name)}.*)" for name in features)
+    return rows.selectExpr(*columns_except(rows, features), f"inline(array({structs}))")
 
 
 def uniform(*keys: str | int) -> str:

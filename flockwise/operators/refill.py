@@ -50,10 +50,11 @@ def fit_from_scratch(blocks: PointBlocks, k: int, restarts: int = 3, seed: int =
 
     None of its clusters is empty. It has fewer than k only if there are fewer distinct points.
     """
-    fits = fit_many(blocks, parallel_plus_plus(blocks, k, restarts, seed), NEAR_OPTIMUM)
+    starts = parallel_plus_plus(blocks, k, restarts, seed)
+    fits = fit_many(blocks, starts, NEAR_OPTIMUM)
     least = min(fit.sse for fit in fits.values())
     best = next(fit for fit in fits.values() if fit.sse <= least * (1 + 1e-9))
-    if not best.sizes.all() or len(best.previous) < k:
+    if len(best.centers) < len(starts[0]):
         best = fit_refilling(blocks, _topped_up(blocks, best.centers, k), NEAR_OPTIMUM).last
     return Centers.numbered(best.previous.vectors[best.sizes > 0])
 

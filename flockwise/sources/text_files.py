@@ -36,9 +36,9 @@ def _with_origin(text: DataFrame, path: str) -> DataFrame:
     prefix = Location(text.sparkSession, path).uri_path().rstrip("/") + "/"
     uri = F.col("_metadata.file_path")
     start = F.instr(uri, prefix)
-    relative = F.url_decode(F.replace(F.substr(uri, start + len(prefix)), F.lit("+"), F.lit("%2B")))
+    relative = F.when(start > 0, F.substr(uri, start + len(prefix))).otherwise(F.col("_metadata.file_name"))
     return text.select(
-        F.when(start > 0, relative).otherwise(F.col("_metadata.file_name")).alias("file_name"),
+        F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )

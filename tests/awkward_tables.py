@@ -14,7 +14,7 @@ from flockwise.flights import FEATURE_HEADERS, FEATURES, WIDTH
 from flockwise.sources.tables import SCHEMAS
 
 NUMBERS = [" 15 ", "+15", "00830", "1.5000e+01", "\t7\n", ".5", "5.", "-0", "1E2\r\n", "1e-400"]
-NOT_NUMBERS = [None, "", " ", "NA", " NA ", "na", "NaN", "inf", "-Infinity", "1e999", "17,5", "9:00", "１５", "1 "]
+NOT_NUMBERS = [None, "", " ", "NA", " NA ", "na", "NaN", "inf", "-Infinity", "1e999", "17,5", "9:00", "１５", "1\u00a0"]
 NOT_NUMBERS += ["1d", "2f", "0x1p3", "\x011", "1\x00", "1 2", "--1", ".", "e5", '"3"', "4\\", "a\nb", "1_000", "x" * 2000]
 
 # The clock skips this hour in the session's time zone.
@@ -65,8 +65,8 @@ def build() -> dict[str, list[tuple]]:
     }
 
 
-_TEXTS = ["a b", "a  b", " a", "a  ", "", "  ", None, "(a,1) ,) A\tb", "é é é 🛫", "x\ny \r\n\rz", "\n", "a\r"]
-_TEXTS += ["u v\x85w\x00", "often " * 300]
+_TEXTS = ["a b", "a  b", " a", "a  ", "", "  ", None, "(a,1) ,) A\tb", "é e\u0301\u00a0é 🛫", "x\ny \r\n\rz", "\n", "a\r"]
+_TEXTS += ["u\u2028v\x85w\x00", "often " * 300]
 
 
 def _numbered(lines: list) -> list[tuple]:
