@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Container, Mapping, Sequence
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def quote(name: str) -> str:
@@ -23,7 +23,9 @@ def string(text: str) -> str:
 
 def double(value: float | None) -> str:
     """A double constant with exactly this value, or null."""
-    return "double(NULL)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(NULL)"
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def timestamp(moment: date) -> str:
@@ -31,9 +33,9 @@ def timestamp(moment: date) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
-def literal(value: Any, data_type: str) -> Column:
+def literal(value: Any, data_type: str) -> str:
     """A nested constant. Catalyst folds it into one literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return f"from_json({string(json.dumps(value))}, {string(data_type)})"
 
 
 def columns_except(rows: DataFrame, names: Container[str]) -> list[str]:
@@ -52,11 +54,6 @@ def compute_once(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return computed.selectExpr(*others, f"inline(array(struct({', '.join(map(quote, expressions))})))")
 
 
-def add_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, through a generator for the reason given at ``compute_once``."""
-    return rows.select("*", F.inline(F.array(struct)))
-
-
 def row_per_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn one struct column per feature into rows: the other columns, ``feature`` and the struct's fields."""
     # Not ``unpivot``: it takes the nullability of fields from the first struct, and reads nulls of the others as 0.

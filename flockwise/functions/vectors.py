@@ -6,16 +6,15 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from flockwise.functions.columns import quote
-from flockwise.functions.geometry import as_matrix
+from flockwise.functions.geometry import as_lists, as_matrix
 from flockwise.functions.numbers import is_finite
 
-# Up to this width a distance is spelled out term by term, which keeps it inside generated code.
-_MAX_UNROLLED_WIDTH = 32
+# Up to this width a distance is spelled out term by term, and still fits a method that the JIT compiler accepts.
+_MAX_UNROLLED_WIDTH = 24
 
 
 def is_vector(vector: str, width: int) -> str:
@@ -26,13 +25,17 @@ def is_vector(vector: str, width: int) -> str:
     return f"(size({vector}) = {width:d} AND {extremes} AND {has_no_null})"
 
 
-def distance(left: str, right: str, dims: int) -> str:
-    """The Euclidean distance over the first ``dims`` dimensions, with squares added from left to right."""
-    if dims > _MAX_UNROLLED_WIDTH:
-        gaps = f"zip_with(slice({left}, 1, {dims}), slice({right}, 1, {dims}), (a, b) -> a - b)"
-        return f"sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap * gap))"
-    gaps = [f"({left}[{dim}] - {right}[{dim}])" for dim in range(dims)]
-    return f"sqrt({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+def distance(left: str, right: str, dims: int, *, skip_missing: bool = False) -> str:
+    """The Euclidean distance over the first ``dims`` dimensions, or over those in which ``left`` is finite."""
+
+    def gap(a: str, b: str) -> str:
+        return f"if({is_finite(a)}, {a} - {b}, 0D)" if skip_missing else f"{a} - {b}"
+
+    if dims <= _MAX_UNROLLED_WIDTH:
+        squares = [f"pow({gap(f'{left}[{dim}]', f'{right}[{dim}]')}, 2D)" for dim in range(dims)]
+        return f"sqrt({' + '.join(squares)})"
+    gaps = f"zip_with(slice({left}, 1, {dims}), slice({right}, 1, {dims}), (a, b) -> {gap('a', 'b')})"
+    return f"sqrt(aggregate({gaps}, 0D, (total, gap) -> total + gap * gap))"
 
 
 def pack(values: Iterable[str]) -> str:
@@ -45,21 +48,17 @@ def unpack(vector: str, names: Sequence[str]) -> list[str]:
     return [f"{vector}[{dim}] AS {quote(name)}" for dim, name in enumerate(names)]
 
 
-def vectorized(
-    compute: Callable[[np.ndarray], pa.Array], width: int, result: DataType | str, vector: str = "features"
-) -> Column:
-    """Apply a function to the matrix that each Arrow batch of a vector column forms."""
-
-    def measure_points(vectors: pa.Array) -> pa.Array:
-        return compute(as_matrix(vectors, width))
+def with_labels(rows: DataFrame, pick: Callable[[np.ndarray], list[np.ndarray]], width: int, largest: int) -> DataFrame:
+    """Add the array column ``_labels``: the integers, up to ``largest``, that ``pick`` gives for ``features``.
 
-    return F.arrow_udf(measure_points, result)(F.expr(vector))
+    ``pick`` takes the matrix of one Arrow batch and returns one vector for each element of the array.
+    """
+    element, dtype = ("tinyint", np.int8) if largest <= np.iinfo(np.int8).max else ("int", np.int32)
 
+    def label_batch(vectors: pa.Array) -> pa.Array:
+        labels = pick(as_matrix(vectors, width))
+        return as_lists(np.array(labels, dtype).T.ravel(), len(vectors), len(labels))
 
-def per_point(
-    compute: Callable[[np.ndarray], Sequence[pa.Array]], width: int, fields: str, vector: str = "features"
-) -> Column:
-    """``vectorized`` for a function that gives several columns, which become the ``fields`` of a struct."""
-    struct = StructType.fromDDL(fields)
-    names = struct.names
-    return vectorized(lambda points: pa.StructArray.from_arrays(compute(points), names), width, struct, vector)
+    labels = F.arrow_udf(label_batch, f"array<{element}>")("features")
+    # Behind a generator, so that Catalyst cannot repeat the call in a filter that it derives later.
+    return rows.select("*", F.explode(F.array(labels)).alias("_labels"))

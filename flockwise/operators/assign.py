@@ -1,135 +1,133 @@
-"""Labeling points. The centers travel to the points, so none of these operators shuffles or joins them."""
+"""Labeling points. None of these operators shuffles them.
+
+A vectorized kernel picks each point's center and hands back only its position, usually a single byte. The center
+itself comes from a broadcast join with a row per center, and the distance is computed in generated code.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.functions import geometry
-from flockwise.functions.columns import add_fields, literal
+from flockwise.functions.columns import literal
 from flockwise.functions.numbers import snap_to_zero
-from flockwise.functions.vectors import distance, per_point, vectorized
+from flockwise.functions.vectors import distance, with_labels
 from flockwise.operators.centers import Centers
 from flockwise.operators.lloyd import Fit
 from flockwise.session import local_table
 
-
-def _hits(centers: Centers, labels: np.ndarray, dist: np.ndarray, unknown: np.ndarray | None = None) -> list[pa.Array]:
-    return [pa.array(centers.ids[labels], mask=unknown), pa.array(dist, mask=unknown)]
+_NOWHERE = -1
 
 
-def _no_hits(count: int) -> list[pa.Array]:
-    return [pa.nulls(count, pa.int64()), pa.nulls(count, pa.float64())]
+def _measure(labeled: DataFrame, label: str, centers: Centers, prefix: str = "", skip_missing: bool = False) -> DataFrame:
+    """Add the id of the center at a position, and the distance to it. Both are null for ``_NOWHERE``."""
+    rows = zip(range(len(centers)), centers.ids.tolist(), centers.vectors.tolist(), strict=True)
+    table = local_table(labeled.sparkSession, rows, f"_label int, {prefix}cluster_id bigint, _center array<double>")
+    dist = distance("features", "_center", centers.dims or centers.width, skip_missing=skip_missing)
+    joined = labeled.join(F.broadcast(table), F.expr(f"{label} = _label"), "left")
+    return joined.selectExpr("* EXCEPT (_label, _center)", f"if(_label IS NULL, NULL, {dist}) AS {prefix}dist")
 
 
-def nearest_center(features: str, centers: Centers) -> Column:
-    """``struct<cluster_id, dist>`` of a vector's nearest center, with ties going to the lowest id.
+def label_rows(rows: DataFrame, centers: Centers, prefix: str = "") -> DataFrame:
+    """Add the nearest center's ``<prefix>cluster_id`` and the ``<prefix>dist`` to it; ties go to the lowest id.
 
-    Both fields are null if a feature is null or not finite, or if there are no centers.
+    Both are null if a feature is null or not finite, or if there are no centers.
     """
 
-    def compute(points: np.ndarray) -> list[pa.Array]:
+    def nearest(points: np.ndarray) -> list[np.ndarray]:
         if not len(centers):
-            return _no_hits(len(points))
-        unusable = ~np.isfinite(points).all(axis=1)
-        if unusable.any():
-            points = np.where(unusable[:, None], 0.0, points)
-        labels = centers.label(points)
-        return _hits(centers, labels, centers.distances(points, labels), unusable)
-
-    return per_point(compute, centers.width, "cluster_id bigint, dist double", features)
-
+            return [np.full(len(points), _NOWHERE)]
+        usable = np.isfinite(points).all(axis=1)
+        return [np.where(usable, centers.label(np.where(usable[:, None], points, 0.0)), _NOWHERE)]
 
-def label_rows(rows: DataFrame, centers: Centers) -> DataFrame:
-    """Add ``cluster_id`` and ``dist`` to every row. They are null for rows that cannot be placed."""
-    return add_fields(rows, nearest_center("features", centers))
+    labeled = with_labels(rows, nearest, centers.width, len(centers))
+    return _measure(labeled, "_labels[0]", centers, prefix).drop("_labels")
 
 
-def assign(points: DataFrame, centers: Centers) -> DataFrame:
-    """The points that belong to a cluster, with its ``cluster_id`` and the ``dist`` to its center."""
-    return label_rows(points, centers).where("cluster_id IS NOT NULL")
+def assign(points: DataFrame, centers: Centers, prefix: str = "") -> DataFrame:
+    """The same for points, all of which get a cluster. Without centers there are no rows."""
+    labeled = label_rows(points, centers, prefix)
+    return labeled if len(centers) else labeled.where("FALSE")
 
 
 def assign_per_config(points: DataFrame, center_sets: Mapping[int, Centers], width: int) -> DataFrame:
     """One row per point and configuration, with ``config_id``, ``cluster_id`` and ``dist``, from a single scan."""
     center_sets = {config_id: centers for config_id, centers in center_sets.items() if len(centers)}
+    dims = {centers.dims or width for centers in center_sets.values()} or {width}
+    if len(dims) > 1:
+        raise ValueError("all configurations must measure distances over the same dimensions")
 
-    def compute(points: np.ndarray) -> pa.Array:
-        shape = (len(points), len(center_sets))
-        config_ids, cluster_ids, dist = np.empty(shape, np.int64), np.empty(shape, np.int64), np.empty(shape)
-        for column, (config_id, centers) in enumerate(center_sets.items()):
-            labels = centers.label(points)
-            config_ids[:, column], cluster_ids[:, column] = config_id, centers.ids[labels]
-            dist[:, column] = centers.distances(points, labels)
-        fields = [config_ids.ravel(), cluster_ids.ravel(), dist.ravel()]
-        return geometry.as_lists(pa.StructArray.from_arrays(fields, ["config_id", "cluster_id", "dist"]), *shape)
+    def nearest(matrix: np.ndarray) -> list[np.ndarray]:
+        return [centers.label(matrix) for centers in center_sets.values()]
 
-    hits = vectorized(compute, width, "array<struct<config_id bigint, cluster_id bigint, dist double>>")
-    return points.select("*", F.inline(hits))
+    rows = (
+        (place, label, config_id, *center)
+        for place, (config_id, centers) in enumerate(center_sets.items())
+        for label, center in enumerate(zip(centers.ids.tolist(), centers.vectors.tolist(), strict=True))
+    )
+    schema = "_place int, _label int, config_id bigint, cluster_id bigint, _center array<double>"
+    return (
+        with_labels(points, nearest, width, max(map(len, center_sets.values()), default=0))
+        .selectExpr("* EXCEPT (_labels)", "posexplode(_labels) AS (_place, _label)")
+        .join(F.broadcast(local_table(points.sparkSession, rows, schema)), ["_place", "_label"])
+        .selectExpr("* EXCEPT (_place, _label, _center)", f"{distance('features', '_center', *dims)} AS dist")
+    )
 
 
 def assign_with_margin(points: DataFrame, centers: Centers) -> DataFrame:
     """``assign``, plus the runner-up's ``second_cluster_id`` and ``second_dist``, and the ``margin`` between them."""
 
-    def compute(points: np.ndarray) -> list[pa.Array]:
-        if not len(centers):
-            return _no_hits(len(points)) * 2
-        first = centers.label(points)
-        winner = _hits(centers, first, centers.distances(points, first))
-        if len(centers) == 1:
-            return winner + _no_hits(len(points))
-        second = np.empty_like(first)
-        for label in np.unique(first):
-            others = centers.subset(np.arange(len(centers)) != label).label(points[first == label])
-            second[first == label] = others + (others >= label)
-        return winner + _hits(centers, second, centers.distances(points, second))
-
-    fields = "cluster_id bigint, dist double, second_cluster_id bigint, second_dist double"
-    ranked = add_fields(points, per_point(compute, centers.width, fields))
-    return ranked.where("cluster_id IS NOT NULL").withColumn("margin", F.col("second_dist") - F.col("dist"))
+    def two_nearest(matrix: np.ndarray) -> list[np.ndarray]:
+        second = np.full(len(matrix), _NOWHERE)
+        first = centers.label(matrix) if len(centers) else second
+        for label in np.unique(first) if len(centers) > 1 else []:
+            among_others = centers.subset(np.arange(len(centers)) != label).label(matrix[first == label])
+            second[first == label] = among_others + (among_others >= label)
+        return [first, second]
+
+    labeled = with_labels(points, two_nearest, centers.width, len(centers)).where(f"_labels[0] != {_NOWHERE}")
+    measured = _measure(_measure(labeled, "_labels[0]", centers), "_labels[1]", centers, "second_")
+    return measured.selectExpr("* EXCEPT (_labels)", "second_dist - dist AS margin")
 
 
 def assign_by_known_features(rows: DataFrame, centers: Centers) -> DataFrame:
     """Place rows by their finite features alone: adds ``n_known``, and ``cluster_id`` and ``dist`` over these."""
 
-    def compute(points: np.ndarray) -> list[pa.Array]:
+    def nearest_and_known(points: np.ndarray) -> list[np.ndarray]:
         points, vectors = points[:, : centers.dims], centers.vectors[:, : centers.dims]
-        n_known = np.isfinite(points).sum(axis=1, dtype=np.int32)
+        n_known = np.isfinite(points).sum(axis=1)
         if not len(centers):
-            return [pa.array(n_known), *_no_hits(len(points))]
-        labels = np.concatenate(
-            [
-                geometry.distances(tile[:, None, :], vectors, skip_missing=True).argmin(axis=1)
-                for tile in geometry.tiles(points, len(centers))
-            ]
-        )
-        dist = geometry.distances(points, vectors[labels], skip_missing=True)
-        return [pa.array(n_known), *_hits(centers, labels, dist, n_known == 0)]
+            return [np.full(len(points), _NOWHERE), n_known]
+        tiles = geometry.tiles(points, len(centers))
+        labels = [geometry.distances(tile[:, None, :], vectors, skip_missing=True).argmin(axis=1) for tile in tiles]
+        return [np.where(n_known > 0, np.concatenate(labels), _NOWHERE), n_known]
 
-    return add_fields(rows, per_point(compute, centers.width, "n_known int, cluster_id bigint, dist double"))
+    labeled = with_labels(rows, nearest_and_known, centers.width, max(len(centers), centers.width))
+    measured = _measure(labeled, "_labels[0]", centers, skip_missing=True)
+    return measured.selectExpr("* EXCEPT (_labels)", "int(_labels[1]) AS n_known")
 
 
 def distances_to_all(points: DataFrame, centers: Centers) -> DataFrame:
     """One row per point and center, with ``cluster_id`` and ``dist``. Runs entirely in generated code."""
     rows = zip(centers.ids.tolist(), centers.vectors.tolist(), strict=True)
     every_center = literal(
-        [{"cluster_id": cluster_id, "center": center} for cluster_id, center in rows],
-        "array<struct<cluster_id bigint, center array<double>>>",
+        [{"cluster_id": cluster_id, "_center": center} for cluster_id, center in rows],
+        "array<struct<cluster_id bigint, _center array<double>>>",
     )
-    dist = F.expr(distance("features", "center", centers.dims or centers.width))
-    return points.select("*", F.inline(every_center)).withColumn("dist", dist).drop("center")
+    dist = distance("features", "_center", centers.dims or centers.width)
+    return points.selectExpr("*", f"inline({every_center})").selectExpr("* EXCEPT (_center)", f"{dist} AS dist")
 
 
 def join_new_means(points: DataFrame, fit: Fit) -> DataFrame:
     """A fit's last assignment: each point's ``cluster_id``, ``cluster_n``, and ``dist`` to the cluster's new mean.
 
-    Points are not assigned again, even if another mean has come nearer. The broadcast side has a row per center.
+    Points are not assigned again, even if another mean has come nearer.
     """
-    means = local_table(points.sparkSession, fit.clusters(), "cluster_id bigint, mean array<double>, cluster_n bigint")
-    dist = F.expr(distance("features", "mean", fit.centers.dims or fit.centers.width))
+    means = local_table(points.sparkSession, fit.clusters(), "cluster_id bigint, _mean array<double>, cluster_n bigint")
+    dist = F.expr(distance("features", "_mean", fit.centers.dims or fit.centers.width))
     joined = assign(points, fit.previous).join(F.broadcast(means), "cluster_id").withColumn("dist", dist)
-    return joined.withColumn("dist", F.expr(snap_to_zero("dist"))).drop("mean")
+    return joined.withColumn("dist", F.expr(snap_to_zero("dist"))).drop("_mean")

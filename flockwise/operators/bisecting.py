@@ -7,12 +7,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flockwise.functions import geometry
-from flockwise.functions.columns import add_fields
-from flockwise.functions.vectors import per_point
+from flockwise.functions.vectors import distance, with_labels
 from flockwise.operators.blocks import PointBlocks
 from flockwise.operators.spread_seeding import overall_mean
 from flockwise.operators.totals import cluster_totals
@@ -120,13 +119,12 @@ def _measured(blocks: PointBlocks, tree: ClusterTree) -> ClusterTree:
 
 def assign_leaves(points: DataFrame, tree: ClusterTree) -> DataFrame:
     """Add each point's leaf as ``path``, and its ``dist`` to the mean of that leaf."""
-    paths, means = tree.leaves, np.array([tree.nodes[path].center for path in tree.leaves])
-
-    def compute(matrix: np.ndarray) -> list[pa.Array]:
-        labels = tree.label(matrix)
-        return [pa.array(paths).take(labels), pa.array(geometry.distances(matrix, means[labels]))]
-
-    return add_fields(points, per_point(compute, means.shape[1], "path string, dist double"))
+    width = len(tree.nodes[""].center)
+    rows = ((label, path, tree.nodes[path].center.tolist()) for label, path in enumerate(tree.leaves))
+    leaves = local_table(points.sparkSession, rows, "_leaf int, path string, _mean array<double>")
+    labeled = with_labels(points, lambda matrix: [tree.label(matrix)], width, len(tree.leaves))
+    placed = labeled.join(F.broadcast(leaves), F.expr("_labels[0] = _leaf"))
+    return placed.selectExpr("* EXCEPT (_labels, _leaf, _mean)", f"{distance('features', '_mean', width)} AS dist")
 
 
 def tree_table(spark: SparkSession, tree: ClusterTree) -> DataFrame:

@@ -70,7 +70,7 @@ class PointBlocks:
         if self.sizes is not None and wanted >= self.sizes.keys():
             return self
         sizes = self.sizes and {cohort: n for cohort, n in self.sizes.items() if cohort in wanted}
-        is_wanted = F.array_contains(literal(sorted(wanted), "array<bigint>"), F.col("cohort"))
+        is_wanted = f"array_contains({literal(sorted(wanted), 'array<bigint>')}, cohort)"
         return replace(self, frame=self.frame.where(is_wanted), sizes=sizes)
 
     def map(self, task: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:

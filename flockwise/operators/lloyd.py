@@ -95,6 +95,7 @@ class StopRule:
 
 SINGLE_FIT = StopRule(tolerance=0.001, max_iterations=200)
 SWEEP = StopRule(tolerance=0.001, max_iterations=100)
+ONE_STEP = StopRule(tolerance=0.001, max_iterations=1)
 
 
 def iterate_once(

@@ -1,6 +1,6 @@
 """Reports that explain a clustering to people.
 
-Each takes assigned rows, with ``cluster_id`` and usually ``dist``. A single cluster or group may hold most of
+Most take assigned rows, with ``cluster_id`` and usually ``dist``. A single cluster or group may hold most of
 them, so rows are aggregated or thinned within each task before they are shuffled by either.
 """
 
@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import literal, period_start, quote, row_per_feature
 from flockwise.functions.vectors import pack
+from flockwise.operators.assign import assign
+from flockwise.operators.centers import Centers
 from flockwise.operators.order_statistics import Search, order_statistics
 from flockwise.operators.scaling import describe, fit_stats_by
-from flockwise.session import cached, collect_bounded, cut_lineage, local_table, materialize
+from flockwise.session import cached, collect_bounded, cut_lineage, local_table
 
 
 def profiles(assigned: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -124,7 +126,7 @@ def monthly_drift(assigned: DataFrame, moment: str, cluster_ids: Sequence[int])
 
     cell = F.col("cells")[F.col("cluster_id")]
     n = F.coalesce(cell["n"], F.lit(0))
-    grid = months.withColumn("cluster_id", F.explode(literal(list(cluster_ids), "array<bigint>"))).select(
+    grid = months.selectExpr("*", f"explode({literal(list(cluster_ids), 'array<bigint>')}) AS cluster_id").select(
         "month_start",
         "cluster_id",
         n.alias("n"),
@@ -137,7 +139,8 @@ def monthly_drift(assigned: DataFrame, moment: str, cluster_ids: Sequence[int])
     return grid.withColumn("share_change", F.when(follows_on, change))
 
 
-def cross_tabulate(rows: DataFrame, **labelings: Column) -> DataFrame:
-    """Count the rows, as ``n``, for each combination of cluster ids under several labelings of them."""
-    counts = rows.groupBy(*[labels.alias(name) for name, labels in labelings.items()]).agg(F.count("*").alias("n"))
-    return materialize(counts, "combinations of clusters").dropna()
+def migration(points: DataFrame, old: Centers, new: Centers) -> DataFrame:
+    """``(old_cluster_id, new_cluster_id, n, share_of_old)``: where a change of model takes each cluster's points."""
+    labeled = assign(assign(points, old, "old_"), new, "new_")
+    moves = labeled.groupBy("old_cluster_id", "new_cluster_id").agg(F.count("*").alias("n"))
+    return moves.withColumn("share_of_old", F.col("n") / F.sum("n").over(Window.partitionBy("old_cluster_id")))

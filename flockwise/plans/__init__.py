@@ -4,4 +4,15 @@ Where a result can be stated in SQL, the module beside the query, named ``*_sql`
 hold the two against each other. Tables that a query stores go under ``spark.checkpoint.dir``.
 """
 
-TOPICS = ("preparation", "scaling", "seeding", "assignment", "fitting", "selection", "reporting", "upkeep", "words")
+TOPICS = (
+    "preparation",
+    "scaling",
+    "seeding",
+    "assignment",
+    "fitting",
+    "selection",
+    "reporting",
+    "upkeep",
+    "exports",
+    "words",
+)

@@ -12,14 +12,12 @@ from flockwise.operators.blocks import scan_blocks
 from flockwise.operators.centers import configs_table
 from flockwise.operators.costs import config_costs, last_assignment_costs
 from flockwise.operators.features import all_finite, assemble
-from flockwise.operators.lloyd import SWEEP, StopRule, fit_many, fit_one, progress_table
+from flockwise.operators.lloyd import ONE_STEP, fit_many, fit_one, progress_table
 from flockwise.operators.totals import cluster_totals_table, coordinates
 from flockwise.plans import inputs
 from flockwise.session import scratch_folder
 from flockwise.sources.tables import read_table, write_table
 
-_ONE_STEP = StopRule(max_iterations=1)
-
 
 def point_distances(spark: SparkSession, folder: str, *, dims: int | None = None) -> DataFrame:
     """The distance from every point to every center."""
@@ -43,18 +41,10 @@ def assign_nearest(spark: SparkSession, folder: str) -> DataFrame:
 def subspace_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's cluster without the last feature, beside its cluster over all features."""
     centers = inputs.start_centers(spark, folder)
-    hits = inputs.points(spark, folder).select(
-        "point_id",
-        assign.nearest_center("features", centers.measured_over(WIDTH - 1)).alias("partial"),
-        assign.nearest_center("features", centers).alias("full"),
+    partial = assign.assign(inputs.points(spark, folder), centers.measured_over(WIDTH - 1))
+    return assign.assign(partial, centers, "full_").selectExpr(
+        "point_id", "cluster_id", "dist", "full_cluster_id", "full_dist", "cluster_id != full_cluster_id AS changed"
     )
-    return hits.select(
-        "point_id",
-        "partial.*",
-        F.col("full.cluster_id").alias("full_cluster_id"),
-        F.col("full.dist").alias("full_dist"),
-        (F.col("partial.cluster_id") != F.col("full.cluster_id")).alias("changed"),
-    ).where(F.lit(len(centers) > 0))
 
 
 def assign_incomplete_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,14 +91,14 @@ def order_centers(spark: SparkSession, folder: str) -> DataFrame:
 def join_centers(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's share of the cost after one update step: its distance to the new mean of its cluster."""
     points = inputs.points(spark, folder)
-    fit = fit_one(scan_blocks(points, WIDTH), inputs.start_centers(spark, folder), _ONE_STEP)
+    fit = fit_one(scan_blocks(points, WIDTH), inputs.start_centers(spark, folder), ONE_STEP)
     return assign.join_new_means(points, fit).select("point_id", "cluster_id", "cluster_n", "dist")
 
 
 def clustering_cost(spark: SparkSession, folder: str) -> DataFrame:
     """The total of those shares, plain and squared, in a single row."""
     blocks = scan_blocks(inputs.points(spark, folder), WIDTH)
-    costs = last_assignment_costs(blocks, {0: fit_one(blocks, inputs.start_centers(spark, folder), _ONE_STEP)})
+    costs = last_assignment_costs(blocks, {0: fit_one(blocks, inputs.start_centers(spark, folder), ONE_STEP)})
     totals = [F.sum(name).alias(name) for name in ("n", "sum_dist", "sse")]
     return costs.agg(F.count_if(F.col("n") > 0).cast("int").alias("k_effective"), *totals)
 
@@ -116,8 +106,8 @@ def clustering_cost(spark: SparkSession, folder: str) -> DataFrame:
 def center_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each given configuration has converged: how far one iteration moves it, and its cost afterwards."""
     blocks, starts = scan_blocks(inputs.points(spark, folder), WIDTH), inputs.sweep_centers(spark, folder)
-    fits = fit_many(blocks, starts, _ONE_STEP)
-    configs = configs_table(spark, starts).join(progress_table(spark, fits, SWEEP), "config_id")
+    fits = fit_many(blocks, starts, ONE_STEP)
+    configs = configs_table(spark, starts).join(progress_table(spark, fits, ONE_STEP), "config_id")
     return config_costs(last_assignment_costs(blocks, fits), configs).selectExpr(
         "config_id", "k", "k_effective", f"{snap_to_zero('shift')} AS shift", "converged", "sum_dist", "sse"
     )

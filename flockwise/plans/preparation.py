@@ -1,16 +1,12 @@
-"""Getting data and models into shape: picking, parsing, profiling and exchanging as text."""
+"""Getting raw rows and seed files into shape: picking, parsing and profiling."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockwise.flights import FEATURE_HEADERS, FEATURES, WIDTH
-from flockwise.functions.vectors import is_vector
+from flockwise.flights import FEATURE_HEADERS, FEATURES
 from flockwise.operators import features
-from flockwise.plans import inputs
 from flockwise.session import scratch_folder
 from flockwise.sources import model_text
 from flockwise.sources.tables import read_table
@@ -49,14 +45,3 @@ def seed_sets_load(spark: SparkSession, folder: str, *, strict: bool = False) ->
     parsed = model_text.parse_model_lines(read_table(spark, folder, "center_lines"))
     model_text.rejected_lines(parsed).write.parquet(scratch_folder(spark, "rejected-seed-lines"))
     return model_text.accepted_centers(parsed, strict=strict)
-
-
-def model_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """The given configurations, exported in each text layout and loaded again from the files alone."""
-    centers = read_table(spark, folder, "sweep_centers").where(is_vector("center", WIDTH))
-    exports, loaded = scratch_folder(spark, "model-exports"), []
-    for layout in model_text.LAYOUTS:
-        model_text.export_models(centers, f"{exports}/{layout}", layout)
-        loaded.append(model_text.import_models(spark, f"{exports}/{layout}", layout).withColumn("layout", F.lit(layout)))
-    everything = reduce(DataFrame.union, loaded)
-    return everything.selectExpr("layout", "config_id", "int(cluster_id) AS pos", "k", *inputs.CENTER_FEATURES)

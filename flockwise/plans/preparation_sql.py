@@ -1,7 +1,7 @@
 """What the plans in ``preparation`` return, as SQL for DuckDB."""
 
 from flockwise.flights import FEATURE_HEADERS
-from flockwise.plans.common_sql import POINTS, SWEEP_CENTERS, TYPED_FLIGHTS, each, number
+from flockwise.plans.common_sql import POINTS, TYPED_FLIGHTS, each, number
 
 SELECT_FEATURES = f"SELECT flight_id, {each('{f} AS {f}', FEATURE_HEADERS)} FROM flights"
 
@@ -38,9 +38,3 @@ SELECT line_id AS config_id, k, len(sets)::INT AS n_centers, unnest(range(len(se
        unnest(sets) AS center
 FROM parsed
 WHERE k > 0 AND len(list_filter(sets, lambda c: list_count(c) <> len(c) OR len(c) <> len(sets[1]))) = 0"""
-
-MODEL_TEXT_ROUNDTRIP = f"""
-WITH {SWEEP_CENTERS}
-SELECT layout, config_id, (row_number() OVER (PARTITION BY layout, config_id ORDER BY cluster_id) - 1)::INT AS pos,
-       k, {each("{f}")}
-FROM centers JOIN configs USING (config_id), (VALUES ('seeds'), ('sweep'), ('centers')) AS layouts(layout)"""

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.flights import FEATURES, WIDTH
 from flockwise.functions.vectors import pack, unpack
 from flockwise.operators import reports
-from flockwise.operators.assign import assign, nearest_center
+from flockwise.operators.assign import assign
 from flockwise.operators.blocks import cached_blocks
 from flockwise.operators.centers import centers_table, load_centers
 from flockwise.operators.lloyd import SINGLE_FIT, fit_many, fit_one
 from flockwise.operators.scaling import fit_stats, from_min_max, scaled_vector
 from flockwise.plans import inputs
-from flockwise.session import cached, spread
+from flockwise.session import cached, materialize, spread
 
 
 def _assigned(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,12 +66,7 @@ def refit_migration(spark: SparkSession, folder: str) -> DataFrame:
     points, current = inputs.points(spark, folder), inputs.start_centers(spark, folder)
     with cached_blocks(points, WIDTH) as blocks:
         refitted = fit_one(blocks, current).centers
-    moves = reports.cross_tabulate(
-        points,
-        old_cluster_id=nearest_center("features", current).cluster_id,
-        new_cluster_id=nearest_center("features", refitted).cluster_id,
-    )
-    return moves.withColumn("share_of_old", F.col("n") / F.sum("n").over(Window.partitionBy("old_cluster_id")))
+    return reports.migration(points, current, refitted)
 
 
 def scaler_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,14 +75,17 @@ def scaler_comparison(spark: SparkSession, folder: str) -> DataFrame:
     Both fits start from the same places in raw units, and run as two cohorts of the same passes. A constant
     feature scales to the same value in points and starts, so it has no part in any distance.
     """
-    given = centers_table(spark, inputs.start_centers(spark, folder))
+    given, methods = centers_table(spark, inputs.start_centers(spark, folder)), ("minmax", "zscore")
     with cached(spread(inputs.valid_flights(spark, folder))) as flights:
         stats = fit_stats(flights, FEATURES)
         raw_starts = given.selectExpr("cluster_id", *from_min_max("center", stats))
-        views = [scaled_vector(stats, "minmax"), scaled_vector(stats, "zscore")]
+        views = [scaled_vector(stats, method) for method in methods]
         starts = dict(enumerate(load_centers(raw_starts.withColumn("center", F.expr(view)), WIDTH) for view in views))
         points = flights.selectExpr(f"posexplode({pack(views)}) AS (cohort, features)")
         with cached_blocks(points, WIDTH, cohort="cohort") as blocks:
             fits = fit_many(blocks, starts, SINGLE_FIT, cohorts={cohort: cohort for cohort in starts})
-        minmax, zscore = (nearest_center(view, fits[cohort].previous).cluster_id for cohort, view in enumerate(views))
-        return reports.cross_tabulate(flights, minmax_cluster_id=minmax, zscore_cluster_id=zscore)
+        labeled = flights
+        for cohort, method in enumerate(methods):
+            labeled = assign(labeled.withColumn("features", F.expr(views[cohort])), fits[cohort].previous, f"{method}_")
+        shared = labeled.groupBy(*[f"{method}_cluster_id" for method in methods]).agg(F.count("*").alias("n"))
+        return materialize(shared, "pairs of clusters")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.flights import WIDTH
+from flockwise.operators import seeding
 from flockwise.operators.blocks import cached_blocks
 from flockwise.operators.sampling import DEFAULT_SEED, samples
-from flockwise.operators.seeding import accepted_configs, draw_seeds, k_grid, parse_k_lines
 from flockwise.operators.spread_seeding import farthest_first
 from flockwise.plans import inputs
 from flockwise.session import local_table, scratch_folder
@@ -23,17 +23,24 @@ def bernoulli_sample(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SE
 def seed_centers(spark: SparkSession, folder: str, *, k: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:
     """k points, drawn uniformly, as the initial centers of one fit."""
     points = inputs.points(spark, folder)
-    seeds = draw_seeds(points, k_grid(spark, [k]), points.count(), seed)
+    seeds = seeding.draw_seeds(points, seeding.k_grid(spark, [k]), points.count(), seed)
     return seeds.selectExpr("cluster_id", "point_id", *inputs.CENTER_FEATURES)
 
 
+def k_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs that the list of k asks for and the points allow, with the mean cluster size that each would have."""
+    total = inputs.points(spark, folder).count()
+    configs = seeding.accepted_configs(seeding.parse_k_lines(read_table(spark, folder, "k_lines"), total))
+    return configs.selectExpr("*", f"{total} / k AS points_per_cluster")
+
+
 def seed_grid(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
     """Independent initial centers for every line of the list of k, stored beside a report of the rejected lines."""
     points, output = inputs.points(spark, folder), scratch_folder(spark, "seed-grid")
     total = points.count()
-    lines = parse_k_lines(read_table(spark, folder, "k_lines"), total)
+    lines = seeding.parse_k_lines(read_table(spark, folder, "k_lines"), total)
     rejected_lines(lines).write.parquet(f"{output}/rejected")
-    seeds = draw_seeds(points, accepted_configs(lines), total, seed)
+    seeds = seeding.draw_seeds(points, seeding.accepted_configs(lines), total, seed)
     return write_table(seeds.selectExpr("*", *inputs.CENTER_FEATURES).drop("center"), f"{output}/centers")
 
 

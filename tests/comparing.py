@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import importlib
+from collections.abc import Callable
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -10,6 +13,11 @@ from pyspark.sql import DataFrame
 from flockwise.sources.tables import SCHEMAS
 
 
+def sql_of(query: Callable) -> str | None:
+    """The statement of the same name in the ``*_sql`` module beside a query, if there is one."""
+    return getattr(importlib.import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
