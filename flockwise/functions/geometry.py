@@ -16,6 +16,7 @@ _TILE_PAIRS = 1 << 17
 _FEW_CLUSTERS = 16
 
 _EPSILON = float(np.finfo(np.float64).eps)
+_TINY = float(np.finfo(np.float64).tiny)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -59,14 +60,19 @@ def nearest(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return np.concatenate([_nearest_in_tile(tile, centers) for tile in tiles(points, len(centers))])
 
 
-def _nearest_in_tile(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """Rank centers by ``x.c - |c|^2 / 2``, and settle by true distances whatever that leaves in doubt."""
+def _closeness(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, float]:
+    """``x.c - |c|^2 / 2`` for each center (rows) and point, which is greatest for the nearest; and its error bound."""
     width = points.shape[1]
+    scores = centers @ points.T
+    scores -= 0.5 * np.square(centers).sum(axis=1)[:, None]
+    reach = max(points.max(initial=0.0), -points.min(initial=0.0)) + np.abs(centers).max(initial=0.0)
+    return scores, 4 * (width + 3) * _EPSILON * (width * reach**2) + _TINY
+
+
+def _nearest_in_tile(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Rank centers by a matrix product, and settle by true distances whatever that leaves in doubt."""
     with np.errstate(over="ignore", invalid="ignore"):
-        scores = centers @ points.T
-        scores -= 0.5 * np.square(centers).sum(axis=1)[:, None]
-        reach = max(points.max(initial=0.0), -points.min(initial=0.0)) + np.abs(centers).max(initial=0.0)
-        error_bound = 4 * (width + 3) * _EPSILON * (width * reach**2) + np.finfo(np.float64).tiny
+        scores, error_bound = _closeness(points, centers)
         # Negated, so that a score lost to overflow rules no center out.
         contenders = ~(scores < scores.max(axis=0) - error_bound)
     rows = (np.arange(len(centers), dtype=np.float32) @ contenders.astype(np.float32)).astype(np.intp)
@@ -76,6 +82,18 @@ def _nearest_in_tile(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return rows
 
 
+def contested(points: np.ndarray, centers: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """Which points could get another nearest center if each center moved by no more than its radius."""
+    masks = []
+    with np.errstate(over="ignore", invalid="ignore"):
+        for tile in tiles(points, len(centers)):
+            scores, error_bound = _closeness(tile, centers)
+            dist = np.sqrt(np.abs(np.square(tile).sum(axis=1) - 2 * scores))
+            slack = radii[:, None] + np.sqrt(2 * error_bound)
+            masks.append(np.count_nonzero(dist - slack > (dist + slack).min(axis=0), axis=0) < len(centers) - 1)
+    return np.concatenate(masks)
+
+
 def sums_by_label(labels: np.ndarray, values: np.ndarray, clusters: int) -> np.ndarray:
     """Add up the rows of ``values`` that share a label; one result row for each label below ``clusters``."""
     if clusters <= _FEW_CLUSTERS and values.shape[1] > 2:

@@ -21,8 +21,8 @@ from flockwise.operators.lloyd import (
     StopRule,
     final_centers,
     fits_table,
+    iterate,
     iterate_once,
-    unfinished,
 )
 from flockwise.operators.totals import cluster_totals, coordinates, distance_to
 from flockwise.session import local_table
@@ -97,8 +97,8 @@ class ResumableSweep:
         if not fits or self._summaries.has_batch(len(fits)):
             return fits
         with cached_blocks(points, next(iter(self._starts.values())).width) as blocks:
-            while running := unfinished(fits, self._rule):
-                fits |= iterate_once(blocks, running, with_cost=self._rule.min_gain is not None)
+            for state in iterate(blocks, fits, self._rule):
+                fits = state
                 passes = max(fit.iterations for fit in fits.values())
                 self._progress.save(f"{passes:06d}", {key: _to_record(fit) for key, fit in fits.items()})
                 if pause_when and pause_when(fits):

@@ -9,7 +9,7 @@ from __future__ import annotations
 import gc
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -19,17 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.functions.columns import literal
 from flockwise.functions.geometry import as_matrix
-from flockwise.session import cut_lineage
+from flockwise.session import cached, cut_lineage, sql_setting
 
-_POINTS_PER_BLOCK = 5_000
+# From this many points per core on, a pass costs clearly more than scheduling it does.
+LARGE_POINTS_PER_CORE = 200_000
 
 # With fewer points than this, starting a task takes longer than its work.
 _MIN_POINTS_PER_TASK = 25_000
 
-# Uneven partitions leave cores idle unless each core gets several of them.
-_MIN_TASKS_PER_CORE = 4
+_POINTS_PER_BLOCK = 5_000
+
+# Small Arrow batches let Python work on one block while the JVM sends the next.
+_ARROW_BATCH_BYTES = "1m"
+
+_PACKED = "cohort bigint, n bigint, ids binary, points binary"
 
 
 class Block(NamedTuple):
@@ -64,14 +68,19 @@ class PointBlocks:
         """The number of points."""
         return self.frame.count() if self.sizes is None else sum(self.sizes.values())
 
+    @property
+    def is_large(self) -> bool:
+        """Whether the points are known to be so many that reading fewer would make a pass faster."""
+        return self.sizes is not None and self.size > LARGE_POINTS_PER_CORE * self.spark.sparkContext.defaultParallelism
+
     def only(self, cohorts: Iterable[int]) -> PointBlocks:
-        """The points of some cohorts. Blocks of other cohorts never reach Python."""
+        """The points of some cohorts. The cache skips the others by its statistics, and they never reach Python."""
         wanted = set(cohorts)
         if self.sizes is not None and wanted >= self.sizes.keys():
             return self
         sizes = self.sizes and {cohort: n for cohort, n in self.sizes.items() if cohort in wanted}
-        is_wanted = f"array_contains({literal(sorted(wanted), 'array<bigint>')}, cohort)"
-        return replace(self, frame=self.frame.where(is_wanted), sizes=sizes)
+        numbers = ", ".join(map(str, sorted(wanted))) or "NULL"
+        return replace(self, frame=self.frame.where(f"cohort IN ({numbers})"), sizes=sizes)
 
     def map(self, task: Callable[[Iterator[Block]], Iterable[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
         """Run ``task`` over the blocks of each partition."""
@@ -83,6 +92,29 @@ class PointBlocks:
 
         return self.frame.mapInArrow(over_blocks, schema)
 
+    @contextmanager
+    def cached(self, keep: Callable[[Block], np.ndarray] | None = None) -> Iterator[PointBlocks]:
+        """These points, or those that the mask ``keep`` selects, cached for the length of a ``with`` block.
+
+        A large input keeps its partitions unless one of them would hold up every pass, and a lost partition is
+        computed again from its source. A small one is dealt out evenly, to no more tasks than it is worth, and
+        checkpointed so that every pass has a short plan.
+        """
+        with ExitStack() as stack:
+            packed = stack.enter_context(cached(self.map(lambda blocks: _pack(blocks, keep), _PACKED)))
+            stack.enter_context(sql_setting(self.spark, "execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES))
+            by_cohort, by_partition = _count_points(packed)
+            blocks = PointBlocks(packed, self.width, _blocks_from_bytes, by_cohort, len(by_partition))
+
+            cores = self.spark.sparkContext.defaultParallelism
+            is_lopsided = max(by_partition, default=0) > 1.5 * blocks.size / cores
+            if is_lopsided if blocks.is_large else blocks.size > _POINTS_PER_BLOCK:
+                tasks = min(cores, max(2, math.ceil(blocks.size / _MIN_POINTS_PER_TASK)))
+                dealt = cut_lineage(packed.repartition(tasks).sortWithinPartitions("cohort"))
+                blocks = replace(blocks, frame=stack.enter_context(cached(dealt)), partitions=tasks)
+                packed.unpersist()
+            yield blocks
+
 
 def scan_blocks(
     points: DataFrame, width: int, *, id_column: str | None = None, cohort: str | None = None
@@ -96,29 +128,11 @@ def scan_blocks(
     return PointBlocks(frame if cohort is None else frame.sortWithinPartitions("cohort"), width, _blocks_from_rows)
 
 
-@contextmanager
 def cached_blocks(
     points: DataFrame, width: int, *, id_column: str | None = None, cohort: str | None = None
-) -> Iterator[PointBlocks]:
-    """Blocks that stay cached on the executors for the length of a ``with`` block.
-
-    A large input keeps the partitions of its scan and is never shuffled; a lost partition is read again. An
-    input with few or lopsided partitions is dealt out evenly once and checkpointed.
-    """
-    source = scan_blocks(points, width, id_column=id_column, cohort=cohort)
-    packed = balanced = source.map(_pack, "cohort bigint, n bigint, ids binary, points binary").persist()
-    try:
-        by_cohort, by_partition = _count_points(packed)
-        size, partitions = sum(by_partition), len(by_partition)
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        if size > _POINTS_PER_BLOCK and max(by_partition) * _MIN_TASKS_PER_CORE * cores > size:
-            partitions = min(cores, max(2, math.ceil(size / _MIN_POINTS_PER_TASK)))
-            balanced = cut_lineage(packed.repartition(partitions).sortWithinPartitions("cohort")).persist()
-            packed.unpersist()
-        yield PointBlocks(balanced, width, _blocks_from_bytes, by_cohort, partitions)
-    finally:
-        packed.unpersist()
-        balanced.unpersist()
+) -> AbstractContextManager[PointBlocks]:
+    """The blocks of ``scan_blocks``, cached on the executors for the length of a ``with`` block."""
+    return scan_blocks(points, width, id_column=id_column, cohort=cohort).cached()
 
 
 def _blocks_from_rows(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
@@ -131,10 +145,27 @@ def _blocks_from_rows(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
         yield Block(int(cohorts[start]), ids[start:end], points[start:end])
 
 
-def _pack(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-    for cohort, ids, points in blocks:
-        row = {"cohort": cohort, "n": len(points), "ids": ids.tobytes(), "points": points.tobytes(order="F")}
-        yield pa.RecordBatch.from_pylist([row])
+def _pack(blocks: Iterator[Block], keep: Callable[[Block], np.ndarray] | None) -> Iterator[pa.RecordBatch]:
+    """Serialize blocks, joining neighbors of one cohort until they are of full size again."""
+    pending: list[Block] = []
+    for block in blocks:
+        if keep:
+            kept = keep(block)
+            block = Block(block.cohort, block.ids[kept] if len(block.ids) else block.ids, block.points[kept])
+        if pending and (block.cohort != pending[0].cohort or sum(len(b.points) for b in pending) >= _POINTS_PER_BLOCK):
+            yield _as_row(pending)
+            pending = []
+        if len(block.points):
+            pending.append(block)
+    if pending:
+        yield _as_row(pending)
+
+
+def _as_row(blocks: list[Block]) -> pa.RecordBatch:
+    cohorts, ids, points = zip(*blocks, strict=True)
+    matrix = np.concatenate(points)
+    row = {"cohort": cohorts[0], "n": len(matrix), "ids": np.concatenate(ids).tobytes(), "points": matrix.tobytes("F")}
+    return pa.RecordBatch.from_pylist([row])
 
 
 def _blocks_from_bytes(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
@@ -145,8 +176,8 @@ def _blocks_from_bytes(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
 
 def _count_points(packed: DataFrame) -> tuple[dict[int, int], list[int]]:
     """The number of points in each cohort and in each non-empty partition. This is the job that fills the cache."""
-    blocks = packed.select("cohort", F.spark_partition_id().alias("part"), "n")
-    counts = blocks.groupingSets([["cohort"], ["part"]], "cohort", "part").agg(F.sum("n").alias("n")).collect()
+    blocks = packed.selectExpr("cohort", "spark_partition_id() AS part", "n")
+    counts = blocks.groupingSets([["cohort"], ["part"]], "cohort", "part").agg(F.expr("sum(n) AS n")).collect()
     return {row.cohort: row.n for row in counts if row.part is None}, [row.n for row in counts if row.part is not None]
 
 

@@ -51,6 +51,10 @@ class Centers:
         own_centers = self.vectors.T[: self.dims].take(labels, axis=1).T
         return geometry.distances(points[:, : self.dims], own_centers)
 
+    def moves_to(self, other: Centers) -> np.ndarray:
+        """How far each center is from the one at the same position in ``other``."""
+        return geometry.distances(other.vectors[:, : self.dims], self.vectors[:, : self.dims])
+
     def measured_over(self, dims: int | None) -> Centers:
         """The same centers, with distances over the first ``dims`` dimensions, or over all for ``None``."""
         if dims is not None and not 1 <= dims <= self.width:

@@ -6,6 +6,7 @@ centers without points for good. It is one pass over the points, shared by all u
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -15,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.operators.blocks import PointBlocks
 from flockwise.operators.centers import Centers
+from flockwise.operators.settled import ClusterSums
 from flockwise.operators.totals import cluster_totals, coordinates, distance_to
 from flockwise.session import local_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class Fit:
@@ -55,7 +59,7 @@ class Fit:
         width = self.centers.width
         sizes, sums, costs = totals[:, 0].astype(np.int64), totals[:, 1 : 1 + width], totals[:, 1 + width :]
         means = self.centers.moved_to_means(sizes, sums)
-        moves = self.centers.distances(means.vectors, np.arange(len(means)))
+        moves = self.centers.moves_to(means)
         shift, gain = float(moves.sum()), float(sizes @ moves**2)
         cost = costs.sum(axis=0).tolist()
         return Fit(means.subset(sizes > 0), self.centers, sizes, self.iterations + 1, shift, gain, *cost)
@@ -106,10 +110,8 @@ def iterate_once(
     with_cost: bool = False,
 ) -> dict[int, Fit]:
     """Advance each of the fits by one iteration, in a single pass."""
-    models = {config_id: fit.centers for config_id, fit in fits.items()}
+    models = final_centers(fits)
     measures = [coordinates, distance_to(models)] if with_cost else [coordinates]
-    if cohorts:
-        blocks = blocks.only({cohorts[config_id] for config_id in fits})
     totals = cluster_totals(blocks, models, *measures, cohorts=cohorts)
     return {config_id: fit.advanced(totals[config_id]) for config_id, fit in fits.items()}
 
@@ -119,6 +121,21 @@ def unfinished(fits: Mapping[int, Fit], rule: StopRule) -> dict[int, Fit]:
     return {config_id: fit for config_id, fit in fits.items() if not rule.finished(fit)}
 
 
+def iterate(
+    blocks: PointBlocks, fits: Mapping[int, Fit], rule: StopRule, *, cohorts: Mapping[int, int] | None = None
+) -> Iterator[dict[int, Fit]]:
+    """Advance the unfinished fits until none is left, and yield the state of all fits after every pass."""
+    fits = dict(fits)
+    with ClusterSums(blocks, cohorts) as sums:
+        while running := unfinished(fits, rule):
+            if rule.min_gain is None:
+                advanced = {key: running[key].advanced(totals) for key, totals in sums(final_centers(running)).items()}
+            else:
+                advanced = iterate_once(blocks, running, cohorts=cohorts, with_cost=True)
+            fits = fits | advanced
+            yield fits
+
+
 def fit_many(
     blocks: PointBlocks,
     starts: Mapping[int, Centers],
@@ -131,8 +148,9 @@ def fit_many(
     With ``cohorts``, which maps config ids to cohorts, each is fitted to the points of its own cohort.
     """
     fits = {config_id: Fit.start(centers) for config_id, centers in starts.items()}
-    while running := unfinished(fits, rule):
-        fits |= iterate_once(blocks, running, cohorts=cohorts, with_cost=rule.min_gain is not None)
+    for passes, state in enumerate(iterate(blocks, fits, rule, cohorts=cohorts), start=1):
+        fits = state
+        logger.debug("pass %d: %d of %d configurations go on", passes, len(unfinished(fits, rule)), len(fits))
     return fits
 
 

@@ -76,6 +76,8 @@ def cluster_totals(
 
     With ``cohorts``, which maps config ids to cohorts, each model sees only the points of its cohort.
     """
+    if cohorts:
+        blocks = blocks.only(cohorts[key] for key in models)
     no_points = np.empty((0, blocks.width))
     shapes = {key: block_totals(no_points, key, model, measures).shape for key, model in models.items()}
     slots, n_slots = {}, 0

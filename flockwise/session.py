@@ -59,6 +59,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def sql_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give ``spark.sql.<name>`` a value for the length of a ``with`` block, unless the session has chosen one."""
+    key = f"spark.sql.{name}"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has fewer splits than cores. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

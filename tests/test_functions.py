@@ -89,6 +89,14 @@ def test_nearest_equals_a_direct_comparison_even_on_ties_and_at_extreme_scales(p
     assert geometry.nearest(points, centers).tolist() == expected.tolist()
 
 
+@settings(deadline=None, database=None)
+@given(on_a_grid(st.just(60)), on_a_grid(st.just(4)), on_a_grid(st.just(4)), st.sampled_from([0.0, 0.1, 0.5]))
+def test_a_point_that_changes_its_center_was_known_to_be_contested(points, centers, directions, step):
+    points, centers, moved = points / 3, centers / 3, (centers + directions * step) / 3
+    changed = geometry.nearest(points, centers) != geometry.nearest(points, moved)
+    assert geometry.contested(points, centers, geometry.distances(moved, centers))[changed].all()
+
+
 @pytest.mark.parametrize("k", [3, 700])
 def test_labels_and_sums_are_right_for_few_and_for_many_centers(k):
     random = np.random.default_rng(k)

@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 
 from flockwise.flights import FEATURES
-from flockwise.incremental import resumable
 from flockwise.incremental.assignments import AssignmentTable
 from flockwise.incremental.csv_loads import CsvLoads
 from flockwise.incremental.model_history import ModelHistory
@@ -14,8 +13,10 @@ from flockwise.incremental.months import loaded_in, months_of
 from flockwise.incremental.resumable import ResumableFit, ResumableSweep
 from flockwise.incremental.stats_history import StatsHistory
 from flockwise.incremental.totals_history import TotalsHistory
+from flockwise.operators import settled
 from flockwise.operators.centers import Centers
-from flockwise.operators.lloyd import SWEEP, StopRule, iterate_once
+from flockwise.operators.lloyd import SWEEP, StopRule
+from flockwise.operators.totals import cluster_totals
 from flockwise.plans import inputs, scaling_sql, upkeep, upkeep_sql
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.sources.tables import read_table
@@ -67,11 +68,11 @@ def test_a_resumed_sweep_fits_only_what_is_unfinished(spark, tmp_path, monkeypat
 
     advanced = []
 
-    def watched(blocks, fits, **options):
-        advanced.extend(fits)
-        return iterate_once(blocks, fits, **options)
+    def watched(blocks, models, *measures, **options):
+        advanced.extend(models)
+        return cluster_totals(blocks, models, *measures, **options)
 
-    monkeypatch.setattr(resumable, "iterate_once", watched)
+    monkeypatch.setattr(settled, "cluster_totals", watched)
     second, expected = ResumableSweep(spark, str(tmp_path), starts), brute_force.lloyd(CLOUD, CLOUD[:4])
     second.run(points)
     assert advanced == [4] * (expected.iterations - 2)

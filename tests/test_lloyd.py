@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
+from flockwise.operators import blocks as blocks_module
 from flockwise.operators import centers as centers_module
-from flockwise.operators import per_group, totals
+from flockwise.operators import per_group, settled, totals
 from flockwise.operators.assign import assign, assign_with_margin, label_rows
 from flockwise.operators.blocks import cached_blocks, scan_blocks
 from flockwise.operators.centers import Centers, centers_table, load_centers
@@ -100,6 +101,27 @@ def test_neither_partitioning_nor_the_way_of_merging_changes_a_fit(spark, monkey
     np.testing.assert_allclose(fit.centers.vectors, brute_force.lloyd(CLOUD, CLOUD[:5], 6).centers)
 
 
+@pytest.mark.parametrize(("dims", "cohorts"), [(None, None), (2, {9: 0, 14: 1})])
+def test_skipping_settled_points_reads_less_and_changes_nothing(spark, monkeypatch, dims, cohorts):
+    points_read = []
+
+    def watched(blocks, *arguments, **options):
+        points_read.append(blocks.size)
+        return totals.cluster_totals(blocks, *arguments, **options)
+
+    monkeypatch.setattr(blocks_module, "LARGE_POINTS_PER_CORE", 0)
+    monkeypatch.setattr(settled, "cluster_totals", watched)
+    starts = {k: Centers.numbered(CLOUD[:k]).measured_over(dims) for k in (9, 14)}
+    with cached_blocks(points_frame(spark, CLOUD), 3, cohort="point_id div 6000") as blocks:
+        fits = fit_many(blocks, starts, cohorts=cohorts)
+    assert sum(size < len(CLOUD) / 2 for size in points_read) > 5
+    for k, fit in fits.items():
+        own = np.split(CLOUD, 2)[cohorts[k]] if cohorts else CLOUD
+        expected = brute_force.lloyd(own, CLOUD[:k], 100, dims)
+        assert (fit.iterations, fit.sizes.tolist()) == (expected.iterations, expected.sizes.tolist())
+        np.testing.assert_allclose(fit.centers.vectors, expected.centers, rtol=1e-12)
+
+
 def test_a_fit_survives_the_loss_of_its_cache_and_leaves_none_behind(spark):
     with cached_blocks(points_frame(spark, CLOUD), 3) as blocks:
         before = fit_one(blocks, Centers.numbered(CLOUD[:5]), FEW)
