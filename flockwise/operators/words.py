@@ -45,11 +45,10 @@ def frequent_words(lines: DataFrame, min_share: float = 0.001) -> DataFrame:
     sketches = words.groupBy((F.spark_partition_id() % _SKETCH_GROUPS).alias("sketch_group")).agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count("*").alias("total_words")
     )
-    merged = sketches.agg(
+    # Grouped, because a global aggregate also runs on partitions without a sketch, and this one fails there.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total_words").alias("total_words")
     )
-    estimates = merged.where("total_words > 0").select(
-        "total_words", F.inline(F.expr(f"approx_top_k_estimate(sketch, {tracked})"))
-    )
+    estimates = merged.selectExpr("total_words", f"inline(approx_top_k_estimate(sketch, {tracked}))")
     reported = estimates.where(F.col("count") >= F.col("total_words") * (0.75 * min_share))
     return reported.select(F.col("item").alias("word"), F.col("count").alias("n_estimate"), "total_words")

@@ -53,10 +53,10 @@ def read_numbered_lines(spark: SparkSession, path: str, partition: str | None =
     if Location(spark, path).size() > MAX_NUMBERED_BYTES:
         raise TooLargeError(f"{path} is too large for a model or settings file")
     keys = [partition] if partition else []
-    files = spark.read.schema(", ".join(["value string", *[f"{key} bigint" for key in keys]])).text(path, wholetext=True)
+    folders = [f"bigint(regexp_extract(_metadata.file_path, '/{key}=(-?[0-9]+)/[^/]*$')) AS {key}" for key in keys]
     without_byte_order_mark = r"regexp_replace(value, r'\A\x{FEFF}', '')"
-    lines = files.selectExpr(
-        *keys, "_metadata.file_path", f"posexplode({split_lines(without_byte_order_mark)}) AS (pos, line)"
+    lines = spark.read.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+        *folders, "_metadata.file_path", f"posexplode({split_lines(without_byte_order_mark)}) AS (pos, line)"
     )
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("file_path", "pos"))
     return lines.select(*keys, number.cast("bigint").alias("line_id"), "line")
