@@ -79,7 +79,8 @@ def _watch(
         job = FlightScores(spark, output_path, inputs.saved_model(spark, model))
         stream = stream_table(spark, input_path, "flights", files_per_batch)
     else:
-        job = (DailyClusters if kind == "days" else OnlineKMeans)(spark, output_path, inputs.start_centers(spark, model))
+        centers = inputs.start_centers(spark, model)
+        job = (DailyClusters if kind == "days" else OnlineKMeans)(spark, output_path, centers)
         stream = finite_points(stream_table(spark, input_path, "flight_points", files_per_batch), FEATURES)
     job.start(stream, every).awaitTermination()
     return job.read()
@@ -116,11 +117,11 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    stop = "tolerance max-iterations"
+    stop, sweep_input = "tolerance max-iterations", "seeds-name points-name headerless-width"
     add("scale", scale_csv, "scale the features of raw CSV files", "features method multiline")
     add("seed", draw_seed_file, "draw initial centers and write a seed file", "ks restarts seed")
     add("fit", fit_csv, "fit one model from a random start", f"k features seed {stop}")
-    add("sweep", _sweep, "fit every line of a seed file", f"seeds-name points-name headerless-width all-features {stop}")
+    add("sweep", _sweep, "fit every line of a seed file", f"{sweep_input} all-features {stop}")
     workflow = add("workflow", raw_to_models, "from raw CSV to the best model per k", f"features multiline seed {stop}")
     workflow.add_argument("--k-list", dest="k_list_path", required=True, metavar="FILE", help="one k per line")
     add("word-count", count_file_words, "count the words in text files")

@@ -9,7 +9,8 @@ from flockwise.operators.scoring import Scorer
 from flockwise.session import cached
 from flockwise.sources.keyed_table import KeyedTable
 
-_VERSION = "flight_id bigint, loaded_at timestamp_ntz"
+_FLIGHTS = "flight_id bigint, loaded_at timestamp_ntz, is_valid boolean, cluster_id bigint, dist double"
+_QUARANTINE = "flight_id bigint, loaded_at timestamp_ntz, first_bad string, cells array<string>"
 
 
 class AssignmentTable:
@@ -21,16 +22,8 @@ class AssignmentTable:
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer) -> None:
         self._scorer = scorer
-        self._flights = KeyedTable(
-            spark,
-            f"{folder}/flights",
-            f"{_VERSION}, is_valid boolean, cluster_id bigint, dist double",
-            ["flight_id"],
-            version="loaded_at",
-        )
-        self._quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", f"{_VERSION}, first_bad string, cells array<string>", ["flight_id", "loaded_at"]
-        )
+        self._flights = KeyedTable(spark, f"{folder}/flights", _FLIGHTS, ["flight_id"], version="loaded_at")
+        self._quarantine = KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE, ["flight_id", "loaded_at"])
 
     def merge(self, deliveries: DataFrame) -> None:
         """Score raw flights, and merge each month's delivery into the table as a commit of its own.

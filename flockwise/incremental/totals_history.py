@@ -82,6 +82,7 @@ class TotalsHistory:
     def versions(self) -> DataFrame:
         """``(month_start, cluster_id, n)`` and the mean of each scaled feature, for the non-empty clusters."""
         clusters = "array<struct<cluster_id bigint, n bigint, sums array<double>>>"
-        rows = self._versions.table(f"month_start date, clusters {clusters}").select("month_start", F.inline("clusters"))
+        stored = self._versions.table(f"month_start date, clusters {clusters}")
+        rows = stored.select("month_start", F.inline("clusters"))
         means = [f"{snap_to_zero(f'sums[{dim}] / n')} AS {quote(name)}" for dim, name in enumerate(self._scorer.stats)]
         return rows.selectExpr("month_start", "cluster_id", "n", *means)

@@ -44,7 +44,7 @@ def fit_csv(
     rows, width = read_points(spark, input_path, features)
     with usable_points(rows, output) as points, cached_blocks(points, width) as blocks:
         seeds = draw_seeds(points, k_grid(spark, [k]), blocks.size, seed)
-        rows.unpersist()
+        rows.unpersist()  # From here on only the blocks are read.
         fit = fit_one(blocks, load_centers(seeds, width), StopRule(tolerance, max_iterations))
         sum_dist = float(cluster_totals(blocks, {0: fit.previous}, distance_to({0: fit.moved}))[0][:, 1].sum())
     logger.info("k=%d: stopped after %d iterations at a total distance of %s", k, fit.iterations, sum_dist)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from flockwise.session import materialize
 from flockwise.sources.model_text import accepted_centers, format_models, parse_model_lines, rejected_lines
 from flockwise.sources.text_files import format_pair, read_numbered_lines
 
+logger = logging.getLogger(__name__)
+
 
 class SweepResult(NamedTuple):
     """``centers`` has ``(config_id, cluster_id, center, n, rounds, k)``; ``costs`` has a row per configuration.
@@ -60,10 +63,12 @@ def sweep_csv(
     dims = None if all_features else width - 1
     seed_sets = load_center_sets(accepted_centers(lines), width)
     starts = {config_id: centers.measured_over(dims) for config_id, centers in seed_sets.items()}
+    if not starts:
+        logger.warning("no line of %s holds centers as wide as the points (%d)", seeds_path, width)
     labels = lines.where(F.col("reason").isNull()).select(F.col("line_id").alias("config_id"), "k")
 
     with usable_points(rows, output) as points, cached_blocks(points, width) as blocks:
-        rows.unpersist()
+        rows.unpersist()  # From here on only the blocks are read.
         fits = fit_many(blocks, starts, StopRule(tolerance, max_iterations))
         costs = materialize(config_costs(cluster_costs(blocks, final_centers(fits)), labels), "configurations")
 

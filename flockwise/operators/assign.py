@@ -23,7 +23,9 @@ from flockwise.session import local_table
 _NOWHERE = -1
 
 
-def _measure(labeled: DataFrame, label: str, centers: Centers, prefix: str = "", skip_missing: bool = False) -> DataFrame:
+def _measure(
+    labeled: DataFrame, label: str, centers: Centers, prefix: str = "", *, skip_missing: bool = False
+) -> DataFrame:
     """Add the id of the center at a position, and the distance to it. Both are null for ``_NOWHERE``."""
     rows = zip(range(len(centers)), centers.ids.tolist(), centers.vectors.tolist(), strict=True)
     table = local_table(labeled.sparkSession, rows, f"_label int, {prefix}cluster_id bigint, _center array<double>")

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import math
-import statistics
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from flockwise.functions.columns import double, uniform
 from flockwise.functions.numbers import NEGLIGIBLE
@@ -19,12 +17,12 @@ from flockwise.operators.centers import Centers, load_center_sets
 from flockwise.operators.lloyd import StopRule, fit_many
 from flockwise.operators.sampling import DEFAULT_SEED
 from flockwise.operators.seeding import draw_seeds, k_grid
-from flockwise.session import local_table
+from flockwise.session import local_table, materialize
 
 # In noise, centers wander long after the cost has settled, so these fits end on the cost.
 COST_SETTLED = StopRule(tolerance=0.0, max_iterations=100, min_gain=0.0002)
 
-_SCHEMA = "k int, log_sse double, noise_log_sse double, gap double, std_error double, is_chosen boolean"
+_DATA = 0
 
 
 def gap_curve(
@@ -32,55 +30,68 @@ def gap_curve(
     width: int,
     ks: Sequence[int],
     *,
-    noise_sets: int = 3,
+    noise_sets: int = 5,
+    max_noise_points: int = 20_000,
     restarts: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """``(k, log_sse, noise_log_sse, gap, std_error, is_chosen)`` for each k up to the number of points.
+    """``(k, log_sse, noise_log_sse, gap, std_error, levels_off, is_chosen)`` for each k up to the number of points.
 
-    Each noise set has as many points as the data, uniform within its range. The data and all noise sets are
-    fitted for every k in the same passes; only the data, where a bad start matters, gets restarts. The chosen
-    k is the smallest whose gap is within a standard error of the next one's, or else the largest.
+    All points, and several sets of noise that is uniform within their range, are fitted for every k in the same
+    passes. Only the data, where a bad start matters, gets restarts. The cost of noise per point hardly depends
+    on how much of it there is, so it is generated up to ``max_noise_points`` and its cost scaled up.
+
+    The gap ``levels_off`` where it is within a standard error of the next one. The smallest such k is chosen. If
+    there is none, the largest k is, and a wider range is worth trying.
     """
     spark = points.sparkSession
     corners = [pack(f"{extreme}(features[{dim}])" for dim in range(width)) for extreme in ("min", "max")]
     total, lows, highs = points.selectExpr("count(*)", *corners).first()
     ks = sorted({k for k in ks if k <= total})
-    if not ks:
-        return local_table(spark, [], _SCHEMA)
 
     random = np.random.default_rng(seed)
     drawn = load_center_sets(draw_seeds(points, k_grid(spark, ks, restarts), total, seed), width)
-    runs = [(0, centers) for centers in drawn.values()] + [
-        (cohort, Centers.numbered(random.uniform(lows, highs, (k, width))))
-        for cohort in range(1, noise_sets + 1)
-        for k in ks
-    ]
-    cohorts, starts = (dict(enumerate(column)) for column in zip(*runs, strict=True))
-    with cached_blocks(_with_noise(points, lows, highs, noise_sets, seed), width, cohort="cohort") as blocks:
+    runs = [(_DATA, centers) for centers in drawn.values()]
+    for cohort in range(1, noise_sets + 1):
+        runs += [(cohort, Centers.numbered(random.uniform(lows, highs, (k, width)))) for k in ks]
+    cohorts = {run: cohort for run, (cohort, _) in enumerate(runs)}
+    starts = {run: centers for run, (_, centers) in enumerate(runs)}
+
+    noise = _noise(spark, lows, highs, noise_sets, min(total, max_noise_points), seed)
+    everything = points.selectExpr(f"{_DATA} AS cohort", "features").union(noise)
+    with cached_blocks(everything, width, cohort="cohort") as blocks:
         fits = fit_many(blocks, starts, COST_SETTLED, cohorts=cohorts)
 
-    data_costs, noise_costs = defaultdict(list), defaultdict(list)
+    costs = []
     for run, fit in fits.items():
-        log_sse = math.log(max(fit.sse - fit.gain, total * NEGLIGIBLE**2))
-        (noise_costs if cohorts[run] else data_costs)[len(starts[run])].append(log_sse)
-    return local_table(spark, _gap_rows(data_costs, noise_costs), _SCHEMA)
+        sse_per_point = max((fit.sse - fit.gain) / blocks.sizes[cohorts[run]], NEGLIGIBLE**2)
+        costs.append((len(starts[run]), cohorts[run] != _DATA, math.log(sse_per_point * total)))
+    return materialize(_compare(local_table(spark, costs, "k int, is_noise boolean, cost double")), "values of k")
 
 
-def _with_noise(points: DataFrame, lows: list[float], highs: list[float], noise_sets: int, seed: int) -> DataFrame:
-    """The points as cohort 0, and beside each of them one uniform point for every further cohort."""
-    noise = pack(
-        f"{double(low)} + {double(high - low)} * {uniform(seed, 'cohort', dim, 'point_id')}"
-        for dim, (low, high) in enumerate(zip(lows, highs, strict=True))
+def _noise(spark: SparkSession, lows: list[float], highs: list[float], sets: int, size: int, seed: int) -> DataFrame:
+    """``size`` uniform points for each cohort from 1."""
+    features = pack(
+        f"{low} + ({high} - {low}) * {uniform(seed, 'cohort', dim, 'id')}"
+        for dim, (low, high) in enumerate(zip(map(double, lows), map(double, highs), strict=True))
     )
-    copies = points.selectExpr("*", f"explode(sequence(0, {noise_sets:d})) AS cohort")
-    return copies.selectExpr("cohort", f"if(cohort = 0, features, {noise}) AS features")
+    members = spark.range(size).selectExpr("id", f"explode(sequence(1, {sets:d})) AS cohort")
+    return members.selectExpr("cohort", f"{features} AS features")
 
 
-def _gap_rows(data_costs: Mapping[int, list[float]], noise_costs: Mapping[int, list[float]]) -> list[tuple]:
-    ks = sorted(data_costs)
-    expected = {k: statistics.fmean(noise_costs[k]) for k in ks}
-    gaps = {k: expected[k] - min(data_costs[k]) for k in ks}
-    errors = {k: statistics.pstdev(noise_costs[k]) * math.sqrt(1 + 1 / len(noise_costs[k])) for k in ks}
-    chosen = next((k for k, after in pairwise(ks) if gaps[k] >= gaps[after] - errors[after]), ks[-1])
-    return [(k, min(data_costs[k]), expected[k], gaps[k], errors[k], k == chosen) for k in ks]
+def _compare(costs: DataFrame) -> DataFrame:
+    """From the logarithm of each fit's cost to the curve. Its windows span one row per k."""
+    curve = costs.groupBy("k").agg(
+        F.expr("min(cost) FILTER (WHERE NOT is_noise) AS log_sse"),
+        F.expr("avg(cost) FILTER (WHERE is_noise) AS noise_log_sse"),
+        F.expr("stddev_pop(cost) FILTER (WHERE is_noise) * sqrt(1 + 1 / count_if(is_noise)) AS std_error"),
+    )
+    by_k, gap = Window.orderBy("k"), F.col("gap")
+    all_ks = by_k.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    levels_off = F.coalesce(gap >= F.lead(gap - F.col("std_error")).over(by_k), F.lit(False))
+    choice = F.coalesce(F.min(F.when(F.col("levels_off"), F.col("k"))).over(all_ks), F.max("k").over(all_ks))
+    return (
+        curve.selectExpr("k", "log_sse", "noise_log_sse", "noise_log_sse - log_sse AS gap", "std_error")
+        .withColumn("levels_off", levels_off)
+        .withColumn("is_chosen", F.col("k") == choice)
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flockwise.session import MAX_COLLECTED_ROWS, TooLargeError, collect_bounded, local_table
 
-_BUCKETS = 2048
+_BUCKETS = 8192
 
 
 class Search(NamedTuple):
@@ -47,22 +47,29 @@ def order_statistics(values: DataFrame, searches: Iterable[Search]) -> dict[tupl
 
 def _narrow(values: DataFrame, searches: list[Search]) -> list[Search]:
     schema = "group bigint, rank bigint, low double, high double, inside bigint, below bigint"
-    ranges = F.broadcast(local_table(values.sparkSession, searches, schema))
+    wanted = local_table(values.sparkSession, searches, schema)
+    # Ranks that still share a range, like the two middles of a median, share its histogram.
+    shared = {search._replace(rank=0) for search in searches}
+    ranges = local_table(values.sparkSession, shared, schema)
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     # Halving first keeps the width of any range of doubles finite. The top value always gets a bucket to itself.
     fraction = F.coalesce(F.try_divide(value / 2 - low / 2, high / 2 - low / 2), F.lit(0.0))
     bucket = (
-        F.when(F.col("inside") <= _BUCKETS * 8, value)
+        F.when(F.col("inside") <= _BUCKETS, value)
         .when(value == high, _BUCKETS + 1.0)
         .otherwise(F.floor(fraction * _BUCKETS))
     )
     histogram = (
-        values.join(ranges, "group")
+        values.join(F.broadcast(ranges), "group")
         .where(value.between(low, high))
-        .groupBy("group", "rank", "below", bucket.alias("bucket"))
+        .groupBy("group", "below", bucket.alias("bucket"))
         .agg(F.min(value).alias("low"), F.max(value).alias("high"), F.count("*").alias("inside"))
     )
-    so_far = F.sum("inside").over(Window.partitionBy("group", "rank").orderBy("bucket"))
-    placed = histogram.withColumn("below", F.col("below") + so_far - F.col("inside"))
-    hits = placed.where((F.col("rank") - F.col("below")).between(1, F.col("inside"))).select(*Search._fields)
+    up_to_here = F.col("below") + F.sum("inside").over(Window.partitionBy("group", "below").orderBy("bucket"))
+    hits = (
+        histogram.withColumn("before", up_to_here - F.col("inside"))
+        .join(F.broadcast(wanted.select("group", "below", "rank")), ["group", "below"])
+        .where("rank - before BETWEEN 1 AND inside")
+        .selectExpr("group", "rank", "low", "high", "inside", "before AS below")
+    )
     return [Search(**row) for row in collect_bounded(hits, "ranges", len(searches)).to_pylist()]

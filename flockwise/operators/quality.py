@@ -132,8 +132,8 @@ def agreement(blocks: PointBlocks, center_sets: Mapping[int, Centers], pairs: Se
                 counts = np.bincount(labels[a] * shape[1] + labels[b], minlength=shape[0] * shape[1])
                 tables[pair] = tables.get(pair, 0) + counts.reshape(shape)
         for pair, table in tables.items():
-            rows, columns = table.nonzero()
-            yield pa.record_batch({"pair": np.full(len(rows), pair), "a": rows, "b": columns, "n": table[rows, columns]})
+            a, b = table.nonzero()
+            yield pa.record_batch({"pair": np.full(len(a), pair), "a": a, "b": b, "n": table[a, b]})
 
     cells = blocks.map(count_cells, "pair bigint, a bigint, b bigint, n bigint")
     cells = cells.groupBy("pair", "a", "b").agg(F.sum("n").alias("n"))

@@ -32,4 +32,5 @@ class Scorer:
             for name, known in self.stats.items()
         )
         screened = screen(rows, list(self.stats))
-        return label_rows(screened.selectExpr(*columns_except(screened, self.stats), f"{scaled} AS features"), self.centers)
+        vectors = screened.selectExpr(*columns_except(screened, self.stats), f"{scaled} AS features")
+        return label_rows(vectors, self.centers)

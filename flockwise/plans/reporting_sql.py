@@ -34,7 +34,8 @@ FROM counts"""
 CLUSTER_OUTLIERS = f"""
 WITH {_GIVEN},
 radii AS (
-    SELECT cluster_id, list_sort(list(dist))[ceil(99 * count(*) / 100)::INT] AS radius FROM assigned GROUP BY cluster_id)
+    SELECT cluster_id, list_sort(list(dist))[ceil(99 * count(*) / 100)::INT] AS radius
+    FROM assigned GROUP BY cluster_id)
 SELECT point_id, cluster_id, dist, radius FROM assigned JOIN radii USING (cluster_id) WHERE dist >= radius"""
 
 CLUSTER_REPRESENTATIVES = f"""
@@ -46,7 +47,8 @@ FROM assigned QUALIFY place <= 5"""
 FEATURE_SEPARATION = f"""
 WITH {_GIVEN},
 cells AS (
-    SELECT feature, x, avg(x) OVER (PARTITION BY feature) AS overall, avg(x) OVER (PARTITION BY feature, cluster_id) AS own
+    SELECT feature, x, avg(x) OVER (PARTITION BY feature) AS overall,
+           avg(x) OVER (PARTITION BY feature, cluster_id) AS own
     FROM assigned UNPIVOT (x FOR feature IN ({each("{f}")})))
 SELECT feature, (min(x) < max(x))::INT * sum((x - overall) ** 2) AS total_ss,
        (min(x) < max(x))::INT * sum((x - own) ** 2) AS within_ss, 1 - within_ss / nullif(total_ss, 0) AS explained
@@ -54,7 +56,8 @@ FROM cells GROUP BY feature"""
 
 MONTHLY_CLUSTER_DRIFT = f"""
 WITH {_GIVEN},
-dated AS (SELECT *, date_trunc('month', scheduled_at)::DATE AS month_start FROM assigned WHERE scheduled_at IS NOT NULL),
+dated AS (
+    SELECT *, date_trunc('month', scheduled_at)::DATE AS month_start FROM assigned WHERE scheduled_at IS NOT NULL),
 grid AS (SELECT m.*, cluster_id FROM (SELECT month_start, count(*) AS total FROM dated GROUP BY ALL) m, centers),
 shares AS (
     SELECT month_start, cluster_id, count(point_id) AS n, n / total AS month_share, avg(dist) AS mean_dist

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from flockwise.session import local_table
 from flockwise.sources.journal import Journal
+from flockwise.sources.storage import Location
 
 _PART = "part"
 
@@ -27,8 +28,7 @@ class KeyedTable:
     """A stored table with one row per key, and one writer at a time.
 
     An upsert writes its rows to a new Parquet folder and then lists that folder in a journal. Readers merge
-    the listed folders by key, so a stop at any moment leaves the previous table intact. When ``max_parts``
-    folders are listed, the next upsert folds them into one.
+    the listed folders by key, so a stop at any moment leaves the previous table intact.
 
     Of several rows with one key, the one with the greatest ``version`` column wins, and then the one written
     last. With ``additive`` they are summed instead.
@@ -43,16 +43,18 @@ class KeyedTable:
         *,
         version: str | None = None,
         additive: bool = False,
-        max_parts: int = 8,
+        fold_every: int = 8,
     ) -> None:
+        if fold_every < 2:
+            raise ValueError("fold_every must be at least 2")
         self._spark = spark
-        self._path = path
+        self._parts_folder = f"{path}/parts"
         self._ddl = schema
         self._schema = StructType.fromDDL(schema)
         self._keys = list(keys)
         self._order = [version, _PART] if version else [_PART]
         self._additive = additive
-        self._max_parts = max_parts
+        self._fold_every = fold_every
         self._commits = Journal(spark, f"{path}/commits")
         self._state = self._commits.last() or {"commit": 0, "parts": [], "batch_id": None}
 
@@ -62,38 +64,56 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result stays valid while later upserts go on."""
-        stored = self._stored()
+        stored = self._stored(self._state["parts"])
         return self._merged(stored) if len(self._state["parts"]) > 1 else stored.drop(_PART)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys; only these are merged."""
-        return self._merged(self._stored().join(keys.select(*self._keys).distinct(), self._keys, "left_semi"))
+        wanted = keys.select(*self._keys).distinct()
+        return self._merged(self._stored(self._state["parts"]).join(wanted, self._keys, "left_semi"))
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows into the table. Given rising batch ids, a batch that comes again is skipped."""
         if batch_id is not None and self.has_batch(batch_id):
             return
         parts, commit = self._state["parts"], self._state["commit"] + 1
-        part = f"{commit:08d}-{uuid.uuid4().hex[:8]}"
+        part, kept = f"{commit:08d}-{uuid.uuid4().hex[:8]}", len(parts) - self._parts_to_fold(commit)
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
         rows = changes.selectExpr(*typed, f"'{part}' AS {_PART}")
-        if len(parts) >= self._max_parts:
-            rows, parts = rows.union(self._stored()), []
+        if parts[kept:]:
+            rows = rows.union(self._stored(parts[kept:]))
         self._merged(rows).write.parquet(self._folder_of(part))
+
         last_batch = self._state["batch_id"] if batch_id is None else batch_id
-        state = {"commit": commit, "parts": [*parts, part], "batch_id": last_batch}
+        state = {"commit": commit, "parts": [*parts[:kept], part], "batch_id": last_batch}
         self._commits.save(f"{commit:08d}", state)
         self._state = state
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were folded or never committed. They may be removed while no reader or writer runs."""
+        present = {f"{self._parts_folder}/{name}" for name in Location(self._spark, self._parts_folder).names()}
+        return sorted(present - set(map(self._folder_of, self._state["parts"])))
+
+    def _parts_to_fold(self, commit: int) -> int:
+        """Parts carry over like digits: by default every 8th upsert takes in the 7 parts before it, every 64th 14.
+
+        So both the parts to read and the times a row is rewritten grow only with the logarithm of the upserts.
+        """
+        carries = 0
+        while commit % self._fold_every ** (carries + 1) == 0:
+            carries += 1
+        return carries * (self._fold_every - 1)
+
     def _folder_of(self, part: str) -> str:
-        return f"{self._path}/parts/{_PART}={part}"
+        return f"{self._parts_folder}/{_PART}={part}"
 
-    def _stored(self) -> DataFrame:
-        """The rows of all listed folders, each with its folder's name. These sort in the order of writing."""
-        schema, folders = f"{self._ddl}, {_PART} string", list(map(self._folder_of, self._state["parts"]))
-        if not folders:
+    def _stored(self, parts: Sequence[str]) -> DataFrame:
+        """The rows of some parts, each with its part's name. These sort in the order of writing."""
+        schema = f"{self._ddl}, {_PART} string"
+        if not parts:
             return local_table(self._spark, [], schema)
-        return self._spark.read.schema(schema).option("basePath", f"{self._path}/parts").parquet(*folders)
+        reader = self._spark.read.schema(schema).option("basePath", self._parts_folder)
+        return reader.parquet(*map(self._folder_of, parts))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if self._additive:

@@ -33,9 +33,10 @@ class Location:
         mine, theirs = str(self).rstrip("/") + "/", str(other).rstrip("/") + "/"
         return mine.startswith(theirs) or theirs.startswith(mine)
 
-    def uri_path(self) -> str:
-        """The percent-encoded path, without scheme and host."""
-        return self._path.toUri().getRawPath()
+    def encoded(self) -> str:
+        """Host and path, percent-encoded as in the URIs that Spark reports for files."""
+        uri = self._path.toUri()
+        return (uri.getRawAuthority() or "") + uri.getRawPath()
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

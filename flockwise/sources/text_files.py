@@ -33,7 +33,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def _with_origin(text: DataFrame, path: str) -> DataFrame:
-    prefix = Location(text.sparkSession, path).uri_path().rstrip("/") + "/"
+    prefix = Location(text.sparkSession, path).encoded().rstrip("/") + "/"
     uri = F.col("_metadata.file_path")
     start = F.instr(uri, prefix)
     relative = F.when(start > 0, F.substr(uri, start + len(prefix))).otherwise(F.col("_metadata.file_name"))

@@ -15,7 +15,8 @@ from flockwise.sources.tables import SCHEMAS
 
 NUMBERS = [" 15 ", "+15", "00830", "1.5000e+01", "\t7\n", ".5", "5.", "-0", "1E2\r\n", "1e-400"]
 NOT_NUMBERS = [None, "", " ", "NA", " NA ", "na", "NaN", "inf", "-Infinity", "1e999", "17,5", "9:00", "１５", "1\u00a0"]
-NOT_NUMBERS += ["1d", "2f", "0x1p3", "\x011", "1\x00", "1 2", "--1", ".", "e5", '"3"', "4\\", "a\nb", "1_000", "x" * 2000]
+NOT_NUMBERS += ["1d", "2f", "0x1p3", "\x011", "1\x00", "1 2", "--1", ".", "e5", '"3"', "4\\", "a\nb"]
+NOT_NUMBERS += ["1_000", "x" * 2000]
 
 # The clock skips this hour in the session's time zone.
 SKIPPED_HOUR = datetime(2023, 3, 12, 2, 30)
@@ -59,14 +60,16 @@ def build() -> dict[str, list[tuple]]:
         "csv_lines": _csv_lines(random),
         "vector_lines": _numbered(_vector_lines(random)),
         "center_lines": _numbered(_center_lines(random)),
-        "k_lines": _numbered(["2", " 3 ", None, "02", "", "0", "-1", "+2", "2.0", "3\n", "\t3", "100000", "2147483648"]),
+        "k_lines": _numbered(_KS),
         "text_lines": [(place, f"log {place % 4}%/é.txt", line) for place, line in enumerate(_TEXTS * 3)],
         "documents": _numbered(_TEXTS),
     }
 
 
-_TEXTS = ["a b", "a  b", " a", "a  ", "", "  ", None, "(a,1) ,) A\tb", "é e\u0301\u00a0é 🛫", "x\ny \r\n\rz", "\n", "a\r"]
-_TEXTS += ["u\u2028v\x85w\x00", "often " * 300]
+_KS = ["2", " 3 ", None, "02", "", "0", "-1", "+2", "2.0", "3\n", "\t3", "100000", "2147483648"]
+
+_TEXTS = ["a b", "a  b", " a", "a  ", "", "  ", None, "(a,1) ,) A\tb", "é e\u0301\u00a0é 🛫", "x\ny \r\n\rz"]
+_TEXTS += ["\n", "a\r", "u\u2028v\x85w\x00", "often " * 300]
 
 
 def _numbered(lines: list) -> list[tuple]:
@@ -87,7 +90,7 @@ def _load_time(random: np.random.Generator) -> datetime:
 
 def _flights(random: np.random.Generator) -> list[tuple]:
     versions = {}
-    for values in (_blobs(random, 240) * 100).round().astype(int):
+    for values in np.rint(_blobs(random, 240) * 100).astype(int):
         cells = [*map(str, values[:11]), "4", str(values[12])]
         versions[int(random.integers(-5, 120)), _load_time(random)] = cells
     for cells, odd in zip(versions.values(), NUMBERS + NOT_NUMBERS, strict=False):
@@ -129,14 +132,14 @@ def _start_centers(random: np.random.Generator) -> list[tuple]:
 
 def _sweep_centers(random: np.random.Generator) -> list[tuple]:
     a, b, c, d, e, f = _blobs(random, 6).tolist()
-    configs = [[a, b], [b, a], [c, d], [a], [b], [a, a], [a, b, c, *_unusable_centers()], [d, e, f], _unusable_centers()]
-    configs += [[a, [9.0] * WIDTH, e], [[0.0, *a[1:]], [0.2, *a[1:]], b, c], [a, b, c, d, e, f]]
+    configs = [[a, b], [b, a], [c, d], [a], [b], [a, a], [a, b, c, *_unusable_centers()], [d, e, f]]
+    configs += [_unusable_centers(), [a, [9.0] * WIDTH, e], [[0.0, *a[1:]], [0.2, *a[1:]], b, c], [a, b, c, d, e, f]]
     return [(config_id, *center) for config_id, centers in _numbered(configs) for center in _numbered(centers)]
 
 
 def _scaler_stats() -> list[tuple]:
-    odd = [(None, 20.0, None, 90.0), (50.0, math.nan, 10.0, math.inf), (50.0, 0.0, 5.0, 5.0), (math.inf, 0.0, 0.0, 80.0)]
-    stats = odd + [(50.0, 20.0, 10.0, 90.0)] * 8
+    odd = [(None, 20.0, None, 90.0), (50.0, math.nan, 10.0, math.inf), (50.0, 0.0, 5.0, 5.0)]
+    stats = odd + [(math.inf, 0.0, 0.0, 80.0)] + [(50.0, 20.0, 10.0, 90.0)] * 8
     rows = [(name, *known) for name, known in zip(FEATURES, stats, strict=False)]
     return rows + [("TaxiOut", 1.0, 1.0, 1.0, 2.0), ("gone", 1.0, 1.0, 1.0, 2.0)]
 
@@ -152,11 +155,12 @@ def _embeddings(random: np.random.Generator) -> list[tuple]:
 def _csv_lines(random: np.random.Generator) -> list[tuple]:
     header = ",".join(["Ref", "Carrier", *FEATURE_HEADERS, "Note"])
     good = [f"R{place},QA,{','.join(map(str, random.integers(500, size=WIDTH)))}," for place in range(12)]
+    quoted = '"", ,' + ",".join(['" 1 "'] * WIDTH) + ',""""'
     files = {
         "b.csv": [header, *good[:4], good[0], header, "", "   ", "\t", "short,line", good[1] + ",extra", "," * 15],
         "a b+c%20/é:*.csv": [header, good[4] + '"x, ""y"""', good[5] + '""', good[6] + " \\ ", good[7] + '"a\\"'],
         "_only header": [header],
-        "": ["", good[8], "#" + good[9], '"", ,' + ",".join(['" 1 "'] * WIDTH) + ',""""', good[10].replace("QA,", "QA,x")],
+        "": ["", good[8], "#" + good[9], quoted, good[10].replace("QA,", "QA,x")],
         "wide.csv": [good[11], good[11], "," * 30_000],
     }
     rows = [(name, 2 * place + 1, line) for name, lines in files.items() for place, line in enumerate(lines)]

@@ -29,7 +29,8 @@ def typical_sse(points):
 
 @pytest.fixture(scope="module")
 def full_fit_sse(points, medium_data):
-    return brute_force.sse(points, brute_force.lloyd(points, np.stack(brute_force.read_centers(medium_data).center)).centers)
+    start = np.stack(brute_force.read_centers(medium_data).center)
+    return brute_force.sse(points, brute_force.lloyd(points, start).centers)
 
 
 def assert_describes_its_centers(model, points):

@@ -42,7 +42,8 @@ def test_missing_cells_are_told_from_malformed_ones(spark):
 
 
 def test_a_usable_vector_has_the_width_and_only_finite_values(spark):
-    candidates = [[1.0, -2.0], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [math.inf, 1.0], None]
+    candidates = [[1.0, -2.0], [1.0], [1.0, 2.0, 3.0], [1.0, None]]
+    candidates += [[math.nan, 1.0], [-math.inf, 1.0], [math.inf, 1.0], None]
     usable = evaluate(spark, vectors.is_vector("x", 2), candidates, "array<double>")
     assert list(map(bool, usable)) == [True] + [False] * 7
 

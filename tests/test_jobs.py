@@ -1,5 +1,6 @@
 """The file-to-file jobs and their command line. The bad cells and lines in here are made up for the tests."""
 
+import json
 from pathlib import Path
 
 import numpy as np
@@ -97,7 +98,7 @@ def test_the_fit_job_saves_the_centers_that_entered_the_last_iteration(spark, tm
     assert report.n.tolist() == expected.sizes.tolist()
     assert (report.total_points[0], report.rounds[0]) == (len(CLOUD), expected.iterations)
     assert report.sum_dist[0] == pytest.approx(expected.sum_dist_to_means)
-    saved = [list(map(float, line.removeprefix("[").removesuffix("]").split(","))) for line in lines_of(out / "centers")]
+    saved = [json.loads(line) for line in lines_of(out / "centers")]
     assert saved == np.stack(report.center).tolist()
     np.testing.assert_allclose(saved, expected.previous)
     quarantine = spark.read.parquet(str(out / "quarantine")).select("point_id", "reason")
@@ -160,7 +161,8 @@ def test_the_workflow_carries_on_after_a_stop_without_repeating_stages(spark, tm
         expected = brute_force.lloyd(scaled, np.array([c.split(",") for c in line[2:].split("~")], dtype=float), 100)
         np.testing.assert_allclose(np.stack(model.center), expected.centers)
         assert (model.n.sum(), set(model.rounds)) == (len(CLOUD), {expected.iterations})
-        assert model.sum_dist.sum() == pytest.approx(brute_force.all_distances(scaled, expected.centers).min(axis=1).sum())
+        to_nearest = brute_force.all_distances(scaled, expected.centers).min(axis=1)
+        assert model.sum_dist.sum() == pytest.approx(to_nearest.sum())
     costs = runs.agg({"sum_dist": "sum", "is_best": "all"})
     assert costs.index[costs.is_best].tolist() == costs.sum_dist.groupby("k").idxmin().tolist()
     with pytest.raises(ValueError, match="other settings: seed"):

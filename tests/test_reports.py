@@ -1,6 +1,7 @@
 """Order statistics and the sketch-based reports."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -40,7 +41,7 @@ def test_radii_stand_close_to_their_place(spark, request, data):
     distances = brute_force.all_distances(brute_force.read_matrix(folder), np.stack(centers.center))
     cluster_ids = centers.cluster_id.to_numpy()[distances.argmin(axis=1)]
     rows = reporting.approx_distance_quantiles(spark, folder).collect()
-    assert sorted(row[:2] for row in rows) == [(cluster, pct) for cluster in np.unique(cluster_ids) for pct in (50, 90, 99)]
+    assert sorted(row[:2] for row in rows) == list(product(np.unique(cluster_ids), (50, 90, 99)))
     for row in rows:
         own = np.sort(distances.min(axis=1)[cluster_ids == row.cluster_id])
         places = np.flatnonzero(own == row.radius) + 1

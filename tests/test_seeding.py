@@ -10,7 +10,7 @@ import pytest
 from flockwise.operators.blocks import cached_blocks
 from flockwise.operators.seeding import draw_seeds, k_grid
 from flockwise.operators.spread_seeding import farthest_first
-from flockwise.plans import seeding
+from flockwise.plans import exports, seeding
 from tests import brute_force
 from tests.brute_force import COLUMNS, points_frame
 
@@ -39,6 +39,12 @@ def test_one_seed_set_has_k_different_points(spark, awkward_data):
     assert len(set(seeds.point_id) & set(brute_force.read_points(awkward_data).index)) == 25
 
 
+def test_exported_seed_sets_hold_real_points(spark, awkward_data):
+    seeds = exports.seed_sets_write(spark, awkward_data).toPandas()
+    assert seeds.groupby("config_id").size().tolist() == [k for k in range(2, 8) for _ in range(4)]
+    assert set(map(tuple, seeds[COLUMNS].values)) <= set(map(tuple, brute_force.read_matrix(awkward_data)))
+
+
 def test_draws_depend_on_the_seed_but_not_on_row_order_or_the_cut_off(spark):
     points, grid = points_frame(spark, np.arange(2_000)[:, None]), k_grid(spark, [3, 40], restarts=2)
 

@@ -101,7 +101,8 @@ def test_rejected_seed_lines_get_a_reason_and_fail_a_strict_load(spark):
         "2@1,2~3": "centers differ in width",
         "1@1,2,3": "centers are not 2 wide",
     }
-    parsed = model_text.parse_model_lines(local_table(spark, enumerate(reasons), "line_id bigint, line string"), width=2)
+    lines = local_table(spark, enumerate(reasons), "line_id bigint, line string")
+    parsed = model_text.parse_model_lines(lines, width=2)
     assert dict(parsed.select("line", "reason").collect()) == reasons
     assert model_text.accepted_centers(parsed).collect() == [(0, 3, 2, 0, [0, 0]), (0, 3, 2, 1, [1, 1])]
     with pytest.raises(ValueError, match="line 1 is rejected: empty line"):
@@ -134,12 +135,14 @@ def test_a_second_writer_is_noticed(spark, tmp_path):
 
 def test_upserts_keep_the_newest_version_through_compactions(spark, tmp_path):
     schema = "id int, version int, value string"
-    deliveries = [[(1, 5, "new"), (1, 4, "old")], [(2, 1, "first")], [], [(1, 3, "older"), (2, 1, "again")], [(3, 1, None)]]
+    deliveries = [[(1, 5, "new"), (1, 4, "old")], [(2, 1, "first")], []]
+    deliveries += [[(1, 3, "older"), (2, 1, "again")], [(3, 1, None)]]
     for delivery in deliveries:
-        table = KeyedTable(spark, str(tmp_path), schema, ["id"], version="version", max_parts=2)
+        table = KeyedTable(spark, str(tmp_path), schema, ["id"], version="version", fold_every=2)
         table.upsert(local_table(spark, delivery, schema))
     assert sorted(table.read().collect()) == [(1, 5, "new"), (2, 1, "again"), (3, 1, None)]
     assert table.lookup(local_table(spark, [(2,), (2,), (9,)], "id int")).collect() == [(2, 1, "again")]
+    assert len(table.unused_folders()) == 3, "the fourth upsert folded all before it"
 
 
 def test_a_failed_or_repeated_upsert_changes_nothing(spark, tmp_path):
