@@ -6,6 +6,8 @@ characters as padding, and turns ``1e999`` into infinity.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 # Decimal or exponent notation with optional padding. In Java patterns \s and \d are ASCII only.
 # Possessive quantifiers keep matching linear in the length of a junk cell.
 _NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
@@ -14,9 +16,18 @@ _NUMBER = r"\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+"
 NEGLIGIBLE = 1e-9
 
 
-def parse_number(cell: str) -> str:
-    """The cell as a finite double, or null."""
-    value = rf"CASE WHEN {cell} RLIKE r'\A{_NUMBER}\z' THEN try_cast({cell} AS DOUBLE) END"
+def safe_to_cast(cells: Iterable[str]) -> str:
+    """Whether some cells use only characters from which a plain cast makes nothing but proper numbers."""
+    return rf"concat({', '.join(cells)}) RLIKE r'\A[\d\s.eE+-]*+\z'"
+
+
+def parse_number(cell: str, is_safe: str = "FALSE") -> str:
+    """The cell as a finite double, or null.
+
+    Matching the pattern costs as much as reading and casting the cell. Where ``is_safe`` holds, the result of one
+    ``safe_to_cast`` for the whole row, it is skipped.
+    """
+    value = rf"CASE WHEN {is_safe} OR {cell} RLIKE r'\A{_NUMBER}\z' THEN try_cast({cell} AS DOUBLE) END"
     # Infinity minus itself is NaN. Using the value twice in the condition also makes Spark compute it only once.
     return f"CASE WHEN {value} - {value} = 0 THEN {value} END"
 

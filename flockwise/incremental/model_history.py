@@ -9,12 +9,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockwise.incremental.months import period_number
+from flockwise.functions.columns import period_start
 from flockwise.operators.blocks import cached_blocks
 from flockwise.operators.centers import Centers
 from flockwise.operators.lloyd import SINGLE_FIT, StopRule, fit_one
 from flockwise.sources.journal import Journal
 
+# A point's cohort is the quarter in which it was loaded, numbered by ``date.toordinal`` of its first day.
+_QUARTER = f"unix_date({period_start('loaded_at', 'quarter')}) + {date(1970, 1, 1).toordinal()}"
+
 
 class ModelHistory:
     """A folder with one model version per quarter, fitted to all points loaded up to that quarter's end."""
@@ -28,7 +31,7 @@ class ModelHistory:
 
         The points are read and cached once, however many quarters there are to catch up on.
         """
-        with cached_blocks(points, self._given.width, cohort=period_number("quarter")) as blocks:
+        with cached_blocks(points, self._given.width, cohort=_QUARTER) as blocks:
             with_points = set(map(date.fromordinal, blocks.sizes))
             for quarter in sorted(with_points if quarters is None else with_points & set(quarters)):
                 so_far = blocks.only(earlier.toordinal() for earlier in with_points if earlier <= quarter)

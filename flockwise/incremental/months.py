@@ -19,11 +19,6 @@ def months_of(rows: DataFrame) -> list[date]:
     return sorted(collect_bounded(starts, "months")["start"].to_pylist())
 
 
-def period_number(period: str) -> str:
-    """A row's month or quarter of loading as a cohort number: ``date.toordinal`` of its first day."""
-    return f"unix_date({period_start('loaded_at', period)}) + {date(1970, 1, 1).toordinal()}"
-
-
 def loaded_in(*months: date) -> str:
     """Whether a row was loaded in one of these months, as ranges that a Parquet scan can skip by."""
     ranges: list[list[date]] = []

@@ -22,8 +22,8 @@ from pyspark.sql.types import StructType
 from flockwise.functions.geometry import as_matrix
 from flockwise.session import cached, cut_lineage, sql_setting
 
-# From this many points per core on, a pass costs clearly more than scheduling it does.
-LARGE_POINTS_PER_CORE = 200_000
+# From this many points per core on, a pass costs more than scheduling it does.
+LARGE_POINTS_PER_CORE = 100_000
 
 # With fewer points than this, starting a task takes longer than its work.
 _MIN_POINTS_PER_TASK = 25_000
@@ -105,16 +105,22 @@ class PointBlocks:
             stack.enter_context(sql_setting(self.spark, "execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES))
             by_cohort, by_partition = _count_points(packed)
             blocks = PointBlocks(packed, self.width, _blocks_from_bytes, by_cohort, len(by_partition))
-
-            cores = self.spark.sparkContext.defaultParallelism
-            is_lopsided = max(by_partition, default=0) > 1.5 * blocks.size / cores
-            if is_lopsided if blocks.is_large else blocks.size > _POINTS_PER_BLOCK:
-                tasks = min(cores, max(2, math.ceil(blocks.size / _MIN_POINTS_PER_TASK)))
+            if tasks := self._better_task_count(blocks, max(by_partition, default=0)):
                 dealt = cut_lineage(packed.repartition(tasks).sortWithinPartitions("cohort"))
                 blocks = replace(blocks, frame=stack.enter_context(cached(dealt)), partitions=tasks)
                 packed.unpersist()
             yield blocks
 
+    def _better_task_count(self, cache: PointBlocks, largest_partition: int) -> int | None:
+        """How many tasks to deal a new cache of these points out to, or ``None`` if it is fine as it is."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if cache.is_large:
+            return cores if largest_partition > 1.5 * cache.size / cores else None
+        was_dealt = self.partitions is not None and self.partitions <= cores
+        if was_dealt or cache.size <= _POINTS_PER_BLOCK:
+            return None
+        return min(cores, max(2, math.ceil(cache.size / _MIN_POINTS_PER_TASK)))
+
 
 def scan_blocks(
     points: DataFrame, width: int, *, id_column: str | None = None, cohort: str | None = None

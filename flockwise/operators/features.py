@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from flockwise.functions.columns import columns_except, compute_once, quote, row_per_feature, string
-from flockwise.functions.numbers import is_finite, is_missing, parse_number, parse_vector
+from flockwise.functions.numbers import is_finite, is_missing, parse_number, parse_vector, safe_to_cast
 from flockwise.functions.vectors import pack
 
 
@@ -22,7 +22,13 @@ def select_features(rows: DataFrame, features: Sequence[str], keep: Sequence[str
 
 def parse_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace the text in the feature columns by doubles, or by null where it is not a finite number."""
-    return compute_once(rows, {name: parse_number(quote(name)) for name in features})
+    return _parse_into(rows, features, features)
+
+
+def _parse_into(rows: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
+    vetted = rows.selectExpr("*", f"{safe_to_cast(map(quote, features))} AS _is_safe")
+    numbers = {target: parse_number(quote(name), "_is_safe") for name, target in zip(features, targets, strict=True)}
+    return compute_once(vetted, numbers).drop("_is_safe")
 
 
 def _first_bad(features: Sequence[str]) -> str:
@@ -79,7 +85,7 @@ def assemble_lines(lines: DataFrame) -> DataFrame:
 
 def quality_report(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature of a raw table: how many cells are numbers, missing or malformed, and the numbers' range."""
-    numbers = {f"_number{place}": parse_number(quote(name)) for place, name in enumerate(features)}
+    numbers = [f"_number{place}" for place in range(len(features))]
 
     def profile(cell: str, number: str) -> str:
         n_missing = f"count_if({number} IS NULL AND {is_missing(cell)})"
@@ -88,5 +94,5 @@ def quality_report(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             count(*) - count({number}) - {n_missing} AS n_malformed,
             min({number}) AS min_value, max({number}) AS max_value, avg({number}) AS mean_value) AS {cell}"""
 
-    profiles = compute_once(rows, numbers).selectExpr(*map(profile, map(quote, features), numbers))
+    profiles = _parse_into(rows, features, numbers).selectExpr(*map(profile, map(quote, features), numbers))
     return row_per_feature(profiles, features)

@@ -22,7 +22,8 @@ class TooLargeError(ValueError):
 
 def build_session(app_name: str) -> SparkSession:
     """The session of a command-line job. Master, memory and shuffle settings are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flockwise.incremental.months import period_number
-from flockwise.operators.blocks import PointBlocks, cached_blocks
+from flockwise.functions.columns import timestamp
+from flockwise.incremental.months import loaded_in, months_of
+from flockwise.operators.blocks import PointBlocks, scan_blocks
 from flockwise.operators.centers import Centers
 from flockwise.operators.totals import cluster_totals, coordinates
+from flockwise.session import cached
 from flockwise.sources.journal import Journal
 from flockwise.streaming.base import StreamJob
 
@@ -35,10 +37,11 @@ class OnlineKMeans(StreamJob):
 
     def update(self, points: DataFrame, batch_id: int) -> None:
         """Apply one batch. Each model records the batches it contains, so a repeated batch changes nothing."""
-        month = f"greatest({period_number('month')}, {self._open_month(batch_id).toordinal()})"
-        with cached_blocks(points, self._start.width, cohort=month) as blocks:
-            for number in sorted(blocks.sizes):
-                self._update_month(date.fromordinal(number).isoformat(), blocks.only([number]), batch_id)
+        open_since = timestamp(self._open_month(batch_id))
+        with cached(points.selectExpr(f"greatest(loaded_at, {open_since}) AS loaded_at", "features")) as batch:
+            for month in months_of(batch):
+                blocks = scan_blocks(batch.where(loaded_in(month)), self._start.width)
+                self._update_month(month.isoformat(), blocks, batch_id)
 
     def _open_month(self, batch_id: int) -> date:
         """The latest month that had begun before this batch."""

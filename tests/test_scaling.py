@@ -1,11 +1,13 @@
 """Parsing and scaling, by hand and against Spark ML."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import MinMaxScaler, StandardScaler, VectorAssembler
 
-from flockwise.operators.features import cast_features, select_features
+from flockwise.operators.features import cast_features, parse_features, select_features
 from flockwise.operators.scaling import FeatureStats, fit_stats, load_stats, scale, stats_table
 from flockwise.operators.stages import feature_chain
 from flockwise.session import local_table
@@ -56,6 +58,18 @@ def test_features_are_picked_by_name_in_any_case(spark):
         select_features(rows, ["distance", "airtime"])
 
 
+def test_cells_that_skip_the_pattern_are_parsed_just_as_strictly(spark):
+    def expected(text):
+        try:
+            return float(text)
+        except ValueError:
+            return None
+
+    texts = ["".join(letters) for length in range(6) for letters in product("1.e+- \v", repeat=length)]
+    rows = local_table(spark, [(text, text) for text in texts], "text string, a string")
+    assert dict(parse_features(rows, ["a"]).collect()) == {text: expected(text) for text in texts}
+
+
 def test_a_strict_cast_names_the_bad_column(spark):
     rows = local_table(spark, [("1", "2"), ("3", "NA")], "a string, b string")
     assert cast_features(rows, ["a"], strict=True).count() == 2
