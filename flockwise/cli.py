@@ -45,6 +45,7 @@ _OPTIONS = {
     "points-name": {"metavar": "NAME", "help": "the points within the input folder (default: points)"},
     "headerless-width": {"type": int, "metavar": "N", "help": "the points have N columns and no header"},
     "all-features": {"action": "store_true", "help": "count the last feature in distances too"},
+    "store": {"metavar": "FOLDER", "help": "where to keep models, quarantines and state (default: a scratch folder)"},
     "model": {"metavar": "FOLDER", "help": "data folder with the tables start_centers and scaler_stats"},
     "every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute' (default: stop when caught up)"},
     "files-per-batch": {"type": int, "metavar": "N", "help": "take at most N new files into a batch"},
@@ -97,8 +98,11 @@ def plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _run_plan(spark: SparkSession, plan: str, input_path: str, output_path: str) -> DataFrame:
-    return write_table(plans()[plan](spark, input_path), output_path)
+def _run_plan(spark: SparkSession, plan: str, input_path: str, output_path: str, **options) -> DataFrame:
+    query = plans()[plan]
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{plan} takes no --{min(unknown)}")
+    return write_table(query(spark, input_path, **options), output_path)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -129,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     kinds = {"choices": ["csv", "words", "scores", "days", "centers"]}
     add("watch", _watch, "process files as they arrive in a folder", "model every files-per-batch", kind=kinds)
     names = {"choices": sorted(plans()), "metavar": "NAME", "help": "one of %(choices)s"}
-    add("plan", _run_plan, "run a ready-made query over a data folder and store it as Parquet", plan=names)
+    add("plan", _run_plan, "run a ready-made query over a data folder into a Parquet table", "store k seed", plan=names)
     return parser
 
 

@@ -14,16 +14,7 @@ from pyspark.sql import functions as F
 from flockwise.functions.numbers import snap_to_zero
 from flockwise.operators.blocks import PointBlocks, cached_blocks
 from flockwise.operators.centers import Centers, centers_table
-from flockwise.operators.lloyd import (
-    SINGLE_FIT,
-    SWEEP,
-    Fit,
-    StopRule,
-    final_centers,
-    fits_table,
-    iterate,
-    iterate_once,
-)
+from flockwise.operators.lloyd import SINGLE_FIT, SWEEP, Fit, StopRule, final_centers, fits_table, iterate
 from flockwise.operators.totals import cluster_totals, coordinates, distance_to
 from flockwise.session import local_table
 from flockwise.sources.journal import Journal
@@ -48,7 +39,8 @@ class ResumableFit:
         fit = _from_record(saved["fit"], self._start) if saved else Fit.start(self._start)
         if not self._rule.finished(fit):
             with cached_blocks(points, self._start.width) as blocks:
-                upcoming = iterate_once(blocks, {0: fit})[0]
+                models = {0: fit.centers}
+                upcoming = fit.advanced(cluster_totals(blocks, models, coordinates, distance_to(models))[0])
                 while not self._rule.finished(fit):
                     fit, upcoming = upcoming, self._log_and_advance(blocks, upcoming)
                     if pause_when and pause_when(fit):

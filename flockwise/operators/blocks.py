@@ -28,6 +28,9 @@ LARGE_POINTS_PER_CORE = 100_000
 # With fewer points than this, starting a task takes longer than its work.
 _MIN_POINTS_PER_TASK = 25_000
 
+# A huge scan has far more partitions than a pass should have tasks: each must be scheduled and sends its own sums.
+_MAX_TASKS_PER_CORE = 8
+
 _POINTS_PER_BLOCK = 5_000
 
 # Small Arrow batches let Python work on one block while the JVM sends the next.
@@ -96,7 +99,7 @@ class PointBlocks:
     def cached(self, keep: Callable[[Block], np.ndarray] | None = None) -> Iterator[PointBlocks]:
         """These points, or those that the mask ``keep`` selects, cached for the length of a ``with`` block.
 
-        A large input keeps its partitions unless one of them would hold up every pass, and a lost partition is
+        A large input is not shuffled unless one partition would hold up every pass, and a lost partition is
         computed again from its source. A small one is dealt out evenly, to no more tasks than it is worth, and
         checkpointed so that every pass has a short plan.
         """
@@ -109,6 +112,8 @@ class PointBlocks:
                 dealt = cut_lineage(packed.repartition(tasks).sortWithinPartitions("cohort"))
                 blocks = replace(blocks, frame=stack.enter_context(cached(dealt)), partitions=tasks)
                 packed.unpersist()
+            elif blocks.partitions > (most := _MAX_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism):
+                blocks = replace(blocks, frame=packed.coalesce(most), partitions=most)
             yield blocks
 
     def _better_task_count(self, cache: PointBlocks, largest_partition: int) -> int | None:

@@ -74,13 +74,24 @@ class Centers:
         return Centers(self.ids[keep], self.vectors[keep], self.dims)
 
 
+def max_centers(width: int) -> int:
+    """How many centers of a width may be sent to the tasks at once."""
+    return MAX_MODEL_VALUES // width
+
+
+def usable_centers(table: DataFrame, width: int) -> DataFrame:
+    """The rows whose ``center`` has exactly ``width`` values, all finite."""
+    return table.where(is_vector("center", width))
+
+
 def load_center_sets(table: DataFrame, width: int) -> dict[int, Centers]:
     """The configurations of a ``(config_id, cluster_id, center)`` table.
 
-    Centers without exactly ``width`` finite values are ignored, and so are configurations left without any.
+    Unusable centers are ignored, and so are configurations left without any. More than ``max_centers`` raise
+    ``TooLargeError``; the module ``waves`` works off such a table in parts.
     """
-    usable = table.where(is_vector("center", width)).select("config_id", "cluster_id", "center")
-    rows = collect_bounded(usable, "centers", MAX_MODEL_VALUES // width)
+    usable = usable_centers(table, width).select("config_id", "cluster_id", "center")
+    rows = collect_bounded(usable, "centers", max_centers(width))
     rows = rows.sort_by([("config_id", "ascending"), ("cluster_id", "ascending")])
     ids, vectors = rows["cluster_id"].to_numpy().astype(np.int64), geometry.as_matrix(rows["center"], width)
     configs = np.unique(rows["config_id"].to_numpy(), return_index=True, return_counts=True)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -97,23 +98,31 @@ class StopRule:
         return self.converged(fit) or fit.iterations >= self.max_iterations
 
 
+# The standard convergence threshold, and the iteration limits of a single fit, a sweep and one update step.
 SINGLE_FIT = StopRule(tolerance=0.001, max_iterations=200)
 SWEEP = StopRule(tolerance=0.001, max_iterations=100)
 ONE_STEP = StopRule(tolerance=0.001, max_iterations=1)
 
 
-def iterate_once(
-    blocks: PointBlocks,
-    fits: Mapping[int, Fit],
-    *,
-    cohorts: Mapping[int, int] | None = None,
-    with_cost: bool = False,
-) -> dict[int, Fit]:
-    """Advance each of the fits by one iteration, in a single pass."""
-    models = final_centers(fits)
-    measures = [coordinates, distance_to(models)] if with_cost else [coordinates]
-    totals = cluster_totals(blocks, models, *measures, cohorts=cohorts)
-    return {config_id: fit.advanced(totals[config_id]) for config_id, fit in fits.items()}
+@contextmanager
+def stepper(
+    blocks: PointBlocks, *, cohorts: Mapping[int, int] | None = None, with_cost: bool = False
+) -> Iterator[Callable[[Mapping[int, Fit]], dict[int, Fit]]]:
+    """A function that advances fits by one iteration, in a single pass. Fits may drop out between calls.
+
+    Late passes skip the settled points, unless ``with_cost`` asks for every point's distance.
+    """
+    with ClusterSums(blocks, cohorts) as sums:
+
+        def step(fits: Mapping[int, Fit]) -> dict[int, Fit]:
+            models = final_centers(fits)
+            if with_cost:
+                totals = cluster_totals(blocks, models, coordinates, distance_to(models), cohorts=cohorts)
+            else:
+                totals = sums(models)
+            return {config_id: fit.advanced(totals[config_id]) for config_id, fit in fits.items()}
+
+        yield step
 
 
 def unfinished(fits: Mapping[int, Fit], rule: StopRule) -> dict[int, Fit]:
@@ -126,13 +135,9 @@ def iterate(
 ) -> Iterator[dict[int, Fit]]:
     """Advance the unfinished fits until none is left, and yield the state of all fits after every pass."""
     fits = dict(fits)
-    with ClusterSums(blocks, cohorts) as sums:
+    with stepper(blocks, cohorts=cohorts, with_cost=rule.min_gain is not None) as step:
         while running := unfinished(fits, rule):
-            if rule.min_gain is None:
-                advanced = {key: running[key].advanced(totals) for key, totals in sums(final_centers(running)).items()}
-            else:
-                advanced = iterate_once(blocks, running, cohorts=cohorts, with_cost=True)
-            fits = fits | advanced
+            fits = fits | step(running)
             yield fits
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.geometry import as_lists, as_matrix
 from flockwise.operators.blocks import cached_blocks
-from flockwise.operators.centers import MAX_MODEL_VALUES, Centers
+from flockwise.operators.centers import Centers, max_centers
 from flockwise.operators.lloyd import SWEEP, Fit, StopRule, fit_many
 from flockwise.operators.totals import block_totals, coordinates
-from flockwise.session import cut_lineage, local_table, scratch_folder
+from flockwise.session import cut_lineage, local_table, stored_union
 
 # The largest group that one task fits by itself, in feature values: 8 MB.
 MAX_GROUP_VALUES = 1_000_000
@@ -42,11 +42,8 @@ def fit_per_group(
 
     lookup = F.broadcast(large) if n_large <= _MAX_BROADCAST_KEYS else large
     small = keyed.join(lookup, F.col("key").eqNullSafe(F.col("large_key")), "left_anti")
-    folder = scratch_folder(points.sparkSession, "group-models")
-    for wave in batched(large.toLocalIterator(), max(1, MAX_MODEL_VALUES // max(1, start.vectors.size))):
-        models = _fit_large_groups(keyed, [row.large_key for row in wave], start, rule, schema)
-        models.write.mode("append").parquet(folder)
-    large_models = points.sparkSession.read.schema(schema).parquet(folder)
+    waves = batched((row.large_key for row in large.toLocalIterator()), max_centers(start.width) // max(1, len(start)))
+    large_models = stored_union(_fit_large_groups(keyed, keys, start, rule, schema) for keys in waves)
     return _fit_small_groups(small, start, rule, schema).union(large_models).withColumnRenamed("key", key)
 
 

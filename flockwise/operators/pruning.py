@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from flockwise.operators.blocks import PointBlocks
 from flockwise.operators.centers import Centers
-from flockwise.operators.lloyd import SWEEP, Fit, StopRule, iterate_once, unfinished
+from flockwise.operators.lloyd import SWEEP, Fit, StopRule, stepper, unfinished
 
 
 @dataclass(frozen=True)
@@ -44,11 +44,11 @@ def race_restarts(
             return fit.sum_dist
         return fit.sum_dist * (1 - outlook * fit.gain / fit.sse) if fit.iterations >= warm_up else 0.0
 
-    while running := unfinished(fits, rule):
-        fits |= iterate_once(blocks, running, with_cost=True)
-        for restarts in restarts_by_k(starts).values():
-            leader, *others = sorted((key for key in restarts if key in fits), key=lambda key: fits[key].sum_dist)
-            for config_id in others:
-                if best_hope(fits[config_id]) >= fits[leader].sum_dist:
-                    given_up_at[config_id] = fits.pop(config_id).iterations
+    with stepper(blocks, with_cost=True) as step:
+        while running := unfinished(fits, rule):
+            fits |= step(running)
+            for restarts in restarts_by_k(starts).values():
+                leader, *others = sorted((key for key in restarts if key in fits), key=lambda key: fits[key].sum_dist)
+                hopeless = [key for key in others if best_hope(fits[key]) >= fits[leader].sum_dist]
+                given_up_at |= {key: fits.pop(key).iterations for key in hopeless}
     return Race(fits, given_up_at)

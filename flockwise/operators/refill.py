@@ -8,7 +8,7 @@ import numpy as np
 
 from flockwise.operators.blocks import PointBlocks
 from flockwise.operators.centers import Centers
-from flockwise.operators.lloyd import SINGLE_FIT, Fit, StopRule, fit_many, iterate_once
+from flockwise.operators.lloyd import SINGLE_FIT, Fit, StopRule, fit_many, stepper
 from flockwise.operators.sampling import DEFAULT_SEED
 from flockwise.operators.spread_seeding import farthest_points, parallel_plus_plus
 
@@ -32,16 +32,17 @@ def fit_refilling(blocks: PointBlocks, start: Centers, rule: StopRule = SINGLE_F
     iteration that leaves a center empty needs a second pass. The blocks must carry point ids.
     """
     centers, refills, fit = start, np.zeros(len(start), np.int64), Fit.start(start)
-    while not rule.finished(fit):
-        fit = iterate_once(blocks, {0: replace(fit, centers=centers)}, with_cost=rule.min_gain is not None)[0]
-        centers, empty = fit.moved, np.flatnonzero(fit.sizes == 0)
-        if len(empty):
-            worst = farthest_points(blocks, fit.previous, len(empty))
-            jumping = empty[: len(worst.ids)]
-            jumps = centers.distances(worst.points, jumping)
-            centers.vectors[jumping] = worst.points
-            refills[empty] += 1
-            fit = replace(fit, shift=fit.shift + float(jumps.sum()), gain=np.inf)
+    with stepper(blocks, with_cost=rule.min_gain is not None) as step:
+        while not rule.finished(fit):
+            fit = step({0: replace(fit, centers=centers)})[0]
+            centers, empty = fit.moved, np.flatnonzero(fit.sizes == 0)
+            if len(empty):
+                worst = farthest_points(blocks, fit.previous, len(empty))
+                jumping = empty[: len(worst.ids)]
+                jumps = centers.distances(worst.points, jumping)
+                centers.vectors[jumping] = worst.points
+                refills[empty] += 1
+                fit = replace(fit, shift=fit.shift + float(jumps.sum()), gain=np.inf)
     return RefilledFit(centers, refills, fit)
 
 

@@ -55,7 +55,8 @@ def outliers(assigned: DataFrame, pct: int = 99) -> DataFrame:
         found = order_statistics(values, [Search(**row) for row in collect_bounded(ranked, "clusters").to_pylist()])
     rows = [(cluster_id, radius) for (cluster_id, _), radius in found.items()]
     radii = local_table(assigned.sparkSession, rows, "cluster_id bigint, radius double")
-    return assigned.join(F.broadcast(radii), "cluster_id").where(F.col("dist") >= F.col("radius"))
+    # From a plain comparison Catalyst would derive a null check that computes every distance a second time.
+    return assigned.join(F.broadcast(radii), "cluster_id").where("coalesce(dist >= radius, FALSE)")
 
 
 def representatives(assigned: DataFrame, count: int = 5) -> DataFrame:

@@ -15,7 +15,7 @@ from flockwise.functions import geometry
 from flockwise.functions.columns import uniform
 from flockwise.operators.assign import assign
 from flockwise.operators.blocks import scan_blocks
-from flockwise.operators.centers import MAX_MODEL_VALUES, Centers
+from flockwise.operators.centers import Centers, max_centers
 from flockwise.operators.quality import Moments, cluster_moments, silhouette_scores
 from flockwise.operators.sampling import DEFAULT_SEED
 from flockwise.operators.totals import cluster_totals_table
@@ -85,7 +85,7 @@ def sampled_silhouettes(
 
 
 def _load_anchors(drawn: DataFrame, centers: Centers, moments: Moments) -> dict[int, _Anchors]:
-    table = collect_bounded(drawn, "anchor points", MAX_MODEL_VALUES // centers.width)
+    table = collect_bounded(drawn, "anchor points", max_centers(centers.width))
     labels = np.searchsorted(centers.ids, table["cluster_id"].to_numpy())
     offsets = geometry.as_matrix(table["features"], centers.width) - moments.means[labels]
     weights = table["weight"].to_numpy()

@@ -1,7 +1,10 @@
 """Ready-made queries over a data folder of flight tables. Each takes ``(spark, folder)`` and returns a DataFrame.
 
 Where a result can be stated in SQL, the module beside the query, named ``*_sql``, does so for DuckDB; the tests
-hold the two against each other. Tables that a query stores go under ``spark.checkpoint.dir``.
+hold the two against each other.
+
+A query that stores tables or state takes a folder as ``store``, and otherwise uses a new one under
+``spark.checkpoint.dir``.
 """
 
 TOPICS = (

@@ -9,11 +9,12 @@ from flockwise.flights import FEATURES, WIDTH
 from flockwise.functions.numbers import snap_to_zero
 from flockwise.operators import assign
 from flockwise.operators.blocks import scan_blocks
-from flockwise.operators.centers import configs_table
+from flockwise.operators.centers import Centers, configs_table
 from flockwise.operators.costs import config_costs, last_assignment_costs
 from flockwise.operators.features import all_finite, assemble
 from flockwise.operators.lloyd import ONE_STEP, fit_many, fit_one, progress_table
 from flockwise.operators.totals import cluster_totals_table, coordinates
+from flockwise.operators.waves import label_by_table
 from flockwise.plans import inputs
 from flockwise.session import scratch_folder
 from flockwise.sources.tables import read_table, write_table
@@ -30,12 +31,13 @@ def subspace_distances(spark: SparkSession, folder: str) -> DataFrame:
     return point_distances(spark, folder, dims=WIDTH - 1)
 
 
-def assign_nearest(spark: SparkSession, folder: str) -> DataFrame:
+def assign_nearest(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """Every scaled row labeled with its nearest center, as a stored table. Unusable rows stay, without a label."""
+    store = store or scratch_folder(spark, "labeled-points")
     rows = assemble(read_table(spark, folder, "flight_points"), FEATURES)
-    labeled = assign.label_rows(rows, inputs.start_centers(spark, folder))
+    labeled = label_by_table(rows, read_table(spark, folder, "start_centers"), WIDTH)
     columns = ["point_id", "carrier", "origin", "cluster_id", "dist"]
-    return write_table(labeled.select(*columns), scratch_folder(spark, "labeled-points"))
+    return write_table(labeled.select(*columns), store)
 
 
 def subspace_assignment(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,10 +58,13 @@ def assign_incomplete_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_per_config(spark: SparkSession, folder: str) -> DataFrame:
     """Every point's cluster under each of the given configurations."""
-    center_sets = inputs.sweep_centers(spark, folder)
-    labels = assign.assign_per_config(inputs.points(spark, folder), center_sets, WIDTH)
-    with_k = labels.join(F.broadcast(configs_table(spark, center_sets)), "config_id")
-    return with_k.select("config_id", "point_id", "k", "cluster_id", "dist")
+
+    def label(center_sets: dict[int, Centers]) -> DataFrame:
+        labels = assign.assign_per_config(inputs.points(spark, folder), center_sets, WIDTH)
+        with_k = labels.join(F.broadcast(configs_table(spark, center_sets)), "config_id")
+        return with_k.select("config_id", "point_id", "k", "cluster_id", "dist")
+
+    return inputs.for_sweep_centers(spark, folder, label)
 
 
 def assignment_margins(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,9 +110,13 @@ def clustering_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 def center_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each given configuration has converged: how far one iteration moves it, and its cost afterwards."""
-    blocks, starts = scan_blocks(inputs.points(spark, folder), WIDTH), inputs.sweep_centers(spark, folder)
-    fits = fit_many(blocks, starts, ONE_STEP)
-    configs = configs_table(spark, starts).join(progress_table(spark, fits, ONE_STEP), "config_id")
-    return config_costs(last_assignment_costs(blocks, fits), configs).selectExpr(
+    blocks = scan_blocks(inputs.points(spark, folder), WIDTH)
+
+    def step(starts: dict[int, Centers]) -> DataFrame:
+        fits = fit_many(blocks, starts, ONE_STEP)
+        configs = configs_table(spark, starts).join(progress_table(spark, fits, ONE_STEP), "config_id")
+        return config_costs(last_assignment_costs(blocks, fits), configs)
+
+    return inputs.for_sweep_centers(spark, folder, step).selectExpr(
         "config_id", "k", "k_effective", f"{snap_to_zero('shift')} AS shift", "converged", "sum_dist", "sse"
     )

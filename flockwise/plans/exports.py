@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.flights import WIDTH
-from flockwise.functions.vectors import is_vector
 from flockwise.operators.blocks import scan_blocks
-from flockwise.operators.centers import center_sets_table
+from flockwise.operators.centers import center_sets_table, usable_centers
 from flockwise.operators.lloyd import ONE_STEP, final_centers, fit_many
 from flockwise.operators.sampling import DEFAULT_SEED
 from flockwise.operators.seeding import draw_seeds, k_grid
@@ -30,7 +29,7 @@ def _through_text(centers: DataFrame, layout: str) -> DataFrame:
 
 def model_text_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """The given configurations in each of the three layouts, none of which loses a digit."""
-    centers = read_table(spark, folder, "sweep_centers").where(is_vector("center", WIDTH))
+    centers = usable_centers(read_table(spark, folder, "sweep_centers"), WIDTH)
     loaded = [_through_text(centers, layout).selectExpr(f"'{layout}' AS layout", "*") for layout in LAYOUTS]
     return reduce(DataFrame.union, loaded)
 

@@ -34,9 +34,12 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The final centers of every given configuration, all fitted in shared passes over the points."""
-    starts = inputs.sweep_centers(spark, folder)
     with cached_blocks(inputs.points(spark, folder), WIDTH) as blocks:
-        clusters = fits_table(spark, fit_many(blocks, starts)).join(configs_table(spark, starts), "config_id")
+
+        def fit(starts: dict[int, Centers]) -> DataFrame:
+            return fits_table(spark, fit_many(blocks, starts)).join(configs_table(spark, starts), "config_id")
+
+        clusters = inputs.for_sweep_centers(spark, folder, fit)
     return clusters.selectExpr("config_id", "cluster_id", "k", *inputs.CENTER_FEATURES, "n", "rounds")
 
 
@@ -72,19 +75,23 @@ def _measured_on(blocks: PointBlocks, centers: Centers, **counts: int) -> DataFr
     return clusters.selectExpr("cluster_id", *inputs.CENTER_FEATURES, "n", "sse", *overall)
 
 
-def kmeans_auto_start(spark: SparkSession, folder: str, *, k: int = 25, seed: int = DEFAULT_SEED) -> DataFrame:
+def kmeans_auto_start(
+    spark: SparkSession, folder: str, *, k: int = 25, seed: int = DEFAULT_SEED, store: str | None = None
+) -> DataFrame:
     """A reliably good model of k non-empty clusters, learned without initial centers and saved."""
+    store = store or scratch_folder(spark, "model")
     with cached_blocks(inputs.points(spark, folder), WIDTH, id_column="point_id") as blocks:
         model = _measured_on(blocks, fit_from_scratch(blocks, k, seed=seed), total_points=blocks.size)
-        return write_table(model, scratch_folder(spark, "model"))
+        return write_table(model, store)
 
 
-def bisecting_clusters(spark: SparkSession, folder: str, *, leaves: int = 25) -> DataFrame:
+def bisecting_clusters(spark: SparkSession, folder: str, *, leaves: int = 25, store: str | None = None) -> DataFrame:
     """Each point's path in a saved tree of clusters. Cutting the paths short gives coarser groupings for free."""
+    store = store or scratch_folder(spark, "cluster-tree")
     points = inputs.points(spark, folder)
     with cached_blocks(points, WIDTH) as blocks:
         tree = fit_tree(blocks, leaves)
-    tree_table(spark, tree).write.parquet(scratch_folder(spark, "cluster-tree"))
+    tree_table(spark, tree).write.parquet(store)
     return assign_leaves(points, tree).select("point_id", "path", "dist")
 
 

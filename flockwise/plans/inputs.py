@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.flights import FEATURES, WIDTH
@@ -10,6 +12,7 @@ from flockwise.operators.centers import Centers, load_center_sets, load_centers
 from flockwise.operators.features import finite_points, valid_rows
 from flockwise.operators.scaling import Stats, load_stats
 from flockwise.operators.scoring import Scorer
+from flockwise.operators.waves import for_all_configs
 from flockwise.sources.tables import read_table
 
 EMBEDDING_WIDTH = 64
@@ -44,6 +47,11 @@ def sweep_centers(spark: SparkSession, folder: str) -> dict[int, Centers]:
     return load_center_sets(read_table(spark, folder, "sweep_centers"), WIDTH)
 
 
+def for_sweep_centers(spark: SparkSession, folder: str, work: Callable[[dict[int, Centers]], DataFrame]) -> DataFrame:
+    """The results of ``work`` for the given configurations, however many there are."""
+    return for_all_configs(read_table(spark, folder, "sweep_centers"), WIDTH, work)
+
+
 def saved_stats(spark: SparkSession, folder: str) -> Stats:
     """The scaler statistics saved from an earlier period."""
     return load_stats(read_table(spark, folder, "scaler_stats"), FEATURES)

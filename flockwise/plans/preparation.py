@@ -40,8 +40,9 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
     return rows.selectExpr("count(*) AS n_rows", f"count_if({features.all_finite(FEATURES)}) AS n_points")
 
 
-def seed_sets_load(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
+def seed_sets_load(spark: SparkSession, folder: str, *, strict: bool = False, store: str | None = None) -> DataFrame:
     """The centers of a seed file's well-formed lines. Other lines are quarantined, or fail a strict load."""
+    store = store or scratch_folder(spark, "rejected-seed-lines")
     parsed = model_text.parse_model_lines(read_table(spark, folder, "center_lines"))
-    model_text.rejected_lines(parsed).write.parquet(scratch_folder(spark, "rejected-seed-lines"))
+    model_text.rejected_lines(parsed).write.parquet(store)
     return model_text.accepted_centers(parsed, strict=strict)

@@ -42,13 +42,15 @@ def scale_with_stats(spark: SparkSession, folder: str) -> DataFrame:
     return scale(flights, inputs.saved_stats(spark, folder), "zscore")
 
 
-def scaler_fit_apply(spark: SparkSession, folder: str, *, cutoff: str = "2023-07-01") -> DataFrame:
+def scaler_fit_apply(
+    spark: SparkSession, folder: str, *, cutoff: str = "2023-07-01", store: str | None = None
+) -> DataFrame:
     """The flights loaded since ``cutoff``, put through a feature chain that was fitted on earlier ones and saved."""
+    store = store or scratch_folder(spark, "feature-chain")
     flights = read_table(spark, folder, "flights")
     is_earlier = F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")
-    path = scratch_folder(spark, "feature-chain")
-    feature_chain(FEATURES, keep=["flight_id"]).fit(flights.where(is_earlier)).save(path)
-    return PipelineModel.load(path).transform(flights.where(~is_earlier))
+    feature_chain(FEATURES, keep=["flight_id"]).fit(flights.where(is_earlier)).save(store)
+    return PipelineModel.load(store).transform(flights.where(~is_earlier))
 
 
 def scale_labeled_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,10 +64,11 @@ def scaler_range_drift(spark: SparkSession, folder: str) -> DataFrame:
     return range_drift(flights, inputs.saved_stats(spark, folder), "loaded_at")
 
 
-def scaler_stats_merge(spark: SparkSession, folder: str) -> DataFrame:
+def scaler_stats_merge(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """The scaler statistics as of each month's end: a backfill of the past, then the merge of the latest month."""
+    store = store or scratch_folder(spark, "stats-history")
     flights = read_table(spark, folder, "flights")
-    history, months = StatsHistory(spark, scratch_folder(spark, "stats-history"), FEATURES), months_of(flights)
+    history, months = StatsHistory(spark, store, FEATURES), months_of(flights)
     for delivered in (months[:-1], months[-1:]):
         history.merge(flights.where(loaded_in(*delivered)))
     return history.versions()

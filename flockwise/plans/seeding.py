@@ -34,14 +34,15 @@ def k_grid(spark: SparkSession, folder: str) -> DataFrame:
     return configs.selectExpr("*", f"{total} / k AS points_per_cluster")
 
 
-def seed_grid(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def seed_grid(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED, store: str | None = None) -> DataFrame:
     """Independent initial centers for every line of the list of k, stored beside a report of the rejected lines."""
-    points, output = inputs.points(spark, folder), scratch_folder(spark, "seed-grid")
+    store = store or scratch_folder(spark, "seed-grid")
+    points = inputs.points(spark, folder)
     total = points.count()
     lines = seeding.parse_k_lines(read_table(spark, folder, "k_lines"), total)
-    rejected_lines(lines).write.parquet(f"{output}/rejected")
+    rejected_lines(lines).write.parquet(f"{store}/rejected")
     seeds = seeding.draw_seeds(points, seeding.accepted_configs(lines), total, seed)
-    return write_table(seeds.selectExpr("*", *inputs.CENTER_FEATURES).drop("center"), f"{output}/centers")
+    return write_table(seeds.selectExpr("*", *inputs.CENTER_FEATURES).drop("center"), f"{store}/centers")
 
 
 def farthest_first_seeds(spark: SparkSession, folder: str, *, k: int = 25) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from flockwise.flights import WIDTH
 from flockwise.operators import quality
 from flockwise.operators.assign import assign_per_config
-from flockwise.operators.blocks import cached_blocks, scan_blocks
+from flockwise.operators.blocks import PointBlocks, cached_blocks, scan_blocks
 from flockwise.operators.centers import Centers, center_sets_table, configs_table, load_center_sets
 from flockwise.operators.costs import cluster_costs, config_costs, elbow_curve, flag_best_restarts
 from flockwise.operators.gap import gap_curve
@@ -23,20 +24,27 @@ from flockwise.session import local_table, materialize, scratch_folder
 from flockwise.sources.tables import write_table
 
 
+def _given_costs(spark: SparkSession, folder: str, points: DataFrame) -> DataFrame:
+    """``(config_id, k, n, sum_dist, sse)`` of the given configurations on some points."""
+
+    def score(center_sets: dict[int, Centers]) -> DataFrame:
+        return config_costs(cluster_costs(scan_blocks(points, WIDTH), center_sets), configs_table(spark, center_sets))
+
+    return inputs.for_sweep_centers(spark, folder, score)
+
+
 def cost_by_k(spark: SparkSession, folder: str) -> DataFrame:
     """The cost of each configuration as given, from one scan, with the best restart of each k flagged."""
-    blocks, center_sets = scan_blocks(inputs.points(spark, folder), WIDTH), inputs.sweep_centers(spark, folder)
-    return flag_best_restarts(config_costs(cluster_costs(blocks, center_sets), configs_table(spark, center_sets)))
+    return flag_best_restarts(_given_costs(spark, folder, inputs.points(spark, folder)))
 
 
 def approx_cost_by_k(
     spark: SparkSession, folder: str, *, fraction: float = 0.1, min_sample: int = 5_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """A quick first cost curve: each configuration's cost on a sample, scaled up to all points."""
-    points, center_sets = inputs.points(spark, folder), inputs.sweep_centers(spark, folder)
+    points = inputs.points(spark, folder)
     total = points.count()
-    blocks = scan_blocks(sample(points, max(fraction, min_sample / max(1, total)), seed), WIDTH)
-    return config_costs(cluster_costs(blocks, center_sets), configs_table(spark, center_sets)).select(
+    return _given_costs(spark, folder, sample(points, max(fraction, min_sample / max(1, total)), seed)).select(
         "config_id",
         "k",
         F.lit(total).cast("bigint").alias("n"),
@@ -60,15 +68,15 @@ def elbow_choice(spark: SparkSession, folder: str) -> DataFrame:
     return elbow_curve(costs)
 
 
-def best_restart_labels(spark: SparkSession, folder: str) -> DataFrame:
+def best_restart_labels(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """Every point labeled by the best fitted restart of each k. Both the winners and the labels are stored."""
+    store = store or scratch_folder(spark, "best-restarts")
     models, costs = _swept(spark, folder)
-    output = scratch_folder(spark, "best-restarts")
     best = materialize(flag_best_restarts(costs).where("is_best").select("config_id", "k"), "configurations")
-    winners = write_table(center_sets_table(spark, models).join(best, "config_id"), f"{output}/models")
+    winners = write_table(center_sets_table(spark, models).join(best, "config_id"), f"{store}/models")
     labels = assign_per_config(inputs.points(spark, folder), load_center_sets(winners, WIDTH), WIDTH)
     with_k = labels.join(F.broadcast(best), "config_id")
-    return write_table(with_k.select("k", "point_id", "config_id", "cluster_id", "dist"), f"{output}/labels")
+    return write_table(with_k.select("k", "point_id", "config_id", "cluster_id", "dist"), f"{store}/labels")
 
 
 def holdout_cost_by_k(spark: SparkSession, folder: str, *, first_held_out_day: int = 25) -> DataFrame:
@@ -89,10 +97,17 @@ def holdout_cost_by_k(spark: SparkSession, folder: str, *, first_held_out_day: i
         return materialize(report.select(*columns), "configurations")
 
 
+def _rated(spark: SparkSession, folder: str, rate: Callable[[PointBlocks, dict[int, Centers]], DataFrame]) -> DataFrame:
+    """Each given configuration's k, followed by the columns of a quality measure over all points."""
+    blocks = scan_blocks(inputs.points(spark, folder), WIDTH)
+    return inputs.for_sweep_centers(
+        spark, folder, lambda given: configs_table(spark, given).join(rate(blocks, given), "config_id")
+    )
+
+
 def silhouette_by_config(spark: SparkSession, folder: str) -> DataFrame:
     """The silhouette of each configuration as given, over all points. Unlike cost, it does not favor a large k."""
-    blocks, center_sets = scan_blocks(inputs.points(spark, folder), WIDTH), inputs.sweep_centers(spark, folder)
-    return configs_table(spark, center_sets).join(quality.silhouettes(blocks, center_sets), "config_id")
+    return _rated(spark, folder, quality.silhouettes)
 
 
 def approx_silhouette(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -102,8 +117,7 @@ def approx_silhouette(spark: SparkSession, folder: str, *, seed: int = DEFAULT_S
 
 def separation_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How tight and how far apart the clusters of each configuration are."""
-    blocks, center_sets = scan_blocks(inputs.points(spark, folder), WIDTH), inputs.sweep_centers(spark, folder)
-    return configs_table(spark, center_sets).join(quality.separation(blocks, center_sets), "config_id")
+    return _rated(spark, folder, quality.separation)
 
 
 def restart_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,14 +136,15 @@ def gap_statistic(spark: SparkSession, folder: str, *, max_k: int = 10, seed: in
     return gap_curve(inputs.points(spark, folder), WIDTH, range(1, max_k + 1), seed=seed)
 
 
-def pruned_sweep(spark: SparkSession, folder: str) -> DataFrame:
+def pruned_sweep(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """A near-best restart for each k, without finishing the hopeless ones. Stores the models and what was given up."""
-    starts, output = inputs.sweep_centers(spark, folder), scratch_folder(spark, "pruned-sweep")
+    store = store or scratch_folder(spark, "pruned-sweep")
+    starts = inputs.sweep_centers(spark, folder)
     with cached_blocks(inputs.points(spark, folder), WIDTH) as blocks:
         race = race_restarts(blocks, starts)
         costs = materialize(cluster_costs(blocks, final_centers(race.kept)), "clusters")
-    fits_table(spark, race.kept).write.parquet(f"{output}/models")
-    local_table(spark, race.given_up_at.items(), "config_id bigint, round_no int").write.parquet(f"{output}/given_up")
+    fits_table(spark, race.kept).write.parquet(f"{store}/models")
+    local_table(spark, race.given_up_at.items(), "config_id bigint, round_no int").write.parquet(f"{store}/given_up")
     rows = [
         (k, len(restarts), config_id, race.kept[config_id].iterations)
         for k, restarts in restarts_by_k(starts).items()

@@ -15,44 +15,47 @@ from flockwise.session import scratch_folder
 from flockwise.sources.tables import read_table
 
 
-def kmeans_fit_resume(spark: SparkSession, folder: str, *, pause_after: int = 3) -> DataFrame:
+def kmeans_fit_resume(spark: SparkSession, folder: str, *, pause_after: int = 3, store: str | None = None) -> DataFrame:
     """The log of a fit that is stopped after a few iterations and then finished from its saved state alone."""
+    store = store or scratch_folder(spark, "resumable-fit")
     points, start = inputs.points(spark, folder), inputs.start_centers(spark, folder)
-    state = scratch_folder(spark, "resumable-fit")
-    ResumableFit(spark, state, start).run(points, pause_when=lambda fit: fit.iterations >= pause_after)
-    resumed = ResumableFit(spark, state, start)
+    ResumableFit(spark, store, start).run(points, pause_when=lambda fit: fit.iterations >= pause_after)
+    resumed = ResumableFit(spark, store, start)
     resumed.run(points)
     return resumed.log()
 
 
-def kmeans_sweep_resume(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_sweep_resume(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """The stored summaries of a sweep that is stopped when its first configuration ends, and then resumed."""
+    store = store or scratch_folder(spark, "resumable-sweep")
     points, starts = inputs.points(spark, folder), inputs.sweep_centers(spark, folder)
-    state = scratch_folder(spark, "resumable-sweep")
-    ResumableSweep(spark, state, starts).run(points, pause_when=lambda fits: any(map(SWEEP.finished, fits.values())))
-    resumed = ResumableSweep(spark, state, starts)
+    ResumableSweep(spark, store, starts).run(points, pause_when=lambda fits: any(map(SWEEP.finished, fits.values())))
+    resumed = ResumableSweep(spark, store, starts)
     resumed.run(points)
     return resumed.summaries()
 
 
-def kmeans_warm_refit(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_warm_refit(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """Every quarterly version of a model that is refitted on all points so far, each from the version before."""
-    history = ModelHistory(spark, scratch_folder(spark, "model-history"), inputs.start_centers(spark, folder))
+    store = store or scratch_folder(spark, "model-history")
+    history = ModelHistory(spark, store, inputs.start_centers(spark, folder))
     history.refit(inputs.points(spark, folder))
     return history.versions().selectExpr("quarter_start", "cluster_id", *inputs.CENTER_FEATURES, "n", "rounds")
 
 
-def assignments_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def assignments_upsert(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """Each flight's current cluster, after the monthly deliveries have been merged into a stored table in turn."""
-    table = AssignmentTable(spark, scratch_folder(spark, "assignments"), inputs.saved_model(spark, folder))
+    store = store or scratch_folder(spark, "assignments")
+    table = AssignmentTable(spark, store, inputs.saved_model(spark, folder))
     table.merge(read_table(spark, folder, "flights"))
     return table.read()
 
 
-def cluster_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
+def cluster_totals_merge(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
     """Cluster sizes and means as of each month's end: a backfill of the past, then the merge of the latest month."""
+    store = store or scratch_folder(spark, "totals-history")
     flights = read_table(spark, folder, "flights")
-    history = TotalsHistory(spark, scratch_folder(spark, "totals-history"), inputs.saved_model(spark, folder))
+    history = TotalsHistory(spark, store, inputs.saved_model(spark, folder))
     months = months_of(flights)
     for delivered in (months[:-1], months[-1:]):
         history.merge(flights.where(loaded_in(*delivered)))

@@ -39,6 +39,15 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored_union(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables. Each is written to scratch space before the next is asked for."""
+    folder = None
+    for frame in frames:
+        folder = folder or scratch_folder(frame.sparkSession, "union")
+        frame.write.mode("append").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

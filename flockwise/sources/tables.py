@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.flights import FEATURES
+from flockwise.sources.arrivals import arriving_files
 
 
 def _features(data_type: str) -> str:
@@ -40,8 +41,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive below ``path`` as a stream, oldest first, with the schema of table ``name``."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[name]).options(**limit).parquet(path, recursiveFileLookup=True)
+    return arriving_files(spark, SCHEMAS[name], files_per_batch).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

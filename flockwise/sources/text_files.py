@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flockwise.functions.words import split_lines
 from flockwise.session import TooLargeError
+from flockwise.sources.arrivals import arriving_files
 from flockwise.sources.storage import Location
 
 # Files that hold models or settings are read whole, to learn the order of their lines.
@@ -27,9 +28,7 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of ``read_lines`` as a stream of the files that arrive in a folder. A batch holds whole files."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.schema("value string").options(**limit)
-    return _with_origin(reader.text(folder, recursiveFileLookup=True), folder)
+    return _with_origin(arriving_files(spark, "value string", files_per_batch).text(folder), folder)
 
 
 def _with_origin(text: DataFrame, path: str) -> DataFrame:

@@ -122,6 +122,14 @@ def test_skipping_settled_points_reads_less_and_changes_nothing(spark, monkeypat
         np.testing.assert_allclose(fit.centers.vectors, expected.centers, rtol=1e-12)
 
 
+def test_a_large_input_with_very_many_partitions_is_read_by_fewer_tasks(spark, monkeypatch):
+    monkeypatch.setattr(blocks_module, "LARGE_POINTS_PER_CORE", 0)
+    partitions = 10 * spark.sparkContext.defaultParallelism
+    with cached_blocks(spark.range(0, 1_000, 1, partitions).selectExpr("array(double(id)) AS features"), 1) as blocks:
+        assert blocks.frame.rdd.getNumPartitions() == blocks.partitions < partitions
+        assert list(fit_one(blocks, Centers.numbered([[0]])).clusters()) == [(0, [499.5], 1_000)]
+
+
 def test_a_fit_survives_the_loss_of_its_cache_and_leaves_none_behind(spark):
     with cached_blocks(points_frame(spark, CLOUD), 3) as blocks:
         before = fit_one(blocks, Centers.numbered(CLOUD[:5]), FEW)
@@ -135,7 +143,7 @@ def test_a_fit_survives_the_loss_of_its_cache_and_leaves_none_behind(spark):
 
 @pytest.mark.parametrize(("max_group_points", "model_values"), [(None, 10**6), (100, 10**6), (100, 12)])
 def test_groups_get_the_same_models_in_one_task_as_in_shared_passes(spark, monkeypatch, max_group_points, model_values):
-    monkeypatch.setattr(per_group, "MAX_MODEL_VALUES", model_values)
+    monkeypatch.setattr(centers_module, "MAX_MODEL_VALUES", model_values)
     members = {"hub": CLOUD[:500], None: CLOUD[500:800], "small": CLOUD[800:899], "lone": CLOUD[899:900]}
     key = "CASE WHEN point_id < 500 THEN 'hub' WHEN point_id = 899 THEN 'lone' WHEN point_id >= 800 THEN 'small' END"
     points = points_frame(spark, CLOUD[:900]).selectExpr("*", f"{key} AS site")

@@ -25,8 +25,10 @@ def test_samples_have_the_right_size_overall_and_at_every_origin(spark, medium_d
             assert abs(part.sum() - len(part) * p) <= 5 * math.sqrt(len(part) * p * (1 - p)) + 3
 
 
-def test_the_list_of_k_becomes_restarts_with_real_points_as_centers(spark, awkward_data):
-    seeds = seeding.seed_grid(spark, awkward_data).toPandas().sort_values(["config_id", "cluster_id"])
+def test_the_list_of_k_becomes_restarts_with_real_points_as_centers(spark, awkward_data, tmp_path):
+    seeds = seeding.seed_grid(spark, awkward_data, store=str(tmp_path)).orderBy("config_id", "cluster_id").toPandas()
+    reasons = Counter(pd.read_parquet(tmp_path / "rejected").reason)
+    assert reasons == {"not a positive integer": 9, "more clusters than points": 1}
     assert seeds[["config_id", "k", "restart"]].drop_duplicates().values.tolist() == [[-4, 2, 0], [-1, 3, 0], [5, 2, 1]]
     assert seeds.cluster_id.tolist() == [0, 1, 0, 1, 2, 0, 1]
     assert not seeds.duplicated(["config_id", "point_id"]).any()

@@ -1,6 +1,7 @@
 """Model selection: shortcuts against their definitions, and estimates against the truth."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from flockwise.operators import quality
@@ -117,14 +118,16 @@ def test_costs_from_a_sample_are_within_five_percent(spark, medium_data):
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
-def test_a_pruned_sweep_keeps_a_complete_fit_near_the_best(spark, request, data):
+def test_a_pruned_sweep_keeps_a_complete_fit_near_the_best(spark, request, data, tmp_path):
     folder = request.getfixturevalue(data)
     points, complete = brute_force.read_matrix(folder), {}
     for config_id, rows in brute_force.read_centers(folder, "sweep_centers").groupby("config_id"):
         fit = brute_force.lloyd(points, np.stack(rows.center), 100)
         cost = brute_force.all_distances(points, fit.centers).min(axis=1).sum()
         complete.setdefault(len(rows), {})[config_id] = (cost, fit.iterations)
-    kept = selection.pruned_sweep(spark, folder).collect()
+    kept = selection.pruned_sweep(spark, folder, store=str(tmp_path)).collect()
+    stored, given_up = (set(pd.read_parquet(tmp_path / table).config_id) for table in ("models", "given_up"))
+    assert stored == {row.config_id for row in kept} == set().union(*complete.values()) - given_up
     assert sorted(row.k for row in kept) == sorted(complete)
     for row in kept:
         assert row.restarts == len(complete[row.k])

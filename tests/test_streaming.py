@@ -1,5 +1,6 @@
 """The streaming jobs under restarts and replayed batches. The bad lines in here are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -65,7 +66,7 @@ def deliver(tables, inbox, new_job, stream):
     return result
 
 
-def test_every_csv_file_is_loaded_once_across_restarts(spark, inbox, out):
+def test_every_csv_file_is_loaded_once_across_restarts_however_old_it_is(spark, inbox, out):
     def job():
         return CsvIngest(spark, out, ["ref", "x"], ["x"])
 
@@ -75,6 +76,8 @@ def test_every_csv_file_is_loaded_once_across_restarts(spark, inbox, out):
         (inbox / name).write_text(text)
     job().catch_up(stream)
     (inbox / "d.csv").write_text("r,0\n,4\n")
+    years_ago = pd.Timestamp("2001-01-01").timestamp()
+    os.utime(inbox / "d.csv", (years_ago, years_ago))
     assert sorted(job().catch_up(stream).collect()) == [("a.csv", " r", 1), ("a.csv", " r", 1), ("d.csv", None, 4)]
     reasons = [("c.csv", "r,1,2", "wrong number of cells"), ("c.csv", "r,NA", "x is not a number")]
     assert sorted(job().quarantined().collect()) == reasons
