@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 # Only models, statistics and settings ever leave the executors, and never more rows than this.
 MAX_COLLECTED_ROWS = 1_000_000
+# Names the scratch folder of a local session that has no checkpoint folder. Without it, the warehouse is used.
+LOCAL_SCRATCH_VARIABLE = "FLOCKWISE_LOCAL_SCRATCH"
 
 
 class TooLargeError(ValueError):
@@ -55,8 +57,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="flockwise-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/flockwise-scratch"
 
 
 @contextmanager

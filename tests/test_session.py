@@ -19,6 +19,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         session.scratch_folder(cluster, "purpose")
 
 
+def test_a_local_session_without_one_uses_the_named_folder_or_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    local = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse"}, sparkContext=context)
+    monkeypatch.setenv(session.LOCAL_SCRATCH_VARIABLE, "/named")
+    assert session.scratch_folder(local, "purpose").startswith("/named/")
+    monkeypatch.delenv(session.LOCAL_SCRATCH_VARIABLE)
+    assert session.scratch_folder(local, "purpose").startswith("/warehouse/")
+
+
 def test_a_table_over_the_bound_fails_instead_of_being_cut(spark):
     assert session.collect_bounded(spark.range(5), "rows", 5).num_rows == 5
     with pytest.raises(session.TooLargeError, match="too many rows"):
