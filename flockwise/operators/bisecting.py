@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from flockwise.functions import geometry
 from flockwise.functions.vectors import distance, with_labels
 from flockwise.operators.blocks import PointBlocks
+from flockwise.operators.centers import Centers
+from flockwise.operators.lloyd import SINGLE_FIT, Fit, StopRule
 from flockwise.operators.spread_seeding import overall_mean
 from flockwise.operators.totals import cluster_totals
 from flockwise.session import collect_bounded, local_table
@@ -57,17 +59,18 @@ class ClusterTree:
         return labels
 
 
-def fit_tree(blocks: PointBlocks, leaves: int, refinements: int = 4) -> ClusterTree:
+def fit_tree(blocks: PointBlocks, leaves: int, rule: StopRule = SINGLE_FIT) -> ClusterTree:
     """Split until there are that many leaves, or until no leaf holds two different points.
 
-    All new leaves try out a split in the same passes. Of the tried splits, those are made that lower the
-    squared cost at least half as much as the best one, so the number of passes follows the depth of the tree.
+    All new leaves try out a split in the same passes, each a two-means fit that ends by ``rule``. Of the tried
+    splits, those are made that lower the squared cost at least half as much as the best one, so the number of passes
+    follows the depth of the tree.
     """
     tree = _measured(blocks, ClusterTree({"": Node(overall_mean(blocks).vectors[0])}))
     tried: dict[str, tuple[Node, Node]] = {}
     new_leaves = [""]
     while (room := leaves - len(tree.leaves)) > 0:
-        tried |= _try_splits(blocks, tree, new_leaves, refinements)
+        tried |= _try_splits(blocks, tree, new_leaves, rule)
         if not tried:
             break
         gains = {path: _gain(*children) for path, children in tried.items()}
@@ -79,21 +82,25 @@ def fit_tree(blocks: PointBlocks, leaves: int, refinements: int = 4) -> ClusterT
 
 
 def _try_splits(
-    blocks: PointBlocks, tree: ClusterTree, paths: list[str], refinements: int
+    blocks: PointBlocks, tree: ClusterTree, paths: list[str], rule: StopRule
 ) -> dict[str, tuple[Node, Node]]:
     """Two-means within each leaf, started one standard deviation either way along its most varied feature."""
-    pivots = {}
+    fits, splits = {}, {}
     for path in paths:
         node = tree.nodes[path]
         if node.variance.any():
             step = np.where(np.arange(blocks.width) == node.variance.argmax(), np.sqrt(node.variance), 0.0)
-            pivots |= {path + "0": node.center - step, path + "1": node.center + step}
-    splits = {}
-    for _ in range(refinements if pivots else 0):
-        trial = _measured(blocks, ClusterTree({**tree.nodes, **{path: Node(at) for path, at in pivots.items()}})).nodes
-        halves = {path: (trial[path + "0"], trial[path + "1"]) for path in paths if path + "0" in trial}
-        splits |= {path: (left, right) for path, (left, right) in halves.items() if left.n and right.n}
-        pivots = {path: trial[path].center for path in pivots}
+            fits[path] = Fit.start(Centers.numbered([node.center - step, node.center + step]))
+    while fits:
+        pivots = {path + bit: Node(at) for path, fit in fits.items() for bit, at in zip("01", fit.centers.vectors)}
+        trial = _measured(blocks, ClusterTree({**tree.nodes, **pivots})).nodes
+        for path in list(fits):
+            halves = trial[path + "0"], trial[path + "1"]
+            fits[path] = fits[path].advanced(np.array([[half.n, *half.n * half.center] for half in halves]))
+            if has_two_sides := fits[path].sizes.all():
+                splits[path] = halves
+            if not has_two_sides or rule.finished(fits[path]):
+                del fits[path]
     return splits
 
 

@@ -42,6 +42,13 @@ class Centers:
         """The number of values in a center."""
         return self.vectors.shape[1]
 
+    @property
+    def spacing(self) -> float:
+        """The typical distance from a center to its nearest neighbor."""
+        vectors = self.vectors[:, : self.dims]
+        gaps = geometry.distances(vectors[:: 1 + len(vectors) // 32, None, :], vectors)
+        return float(np.median(np.partition(gaps, 1, axis=1)[:, 1])) if len(vectors) > 1 else np.inf
+
     def label(self, points: np.ndarray) -> np.ndarray:
         """The position of each point's nearest center."""
         return geometry.nearest(points[:, : self.dims], self.vectors[:, : self.dims])

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,16 +13,17 @@ from flockwise.functions.columns import double, uniform
 from flockwise.functions.numbers import NEGLIGIBLE
 from flockwise.functions.vectors import pack
 from flockwise.operators.blocks import cached_blocks
-from flockwise.operators.centers import Centers, load_center_sets
+from flockwise.operators.centers import load_center_sets, max_centers
 from flockwise.operators.lloyd import StopRule, fit_many
 from flockwise.operators.sampling import DEFAULT_SEED
 from flockwise.operators.seeding import draw_seeds, k_grid
-from flockwise.session import local_table, materialize
+from flockwise.session import TooLargeError, local_table, materialize
 
 # In noise, centers wander long after the cost has settled, so these fits end on the cost.
 COST_SETTLED = StopRule(tolerance=0.0, max_iterations=100, min_gain=0.0002)
 
 _DATA = 0
+_NOISE_VALUES_PER_TASK = 4_000_000
 
 
 def gap_curve(
@@ -31,57 +32,59 @@ def gap_curve(
     ks: Sequence[int],
     *,
     noise_sets: int = 5,
-    max_noise_points: int = 20_000,
     restarts: int = 3,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """``(k, log_sse, noise_log_sse, gap, std_error, levels_off, is_chosen)`` for each k up to the number of points.
 
-    All points, and several sets of noise that is uniform within their range, are fitted for every k in the same
-    passes. Only the data, where a bad start matters, gets restarts. The cost of noise per point hardly depends
-    on how much of it there is, so it is generated up to ``max_noise_points`` and its cost scaled up.
+    Each set of noise has as many points as the data, uniform within its range. The data and the noise are treated
+    alike: for every k, the best of ``restarts`` fits from random points of their own counts. All fits share passes.
 
     The gap ``levels_off`` where it is within a standard error of the next one. The smallest such k is chosen. If
-    there is none, the largest k is, and a wider range is worth trying.
+    there is none, no k is, and a wider range is worth trying.
     """
     spark = points.sparkSession
     corners = [pack(f"{extreme}(features[{dim}])" for dim in range(width)) for extreme in ("min", "max")]
     total, lows, highs = points.selectExpr("count(*)", *corners).first()
     ks = sorted({k for k in ks if k <= total})
 
-    random = np.random.default_rng(seed)
-    drawn = load_center_sets(draw_seeds(points, k_grid(spark, ks, restarts), total, seed), width)
-    runs = [(_DATA, centers) for centers in drawn.values()]
-    for cohort in range(1, noise_sets + 1):
-        runs += [(cohort, Centers.numbered(random.uniform(lows, highs, (k, width)))) for k in ks]
+    noise = [_noise(spark, lows, highs, total, seed, number) for number in range(noise_sets)]
+    sets = dict(enumerate([points.select("point_id", "features"), *noise], start=_DATA))
+    runs = [
+        (cohort, centers)
+        for cohort, members in sets.items()
+        for centers in load_center_sets(draw_seeds(members, k_grid(spark, ks, restarts), total, seed), width).values()
+    ]
     cohorts = {run: cohort for run, (cohort, _) in enumerate(runs)}
     starts = {run: centers for run, (_, centers) in enumerate(runs)}
+    if sum(map(len, starts.values())) > max_centers(width):
+        raise TooLargeError(f"too many centers in all fits together: the limit is {max_centers(width):,}")
 
-    noise = _noise(spark, lows, highs, noise_sets, min(total, max_noise_points), seed)
-    everything = points.selectExpr(f"{_DATA} AS cohort", "features").union(noise)
-    with cached_blocks(everything, width, cohort="cohort") as blocks:
+    numbered = (members.selectExpr(f"{cohort} AS cohort", "features") for cohort, members in sets.items())
+    with cached_blocks(reduce(DataFrame.union, numbered), width, cohort="cohort") as blocks:
         fits = fit_many(blocks, starts, COST_SETTLED, cohorts=cohorts)
 
-    costs = []
-    for run, fit in fits.items():
-        sse_per_point = max((fit.sse - fit.gain) / blocks.sizes[cohorts[run]], NEGLIGIBLE**2)
-        costs.append((len(starts[run]), cohorts[run] != _DATA, math.log(sse_per_point * total)))
-    return materialize(_compare(local_table(spark, costs, "k int, is_noise boolean, cost double")), "values of k")
+    costs = (
+        (len(starts[run]), cohorts[run], math.log(max(fit.sse - fit.gain, total * NEGLIGIBLE**2)))
+        for run, fit in fits.items()
+    )
+    best = local_table(spark, costs, "k int, cohort int, cost double").groupBy("k", "cohort").agg(F.min("cost"))
+    return materialize(_compare(best.toDF("k", "cohort", "cost")), "values of k")
 
 
-def _noise(spark: SparkSession, lows: list[float], highs: list[float], sets: int, size: int, seed: int) -> DataFrame:
-    """``size`` uniform points for each cohort from 1."""
+def _noise(spark: SparkSession, lows: list[float], highs: list[float], size: int, seed: int, number: int) -> DataFrame:
+    """One set of ``size`` uniform points."""
     features = pack(
-        f"{low} + ({high} - {low}) * {uniform(seed, 'cohort', dim, 'id')}"
+        f"{low} + ({high} - {low}) * {uniform(seed, number, dim, 'id')}"
         for dim, (low, high) in enumerate(zip(map(double, lows), map(double, highs), strict=True))
     )
-    members = spark.range(size).selectExpr("id", f"explode(sequence(1, {sets:d})) AS cohort")
-    return members.selectExpr("cohort", f"{features} AS features")
+    ids = spark.range(size, numPartitions=1 + size * len(lows) // _NOISE_VALUES_PER_TASK)
+    return ids.selectExpr("id AS point_id", f"{features} AS features")
 
 
 def _compare(costs: DataFrame) -> DataFrame:
-    """From the logarithm of each fit's cost to the curve. Its windows span one row per k."""
-    curve = costs.groupBy("k").agg(
+    """From the logarithm of each cohort's best cost to the curve. Its windows span one row per k."""
+    curve = costs.withColumn("is_noise", F.col("cohort") != _DATA).groupBy("k").agg(
         F.expr("min(cost) FILTER (WHERE NOT is_noise) AS log_sse"),
         F.expr("avg(cost) FILTER (WHERE is_noise) AS noise_log_sse"),
         F.expr("stddev_pop(cost) FILTER (WHERE is_noise) * sqrt(1 + 1 / count_if(is_noise)) AS std_error"),
@@ -89,9 +92,9 @@ def _compare(costs: DataFrame) -> DataFrame:
     by_k, gap = Window.orderBy("k"), F.col("gap")
     all_ks = by_k.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     levels_off = F.coalesce(gap >= F.lead(gap - F.col("std_error")).over(by_k), F.lit(False))
-    choice = F.coalesce(F.min(F.when(F.col("levels_off"), F.col("k"))).over(all_ks), F.max("k").over(all_ks))
+    choice = F.min(F.when(F.col("levels_off"), F.col("k"))).over(all_ks)
     return (
         curve.selectExpr("k", "log_sse", "noise_log_sse", "noise_log_sse - log_sse AS gap", "std_error")
         .withColumn("levels_off", levels_off)
-        .withColumn("is_chosen", F.col("k") == choice)
+        .withColumn("is_chosen", F.col("k").eqNullSafe(choice))
     )

@@ -1,21 +1,39 @@
-"""A sweep that races the restarts of each k and stops paying for those that have fallen behind."""
+"""A sweep that races the restarts of each k and stops paying for those that have nothing more to show."""
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import combinations, pairwise
+
+import numpy as np
 
 from flockwise.operators.blocks import PointBlocks
 from flockwise.operators.centers import Centers
-from flockwise.operators.lloyd import SWEEP, Fit, StopRule, stepper, unfinished
+from flockwise.operators.lloyd import SWEEP, Fit, StopRule, final_centers, stepper, unfinished
+from flockwise.operators.totals import cluster_totals, distance_to
+
+# Restarts are compared this often, in iterations. In between, no distance is measured.
+_REVIEW_EVERY = 5
+# A restart is calm once its shift has fallen this many times in a row, each time to at most this fraction,
+_CALM_ITERATIONS = 7
+_CALM_FALL = 0.95
+# and once a center's move is below this share of the way between neighboring centers.
+_CALM_MOVE = 0.005
+# Two restarts have merged once their centers are this close, by the same measure.
+_MERGED_GAP = 0.03
+# A calm restart may be given up for one that costs this much more than the least cost measured for their k.
+_COST_ALLOWANCE = 0.01
 
 
 @dataclass(frozen=True)
 class Race:
-    """The complete fit ``kept`` for each k, and for every other config id the iteration it was given up at."""
+    """The complete fit ``kept`` for each k with its ``sum_dist``, and when each other config id was given up."""
 
     kept: dict[int, Fit]
+    sum_dist: dict[int, float]
     given_up_at: dict[int, int]
 
 
@@ -27,28 +45,81 @@ def restarts_by_k(starts: Mapping[int, Centers]) -> dict[int, list[int]]:
     return dict(restarts)
 
 
-def race_restarts(
-    blocks: PointBlocks, starts: Mapping[int, Centers], rule: StopRule = SWEEP, *, warm_up: int = 10, outlook: int = 50
-) -> Race:
-    """Fit all configurations together, and keep one per number of initial centers.
+def race_restarts(blocks: PointBlocks, starts: Mapping[int, Centers], rule: StopRule = SWEEP) -> Race:
+    """Fit all configurations in shared passes, and keep one per number of initial centers.
 
-    After ``warm_up`` iterations, a restart is given up once it would not catch the cheapest one of its k even
-    if it kept its present pace for ``outlook`` more. Fits slow down as they go, so this is generous, but it is
-    a heuristic: a restart that is resting on a plateau may be given up although it would have won.
+    A high cost alone never ends a restart, since it may be crossing a plateau. It is given up early only if it has
+    merged with another one, or if its moves have long been small and dying out and another one is about as cheap.
     """
+
+    def measure(models: Mapping[int, Centers]) -> dict[int, float]:
+        totals = cluster_totals(blocks, models, distance_to(models)) if models else {}
+        return {config_id: float(clusters[:, 1].sum()) for config_id, clusters in totals.items()}
+
+    with stepper(blocks) as step:
+        return run_race(starts, rule, step, measure)
+
+
+def run_race(
+    starts: Mapping[int, Centers],
+    rule: StopRule,
+    step: Callable[[Mapping[int, Fit]], dict[int, Fit]],
+    measure: Callable[[Mapping[int, Centers]], dict[int, float]],
+) -> Race:
+    """``race_restarts``, given a pass that advances fits and a pass that adds up the distances to centers."""
     fits = {config_id: Fit.start(centers) for config_id, centers in starts.items()}
-    given_up_at: dict[int, int] = {}
-
-    def best_hope(fit: Fit) -> float:
-        if rule.finished(fit) or not fit.sse:
-            return fit.sum_dist
-        return fit.sum_dist * (1 - outlook * fit.gain / fit.sse) if fit.iterations >= warm_up else 0.0
-
-    with stepper(blocks, with_cost=True) as step:
-        while running := unfinished(fits, rule):
-            fits |= step(running)
-            for restarts in restarts_by_k(starts).values():
-                leader, *others = sorted((key for key in restarts if key in fits), key=lambda key: fits[key].sum_dist)
-                hopeless = [key for key in others if best_hope(fits[key]) >= fits[leader].sum_dist]
-                given_up_at |= {key: fits.pop(key).iterations for key in hopeless}
-    return Race(fits, given_up_at)
+    fields, shifts, costs, given_up_at = list(restarts_by_k(starts).values()), defaultdict(list), {}, {}
+
+    def give_up(field: list[int], config_id: int) -> None:
+        field.remove(config_id)
+        given_up_at[config_id] = fits.pop(config_id).iterations
+
+    def cost(config_id: int) -> float:
+        return costs[config_id, fits[config_id].iterations]
+
+    def update_costs(config_ids: Sequence[int]) -> None:
+        moved = {key: fits[key] for key in config_ids if (key, fits[key].iterations) not in costs}
+        costs.update({(key, fits[key].iterations): total for key, total in measure(final_centers(moved)).items()})
+
+    least = [math.inf] * len(fields)
+    while running := unfinished(fits, rule):
+        fits |= step(running)
+        for config_id in running:
+            shifts[config_id].append(fits[config_id].shift)
+        if fits[config_id].iterations % _REVIEW_EVERY:
+            continue
+
+        for field in fields:
+            field.sort(key=lambda key: (not rule.finished(fits[key]), fits[key].shift))
+            for ahead, behind in combinations(list(field), 2):
+                if {ahead, behind} <= fits.keys() and _have_merged(fits[ahead].centers, fits[behind].centers):
+                    give_up(field, behind)
+
+        calm = {key for key, fit in unfinished(fits, rule).items() if _is_calm(fit.centers, shifts[key])}
+        contests = {place: field for place, field in enumerate(fields) if len(field) > 1 and calm.intersection(field)}
+        update_costs([key for field in contests.values() for key in field])
+        for place, field in contests.items():
+            least[place] = min(least[place], *map(cost, field))
+            for key in [key for key in reversed(field) if key in calm]:
+                if any(cost(other) <= (1 + _COST_ALLOWANCE) * least[place] for other in field if other != key):
+                    give_up(field, key)
+
+    update_costs(list(fits))
+    for field in fields:
+        for key in sorted(field, key=lambda key: (cost(key), key))[1:]:
+            give_up(field, key)
+    return Race(fits, {key: cost(key) for key in fits}, given_up_at)
+
+
+def _is_calm(centers: Centers, shifts: Sequence[float]) -> bool:
+    recent = shifts[-_CALM_ITERATIONS - 1 :]
+    dying_out = len(recent) > _CALM_ITERATIONS and all(new <= _CALM_FALL * old for old, new in pairwise(recent))
+    return dying_out and recent[-1] <= _CALM_MOVE * len(centers) * centers.spacing
+
+
+def _have_merged(one: Centers, other: Centers) -> bool:
+    if len(one) != len(other) or not len(one):
+        return False
+    partners = one.label(other.vectors)
+    is_pairing = len(np.unique(partners)) == len(one)
+    return is_pairing and bool(one.distances(other.vectors, partners).max() <= _MERGED_GAP * one.spacing)

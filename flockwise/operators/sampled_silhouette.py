@@ -5,9 +5,12 @@ Unlike the squared form, it has no shortcut through cluster moments: the exact v
 
 from __future__ import annotations
 
+import math
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +19,16 @@ from flockwise.functions.columns import uniform
 from flockwise.operators.assign import assign
 from flockwise.operators.blocks import scan_blocks
 from flockwise.operators.centers import Centers, max_centers
-from flockwise.operators.quality import Moments, cluster_moments, silhouette_scores
+from flockwise.operators.quality import Moments, cluster_moments
 from flockwise.operators.sampling import DEFAULT_SEED
-from flockwise.operators.totals import cluster_totals_table
 from flockwise.session import collect_bounded, cut_lineage, local_table
 
+# An error bound spans this many standard errors. Scores lie in [-1, 1], so their standard deviation is at most 1.
+_STANDARD_ERRORS = 3
+
+# What a single anchor is taken to leave open of a mean distance, as a share of it, once the mean square is known.
+_ANCHOR_SCATTER = 0.25
+
 
 class _Anchors(NamedTuple):
     """The sample that stands in for one cluster: offsets from its mean, and weights that add up to 1."""
@@ -44,15 +52,24 @@ class _Anchors(NamedTuple):
         return np.concatenate(ratios) * np.sqrt(mean_square)
 
 
+def sample_sizes(error: float) -> tuple[int, int]:
+    """How many anchors and probes per cluster keep an estimate within ``error``. Each may cause half of it."""
+    if not error > 0:
+        raise ValueError("error must be positive")
+    probes = (_STANDARD_ERRORS / (error / 2)) ** 2
+    return math.ceil(probes * _ANCHOR_SCATTER**2), math.ceil(probes)
+
+
 def sampled_silhouettes(
-    points: DataFrame, centers: Centers, *, anchors: int = 500, probes: int = 20_000, seed: int = DEFAULT_SEED
+    points: DataFrame, centers: Centers, error: float = 0.03, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """``(cluster_id, n, silhouette)`` per non-empty cluster; the estimate is null if there is only one.
 
-    About ``probes`` points of each cluster are scored against about ``anchors`` points of each cluster. Far-out
-    points are likelier to be anchors and weigh less for it, which keeps long tails from being missed. Where
-    clusters are smaller than these samples, the result is exact.
+    Some *probes* of each cluster are scored against some *anchors* of each cluster, as many as ``error`` calls for.
+    Far-out points are likelier to be anchors and weigh less for it, which keeps long tails from being missed. Where
+    clusters are smaller than these samples, the result is exact. Anchors go to the tasks in waves of bounded size.
     """
+    anchors, probes = sample_sizes(error)
     spark = points.sparkSession
     moments = cluster_moments(scan_blocks(points, centers.width), {0: centers})[0]
     rows = zip(centers.ids.tolist(), moments.sizes.astype(np.int64).tolist(), moments.sum_dist.tolist(), strict=True)
@@ -73,15 +90,19 @@ def sampled_silhouettes(
         .where(F.col("weight").isNotNull() | F.col("is_probe"))
     )
     drawn = cut_lineage(drawn.repartition(spark.sparkContext.defaultParallelism))
-    samples = _load_anchors(drawn.where(F.col("weight").isNotNull()), centers, moments)
 
-    def score(config_id: int, matrix: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return _estimate_scores(matrix, labels, moments, samples)[:, None] if len(matrix) else np.empty((0, 1))
+    # Per probe, the mean distance to its own cluster and to the nearest other one, as far as they are known.
+    measured = drawn.where("is_probe").select("cluster_id", "features", F.lit([math.inf] * 2).alias("means"))
+    occupied = centers.ids[moments.sizes > 0].tolist()
+    for number, wave in enumerate(batched(occupied, max(1, max_centers(centers.width) // (2 * anchors)))):
+        in_wave = F.col("weight").isNotNull() & F.col("cluster_id").between(wave[0], wave[-1])
+        samples = _load_anchors(drawn.where(in_wave), centers, moments)
+        measured = _measured_against(cut_lineage(measured) if number else measured, centers, moments, samples)
 
-    scores = cluster_totals_table(scan_blocks(drawn.where("is_probe"), centers.width), {0: centers}, score, ["score"])
-    silhouette = F.try_divide("score", "n") if np.count_nonzero(moments.sizes) > 1 else F.lit(None).cast("double")
-    estimates = scores.join(clusters, "cluster_id").where(size > 0)
-    return estimates.select("cluster_id", size.alias("n"), silhouette.alias("silhouette"))
+    own, other = F.try_divide(F.col("means")[0] * size, size - 1), F.col("means")[1]
+    score = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
+    silhouette = F.avg(score if len(occupied) > 1 else F.lit(None).cast("double")).alias("silhouette")
+    return measured.join(clusters, "cluster_id").groupBy("cluster_id", size.alias("n")).agg(silhouette)
 
 
 def _load_anchors(drawn: DataFrame, centers: Centers, moments: Moments) -> dict[int, _Anchors]:
@@ -93,10 +114,21 @@ def _load_anchors(drawn: DataFrame, centers: Centers, moments: Moments) -> dict[
     return {int(label): _Anchors(offsets[labels == label], weights[labels == label]) for label in np.unique(labels)}
 
 
-def _estimate_scores(
+def _measured_against(probes: DataFrame, centers: Centers, moments: Moments, samples: dict[int, _Anchors]) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def lowered(features: pa.Array, cluster_ids: pa.Array, means: pa.Array) -> pa.Array:
+        rows = geometry.as_matrix(features, centers.width), np.searchsorted(centers.ids, cluster_ids.to_numpy())
+        tiles = zip(*(geometry.tiles(column, len(centers)) for column in rows), strict=True)
+        found = np.concatenate([_mean_distances(points, labels, moments, samples) for points, labels in tiles])
+        return geometry.as_lists(np.minimum(found, geometry.as_matrix(means, 2)).ravel(), len(found), 2)
+
+    return probes.withColumn("means", lowered("features", "cluster_id", "means"))
+
+
+def _mean_distances(
     points: np.ndarray, labels: np.ndarray, moments: Moments, samples: dict[int, _Anchors]
 ) -> np.ndarray:
-    """Score points against their own cluster, and against every other one that could be the nearest.
+    """Each point's mean distance to its own cluster and to the nearest other one, among the sampled clusters.
 
     The mean distance to a cluster is at least the distance to its mean, and at most the root of the mean
     squared distance. That rules out most clusters without looking at their anchors.
@@ -113,4 +145,5 @@ def _estimate_scores(
     for label, sample in samples.items():
         rows = needed[label]
         to_clusters[label, rows] = sample.mean_distance(points[rows] - moments.means[label], mean_squares[label, rows])
-    return silhouette_scores(to_clusters, labels, moments.sizes)
+    to_own, to_clusters[own] = to_clusters[own], np.inf
+    return np.column_stack([to_own, to_clusters.min(axis=0)])

@@ -82,7 +82,7 @@ class ClusterSums(ExitStack):
                 return {}
             moves = posts[key].moves_to(centers)
             paces[key] = moves + moves.mean() / 2
-            crossing[self._cohort_of(key)] += 4 * paces[key].mean() / max(_spacing(centers), 1e-300)
+            crossing[self._cohort_of(key)] += 4 * paces[key].mean() / max(centers.spacing, 1e-300)
         share = math.sqrt(_SORTING_COST * np.mean(list(crossing.values())))
         if not 0 < share <= _MAX_UNSETTLED_SHARE:
             return {}
@@ -104,10 +104,3 @@ class ClusterSums(ExitStack):
         posts = {key: leashes.posts for key, leashes in self._leashes.items()}
         unsettled = cluster_totals(self._unsettled, posts, coordinates, cohorts=self._cohorts)
         self._settled = {key: self._last_totals[key] - part for key, part in unsettled.items()}
-
-
-def _spacing(centers: Centers) -> float:
-    """The typical distance from a center to its nearest neighbor."""
-    vectors = centers.vectors[:, : centers.dims]
-    gaps = geometry.distances(vectors[:: 1 + len(vectors) // 32, None, :], vectors)
-    return float(np.median(np.partition(gaps, 1, axis=1)[:, 1])) if len(vectors) > 1 else math.inf

@@ -102,7 +102,8 @@ def sample_fit_full_assign(
     points = inputs.points(spark, folder)
     with cached_blocks(sample(points, fraction, seed), WIDTH) as sampled:
         fit = fit_one(sampled, inputs.start_centers(spark, folder))
-    return _measured_on(scan_blocks(points, WIDTH), fit.centers, n_sampled=sampled.size, total_points=points.count())
+    clusters = materialize(_measured_on(scan_blocks(points, WIDTH), fit.centers, n_sampled=sampled.size), "clusters")
+    return clusters.selectExpr("*", "sum(n) OVER () AS total_points")
 
 
 def minibatch_kmeans(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from itertools import combinations
 
@@ -12,7 +13,7 @@ from flockwise.flights import WIDTH
 from flockwise.operators import quality
 from flockwise.operators.assign import assign_per_config
 from flockwise.operators.blocks import PointBlocks, cached_blocks, scan_blocks
-from flockwise.operators.centers import Centers, center_sets_table, configs_table, load_center_sets
+from flockwise.operators.centers import MAX_MODEL_VALUES, Centers, center_sets_table, configs_table, load_center_sets
 from flockwise.operators.costs import cluster_costs, config_costs, elbow_curve, flag_best_restarts
 from flockwise.operators.gap import gap_curve
 from flockwise.operators.lloyd import final_centers, fit_many, fits_table
@@ -20,7 +21,7 @@ from flockwise.operators.pruning import race_restarts, restarts_by_k
 from flockwise.operators.sampled_silhouette import sampled_silhouettes
 from flockwise.operators.sampling import DEFAULT_SEED, sample
 from flockwise.plans import inputs
-from flockwise.session import local_table, materialize, scratch_folder
+from flockwise.session import TooLargeError, local_table, materialize, scratch_folder
 from flockwise.sources.tables import write_table
 
 
@@ -110,9 +111,9 @@ def silhouette_by_config(spark: SparkSession, folder: str) -> DataFrame:
     return _rated(spark, folder, quality.silhouettes)
 
 
-def approx_silhouette(spark: SparkSession, folder: str, *, seed: int = DEFAULT_SEED) -> DataFrame:
+def approx_silhouette(spark: SparkSession, folder: str, *, error: float = 0.03, seed: int = DEFAULT_SEED) -> DataFrame:
     """An estimate of each cluster's silhouette under plain distances, which shows the poorly separated ones."""
-    return sampled_silhouettes(inputs.points(spark, folder), inputs.start_centers(spark, folder), seed=seed)
+    return sampled_silhouettes(inputs.points(spark, folder), inputs.start_centers(spark, folder), error, seed)
 
 
 def separation_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +124,10 @@ def separation_scores(spark: SparkSession, folder: str) -> DataFrame:
 def restart_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How far every two restarts of a k end in the same grouping. A k that the data really has is found again."""
     starts = inputs.sweep_centers(spark, folder)
-    pairs = [pair for restarts in restarts_by_k(starts).values() for pair in combinations(restarts, 2)]
+    by_k = restarts_by_k(starts)
+    if sum(math.comb(len(restarts), 2) * k * k for k, restarts in by_k.items()) > MAX_MODEL_VALUES:
+        raise TooLargeError(f"too many pairs of clusters between restarts: the limit is {MAX_MODEL_VALUES:,}")
+    pairs = [pair for restarts in by_k.values() for pair in combinations(restarts, 2)]
     with cached_blocks(inputs.points(spark, folder), WIDTH) as blocks:
         groupings = {config_id: fit.previous for config_id, fit in fit_many(blocks, starts).items()}
         scores = materialize(quality.agreement(blocks, groupings, pairs), "pairs of restarts")
@@ -131,25 +135,23 @@ def restart_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return scores.join(sizes, "config_a").select("config_a", "config_b", "k", "ari")
 
 
-def gap_statistic(spark: SparkSession, folder: str, *, max_k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
-    """For each k, how much more tightly the flights cluster than uniform noise does, with the k to choose."""
+def gap_statistic(spark: SparkSession, folder: str, *, max_k: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
+    """For each k, how much more tightly the flights cluster than uniform noise does, with the k to choose, if any."""
     return gap_curve(inputs.points(spark, folder), WIDTH, range(1, max_k + 1), seed=seed)
 
 
 def pruned_sweep(spark: SparkSession, folder: str, *, store: str | None = None) -> DataFrame:
-    """A near-best restart for each k, without finishing the hopeless ones. Stores the models and what was given up."""
+    """A near-best restart for each k, without finishing all the others. Stores the models and what was given up."""
     store = store or scratch_folder(spark, "pruned-sweep")
     starts = inputs.sweep_centers(spark, folder)
     with cached_blocks(inputs.points(spark, folder), WIDTH) as blocks:
         race = race_restarts(blocks, starts)
-        costs = materialize(cluster_costs(blocks, final_centers(race.kept)), "clusters")
     fits_table(spark, race.kept).write.parquet(f"{store}/models")
     local_table(spark, race.given_up_at.items(), "config_id bigint, round_no int").write.parquet(f"{store}/given_up")
     rows = [
-        (k, len(restarts), config_id, race.kept[config_id].iterations)
+        (k, len(restarts), config_id, race.kept[config_id].iterations, race.sum_dist[config_id])
         for k, restarts in restarts_by_k(starts).items()
         for config_id in restarts
         if config_id in race.kept
     ]
-    kept = local_table(spark, rows, "k int, restarts int, config_id bigint, rounds int")
-    return config_costs(costs, kept).select(*kept.columns, "sum_dist")
+    return local_table(spark, rows, "k int, restarts int, config_id bigint, rounds int, sum_dist double")

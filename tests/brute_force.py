@@ -68,6 +68,20 @@ def lloyd(points: np.ndarray, centers: np.ndarray, limit: int = 200, dims: int |
     return Fitted(kept, centers, sizes, iteration, entered, previous, cost)
 
 
+def refilling_lloyd(points: np.ndarray, centers: np.ndarray) -> tuple[Fitted, np.ndarray]:
+    """A fit whose empty centers jump to the worst-served points, and how often each did."""
+    everyone, refills, iterations, shift = np.arange(len(centers)), np.zeros(len(centers), int), 0, np.inf
+    while shift >= 0.001 and iterations < 200:
+        previous, distances = centers, all_distances(points, centers)
+        labels, worst = distances.argmin(axis=1), iter(np.argsort(-distances.min(axis=1), kind="stable"))
+        sizes = np.bincount(labels, minlength=len(centers))
+        moved = np.array([points[labels == j].mean(axis=0) if n else points[next(worst)] for j, n in enumerate(sizes)])
+        shift, centers = np.linalg.norm(moved - centers, axis=1).sum(), moved
+        refills, iterations = refills + (sizes == 0), iterations + 1
+    cost = np.linalg.norm(points - centers[labels], axis=1).sum()
+    return Fitted(everyone, centers, sizes, iterations, everyone, previous, cost), refills
+
+
 def silhouettes(points: np.ndarray, labels: np.ndarray, power: int = 1) -> np.ndarray:
     """Every point's score, from its distance to every other point."""
     used, own, sizes = np.unique(labels, return_inverse=True, return_counts=True)

@@ -45,20 +45,12 @@ def assert_describes_its_centers(model, points):
 def test_refilling_equals_the_direct_version(spark, request, data):
     folder = request.getfixturevalue(data)
     points, centers = brute_force.read_matrix(folder), np.stack(brute_force.read_centers(folder).center)
-    refills, iterations, shift = np.zeros(len(centers), int), 0, np.inf
-    while shift >= 0.001 and iterations < 200:
-        distances = brute_force.all_distances(points, centers)
-        labels, worst = distances.argmin(axis=1), iter(np.argsort(-distances.min(axis=1), kind="stable"))
-        sizes = np.bincount(labels, minlength=len(centers))
-        moved = np.array([points[labels == j].mean(axis=0) if n else points[next(worst)] for j, n in enumerate(sizes)])
-        shift, centers = np.linalg.norm(moved - centers, axis=1).sum(), moved
-        refills, iterations = refills + (sizes == 0), iterations + 1
-
+    expected, refills = brute_force.refilling_lloyd(points, centers)
     model = fitting.kmeans_refill_empty(spark, folder).orderBy("cluster_id").toPandas()
     assert refills.any()
-    assert (model.n.tolist(), model.refills.tolist()) == (sizes.tolist(), refills.tolist())
-    assert set(model.rounds) == {iterations}
-    np.testing.assert_allclose(model[COLUMNS], centers)
+    assert (model.n.tolist(), model.refills.tolist()) == (expected.sizes.tolist(), refills.tolist())
+    assert set(model.rounds) == {expected.iterations}
+    np.testing.assert_allclose(model[COLUMNS], expected.centers)
 
 
 def test_an_empty_center_stays_when_the_points_run_out(spark):
@@ -117,6 +109,15 @@ def test_the_cluster_tree_is_complete_and_its_leaves_are_tight(spark, medium_dat
     assert np.square(placed.dist).sum() <= 1.4 * typical_sse
 
 
+def test_a_split_runs_until_it_has_converged(spark):
+    points = np.random.default_rng(3).lognormal(size=(3_000, 1))
+    expected = brute_force.lloyd(points, points.mean() + points.std() * np.array([[-1], [1]]))
+    with cached_blocks(points_frame(spark, points), 1) as blocks:
+        nodes = fit_tree(blocks, 2).nodes
+    assert expected.iterations > 8
+    np.testing.assert_allclose([nodes["0"].center, nodes["1"].center], expected.centers)
+
+
 def test_a_tree_never_splits_equal_points_and_can_be_loaded_again(spark):
     points = points_frame(spark, THREE_PLACES)
     with cached_blocks(points, 2) as blocks:

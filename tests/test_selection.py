@@ -4,15 +4,18 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from flockwise.operators import quality
+from flockwise.operators import centers as centers_module
+from flockwise.operators import gap, quality
 from flockwise.operators.blocks import cached_blocks, scan_blocks
 from flockwise.operators.centers import Centers
 from flockwise.operators.costs import elbow_curve, flag_best_restarts
 from flockwise.operators.gap import gap_curve
-from flockwise.operators.pruning import race_restarts
-from flockwise.operators.sampled_silhouette import sampled_silhouettes
+from flockwise.operators.lloyd import SWEEP, fit_many
+from flockwise.operators.pruning import race_restarts, run_race
+from flockwise.operators.sampled_silhouette import sample_sizes, sampled_silhouettes
+from flockwise.operators.totals import block_totals, coordinates
 from flockwise.plans import selection
-from flockwise.session import local_table
+from flockwise.session import TooLargeError, local_table
 from tests import brute_force
 from tests.brute_force import points_frame
 
@@ -66,11 +69,22 @@ def test_sampled_silhouettes_are_close_and_exact_for_small_clusters(spark, reque
 
 def test_small_samples_cope_with_long_tails(spark):
     points = blobs(6_000) + np.random.default_rng(4).standard_t(1.5, (6_000, 2))
-    estimates = sampled_silhouettes(points_frame(spark, points), Centers.numbered(CORNERS), probes=1_000)
+    estimates = sampled_silhouettes(points_frame(spark, points), Centers.numbered(CORNERS), error=0.19)
     actual = estimates.orderBy("cluster_id").select("n", "silhouette").collect()
     np.testing.assert_allclose(actual, true_silhouettes(points, CORNERS), atol=0.03)
 
 
+def test_half_the_error_takes_four_times_the_samples():
+    assert sample_sizes(0.125) == tuple(4 * size for size in sample_sizes(0.25))
+
+
+def test_anchors_in_waves_give_the_same_silhouettes(spark, monkeypatch):
+    monkeypatch.setattr(centers_module, "MAX_MODEL_VALUES", 400)
+    points = blobs(500, spread=3)
+    actual = sorted(sampled_silhouettes(points_frame(spark, points), Centers.numbered(CORNERS)).collect())
+    np.testing.assert_allclose([row[1:] for row in actual], true_silhouettes(points, CORNERS), atol=1e-6)
+
+
 def test_a_single_cluster_has_no_silhouette(spark):
     assert sampled_silhouettes(points_frame(spark, CORNERS), Centers.numbered([(0, 0), (99, 99)])).collect() == [
         (0, 4, None)
@@ -103,9 +117,32 @@ def test_the_gap_statistic_finds_the_number_of_planted_clusters(spark, points, k
     assert curve[0].noise_log_sse == pytest.approx(np.log(uniform_variance * len(points)), abs=0.08)
 
 
-def test_the_gap_statistic_chooses_one_k_on_awkward_points(spark, awkward_data):
-    curve = selection.gap_statistic(spark, awkward_data, max_k=4).toPandas()
-    assert curve.is_chosen.sum() == 1
+def test_noise_is_as_large_as_the_data_and_gets_as_many_restarts(spark, monkeypatch):
+    seen = []
+
+    def watched(blocks, starts, rule, cohorts):
+        seen.extend([blocks.sizes, sorted((cohorts[run], len(start)) for run, start in starts.items())])
+        return fit_many(blocks, starts, rule, cohorts=cohorts)
+
+    monkeypatch.setattr(gap, "fit_many", watched)
+    gap_curve(points_frame(spark, blobs(25_000)), 2, [1, 2], noise_sets=2, restarts=2)
+    assert seen == [dict.fromkeys(range(3), 25_000), [(cohort, k) for cohort in range(3) for k in (1, 1, 2, 2)]]
+
+
+def test_no_k_is_chosen_while_the_gap_keeps_rising(spark):
+    curve = gap_curve(points_frame(spark, blobs(900, [(0, 0), (8, 1), (20, 3)])), 2, [1, 2, 3]).collect()
+    assert [(row.levels_off, row.is_chosen) for row in curve] == [(False, False)] * 3
+
+
+def test_too_many_pairs_of_restarts_are_refused_before_any_fit(spark, small_data, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_MODEL_VALUES", 100)
+    with pytest.raises(TooLargeError, match="between restarts"):
+        selection.restart_agreement(spark, small_data)
+
+
+def test_the_gap_statistic_chooses_the_first_k_that_levels_off_on_awkward_points(spark, awkward_data):
+    curve = selection.gap_statistic(spark, awkward_data, max_k=6).toPandas()
+    assert curve.k[curve.is_chosen].tolist() == [curve.k[curve.levels_off].min()]
     np.testing.assert_allclose(curve.gap, curve.noise_log_sse - curve.log_sse, equal_nan=False)
 
 
@@ -135,12 +172,43 @@ def test_a_pruned_sweep_keeps_a_complete_fit_near_the_best(spark, request, data,
         assert row.sum_dist <= 1.03 * min(complete[row.k].values())[0]
 
 
-def test_a_hopeless_restart_is_given_up_before_its_end(spark):
+def test_a_costly_restart_whose_moves_die_out_is_given_up_before_its_end(spark):
     points = blobs(4_000, spread=1.0)
-    crowded = np.array([(-1, 0), (1, 0), (0, 10), (10, 5)], dtype=float)
+    crowded = np.array([(-3, 0), (-2, 0), (0, 10), (10, 5)], dtype=float)
     with cached_blocks(points_frame(spark, points), 2) as blocks:
         race = race_restarts(blocks, {1: Centers.numbered(crowded), 2: Centers.numbered(CORNERS)})
     assert list(race.kept) == [2]
     complete = brute_force.lloyd(points, crowded)
     assert brute_force.sse(points, complete.centers) > 2 * brute_force.sse(points, CORNERS)
     assert race.given_up_at[1] < complete.iterations
+
+
+def random_race(seed):
+    """A few overlapping blobs, three random starts, and the least cost among their complete fits."""
+    random = np.random.default_rng(seed)
+    middles = random.random((k := int(random.integers(3, 9)), 2))
+    points = middles[random.integers(k, size=600)] + random.normal(0, 0.06, (600, 2))
+    starts = {restart: Centers.numbered(points[random.choice(600, k, replace=False)]) for restart in range(3)}
+    fitted = (brute_force.lloyd(points, start.vectors, 100).centers for start in starts.values())
+    return points, starts, min(brute_force.all_distances(points, centers).min(axis=1).sum() for centers in fitted)
+
+
+def test_a_restart_that_rests_on_a_plateau_is_not_given_up(spark):
+    points, starts, least = random_race(56)
+    with cached_blocks(points_frame(spark, points), 2) as blocks:
+        race = race_restarts(blocks, starts)
+    assert race.sum_dist == {1: pytest.approx(least)} and race.kept[1].iterations == 36
+
+
+def test_hundreds_of_races_end_within_three_percent_of_the_best():
+    def excess(points, starts, least):
+        def step(fits):
+            return {key: fit.advanced(block_totals(points, 0, fit.centers, [coordinates])) for key, fit in fits.items()}
+
+        def measure(models):
+            return {key: centers.distances(points, centers.label(points)).sum() for key, centers in models.items()}
+
+        (kept,) = run_race(starts, SWEEP, step, measure).sum_dist.values()
+        return kept / least - 1
+
+    assert max(excess(*random_race(seed)) for seed in range(500)) <= 0.03
