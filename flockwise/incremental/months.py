@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flockwise.functions.columns import period_start, timestamp
 from flockwise.session import collect_bounded
@@ -13,10 +15,45 @@ from flockwise.session import collect_bounded
 LOAD_MONTH = period_start("loaded_at")
 
 
+class Receipt(NamedTuple):
+    """What a delivery held of one month: the number of its rows, and their first and last load time in ISO form."""
+
+    n_rows: int
+    first: str
+    last: str
+
+    def covers(self, other: Receipt) -> bool:
+        """Whether this can be the other delivery with more rows."""
+        return self.n_rows >= other.n_rows and self.first <= other.first and self.last >= other.last
+
+
 def months_of(rows: DataFrame) -> list[date]:
     """The first days of the months in which rows were loaded, in order."""
-    starts = rows.selectExpr(f"{LOAD_MONTH} AS start").distinct()
-    return sorted(collect_bounded(starts, "months")["start"].to_pylist())
+    return sorted(receipts_of(rows))
+
+
+def receipts_of(rows: DataFrame) -> dict[date, Receipt]:
+    """The receipt for each month of a delivery. Only ``loaded_at`` is read."""
+    months = rows.groupBy(F.expr(LOAD_MONTH)).agg(F.count("*"), F.min("loaded_at"), F.max("loaded_at"))
+    return {
+        month: Receipt(n_rows, first.isoformat(), last.isoformat())
+        for month, n_rows, first, last in zip(*collect_bounded(months, "months").to_pydict().values(), strict=True)
+    }
+
+
+def months_to_merge(deliveries: DataFrame, merged: Mapping[date, Receipt]) -> dict[date, Receipt]:
+    """The receipts, in order, of the delivered months that are new, and of the latest merged one if it has grown.
+
+    A month that comes exactly as before is skipped. Each version builds on the one before, so any other change to
+    the past raises ``ValueError``, as does a delivery that lacks rows which its month already had.
+    """
+    changed = {month: new for month, new in sorted(receipts_of(deliveries).items()) if new != merged.get(month)}
+    for month, receipt in changed.items():
+        if month < max(merged, default=month):
+            raise ValueError(f"{month:%Y-%m} arrives after {max(merged):%Y-%m} was merged; rebuild in a new folder")
+        if month in merged and not receipt.covers(merged[month]):
+            raise ValueError(f"{month:%Y-%m} comes without rows that were merged before; deliver all of it so far")
+    return changed
 
 
 def loaded_in(*months: date) -> str:
@@ -28,9 +65,3 @@ def loaded_in(*months: date) -> str:
         ranges[-1][1] = (month + timedelta(days=31)).replace(day=1)
     inside = [f"loaded_at >= {timestamp(first)} AND loaded_at < {timestamp(end)}" for first, end in ranges]
     return f"({' OR '.join(inside) or 'FALSE'})"
-
-
-def require_later(new_months: Iterable[date], merged: Sequence[date]) -> None:
-    """Each version builds on the one before, so a month that was skipped cannot be slipped in afterwards."""
-    if merged and (skipped := [month for month in new_months if month < merged[-1]]):
-        raise ValueError(f"{min(skipped):%Y-%m} arrives after {merged[-1]:%Y-%m} was merged; rebuild in a new folder")

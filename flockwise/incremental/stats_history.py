@@ -1,4 +1,4 @@
-"""Scaler statistics that follow a growing table month by month, without reading any month twice."""
+"""Scaler statistics that follow a growing table month by month, without reading a closed month again."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flockwise.incremental.months import LOAD_MONTH, loaded_in, require_later
+from flockwise.incremental.months import LOAD_MONTH, Receipt, loaded_in, months_to_merge
 from flockwise.operators.features import valid_rows
 from flockwise.operators.scaling import FeatureStats, fit_stats_by
 from flockwise.sources.journal import Journal
@@ -25,27 +25,32 @@ class StatsHistory:
         self._versions = Journal(spark, folder)
 
     def merge(self, deliveries: DataFrame) -> list[date]:
-        """Merge the raw rows of one or more whole months, and return the months that were new.
+        """Merge all raw rows so far of one or more months, and return the months that were new or had grown.
 
-        A month that has a version already is not read again. One pass describes all new months; each is then
-        merged into the stored version before it.
+        Of a month that comes as before, only the load times are read. One pass describes the others; each is then
+        merged into the stored version before it. See ``months_to_merge`` for the deliveries that are refused.
         """
-        merged = [date.fromisoformat(name) for name in self._versions.names()]
-        rows = valid_rows(deliveries.where(f"NOT {loaded_in(*merged)}"), self._features)
+        stored = map(self._versions.load, self._versions.names())
+        merged = {date.fromisoformat(version["month_start"]): Receipt(*version["receipt"]) for version in stored}
+        receipts = months_to_merge(deliveries, merged)
+        rows = valid_rows(deliveries.where(loaded_in(*receipts)), self._features)
         by_month = fit_stats_by(rows, LOAD_MONTH, self._features)
-        require_later(by_month, merged)
-        for month in sorted(by_month):
-            stats = {name: asdict(so_far.merged(by_month[month][name])) for name, so_far in self.current().items()}
-            self._versions.save(month.isoformat(), {"month_start": month.isoformat(), "stats": stats})
-        return sorted(by_month)
+        for month, receipt in receipts.items():
+            before, own = self._stats_of(self._versions.last(before=month.isoformat())), by_month.get(month, {})
+            stats = {name: asdict(known.merged(own.get(name, FeatureStats()))) for name, known in before.items()}
+            version = {"month_start": month.isoformat(), "receipt": receipt, "has_valid_rows": bool(own)}
+            self._versions.save(month.isoformat(), version | {"stats": stats})
+        return list(receipts)
 
     def current(self) -> dict[str, FeatureStats]:
         """The latest version, ready to scale with."""
-        version = self._versions.last()
+        return self._stats_of(self._versions.last())
+
+    def _stats_of(self, version: dict | None) -> dict[str, FeatureStats]:
         return {name: FeatureStats(**version["stats"][name]) if version else FeatureStats() for name in self._features}
 
     def versions(self) -> DataFrame:
-        """One row per ``month_start`` and ``feature``, with ``n`` and the four statistics."""
-        stored = self._versions.table(f"month_start date, stats map<string, {_STATS}>")
-        rows = stored.select("month_start", F.explode("stats").alias("feature", "known"))
+        """One row per ``month_start`` with valid rows and ``feature``, with ``n`` and the four statistics."""
+        stored = self._versions.table(f"month_start date, has_valid_rows boolean, stats map<string, {_STATS}>")
+        rows = stored.where("has_valid_rows").select("month_start", F.explode("stats").alias("feature", "known"))
         return rows.select("month_start", "feature", "known.*")

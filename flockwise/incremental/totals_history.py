@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import defaultdict
 from datetime import date
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import quote
 from flockwise.functions.numbers import snap_to_zero
 from flockwise.functions.vectors import pack
-from flockwise.incremental.months import LOAD_MONTH, loaded_in, require_later
+from flockwise.incremental.months import LOAD_MONTH, Receipt, loaded_in, months_to_merge
 from flockwise.operators.scoring import Scorer
 from flockwise.session import cached, collect_bounded
 from flockwise.sources.journal import Journal
@@ -23,40 +24,58 @@ _LEDGER = "flight_id bigint, loaded_at timestamp_ntz, cluster_id bigint, feature
 class TotalsHistory:
     """A folder with one version of the cluster totals per month, in which each flight counts by its latest row.
 
-    A ledger remembers what every flight contributes, so that a correction can take exactly that out again. It
-    is written last: a month counts as merged once the ledger has it, and is otherwise computed anew.
+    A ledger remembers what every flight contributes, so that a correction can take exactly that out again. A merge
+    first notes the versions that it is going to store, and counts once the ledger has its rows. After a stop before
+    that it is computed anew, and after a later one its versions are stored from the note.
     """
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer) -> None:
         self._scorer = scorer
-        self._versions = Journal(spark, f"{folder}/versions")
+        self._merges, self._versions = Journal(spark, f"{folder}/merges"), Journal(spark, f"{folder}/versions")
         self._ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER, ["flight_id"], version="loaded_at")
 
     def merge(self, deliveries: DataFrame) -> list[date]:
-        """Merge the raw flights of one or more whole months, and return the months that were new."""
-        stored = map(date.fromisoformat, self._versions.names())
-        merged = [month for month in stored if self._ledger.has_batch(month.toordinal())]
-        scored = self._scorer.score(deliveries.where(f"NOT {loaded_in(*merged)}")).selectExpr(
+        """Merge all raw flights so far of one or more months, and return the months that were new or had grown.
+
+        See ``months_to_merge`` for the deliveries that are refused.
+        """
+        number = self._store_last_merge() + 1
+        stored = map(self._versions.load, self._versions.names())
+        merged = {date.fromisoformat(version["month_start"]): Receipt(*version["receipt"]) for version in stored}
+        if not (receipts := months_to_merge(deliveries, merged)):
+            return []
+        scored = self._scorer.score(deliveries.where(loaded_in(*receipts))).selectExpr(
             "flight_id", "loaded_at", "cluster_id", "features", f"{LOAD_MONTH} AS month"
         )
         with cached(newest_per_key(scored, ["flight_id", "month"], ["loaded_at"])) as arrivals:
             changes = defaultdict(list)
             for change in collect_bounded(self._changes(arrivals), "changed clusters").to_pylist():
                 changes[change.pop("month")].append(change)
-            require_later(changes, merged)
-            for month in sorted(changes):
-                self._add_version(month, changes[month])
-            if changes:
-                self._ledger.upsert(arrivals, batch_id=max(changes).toordinal())
-        return sorted(changes)
+            versions = [self._versions.last() or {"clusters": []}]
+            for month, receipt in receipts.items():
+                clusters = _added_up([*versions[-1]["clusters"], *changes[month]])
+                versions.append({"month_start": month.isoformat(), "receipt": receipt, "clusters": clusters})
+            self._merges.save(f"{number:08d}", {"versions": versions[1:]})
+            self._ledger.upsert(arrivals, batch_id=number)
+        self._store_last_merge()
+        return list(receipts)
+
+    def _store_last_merge(self) -> int:
+        """Make sure that the versions of the last merge that counts are stored, and return its number."""
+        number = max(filter(self._ledger.has_batch, map(int, self._merges.names())), default=0)
+        for version in self._merges.load(f"{number:08d}")["versions"] if number else []:
+            if (name := version["month_start"]) not in self._versions or self._versions.load(name) != version:
+                self._versions.save(name, version)
+        return number
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """Per month and cluster, what new versions add less what the versions they replace had added.
 
-        A flight has at most one row per month here, however often it was delivered.
+        A flight has at most one row per month here, however often it was delivered. When a month comes again,
+        each row that the ledger already has replaces itself, which changes nothing.
         """
         history = arrivals.unionByName(self._ledger.lookup(arrivals), allowMissingColumns=True)
-        replaced_in = F.lead("month").over(Window.partitionBy("flight_id").orderBy("loaded_at"))
+        replaced_in = F.lead("month").over(Window.partitionBy("flight_id").orderBy("loaded_at", "month"))
         entries = history.withColumn("replaced_in", replaced_in).selectExpr(
             "cluster_id", "features", "stack(2, month, 1, replaced_in, -1) AS (month, sign)"
         )
@@ -67,18 +86,6 @@ class TotalsHistory:
             .agg(F.sum("sign").alias("n"), F.expr(sums).alias("sums"))
         )
 
-    def _add_version(self, month: date, changes: list[dict]) -> None:
-        before = self._versions.last(before=month.isoformat()) or {"clusters": []}
-        clusters = {cluster["cluster_id"]: cluster for cluster in before["clusters"]}
-        for change in changes:
-            if (cluster := clusters.get(change["cluster_id"])) is not None:
-                cluster["n"] += change["n"]
-                cluster["sums"] = [old + new for old, new in zip(cluster["sums"], change["sums"], strict=True)]
-            elif change["cluster_id"] is not None:
-                clusters[change["cluster_id"]] = change
-        populated = [cluster for cluster in clusters.values() if cluster["n"]]
-        self._versions.save(month.isoformat(), {"month_start": month.isoformat(), "clusters": populated})
-
     def versions(self) -> DataFrame:
         """``(month_start, cluster_id, n)`` and the mean of each scaled feature, for the non-empty clusters."""
         clusters = "array<struct<cluster_id bigint, n bigint, sums array<double>>>"
@@ -86,3 +93,12 @@ class TotalsHistory:
         rows = stored.select("month_start", F.inline("clusters"))
         means = [f"{snap_to_zero(f'sums[{dim}] / n')} AS {quote(name)}" for dim, name in enumerate(self._scorer.stats)]
         return rows.selectExpr("month_start", "cluster_id", "n", *means)
+
+
+def _added_up(parts: list[dict]) -> list[dict]:
+    """The non-empty clusters that some sizes and feature sums add up to. Parts without a cluster are left out."""
+    totals = defaultdict(int)
+    for part in parts:
+        if part["cluster_id"] is not None:
+            totals[part["cluster_id"]] += np.array([part["n"], *part["sums"]])
+    return [{"cluster_id": key, "n": int(row[0]), "sums": row[1:].tolist()} for key, row in totals.items() if row[0]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Sequence
 
@@ -9,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flockwise.session import local_table
+from flockwise.session import cut_lineage, local_table, scratch_folder, stored_union
 from flockwise.sources.journal import Journal
 from flockwise.sources.storage import Location
+from flockwise.sources.tables import write_table
+
+MAX_BROADCAST_KEYS = 2_000_000
 
 _PART = "part"
 
@@ -68,9 +72,23 @@ class KeyedTable:
         return self._merged(stored) if len(self._state["parts"]) > 1 else stored.drop(_PART)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys; only these are merged."""
-        wanted = keys.select(*self._keys).distinct()
-        return self._merged(self._stored(self._state["parts"]).join(wanted, self._keys, "left_semi"))
+        """The current rows of some keys. Of all other rows, nothing but the key is shuffled.
+
+        A join of the key columns alone tells which keys are present. These are broadcast, in ranges of about
+        ``MAX_BROADCAST_KEYS``, to a scan that skips what lies outside the range, since parts are sorted by key.
+        """
+        stored, leading = self._stored(self._state["parts"]), F.col(self._keys[0])
+        present = cut_lineage(stored.select(*self._keys).join(keys, self._keys, "left_semi").distinct())
+
+        def fetch(wanted: DataFrame) -> DataFrame:
+            in_range = leading.between(*map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first()))
+            return self._merged(stored.where(in_range).join(F.broadcast(wanted), self._keys, "left_semi"))
+
+        if (n_ranges := math.ceil(present.count() / MAX_BROADCAST_KEYS)) <= 1:
+            return fetch(present)
+        ranged = present.repartitionByRange(n_ranges, *self._keys).withColumn("_range", F.spark_partition_id())
+        ranged = write_table(ranged, scratch_folder(self._spark, "key-ranges"))
+        return stored_union(fetch(ranged.where(F.col("_range") == number)) for number in range(n_ranges))
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge rows into the table. Given rising batch ids, a batch that comes again is skipped."""
@@ -82,7 +100,7 @@ class KeyedTable:
         rows = changes.selectExpr(*typed, f"'{part}' AS {_PART}")
         if parts[kept:]:
             rows = rows.union(self._stored(parts[kept:]))
-        self._merged(rows).write.parquet(self._folder_of(part))
+        self._merged(rows).sortWithinPartitions(*self._keys).write.parquet(self._folder_of(part))
 
         last_batch = self._state["batch_id"] if batch_id is None else batch_id
         state = {"commit": commit, "parts": [*parts[:kept], part], "batch_id": last_batch}

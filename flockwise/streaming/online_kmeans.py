@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flockwise.functions.columns import timestamp
-from flockwise.incremental.months import loaded_in, months_of
+from flockwise.incremental.months import loaded_in, receipts_of
 from flockwise.operators.blocks import PointBlocks, scan_blocks
 from flockwise.operators.centers import Centers
 from flockwise.operators.totals import cluster_totals, coordinates
@@ -18,30 +19,43 @@ from flockwise.session import cached
 from flockwise.sources.journal import Journal
 from flockwise.streaming.base import StreamJob
 
+logger = logging.getLogger(__name__)
+
 
 class OnlineKMeans(StreamJob):
     """Takes a stream of points in load order, and stores a model for each month of ``loaded_at``.
 
     A month's points are assigned to the centers as they stood before that month; each center then is the mean
     of all points it has ever won. A batch may hold several months and a month may span batches. A point whose
-    month has been closed by an earlier batch counts towards the month that is open.
+    month has been closed by an earlier batch counts towards the month that is open; ``late_points`` reports these.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: Centers) -> None:
         super().__init__(spark, folder)
         self._start = start
         self._models = Journal(spark, f"{folder}/models")
+        self._late = Journal(spark, f"{folder}/late")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("loaded_at", "features").writeStream.foreachBatch(self.update)
 
     def update(self, points: DataFrame, batch_id: int) -> None:
         """Apply one batch. Each model records the batches it contains, so a repeated batch changes nothing."""
-        open_since = timestamp(self._open_month(batch_id))
-        with cached(points.selectExpr(f"greatest(loaded_at, {open_since}) AS loaded_at", "features")) as batch:
-            for month in months_of(batch):
-                blocks = scan_blocks(batch.where(loaded_in(month)), self._start.width)
-                self._update_month(month.isoformat(), blocks, batch_id)
+        open_month = self._open_month(batch_id)
+        with cached(points.select("loaded_at", "features")) as batch:
+            receipts = receipts_of(batch)
+            if late := {month.isoformat(): receipt.n_rows for month, receipt in receipts.items() if month < open_month}:
+                logger.warning("batch %d has points of closed months, now booked in %s: %s", batch_id, open_month, late)
+                self._late.save(f"{batch_id:010d}", {"booked_in": open_month.isoformat(), "late": late})
+            for booked_in, months in groupby(sorted(receipts), lambda month: max(month, open_month)):
+                blocks = scan_blocks(batch.where(loaded_in(*months)), self._start.width)
+                self._update_month(booked_in.isoformat(), blocks, batch_id)
+
+    def late_points(self) -> DataFrame:
+        """``(month_start, booked_in, n)``: how many points came after their month had closed, and where they count."""
+        batches = self._late.table("booked_in date, late map<string, bigint>")
+        late = batches.select("booked_in", F.explode("late").alias("month", "n"))
+        return late.groupBy(F.to_date("month").alias("month_start"), "booked_in").agg(F.sum("n").alias("n"))
 
     def _open_month(self, batch_id: int) -> date:
         """The latest month that had begun before this batch."""

@@ -18,6 +18,7 @@ from flockwise.operators.centers import Centers
 from flockwise.operators.lloyd import SWEEP, StopRule
 from flockwise.operators.totals import cluster_totals
 from flockwise.plans import inputs, scaling_sql, upkeep, upkeep_sql
+from flockwise.sources.journal import Journal
 from flockwise.sources.keyed_table import KeyedTable
 from flockwise.sources.tables import read_table
 from tests import brute_force
@@ -124,6 +125,26 @@ def test_a_skipped_month_cannot_be_slipped_in(spark, tmp_path, flights):
         history.merge(flights)
 
 
+@pytest.mark.parametrize("kind", ["statistics", "totals"])
+def test_half_a_month_and_then_all_of_it_equal_one_merge(spark, tmp_path, small_data, kind):
+    def history():
+        if kind == "totals":
+            return TotalsHistory(spark, str(tmp_path), inputs.saved_model(spark, small_data))
+        return StatsHistory(spark, str(tmp_path), FEATURES)
+
+    flights, february = read_table(spark, small_data, "flights"), date(2023, 2, 1)
+    so_far = flights.where("loaded_at < '2023-02-15'")
+    assert history().merge(so_far) == [date(2023, 1, 1), february]
+    assert history().merge(so_far) == []
+    with pytest.raises(ValueError, match="2023-02 comes without rows that were merged before"):
+        history().merge(flights.where("loaded_at >= '2023-02-05'"))
+    assert history().merge(flights)[0] == february
+    with pytest.raises(ValueError, match="2023-02 arrives after"):
+        history().merge(so_far)
+    sql = upkeep_sql.CLUSTER_TOTALS_MERGE if kind == "totals" else scaling_sql.SCALER_STATS_MERGE
+    assert_matches_sql(history().versions(), sql, small_data)
+
+
 def test_deliveries_may_be_repeated_and_come_in_reverse(spark, tmp_path, awkward_data, flights):
     months, model = months_of(flights), inputs.saved_model(spark, awkward_data)
     for month in [*reversed(months), months[1]]:
@@ -134,7 +155,7 @@ def test_deliveries_may_be_repeated_and_come_in_reverse(spark, tmp_path, awkward
     assert table.quarantined().count() == flights.distinct().count() - valid.distinct().count() > 0
 
 
-def test_totals_survive_a_stop_between_the_version_and_the_ledger(spark, tmp_path, awkward_data, flights, monkeypatch):
+def test_totals_survive_a_stop_before_or_after_the_ledger(spark, tmp_path, awkward_data, flights, monkeypatch):
     months, model = months_of(flights), inputs.saved_model(spark, awkward_data)
 
     def merge(*delivered):
@@ -145,7 +166,12 @@ def test_totals_survive_a_stop_between_the_version_and_the_ledger(spark, tmp_pat
         patch.setattr(KeyedTable, "upsert", lambda *_, **__: 1 / 0)
         merge(months[1])
     assert merge(*months[:3]) == months[1:3]
-    assert merge(*months[2:]) == months[3:]
+
+    save = Journal.save
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "save", lambda self, name, entry: 1 / 0 if "-" in name else save(self, name, entry))
+        merge(*months[2:])
+    assert merge(*months[2:]) == []
     versions = TotalsHistory(spark, str(tmp_path), model).versions()
     assert_matches_sql(versions, upkeep_sql.CLUSTER_TOTALS_MERGE, awkward_data)
 

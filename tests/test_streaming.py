@@ -138,11 +138,13 @@ def test_monthly_updates_do_not_depend_on_the_cut_into_batches(spark, inbox, out
     np.testing.assert_allclose(OnlineKMeans(spark, out, start).centers().vectors, centers)
 
 
-def test_a_straggler_joins_the_open_month(spark, out):
+def test_a_straggler_joins_the_open_month_and_is_reported_once(spark, out):
     def batch(day, value):
         return local_table(spark, [(pd.Timestamp(day), [value])], "loaded_at timestamp_ntz, features array<double>")
 
     job = OnlineKMeans(spark, out, Centers.numbered([[0.0]]))
     job.update(batch("2023-02-10", 2.0), 0)
     job.update(batch("2023-01-10", 4.0), 1)
+    job.update(batch("2023-01-10", 4.0), 1)
+    assert [tuple(map(str, row)) for row in job.late_points().collect()] == [("2023-01-01", "2023-02-01", "1")]
     assert [(str(row.month_start), row.center, row.n_new) for row in job.read().collect()] == [("2023-02-01", [3.0], 2)]
