@@ -7,9 +7,36 @@ readers. Nothing here deletes.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_FILES_AT_ONCE = 64
+_MAX_FIRST_LINE_BYTES = 1 << 20
+
+
+def first_lines(spark: SparkSession, uris: Sequence[str]) -> dict[str, str]:
+    """The first line that is not blank, by path, of each file that has one. Only the head of a file is read."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = hadoop.io.compress.CompressionCodecFactory(settings)
+    new_uri, new_path = spark._jvm.java.net.URI, hadoop.fs.Path
+    new_reader, new_text = hadoop.util.LineReader, hadoop.io.Text
+
+    def first_line(uri: str) -> tuple[str, str]:
+        path = new_path(new_uri(uri))
+        stream, codec = path.getFileSystem(settings).open(path), codecs.getCodec(path)
+        reader, text, line = new_reader(codec.createInputStream(stream) if codec else stream), new_text(), ""
+        try:
+            while not line.strip() and reader.readLine(text, _MAX_FIRST_LINE_BYTES, _MAX_FIRST_LINE_BYTES):
+                line = text.toString()
+        finally:
+            reader.close()
+        return path.toString(), line
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        return {path: line for path, line in pool.map(first_line, uris) if line.strip()}
+
 
 class Location:
     """A file or folder: local, on HDFS or in an object store."""

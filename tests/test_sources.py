@@ -1,12 +1,13 @@
 """File formats and stored state. The damaged lines and files in here are made up for the tests."""
 
 import gzip
+import re
 
 import pytest
 from pyspark.errors import PySparkException
 
-from flockwise.session import TooLargeError, local_table
-from flockwise.sources import model_text, text_files
+from flockwise.session import TooLargeError, local_table, sql_setting
+from flockwise.sources import keyed_table, model_text, text_files
 from flockwise.sources.csv_files import read_csv, scan_cells
 from flockwise.sources.journal import Journal
 from flockwise.sources.keyed_table import KeyedTable
@@ -52,11 +53,15 @@ def test_each_file_loses_exactly_its_first_line_however_files_are_split_and_pack
     assert dict(counts.collect()) == sizes
 
 
-def test_files_that_disagree_about_the_header_fail(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path)).collect()
+    (tmp_path / "2 [x]*.csv").write_text("\nB,a\n4,3\n")
+    (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b"note,b,a\nx,6,5\n"))
+    (tmp_path / "4.csv").write_text("")
+    rows = read_csv(spark, str(tmp_path), required=["a", "b"])
+    assert sorted(rows.collect()) == [("1", "2", None), ("3", "4", None), ("5", "6", "x")]
+    with pytest.raises(ValueError, match="1.csv has no column note"):
+        read_csv(spark, str(tmp_path))
 
 
 def test_numbered_lines_keep_blank_lines_and_have_a_size_bound(spark, tmp_path, monkeypatch):
@@ -157,3 +162,17 @@ def test_a_failed_or_repeated_upsert_changes_nothing(spark, tmp_path):
     for batch_id in (0, 1, 1):
         reopen().upsert(ones, batch_id)
     assert sorted(reopen().read().collect()) == [(0, 2), (1, 2)]
+
+
+def test_a_lookup_drops_other_rows_before_any_shuffle_and_works_in_ranges(spark, tmp_path, monkeypatch, capsys):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, features array<double>", ["id"])
+    table.upsert(spark.range(5_000).selectExpr("id", "array(id) AS features"))
+    keys, expected = spark.range(4_000, 9_000, 100), [(key, [key]) for key in range(4_000, 5_000, 100)]
+    with sql_setting(spark, "autoBroadcastJoinThreshold", "-1"):
+        table.lookup(keys).explain()
+        assert sorted(table.lookup(keys).collect()) == expected
+    from_join_to_scan = re.search(r"BroadcastHashJoin.*?FileScan[^\n]*", capsys.readouterr().out, re.DOTALL)[0]
+    assert "Exchange" not in from_join_to_scan and ">= 4000" in from_join_to_scan and "features" in from_join_to_scan
+
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", 4)
+    assert sorted(table.lookup(keys).collect()) == expected
