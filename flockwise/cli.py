@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flockwise.flights import FEATURES
 from flockwise.incremental.csv_loads import CsvLoads
 from flockwise.jobs.fit import fit_csv
+from flockwise.jobs.label import label_csv, saved_centers, saved_model
 from flockwise.jobs.scale import scale_csv
 from flockwise.jobs.seed import draw_seed_file
 from flockwise.jobs.sweep import sweep_csv
@@ -32,11 +33,15 @@ from flockwise.streaming.word_counts import WordCounts
 
 # Options are passed to the job's function under the same name; one that is not given keeps the function's default.
 _OPTIONS = {
-    "features": {"nargs": "+", "metavar": "NAME", "help": "feature columns (default: the 13 flight measurements)"},
+    "features": {"nargs": "+", "metavar": "NAME", "help": "feature columns, in the order of a center's values"},
+    "keep": {"nargs": "+", "metavar": "NAME", "help": "other columns to carry over into the result"},
+    "strict": {"action": "store_true", "help": "fail on a bad cell or line instead of setting it aside"},
     "method": {"choices": sorted(SCALERS), "help": "how to scale (default: minmax)"},
     "multiline": {"action": "store_true", "help": "quoted cells may hold line breaks"},
     "k": {"type": int, "help": "number of clusters (default: 25)"},
     "ks": {"type": int, "nargs": "+", "metavar": "K", "help": "numbers of clusters (default: 2 to 20)"},
+    "k-list": {"dest": "k_list_path", "metavar": "FILE", "help": "one k per line; a repeated k is a restart"},
+    "seeds": {"dest": "seeds_path", "metavar": "FILE", "help": "start from the first usable line of this seed file"},
     "restarts": {"type": int, "help": "seed sets per k (default: 1)"},
     "seed": {"type": int, "help": "random seed"},
     "tolerance": {"type": float, "help": "stop once the centers move less than this in total (default: 0.001)"},
@@ -47,6 +52,8 @@ _OPTIONS = {
     "all-features": {"action": "store_true", "help": "count the last feature in distances too"},
     "store": {"metavar": "FOLDER", "help": "where to keep models, quarantines and state (default: a scratch folder)"},
     "model": {"metavar": "FOLDER", "help": "data folder with the tables start_centers and scaler_stats"},
+    "scaled": {"metavar": "FOLDER", "help": "the output folder of the scale command"},
+    "fitted": {"metavar": "FOLDER", "help": "the output folder of the fit command"},
     "every": {"metavar": "INTERVAL", "help": "keep running, such as '1 minute' (default: stop when caught up)"},
     "files-per-batch": {"type": int, "metavar": "N", "help": "take at most N new files into a batch"},
 }
@@ -68,19 +75,24 @@ def _watch(
     input_path: str,
     output_path: str,
     model: str | None = None,
+    scaled: str | None = None,
+    fitted: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     if kind in ("csv", "words"):
         job = (CsvIngest if kind == "csv" else WordCounts)(spark, output_path)
         stream = stream_lines(spark, input_path, files_per_batch)
-    elif model is None:
-        raise SystemExit(f"watch {kind} needs --model")
     elif kind == "scores":
-        job = FlightScores(spark, output_path, inputs.saved_model(spark, model))
+        if not (model or scaled and fitted):
+            raise SystemExit("watch scores needs --scaled and --fitted, or --model")
+        scorer = inputs.saved_model(spark, model) if model else saved_model(spark, scaled, fitted)
+        job = FlightScores(spark, output_path, scorer)
         stream = stream_table(spark, input_path, "flights", files_per_batch)
     else:
-        centers = inputs.start_centers(spark, model)
+        if not (model or fitted):
+            raise SystemExit(f"watch {kind} needs --fitted or --model")
+        centers = inputs.start_centers(spark, model) if model else saved_centers(spark, fitted, len(FEATURES))
         job = (DailyClusters if kind == "days" else OnlineKMeans)(spark, output_path, centers)
         stream = finite_points(stream_table(spark, input_path, "flight_points", files_per_batch), FEATURES)
     job.start(stream, every).awaitTermination()
@@ -110,28 +122,27 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flockwise", description="Clustering jobs for large tables on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, job: Callable, summary: str, options: str = "", **first: dict) -> argparse.ArgumentParser:
+    def add(name: str, job: Callable, summary: str, options: str = "", required: str = "", **first: dict) -> None:
         command = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         command.set_defaults(job=job)
         for argument, settings in first.items():
             command.add_argument(argument, **settings)
         command.add_argument("input_path", metavar="INPUT")
         command.add_argument("output_path", metavar="OUTPUT")
-        for option in options.split():
-            command.add_argument(f"--{option}", **_OPTIONS[option])
-        return command
-
-    stop, sweep_input = "tolerance max-iterations", "seeds-name points-name headerless-width"
-    add("scale", scale_csv, "scale the features of raw CSV files", "features method multiline")
-    add("seed", draw_seed_file, "draw initial centers and write a seed file", "ks restarts seed")
-    add("fit", fit_csv, "fit one model from a random start", f"k features seed {stop}")
-    add("sweep", _sweep, "fit every line of a seed file", f"{sweep_input} all-features {stop}")
-    workflow = add("workflow", raw_to_models, "from raw CSV to the best model per k", f"features multiline seed {stop}")
-    workflow.add_argument("--k-list", dest="k_list_path", required=True, metavar="FILE", help="one k per line")
+        for option in (*required.split(), *options.split()):
+            command.add_argument(f"--{option}", required=option in required.split(), **_OPTIONS[option])
+
+    fitting, sweep_input = "features strict tolerance max-iterations", "seeds-name points-name headerless-width"
+    add("scale", scale_csv, "scale the features of raw CSV files", "features keep method multiline strict")
+    add("seed", draw_seed_file, "draw initial centers and write a seed file", "ks restarts k-list features seed strict")
+    add("fit", fit_csv, "fit one model from a random start or a seed file", f"k seed seeds multiline {fitting}")
+    add("sweep", _sweep, "fit every line of a seed file", f"{sweep_input} all-features {fitting}")
+    add("label", label_csv, "label raw CSV files with a saved scale and fit", "keep multiline strict", "scaled fitted")
+    add("workflow", raw_to_models, "from raw CSV to the best model per k", f"multiline seed {fitting}", "k-list")
     add("word-count", count_file_words, "count the words in text files")
     add("load-csv", _load_csv, "load CSV deliveries into a typed table, with an audit")
     kinds = {"choices": ["csv", "words", "scores", "days", "centers"]}
-    add("watch", _watch, "process files as they arrive in a folder", "model every files-per-batch", kind=kinds)
+    add("watch", _watch, "process files as they arrive", "model scaled fitted every files-per-batch", kind=kinds)
     names = {"choices": sorted(plans()), "metavar": "NAME", "help": "one of %(choices)s"}
     add("plan", _run_plan, "run a ready-made query over a data folder into a Parquet table", "store k seed", plan=names)
     return parser

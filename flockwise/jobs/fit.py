@@ -1,24 +1,25 @@
-"""The fit job: one k-means model from a random start."""
+"""The fit job: one k-means model from a random start or from a seed file."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.flights import FEATURES
 from flockwise.jobs.output import OutputFolder
-from flockwise.jobs.point_files import read_points, usable_points
-from flockwise.operators.blocks import cached_blocks
+from flockwise.jobs.point_files import read_points, read_seed_lines, refuse_other_seed_width
+from flockwise.operators.blocks import screened_blocks
 from flockwise.operators.centers import center_sets_table, load_centers
 from flockwise.operators.lloyd import SINGLE_FIT, StopRule, fit_one
 from flockwise.operators.sampling import DEFAULT_SEED
 from flockwise.operators.seeding import draw_seeds, k_grid
 from flockwise.operators.totals import cluster_totals, distance_to
 from flockwise.session import local_table
-from flockwise.sources.model_text import format_models, read_models
+from flockwise.sources.model_text import accepted_centers, format_models, read_models
 
 logger = logging.getLogger(__name__)
 
@@ -33,21 +34,30 @@ def fit_csv(
     max_iterations: int = SINGLE_FIT.max_iterations,
     features: Sequence[str] = FEATURES,
     seed: int = DEFAULT_SEED,
+    seeds_path: str | None = None,
+    multiline: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Fit k clusters to scaled CSV files, starting from k random points. Fails if there are fewer.
 
+    With ``seeds_path``, the first usable line of that seed file is the start instead; the job then fails without
+    such a line or without points. With ``strict``, it fails on any unusable row or seed line.
+
     Writes ``centers`` (a text line for each center that made the last assignment), ``quarantine`` and ``report``,
-    which is also returned: per drawn center its ``seed_point_id``, its size ``n`` and the saved ``center``, null
+    which is also returned: per initial center its ``seed_point_id``, its size ``n`` and the saved ``center``, null
     if it was dropped earlier, followed by ``total_points``, ``rounds`` and ``sum_dist`` of the whole fit.
     """
-    output = OutputFolder(spark, output_path, input_path)
-    rows, width = read_points(spark, input_path, features)
-    with usable_points(rows, output) as points, cached_blocks(points, width) as blocks:
-        seeds = draw_seeds(points, k_grid(spark, [k]), blocks.size, seed)
-        rows.unpersist()  # From here on only the blocks are read.
+    output = OutputFolder(spark, output_path, *filter(None, [input_path, seeds_path]), strict=strict)
+    rows, width = read_points(spark, input_path, features, multiline)
+    seeds = _first_seed_line(spark, seeds_path, width, output) if seeds_path else None
+    with screened_blocks(rows, width, partial(output.set_aside, "quarantine")) as blocks:
+        if seeds is None:
+            seeds = draw_seeds(blocks.rows(), k_grid(spark, [k]), blocks.size, seed)
+        elif not blocks.size:
+            raise ValueError(f"{input_path} holds no usable point")
         fit = fit_one(blocks, load_centers(seeds, width), StopRule(tolerance, max_iterations))
         sum_dist = float(cluster_totals(blocks, {0: fit.previous}, distance_to({0: fit.moved}))[0][:, 1].sum())
-    logger.info("k=%d: stopped after %d iterations at a total distance of %s", k, fit.iterations, sum_dist)
+    logger.info("stopped after %d iterations at a total distance of %s", fit.iterations, sum_dist)
 
     path = output.write_per_config("centers", format_models(center_sets_table(spark, {0: fit.previous}), "centers"))
     saved = read_models(spark, path, "centers").select(F.col("cluster_id").alias("pos"), "center")
@@ -63,3 +73,12 @@ def fit_csv(
         F.lit(sum_dist).alias("sum_dist"),
     )
     return output.write_table("report", report)
+
+
+def _first_seed_line(spark: SparkSession, path: str, width: int, output: OutputFolder) -> DataFrame:
+    lines = read_seed_lines(spark, path, width, output)
+    first = lines.where(F.col("reason").isNull()).orderBy("line_id").limit(1)
+    if first.isEmpty():
+        refuse_other_seed_width(lines, width)
+        raise ValueError(f"{path} holds no usable line of centers")
+    return accepted_centers(first).withColumn("point_id", F.lit(None).cast("bigint"))

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flockwise.jobs.output import OutputFolder
-from flockwise.jobs.point_files import read_headerless_points, read_points, usable_points
-from flockwise.operators.blocks import cached_blocks
+from flockwise.jobs.point_files import (
+    read_headerless_points,
+    read_points,
+    read_seed_lines,
+    refuse_other_point_width,
+    refuse_other_seed_width,
+)
+from flockwise.operators.blocks import screened_blocks
 from flockwise.operators.centers import load_center_sets
 from flockwise.operators.costs import cluster_costs, config_costs
 from flockwise.operators.lloyd import SWEEP, StopRule, final_centers, fit_many, fits_table
 from flockwise.session import materialize
-from flockwise.sources.model_text import accepted_centers, format_models, parse_model_lines, rejected_lines
-from flockwise.sources.text_files import format_pair, read_numbered_lines
-
-logger = logging.getLogger(__name__)
+from flockwise.sources.model_text import accepted_centers, format_models
+from flockwise.sources.text_files import format_pair
 
 
 class SweepResult(NamedTuple):
@@ -38,37 +43,41 @@ def sweep_csv(
     *,
     seeds_name: str = "seeds",
     points_name: str = "points",
+    features: Sequence[str] | None = None,
     headerless_width: int | None = None,
     all_features: bool = False,
     tolerance: float = SWEEP.tolerance,
     max_iterations: int = SWEEP.max_iterations,
+    strict: bool = False,
 ) -> SweepResult:
-    """Fit each line of the seed file in the input folder to the CSV points beside it, with features by position.
+    """Fit each line of the seed file in the input folder to the CSV points beside it.
 
-    The last feature is averaged into the centers but left out of distances, shifts and costs, unless
-    ``all_features`` is set. With ``headerless_width`` the points have that many columns and no header.
+    Without ``features``, all columns but the id columns are features. With ``headerless_width`` the points have
+    that many columns and no header. The last feature is averaged into the centers but left out of distances, shifts
+    and costs, unless ``all_features`` is set.
 
     Writes a text line per configuration to ``centers`` and to ``costs``, the unusable points to ``quarantine``,
-    and seed lines that are malformed or of another width to ``rejected_seeds``.
+    and seed lines that are malformed or of another width to ``rejected_seeds``. Fails if nothing is left of the
+    seeds or of the points because of their width, and with ``strict`` on any unusable point or seed line.
     """
     seeds_path, points_path = f"{input_path}/{seeds_name}", f"{input_path}/{points_name}"
-    output = OutputFolder(spark, output_path, seeds_path, points_path)
+    output = OutputFolder(spark, output_path, seeds_path, points_path, strict=strict)
     if headerless_width is None:
-        rows, width = read_points(spark, points_path)
+        rows, width = read_points(spark, points_path, features)
     else:
         rows, width = read_headerless_points(spark, points_path, headerless_width), headerless_width
 
-    lines = materialize(parse_model_lines(read_numbered_lines(spark, seeds_path), width=width), "seed lines")
-    output.write_table("rejected_seeds", rejected_lines(lines))
+    lines = read_seed_lines(spark, seeds_path, width, output)
     dims = None if all_features else width - 1
     seed_sets = load_center_sets(accepted_centers(lines), width)
     starts = {config_id: centers.measured_over(dims) for config_id, centers in seed_sets.items()}
-    if not starts:
-        logger.warning("no line of %s holds centers as wide as the points (%d)", seeds_path, width)
     labels = lines.where(F.col("reason").isNull()).select(F.col("line_id").alias("config_id"), "k")
 
-    with usable_points(rows, output) as points, cached_blocks(points, width) as blocks:
-        rows.unpersist()  # From here on only the blocks are read.
+    with screened_blocks(rows, width, partial(output.set_aside, "quarantine")) as blocks:
+        if not blocks.size:
+            refuse_other_point_width(spark.read.parquet(output.path("quarantine")), width)
+        if not starts:
+            refuse_other_seed_width(lines, width)
         fits = fit_many(blocks, starts, StopRule(tolerance, max_iterations))
         costs = materialize(config_costs(cluster_costs(blocks, final_centers(fits)), labels), "configurations")
 

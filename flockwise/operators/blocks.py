@@ -17,10 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flockwise.functions.geometry import as_matrix
-from flockwise.session import cached, cut_lineage, sql_setting
+from flockwise.functions.geometry import as_lists, as_matrix
+from flockwise.session import cached, collect_bounded, cut_lineage, sql_setting
 
 # From this many points per core on, a pass costs more than scheduling it does.
 LARGE_POINTS_PER_CORE = 100_000
@@ -28,8 +29,10 @@ LARGE_POINTS_PER_CORE = 100_000
 # With fewer points than this, starting a task takes longer than its work.
 _MIN_POINTS_PER_TASK = 25_000
 
-# A huge scan has far more partitions than a pass should have tasks: each must be scheduled and sends its own sums.
-_MAX_TASKS_PER_CORE = 8
+# Each task of a pass must be scheduled and sends its own sums, so small partitions are joined down to this many,
+_TASKS_PER_CORE = 8
+# but only for as long as a task stays short, and cheap to compute again after the loss of an executor.
+_MAX_TASK_BYTES = 512 << 20
 
 _POINTS_PER_BLOCK = 5_000
 
@@ -37,6 +40,7 @@ _POINTS_PER_BLOCK = 5_000
 _ARROW_BATCH_BYTES = "1m"
 
 _PACKED = "cohort bigint, n bigint, ids binary, points binary"
+_REJECTED = "point_id bigint, reason string, cells array<string>"
 
 
 class Block(NamedTuple):
@@ -95,37 +99,25 @@ class PointBlocks:
 
         return self.frame.mapInArrow(over_blocks, schema)
 
+    def rows(self) -> DataFrame:
+        """The points as ``(point_id, features)`` rows again. The blocks must carry ids."""
+
+        def unpack(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            for _, ids, points in blocks:
+                yield pa.record_batch({"point_id": ids, "features": as_lists(points.ravel(), *points.shape)})
+
+        return self.map(unpack, "point_id bigint, features array<double>")
+
     @contextmanager
     def cached(self, keep: Callable[[Block], np.ndarray] | None = None) -> Iterator[PointBlocks]:
-        """These points, or those that the mask ``keep`` selects, cached for the length of a ``with`` block.
-
-        A large input is not shuffled unless one partition would hold up every pass, and a lost partition is
-        computed again from its source. A small one is dealt out evenly, to no more tasks than it is worth, and
-        checkpointed so that every pass has a short plan.
-        """
-        with ExitStack() as stack:
-            packed = stack.enter_context(cached(self.map(lambda blocks: _pack(blocks, keep), _PACKED)))
-            stack.enter_context(sql_setting(self.spark, "execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES))
-            by_cohort, by_partition = _count_points(packed)
-            blocks = PointBlocks(packed, self.width, _blocks_from_bytes, by_cohort, len(by_partition))
-            if tasks := self._better_task_count(blocks, max(by_partition, default=0)):
-                dealt = cut_lineage(packed.repartition(tasks).sortWithinPartitions("cohort"))
-                blocks = replace(blocks, frame=stack.enter_context(cached(dealt)), partitions=tasks)
-                packed.unpersist()
-            elif blocks.partitions > (most := _MAX_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism):
-                blocks = replace(blocks, frame=packed.coalesce(most), partitions=most)
+        """These points, or those that the mask ``keep`` selects, cached for the length of a ``with`` block."""
+        was_dealt = self.partitions is not None and self.partitions <= self.spark.sparkContext.defaultParallelism
+        with (
+            cached(self.map(lambda blocks: _pack(blocks, keep), _PACKED)) as packed,
+            _laid_out(packed, self.width, packed.unpersist, was_dealt) as blocks,
+        ):
             yield blocks
 
-    def _better_task_count(self, cache: PointBlocks, largest_partition: int) -> int | None:
-        """How many tasks to deal a new cache of these points out to, or ``None`` if it is fine as it is."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if cache.is_large:
-            return cores if largest_partition > 1.5 * cache.size / cores else None
-        was_dealt = self.partitions is not None and self.partitions <= cores
-        if was_dealt or cache.size <= _POINTS_PER_BLOCK:
-            return None
-        return min(cores, max(2, math.ceil(cache.size / _MIN_POINTS_PER_TASK)))
-
 
 def scan_blocks(
     points: DataFrame, width: int, *, id_column: str | None = None, cohort: str | None = None
@@ -146,6 +138,62 @@ def cached_blocks(
     return scan_blocks(points, width, id_column=id_column, cohort=cohort).cached()
 
 
+@contextmanager
+def screened_blocks(rows: DataFrame, width: int, set_aside: Callable[[DataFrame], object]) -> Iterator[PointBlocks]:
+    """Cached blocks, with ids, of those ``(point_id, features, reason, cells)`` rows that have no ``reason``.
+
+    The other rows go to ``set_aside`` first. Both come out of one pass and one cache, so text is parsed once.
+    """
+    schema = StructType.fromDDL(f"{_PACKED}, {_REJECTED}")
+    arrow_schema = to_arrow_schema(schema)
+    with cached(rows.mapInArrow(lambda batches: _screen(batches, width, arrow_schema), schema)) as both:
+        set_aside(both.where("reason IS NOT NULL").select("point_id", "reason", "cells"))
+        packed = both.where("reason IS NULL").drop("point_id", "reason", "cells")
+        with _laid_out(packed, width, both.unpersist) as blocks:
+            yield blocks
+
+
+@contextmanager
+def _laid_out(
+    packed: DataFrame, width: int, release: Callable[[], object], was_dealt: bool = False
+) -> Iterator[PointBlocks]:
+    """Divide cached blocks into the tasks of a pass. ``release`` frees that cache, should another one replace it.
+
+    A large input is not shuffled unless one partition would hold up every pass, and a lost partition is computed
+    again from its source. A small one is dealt out evenly, to no more tasks than it is worth, and checkpointed so
+    that every pass has a short plan.
+    """
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    with ExitStack() as stack:
+        stack.enter_context(sql_setting(packed.sparkSession, "execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES))
+        by_cohort, partitions, largest_partition = _count_points(packed)
+        blocks = PointBlocks(packed, width, _blocks_from_bytes, by_cohort, partitions)
+        fewest = math.ceil(8 * width * blocks.size / _MAX_TASK_BYTES)
+        if blocks.is_large:
+            is_uneven, tasks = largest_partition > 1.5 * blocks.size / cores, max(cores, fewest)
+        else:
+            is_uneven = not was_dealt and blocks.size > _POINTS_PER_BLOCK
+            tasks = min(cores, max(2, math.ceil(blocks.size / _MIN_POINTS_PER_TASK)))
+
+        if is_uneven:
+            dealt = cut_lineage(packed.repartition(tasks).sortWithinPartitions("cohort"))
+            release()
+            blocks = replace(blocks, frame=stack.enter_context(cached(dealt)), partitions=tasks)
+        elif partitions > (most := max(_TASKS_PER_CORE * cores, fewest)):
+            blocks = replace(blocks, frame=packed.coalesce(most), partitions=most)
+        yield blocks
+
+
+def _screen(batches: Iterator[pa.RecordBatch], width: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Blocks of the usable rows, and the others as they are. Each kind has nulls in the other kind's columns."""
+    for batch in batches:
+        usable, rejected = batch.filter(batch["reason"].is_null()), batch.filter(batch["reason"].is_valid())
+        points = {"id": usable["point_id"], "features": usable["features"], "cohort": np.zeros(len(usable), np.int64)}
+        for part in (*_pack(_blocks_from_rows(pa.record_batch(points), width), None), rejected):
+            columns = [part[name] if name in part.schema.names else pa.nulls(len(part)) for name in schema.names]
+            yield pa.record_batch(columns, schema=schema)
+
+
 def _blocks_from_rows(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
     points, cohorts = as_matrix(batch["features"], width), batch["cohort"].to_numpy()
     if not np.isfinite(points).all():
@@ -185,11 +233,15 @@ def _blocks_from_bytes(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
         yield Block(cohort.as_py(), np.frombuffer(ids.as_buffer(), np.int64), matrix)
 
 
-def _count_points(packed: DataFrame) -> tuple[dict[int, int], list[int]]:
-    """The number of points in each cohort and in each non-empty partition. This is the job that fills the cache."""
+def _count_points(packed: DataFrame) -> tuple[dict[int, int], int, int]:
+    """The points of each cohort, the number of non-empty partitions, and the points of the largest one."""
     blocks = packed.selectExpr("cohort", "spark_partition_id() AS part", "n")
-    counts = blocks.groupingSets([["cohort"], ["part"]], "cohort", "part").agg(F.expr("sum(n) AS n")).collect()
-    return {row.cohort: row.n for row in counts if row.part is None}, [row.n for row in counts if row.part is not None]
+    counts = blocks.groupingSets([["cohort"], ["part"]], "cohort", "part").agg(F.expr("sum(n) AS n"))
+    # The rows of the partitions have no cohort, and so become a single row here.
+    rows = collect_bounded(counts.groupBy("cohort").agg(F.count("*"), F.max("n")), "cohorts").to_pydict().values()
+    summary = {cohort: (count, largest) for cohort, count, largest in zip(*rows, strict=True)}
+    partitions, largest_partition = summary.pop(None, (0, 0))
+    return {cohort: size for cohort, (_, size) in summary.items()}, partitions, largest_partition
 
 
 def _exempt_imports_from_gc() -> None:

@@ -11,15 +11,16 @@ from flockwise.functions.vectors import pack
 from flockwise.operators.assign import label_rows
 from flockwise.operators.centers import Centers
 from flockwise.operators.features import screen
-from flockwise.operators.scaling import Stats, min_max
+from flockwise.operators.scaling import SCALERS, Stats
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """Min-max statistics, in feature order, and the centers that were fitted in that scale."""
+    """Statistics, in feature order, and the centers that were fitted after scaling by them with ``method``."""
 
     stats: Stats
     centers: Centers
+    method: str = "minmax"
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace the feature cells of a batch or stream by ``features``, ``cluster_id`` and ``dist``.
@@ -28,7 +29,7 @@ class Scorer:
         saved range is empty or unknown counts as 0.5. Values outside the range are not clipped.
         """
         scaled = pack(
-            f"if(first_bad IS NULL, coalesce({min_max(quote(name), known)}, 0.5D), NULL)"
+            f"if(first_bad IS NULL, coalesce({SCALERS[self.method](quote(name), known)}, 0.5D), NULL)"
             for name, known in self.stats.items()
         )
         screened = screen(rows, list(self.stats))

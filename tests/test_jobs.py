@@ -10,10 +10,13 @@ import pytest
 from flockwise.cli import main
 from flockwise.jobs import workflow
 from flockwise.jobs.fit import fit_csv
+from flockwise.jobs.label import label_csv
 from flockwise.jobs.scale import scale_csv
 from flockwise.jobs.seed import draw_seed_file
 from flockwise.jobs.sweep import sweep_csv
 from flockwise.jobs.word_count import count_file_words
+from flockwise.operators import seeding
+from flockwise.session import TooLargeError
 from tests import brute_force
 
 CLOUD = np.random.default_rng(9).random((120, 3))
@@ -133,6 +136,98 @@ def test_a_headerless_sweep_uses_the_first_line_and_refuses_other_widths(spark,
     assert len(pd.read_parquet(tmp_path / "out/quarantine")) == 4
 
 
+@pytest.mark.parametrize(("width", "complaint"), [(2, "points are 3 wide.* 2 wide"), (3, "seeds are 2 wide.* 3 wide")])
+def test_a_sweep_fails_if_seeds_and_points_differ_in_width(spark, tmp_path, width, complaint):
+    write(tmp_path / "in/points", *spelled(CLOUD), "junk")
+    write(tmp_path / "in/seeds", "2@0,0~1,1", "junk")
+    with pytest.raises(ValueError, match=complaint):
+        sweep_csv(spark, str(tmp_path / "in"), str(tmp_path / "out"), headerless_width=width)
+    assert len(pd.read_parquet(tmp_path / "out/quarantine")) == (1 if width == 3 else len(CLOUD) + 1)
+    assert not (tmp_path / "out/costs").exists()
+
+
+def test_too_many_seeds_are_refused(spark, tmp_path, cloud_csv, monkeypatch):
+    monkeypatch.setattr(seeding, "MAX_SEEDS", 10)
+    with pytest.raises(TooLargeError, match="initial centers"):
+        draw_seed_file(spark, cloud_csv, str(tmp_path / "out"), ks=[11])
+
+
+@pytest.fixture
+def mixed_csv(tmp_path) -> str:
+    """The cloud in two files that order their columns differently, and have different further ones."""
+    rows = pd.DataFrame(CLOUD, columns=NAMES).assign(point_id=range(len(CLOUD)), carrier=" Q,A", gate=7)
+    (tmp_path / "mixed").mkdir()
+    rows[:50][["point_id", "x", "y", "z", "carrier"]].to_csv(tmp_path / "mixed/1.csv", index=False)
+    later = rows[50:][["z", "gate", "carrier", "x", "point_id", "y"]]
+    later.rename(columns=str.upper).to_csv(tmp_path / "mixed/2.csv", index=False)
+    return str(tmp_path / "mixed")
+
+
+def test_seeds_follow_a_list_of_k_and_take_features_by_name(spark, tmp_path, mixed_csv):
+    ks = write(tmp_path / "ks", "40", "2", "two", "40")
+    seeds = draw_seed_file(spark, mixed_csv, str(tmp_path / "out"), k_list_path=ks, features=NAMES).toPandas()
+    assert (np.stack(seeds.center) == CLOUD[seeds.point_id]).all()
+    assert [line.split("@")[0] for line in lines_of(tmp_path / "out/seeds")] == ["2", "40", "40"]
+    assert pd.read_parquet(tmp_path / "out/rejected_ks").line.tolist() == ["two"]
+
+
+def test_a_fit_takes_features_by_name(spark, tmp_path, mixed_csv):
+    report = fit_csv(spark, mixed_csv, str(tmp_path / "out"), k=3, features=NAMES).orderBy("cluster_id").toPandas()
+    np.testing.assert_allclose(np.stack(report.center), brute_force.lloyd(CLOUD, CLOUD[report.seed_point_id]).previous)
+
+
+@pytest.mark.parametrize("job", [scale_csv, draw_seed_file, fit_csv])
+def test_a_feature_that_one_file_lacks_is_named(spark, tmp_path, mixed_csv, job):
+    write(tmp_path / "mixed/3.csv", "point_id,x,z", "500,1,1")
+    with pytest.raises(ValueError, match="3.csv has no column y"):
+        job(spark, mixed_csv, str(tmp_path / "out"), features=NAMES)
+
+
+def test_strict_jobs_fail_on_a_bad_cell_or_seed_line(spark, tmp_path, cloud_csv, mixed_csv):
+    out, seeds = str(tmp_path / "out"), write(tmp_path / "in/seeds", "1@0,0,0")
+    inputs = {scale_csv: cloud_csv, draw_seed_file: cloud_csv, fit_csv: cloud_csv, sweep_csv: str(tmp_path / "in")}
+    for job, path in inputs.items():
+        with pytest.raises(ValueError, match="unusable input.*quarantine"):
+            job(spark, path, out, features=NAMES, strict=True)
+    write(tmp_path / "in/seeds", "1@0,0,0", "junk")
+    with pytest.raises(ValueError, match="rejected_seeds.*junk"):
+        fit_csv(spark, mixed_csv, out, features=NAMES, seeds_path=seeds, strict=True)
+
+
+@pytest.mark.parametrize("method", ["minmax", "zscore"])
+def test_new_rows_are_labeled_by_the_saved_scale_and_centers(spark, tmp_path, mixed_csv, method):
+    origin, unit = (CLOUD.min(0), np.ptp(CLOUD, 0)) if method == "minmax" else (CLOUD.mean(0), CLOUD.std(0, ddof=1))
+    saved, start = {"scaled": f"{tmp_path}/scaled", "fitted": f"{tmp_path}/fitted"}, np.vstack([[99] * 3, CLOUD[:4]])
+    assert scale_csv(spark, mixed_csv, saved["scaled"], features=NAMES, method=method, keep=["carrier"]).first().carrier
+    seeds = write(tmp_path / "seeds", "junk", "5@" + "~".join(spelled(start)), "1@0,0,0")
+    fit_csv(spark, f"{tmp_path}/scaled/points", saved["fitted"], features=NAMES, seeds_path=seeds)
+
+    new = np.random.default_rng(1).random((40, 3)) * 2 - 0.5
+    rows = [f"{cells},{number}, Q " for number, cells in enumerate(spelled(new[:, ::-1]))]
+    raw = write(tmp_path / "new.csv", "z,y,x,flight_id,Carrier", *rows, "1,NA,1,99,")
+    labeled = label_csv(spark, raw, f"{tmp_path}/out", keep=["carrier"], **saved).toPandas()
+    centers = brute_force.lloyd((CLOUD - origin) / unit, start).previous
+    distances = brute_force.all_distances((new[labeled.flight_id.astype(int)] - origin) / unit, centers)
+    assert labeled.carrier.tolist() == [" Q "] * 40
+    assert labeled.cluster_id.tolist() == distances.argmin(axis=1).tolist()
+    np.testing.assert_allclose(labeled.dist, distances.min(axis=1))
+    assert pd.read_parquet(tmp_path / "out/quarantine").first_bad.tolist() == ["y"]
+    with pytest.raises(ValueError, match="unusable input"):
+        label_csv(spark, raw, f"{tmp_path}/out", strict=True, **saved)
+
+
+@pytest.mark.parametrize(
+    ("cell", "centers", "complaint"),
+    [("1", ["[0,0]"], "2 wide, but there are 1 features"), ("1", [], "no centers"), ("NA", ["[0]"], "no valid row")],
+)
+def test_labeling_fails_without_a_whole_model(spark, tmp_path, cell, centers, complaint):
+    raw = write(tmp_path / "raw.csv", "x", cell)
+    scale_csv(spark, raw, f"{tmp_path}/scaled", features=["x"])
+    write(tmp_path / "fitted/centers/part-0", *centers)
+    with pytest.raises(ValueError, match=complaint):
+        label_csv(spark, raw, f"{tmp_path}/out", scaled=f"{tmp_path}/scaled", fitted=f"{tmp_path}/fitted")
+
+
 def test_word_counts_are_written_as_pairs_whatever_the_words_hold(spark, tmp_path):
     write(tmp_path / "in/a.txt", "(a,1) ,) a", "", "   ")
     write(tmp_path / "in/b.txt", " a  ", "é\r\nA")
@@ -188,3 +283,19 @@ def test_plans_and_streams_run_from_the_command_line(tmp_path, awkward_data):
     write(tmp_path / "inbox/a.txt", "a b a")
     main(["watch", "words", f"{tmp_path}/inbox", f"{tmp_path}/words"])
     assert sorted(pd.read_parquet(tmp_path / "words/counts/parts").n) == [1, 2]
+
+
+@pytest.mark.usefixtures("spark")
+def test_label_and_watch_agree_on_what_scale_and_fit_wrote(tmp_path, small_data):
+    flights = pd.read_parquet(f"{small_data}/flights.parquet").drop_duplicates("flight_id")
+    flights.to_csv(raw := f"{tmp_path}/raw.csv", index=False)
+    (tmp_path / "inbox").mkdir()
+    flights.to_parquet(tmp_path / "inbox/flights.parquet", index=False)
+    model = ["--scaled", f"{tmp_path}/scaled", "--fitted", f"{tmp_path}/fitted"]
+    main(["scale", raw, f"{tmp_path}/scaled"])
+    main(["fit", f"{tmp_path}/scaled/points", f"{tmp_path}/fitted", "--k", "3", "--max-iterations", "3"])
+    main(["label", raw, f"{tmp_path}/out", *model])
+    main(["watch", "scores", f"{tmp_path}/inbox", f"{tmp_path}/watched", *model])
+    labeled, watched = (pd.read_parquet(tmp_path / folder / "labeled") for folder in ("out", "watched"))
+    assert set(labeled.cluster_id) == {0, 1, 2}
+    assert dict(zip(labeled.flight_id.astype(int), labeled.dist)) == dict(zip(watched.flight_id, watched.dist))

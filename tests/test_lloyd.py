@@ -128,6 +128,9 @@ def test_a_large_input_with_very_many_partitions_is_read_by_fewer_tasks(spark, m
     with cached_blocks(spark.range(0, 1_000, 1, partitions).selectExpr("array(double(id)) AS features"), 1) as blocks:
         assert blocks.frame.rdd.getNumPartitions() == blocks.partitions < partitions
         assert list(fit_one(blocks, Centers.numbered([[0]])).clusters()) == [(0, [499.5], 1_000)]
+    monkeypatch.setattr(blocks_module, "_MAX_TASK_BYTES", 8)
+    with cached_blocks(spark.range(0, 1_000, 1, partitions).selectExpr("array(double(id)) AS features"), 1) as blocks:
+        assert blocks.partitions == partitions, "no partitions are joined into a task that would be too large"
 
 
 def test_a_fit_survives_the_loss_of_its_cache_and_leaves_none_behind(spark):
