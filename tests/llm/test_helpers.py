@@ -2,9 +2,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from flockwise.llm import membership
 from flockwise.llm.corpus import one_row_per_id, slices, texts
 from flockwise.llm.scratch import Scratch, stored
 from flockwise.llm.words import ALPHANUMERIC, Words, sequence_hashes
@@ -47,3 +49,14 @@ def test_scratch_removes_only_its_own_tables(spark):
         kept, folder = stored(scratch.store(spark.range(5)), "test"), Path(scratch.new_path()).parent
         assert folder.exists()
     assert not folder.exists() and kept.count() == 5
+
+
+@pytest.mark.parametrize(("filter_words", "candidates"), [(1, 3000), (membership.FILTER_WORDS, 1000)])
+def test_selection_by_id_is_exact_even_with_a_full_filter(spark, monkeypatch, filter_words, candidates):
+    monkeypatch.setattr(membership, "FILTER_WORDS", filter_words)
+    docs = spark.range(3000).selectExpr("int(id) AS doc_id", "id AS row")
+    ids = spark.range(0, 6000, 3).toDF("doc_id")
+    marked = membership.mark_candidates(docs.selectExpr("row AS doc_id"), ids, ["doc_id"])
+    assert marked.where("is_candidate").count() == candidates
+    assert sorted(membership.with_ids(docs, ids).collect()) == [(n, n) for n in range(3000) if not n % 3]
+    assert sorted(membership.without_ids(docs, ids).collect()) == [(n, n) for n in range(3000) if n % 3]
