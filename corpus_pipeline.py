@@ -12,6 +12,7 @@ from flockwise.llm.corpus import one_row_per_id
 from flockwise.llm.decontamination import find_contamination
 from flockwise.llm.inputs import read_benchmark, read_documents
 from flockwise.llm.languages import keep_known_languages, learn_languages
+from flockwise.llm.membership import without_ids
 from flockwise.llm.mixing import mix_sources, repeat_documents, repeating_weights
 from flockwise.llm.near_copies import group_near_copies
 from flockwise.llm.queries import export_tokens
@@ -35,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     docs = one_row_per_id(docs)
     groups = group_near_copies(docs, shingle_words=5, threshold=0.8)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "anti")
+    return without_ids(docs, groups.where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     docs = one_row_per_id(docs)
     report = find_contamination(docs, read_benchmark(spark, sf_dir))
-    return docs.join(report.where("contaminated").select("doc_id"), "doc_id", "anti")
+    return without_ids(docs, report.where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
