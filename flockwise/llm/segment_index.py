@@ -11,14 +11,14 @@ neighborhoods.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flockwise.llm.arrays import binary_column, flat_bytes, flat_fields, offsets_of, run_offsets
+from flockwise.llm.arrays import binary_column, flat_bytes, flat_fields, offsets_of, reduce_each, run_offsets, scramble
 from flockwise.llm.corpus import Columns, map_batches, slices
 from flockwise.llm.scratch import Scratch
 from flockwise.llm.shingle_sets import Partitioning, ShingleSets
@@ -28,7 +28,6 @@ LIST = ["key", "deletion"]
 
 _KEYS_PER_TASK = 1 << 20
 _SLICE_BYTES = 2 << 20
-_CLAIM_TYPES = np.int64, np.int64, np.int8
 _SHARED = -1
 
 
@@ -38,7 +37,8 @@ def contested_ids(
     """The ids of the documents that cannot place all their points for free, at home or as a guest.
 
     ``docs`` must have distinct sets, with ``n_shingles`` in all, and ``profiles`` gives their ``tolerances`` by role.
-    Keys are shuffled in packed arrays. A key that repeats within a slice of documents is sent once, marked as shared.
+    Keys are shuffled in packed arrays, and so are the counts on their way back to the documents. A key that repeats
+    within a slice of documents is sent once, marked as shared.
     """
     n_keys = int(2 * n_shingles * (1 / partitioning.threshold - 1))
     n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_keys // _KEYS_PER_TASK)
@@ -46,54 +46,69 @@ def contested_ids(
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, _SLICE_BYTES):
             sets = ShingleSets.of_texts(batch["text"], shingle_words)
-            claims = _claims(batch["doc_id"].to_numpy(), sets, partitioning)
-            tasks = (claims[0].view(np.uint64) % n_tasks).astype(np.min_scalar_type(n_tasks))
-            order = np.argsort(tasks, kind="stable")
-            runs = run_offsets(tasks[order])
-            yield tasks[order[runs[:-1]]], *(binary_column(column[order], runs * column.itemsize) for column in claims)
+            yield _packed_by_task(_claims(batch["doc_id"].to_numpy(), sets, partitioning), n_tasks)
+
+    def count_owned(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        _, doc_ids, roles = _gathered(batches, (np.int64, np.int64, np.int8), _one_claim_per_key)
+        doc_ids, roles = doc_ids[roles != _SHARED], roles[roles != _SHARED]
+        runs = run_offsets(doc_ids, roles)
+        yield _packed_by_task([doc_ids[runs[:-1]], roles[runs[:-1]], np.diff(runs).astype(np.int32)], n_tasks)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield _gathered(batches, (np.int64, np.int8, np.int32), _one_count_per_role)
 
     claims = map_batches(docs, claim, "task int, keys binary, doc_ids binary, roles binary")
-    claims = claims.repartitionById(n_tasks, "task")
-    owned = map_batches(claims, _count_owned, "doc_id bigint, role int, n_owned bigint")
+    counts = map_batches(
+        claims.repartitionById(n_tasks, "task"), count_owned, "task int, doc_ids binary, roles binary, counts binary"
+    )
+    owned = map_batches(counts.repartitionById(n_tasks, "task"), add_up, "doc_id bigint, role int, n_owned bigint")
     tolerances = profiles.select("doc_id", F.posexplode("tolerances").alias("role", "tolerance"))
-    owned = owned.groupBy("doc_id", "role").agg(F.sum("n_owned").alias("n_owned"))
     roles = tolerances.join(owned, ["doc_id", "role"], "left")
     return roles.where(F.coalesce("n_owned", F.lit(0)) <= F.col("tolerance")).select("doc_id").distinct()
 
 
-def _claims(doc_ids: np.ndarray, sets: ShingleSets, partitioning: Partitioning) -> list[np.ndarray]:
+def _packed_by_task(columns: Columns, n_tasks: int) -> Columns:
+    """One row per task, with the bytes of the entries that the hash of their first column sends there."""
+    tasks = (scramble(columns[0]) % n_tasks).astype(np.min_scalar_type(n_tasks))
+    order = np.argsort(tasks, kind="stable")
+    runs = run_offsets(tasks[order])
+    return tasks[order[runs[:-1]]], *(binary_column(column[order], runs * column.itemsize) for column in columns)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], types: tuple[type, ...], combine: Callable[..., Columns]) -> Columns:
+    """All entries that were packed for this task, combined as they arrive so that a hot key takes no room."""
+    parts = [[np.empty(0, dtype) for dtype in types]]
+    for batch in batches:
+        parts.append([np.frombuffer(flat_bytes(packed)[0], dtype) for packed, dtype in zip(batch.columns[1:], types)])
+        if sum(len(part[0]) for part in parts[1:]) > _KEYS_PER_TASK:
+            parts = [combine(*map(np.concatenate, zip(*parts)))]
+    return combine(*map(np.concatenate, zip(*parts)))
+
+
+def _claims(doc_ids: np.ndarray, sets: ShingleSets, partitioning: Partitioning) -> Columns:
     """Key, document and role (0 at home, 1 as a guest) of the segments that are not empty."""
     claims = []
     for as_guest in (False, True):
         segments = partitioning.segments(sets, as_guest)
         filled = np.flatnonzero(segments.sizes)
         claims.append((segments.keys[filled], doc_ids[segments.rows[filled]], np.full(len(filled), as_guest, np.int8)))
-    return _one_claim_per_key(claims)
+    return _one_claim_per_key(*map(np.concatenate, zip(*claims)))
 
 
-def _one_claim_per_key(claims: list) -> list[np.ndarray]:
-    keys, doc_ids, roles = map(np.concatenate, zip(*claims))
+def _one_claim_per_key(keys: np.ndarray, doc_ids: np.ndarray, roles: np.ndarray) -> Columns:
     order = np.argsort(keys)
     ordered = keys[order]
     repeats = np.flatnonzero(ordered[1:] == ordered[:-1])
     roles[order[repeats]] = _SHARED
     kept = np.ones(len(keys), bool)
     kept[order[repeats + 1]] = False
-    return [keys[kept], doc_ids[kept], roles[kept]]
+    return keys[kept], doc_ids[kept], roles[kept]
 
 
-def _count_owned(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    claims = []
-    for batch in batches:
-        packed = (flat_bytes(batch[name])[0] for name in ("keys", "doc_ids", "roles"))
-        claims.append(list(map(np.frombuffer, packed, _CLAIM_TYPES)))
-        if sum(len(keys) for keys, _, _ in claims[1:]) > _KEYS_PER_TASK:
-            claims = [_one_claim_per_key(claims)]
-    if claims:
-        _, doc_ids, roles = _one_claim_per_key(claims)
-        doc_ids, roles = doc_ids[roles != _SHARED], roles[roles != _SHARED]
-        runs = run_offsets(doc_ids, roles)
-        yield doc_ids[runs[:-1]], roles[runs[:-1]], np.diff(runs)
+def _one_count_per_role(doc_ids: np.ndarray, roles: np.ndarray, counts: np.ndarray) -> Columns:
+    order = np.lexsort([roles, doc_ids])
+    runs = run_offsets(doc_ids[order], roles[order])
+    return doc_ids[order[runs[:-1]]], roles[order[runs[:-1]]], reduce_each(np.add, counts[order], runs)
 
 
 def probe_index(sets: DataFrame, partitioning: Partitioning, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
