@@ -32,13 +32,14 @@ def texts(docs: DataFrame, *others: str | Column) -> DataFrame:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that a result keyed by ``doc_id`` can name.
 
-    Rows without an id are left out. Rows that share an id are one document, and the greatest of them, compared
-    column by column, stands for it. Only the ids are read to find out whether there are any.
+    Rows without an id are left out. Rows that share an id are one document, and the greatest of them, by text and
+    then by the other columns, stands for it. Only the ids are read to find out whether there are any.
     """
     named = docs.where(F.col("doc_id").isNotNull())
     if named.groupBy("doc_id").count().where("count > 1").isEmpty():
         return named
-    return named.groupBy("doc_id").agg(F.max(F.struct("*")).alias("row")).select("row.*")
+    greatest = F.max_by(F.struct("*"), F.struct("text", F.struct("*").cast("string")))
+    return named.groupBy("doc_id").agg(greatest.alias("row")).select("row.*")
 
 
 def held_out(folds: int = 5) -> Column:

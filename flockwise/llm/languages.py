@@ -167,7 +167,12 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows, unchanged, for which ``identify_languages`` finds a language with at least ``min_score``."""
+    """The rows, unchanged, for which ``identify_languages`` finds a language with at least ``min_score``.
+
+    A model without languages has no grounds to judge, and only rejects the texts that have no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
 
     @F.arrow_udf("boolean")
     def is_known(column: pa.Array) -> pa.Array:

@@ -114,3 +114,17 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_documents(spark, folder)
     predictions = identify_languages(docs, learn_languages(docs.where(~held_out())))
     return predictions.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+REPORTS = (
+    personal_data,
+    repeated_passages,
+    source_mix,
+    token_counts,
+    quality_scores,
+    token_files,
+    exact_copies,
+    contamination,
+    near_copies,
+    languages,
+)

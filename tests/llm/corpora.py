@@ -48,8 +48,9 @@ def odd_rows() -> list[tuple]:
 
 
 def odd_documents(spark: SparkSession) -> DataFrame:
-    """``odd_rows`` with extra columns."""
-    return local_table(spark, odd_rows(), SCHEMA).withColumns({name: F.lit("extra") for name in CLASHING})
+    """``odd_rows`` with extra columns, one of them with a dot in its name and of a type that has no order."""
+    extras = {name: F.lit("extra") for name in CLASHING} | {"meta.tags": F.create_map(F.lit("a"), F.lit(1))}
+    return local_table(spark, odd_rows(), SCHEMA).withColumns(extras)
 
 
 def texts_by_id(rows: Sequence[tuple]) -> dict[int, str]:

@@ -9,12 +9,12 @@ from tests.llm.corpora import stored_rows, texts_by_id
 
 
 def results_by_stage(spark, docs, folder):
-    results = [docs.collect()]
+    results = [docs]
     for name, stage in corpus_pipeline.STAGES:
         given, docs = docs, stored(stage(spark, docs, folder), name)
         assert name == "token_files" or docs.dtypes == given.dtypes
-        results.append(docs.collect())
-    return results
+        results.append(docs)
+    return [result.drop("meta.tags").collect() for result in results]
 
 
 @pytest.mark.parametrize("corpus", ["stored", "odd"])

@@ -7,11 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flockwise.llm import membership
+from flockwise.llm.__main__ import main
 from flockwise.llm.corpus import one_row_per_id, slices, texts
 from flockwise.llm.scratch import Scratch, stored
 from flockwise.llm.words import ALPHANUMERIC, Words, sequence_hashes
 from tests.llm import brute_force
-from tests.llm.corpora import by_id
+from tests.llm.corpora import by_id, stored_rows
 
 TEXTS = st.lists(st.lists(st.sampled_from([*"aB \n\v\x00\x1c_é ", "x" * 8, "y" * 15])).map("".join), min_size=1)
 
@@ -60,3 +61,9 @@ def test_selection_by_id_is_exact_even_with_a_full_filter(spark, monkeypatch, fi
     assert marked.where("is_candidate").count() == candidates
     assert sorted(membership.with_ids(docs, ids).collect()) == [(n, n) for n in range(3000) if not n % 3]
     assert sorted(membership.without_ids(docs, ids).collect()) == [(n, n) for n in range(3000) if n % 3]
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_report_runs_from_the_command_line(tmp_path, small_data):
+    main(["personal_data", small_data, str(tmp_path / "report.parquet")])
+    assert len(stored_rows(str(tmp_path), "report")) == len(stored_rows(small_data))

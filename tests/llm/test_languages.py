@@ -45,6 +45,7 @@ def test_odd_rows_and_empty_table(odd_docs, no_docs):
     assert Counter((row.doc_id, row.lang_pred) for row in found) == Counter(expected)
     untrained = learn_languages(no_docs)
     assert {tuple(row[1:]) for row in identify_languages(odd_docs, untrained).collect()} == {("und", 0)}
+    assert keep_known_languages(odd_docs, untrained, 0.5).count() == sum(row.lang_pred == "en" for row in found)
     assert identify_languages(no_docs, untrained).isEmpty()
 
 
