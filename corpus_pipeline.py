@@ -6,6 +6,8 @@ columns they were given, extra ones included, and an empty table passes through
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.llm.corpus import one_row_per_id
@@ -17,13 +19,14 @@ from flockwise.llm.mixing import mix_sources, repeat_documents, repeating_weight
 from flockwise.llm.near_copies import group_near_copies
 from flockwise.llm.queries import export_tokens
 from flockwise.llm.scratch import Scratch, stored
+from flockwise.session import build_session
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labeled with, and drop the texts that resemble none of them.
 
     Those are null texts, texts without a letter, and texts no nearer to any prototype than chance puts them. A null
-    ``lang`` alone drops nothing, but without any label no language is known.
+    ``lang`` alone drops nothing, and without any label every text with a letter stays.
     """
     model = learn_languages(docs)
     return keep_known_languages(docs, model, min_score=model.chance_score)
@@ -58,9 +61,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return repeat_documents(docs, mix_sources(docs, repeating_weights(5, 2, 1), volume=1.5, max_copies=2))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, *, store: str | None = None) -> DataFrame:
     """Write every row, repeats included, to token files, and return its place and checksum as read back."""
-    return export_tokens(docs)
+    return export_tokens(docs, store)
 
 
 STAGES = [
@@ -72,11 +75,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's documents. Each result is written as Parquet and read by the next stage."""
+def run(spark: SparkSession, sf_dir: str, *, store: str | None = None) -> DataFrame:
+    """Apply ``STAGES`` to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    The token files go to the new path ``store``, or else to the shared scratch folder.
+    """
     *selecting, (_, export) = STAGES
     docs = read_documents(spark, sf_dir)
     with Scratch(spark, "corpus-stages") as scratch:
         for _, stage in selecting:
             docs = scratch.store(stage(spark, docs, sf_dir))
-        return stored(export(spark, docs, sf_dir), "corpus-report")
+        return stored(export(spark, docs, sf_dir, store=store), "corpus-report")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus of raw documents into token files.")
+    parser.add_argument("corpus", metavar="CORPUS", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", metavar="OUTPUT", help="where to write the token files")
+    options = parser.parse_args()
+    run(build_session("flockwise"), options.corpus, store=options.output).show()
