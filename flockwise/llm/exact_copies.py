@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.llm.corpus import one_row_per_id, texts
+from flockwise.llm.membership import mark_candidates
 from flockwise.llm.scratch import Scratch, stored
 
 # Most texts differ early, and those that do not are mostly equal, so each digit is much wider than the one before.
@@ -61,8 +62,12 @@ def _split(members: DataFrame, digit_bytes: int, scratch: Scratch) -> DataFrame:
     members = members.withColumn("digit", F.substring("unread", 1, digit_bytes))
     stays = F.min_by("doc_id", F.struct(-F.col("n_chars"), "doc_id"))
     buckets = members.groupBy("group", "digit").agg(F.count("*").alias("n_members"), stays.alias("stays"))
+    shared = scratch.store(buckets.where("n_members > 1"))
+    # A document that is alone in its bucket needs no further bytes, so they stay out of the shuffle.
+    members = mark_candidates(members, shared, ["group", "digit"])
+    members = members.withColumn("unread", F.when(F.col("is_candidate"), F.col("unread")))
     goes_on = F.col("n_members").isNotNull() & (F.length("unread") > digit_bytes)
-    return members.join(scratch.store(buckets.where("n_members > 1")), ["group", "digit"], "left").select(
+    return members.join(shared, ["group", "digit"], "left").select(
         "doc_id",
         "n_chars",
         F.when(goes_on, F.substr("unread", F.lit(digit_bytes + 1))).alias("unread"),
