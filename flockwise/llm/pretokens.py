@@ -14,16 +14,17 @@ import json
 import re
 from array import array
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Token, Tokenizer
 
-from flockwise.llm.arrays import binary_column, flat_bytes, offsets_of, ranges
+from flockwise.llm.arrays import binary_column, flat_bytes
 
-MAX_REMEMBERED_PRETOKENS = 400_000
+MAX_REMEMBERED_PRETOKENS = 600_000
+MAX_REMEMBERED_BYTES = 15
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
@@ -33,6 +34,20 @@ _UNPRINTABLE = [value for value in range(256) if value == 0x20 or not chr(value)
 _SPELLING = [256 + _UNPRINTABLE.index(value) if value in _UNPRINTABLE else value for value in range(256)]
 
 
+class _Memory(dict):
+    """The results for the first short pre-tokens that come up, which the frequent ones are bound to be among."""
+
+    def __init__(self, compute: Callable[[bytes], bytes]) -> None:
+        super().__init__()
+        self._compute = compute
+
+    def __missing__(self, pretoken: bytes) -> bytes:
+        result = self._compute(pretoken)
+        if len(self) < MAX_REMEMBERED_PRETOKENS and len(pretoken) <= MAX_REMEMBERED_BYTES:
+            self[pretoken] = result
+        return result
+
+
 class BytePairTokenizer:
     """A ``tokenizers`` file of the byte-level BPE kind. It travels to the tasks, so only the caller needs the file."""
 
@@ -56,8 +71,8 @@ class BytePairTokenizer:
         return lambda pretoken: tokenize(pretoken.decode("latin-1").translate(_SPELLING))
 
     @cached_property
-    def _remembered_ids(self) -> Callable[[bytes], bytes]:
-        return lru_cache(MAX_REMEMBERED_PRETOKENS)(self._packed_ids)
+    def _remembered_ids(self) -> _Memory:
+        return _Memory(self._packed_ids)
 
     def _packed_ids(self, pretoken: bytes) -> bytes:
         special = self._special_ids.get(pretoken)
@@ -70,11 +85,9 @@ class BytePairTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of the texts in it."""
         pretokens, numbers, offsets = self.split(texts)
-        remembered = self._remembered_ids
-        packed = [remembered(each) if len(each) <= 32 else self._packed_ids(each) for each in pretokens.tolist()]
-        n_pieces = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        pieces, lengths = np.frombuffer(b"".join(packed), np.int32), n_pieces.take(numbers)
-        return pieces.take(ranges(offsets_of(n_pieces).take(numbers), lengths)), offsets_of(lengths)[offsets]
+        packed = pa.array(list(map(self._remembered_ids.__getitem__, pretokens.to_numpy(False))), pa.large_binary())
+        ids, byte_offsets = flat_bytes(packed.take(numbers))
+        return np.frombuffer(ids, np.int32), byte_offsets[offsets] // 4
 
     def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct pre-tokens of a batch, each occurrence's number among them, and the offsets of the texts."""
