@@ -29,6 +29,9 @@ LIST = ["key", "deletion"]
 _KEYS_PER_TASK = 1 << 20
 _SLICE_BYTES = 2 << 20
 _SHARED = -1
+# The lists of a set's own shingles name the same relatives again and again, and each is compared once. The list of
+# an empty segment names unrelated sets, which all cost a comparison and whose number grows with the corpus.
+_STRANGER_PRICE = 1 << 20
 
 
 def contested_ids(
@@ -172,9 +175,10 @@ def _probes(batch: pa.RecordBatch, partitioning: Partitioning) -> Columns:
     _, first_whole, first_deletion = flat_fields(batch["options"], "first_whole", "first_deletion")
     sizes, is_whole = batch["n_shingles"].to_numpy(), deletion == 0
     offsets = offsets_of(partitioning.segment_counts(sizes))
+    price = np.where(keys == partitioning.empty_keys(sizes[rows], segments), _STRANGER_PRICE, 1)
     segments = offsets[rows] + segments
-    first_costs = np.bincount(segments, np.where(is_whole, n_whole - 1, 0), offsets[-1])
-    second_costs = np.bincount(segments, np.where(is_whole, n_deletions, n_whole), offsets[-1])
+    first_costs = np.bincount(segments, price * np.where(is_whole, n_whole - 1, 0), offsets[-1])
+    second_costs = np.bincount(segments, price * np.where(is_whole, n_deletions, n_whole), offsets[-1])
     points = np.concatenate(
         [
             allocate(first_costs[start:end], second_costs[start:end], tolerance + 1)

@@ -110,16 +110,19 @@ class Partitioning:
         """The segments of those sets that have this role."""
         rows = np.flatnonzero(self.tolerances(sets.sizes, as_guest) >= 0)
         sets = sets.select(rows) if len(rows) < len(sets.sizes) else sets
-        bands = np.searchsorted(self._tops, sets.sizes) - as_guest
         counts = self.segment_counts(sets.sizes, as_guest)
         places = (sets.shingles >> 34).view(np.int64) * np.repeat(counts, sets.sizes) >> 30
         places += np.repeat(offsets_of(counts)[:-1], sets.sizes)
 
         numbers, runs = ranges(0, counts), run_offsets(places)
-        keys, sizes = scramble(np.repeat(bands + 1 << 40, counts) + numbers), np.zeros(len(numbers), np.int64)
-        keys[places[runs[:-1]]] += np.diff(offsets_of(sets.shingles.view(np.int64))[runs]).view(np.uint64)
+        keys, sizes = self.empty_keys(np.repeat(sets.sizes, counts), numbers, as_guest), np.zeros_like(numbers)
+        keys[places[runs[:-1]]] += np.diff(offsets_of(sets.shingles.view(np.int64))[runs])
         sizes[places[runs[:-1]]] = np.diff(runs)
-        return Segments(np.repeat(rows, counts), numbers, sizes, keys.view(np.int64), sets.shingles)
+        return Segments(np.repeat(rows, counts), numbers, sizes, keys, sets.shingles)
+
+    def empty_keys(self, sizes: np.ndarray, numbers: np.ndarray, as_guest: bool = False) -> np.ndarray:
+        """The keys that the segments with these numbers, in sets of these sizes, have when they are empty."""
+        return scramble((np.searchsorted(self._tops, sizes) - as_guest + 1 << 40) + numbers).view(np.int64)
 
     def segment_counts(self, sizes: np.ndarray, as_guest: bool = False) -> np.ndarray:
         """The number of segments of each set in that role."""
