@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from flockwise.llm.arrays import owners_of
 from flockwise.llm.components import LINKS, as_stars, connected_components
 from flockwise.llm.corpus import Columns, map_batches, map_slices, one_row_per_id, texts
+from flockwise.llm.membership import with_ids, without_ids
 from flockwise.llm.scratch import Scratch, stored
 from flockwise.llm.segment_index import LIST, contested_ids, probe_index
 from flockwise.llm.shingle_sets import Partitioning, ShingleSets
@@ -63,10 +64,10 @@ def group_near_copies(
         profiles = scratch.store(_with_originals(profiles, scratch))
         is_original = F.col("doc_id") == F.col("original_id")
 
-        originals = docs.join(profiles.where(~is_original), "doc_id", "anti")
+        originals = without_ids(docs, profiles.where(~is_original))
         contested = contested_ids(originals, profiles.where(is_original), n_shingles, shingle_words, partitioning)
         sets = map_slices(
-            docs.join(contested, "doc_id", "semi"), whole_sets, "doc_id bigint, n_shingles bigint, shingles binary"
+            with_ids(docs, scratch.store(contested)), whole_sets, "doc_id bigint, n_shingles bigint, shingles binary"
         )
         roots = _connect(scratch.store(sets), partitioning, pack_shingles, scratch).toDF("original_id", "root")
 
