@@ -52,9 +52,10 @@ class ResumableFit:
     def _log_and_advance(self, blocks: PointBlocks, fit: Fit) -> Fit:
         """An iteration's cost needs its new means, so it is measured by the pass that runs the next iteration."""
         this, following = 0, 1
+        measures = {this: distance_to({this: fit.moved}), following: coordinates}
         assigned_by = {this: fit.previous, following: fit.centers}
-        totals = cluster_totals(blocks, assigned_by, coordinates, distance_to({**assigned_by, this: fit.moved}))
-        sum_dist, sse = totals[this][:, -2:].sum(axis=0).tolist()
+        totals = cluster_totals(blocks, assigned_by, lambda key, points, labels: measures[key](key, points, labels))
+        sum_dist, sse = totals[this][:, 1:].sum(axis=0).tolist()
         entry = {"round_no": fit.iterations, "k_effective": len(fit.centers), "shift": fit.shift}
         self._log.save(f"{fit.iterations:06d}", {**entry, "sum_dist": sum_dist, "sse": sse, "fit": _to_record(fit)})
         return fit.advanced(totals[following])

@@ -23,9 +23,9 @@ def _assigned(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster of raw flights described in minutes, miles and clock times, so that people can name it."""
-    with cached(spread(inputs.valid_flights(spark, folder))) as flights:
-        points = flights.withColumn("features", F.expr(scaled_vector(fit_stats(flights, FEATURES))))
-        return reports.profiles(assign(points, inputs.start_centers(spark, folder)), FEATURES)
+    flights = inputs.valid_flights(spark, folder)
+    points = spread(flights).withColumn("features", F.expr(scaled_vector(fit_stats(flights, FEATURES))))
+    return reports.profiles(assign(points, inputs.start_centers(spark, folder)), FEATURES)
 
 
 def airport_cluster_mix(spark: SparkSession, folder: str) -> DataFrame:
