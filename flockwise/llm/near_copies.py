@@ -87,7 +87,8 @@ def _with_originals(profiles: DataFrame, scratch: Scratch) -> DataFrame:
 def _connect(sets: DataFrame, partitioning: Partitioning, pack_shingles: int, scratch: Scratch) -> DataFrame:
     members, probes = probe_index(sets, partitioning, scratch)
 
-    pairs = probes.where("doc_id != first").select("doc_id", F.col("first").alias("other_id")).distinct()
+    firsts = scratch.store(members.groupBy(LIST).agg(F.min("doc_id").alias("other_id")))
+    pairs = probes.join(firsts, LIST).where("doc_id > other_id").select("doc_id", "other_id").distinct()
     others = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other_shingles"))
     pairs = pairs.join(sets.drop("n_shingles"), "doc_id").join(others, "other_id")
     links = map_batches(pairs, lambda batches: (_linked_pairs(batch, partitioning) for batch in batches), LINKS)
@@ -111,7 +112,7 @@ def _linked_pairs(batch: pa.RecordBatch, partitioning: Partitioning) -> Columns:
 def _open_visits(members: DataFrame, probes: DataFrame, stars: DataFrame, scratch: Scratch) -> DataFrame:
     """The members and probers, with their ``component``, of each probed list on which several components meet."""
     visits = members.withColumn("probes", F.lit(False))
-    visits = visits.unionByName(probes.drop("first").withColumn("probes", F.lit(True)))
+    visits = visits.unionByName(probes.withColumn("probes", F.lit(True)))
     visits = visits.join(stars, "doc_id", "left").withColumn("component", F.coalesce("other_id", "doc_id"))
     is_open = F.bool_or("probes") & (F.min("component") != F.max("component"))
     lists = visits.groupBy(LIST).agg(F.min("component").alias("home"), is_open.alias("is_open"))
@@ -120,19 +121,23 @@ def _open_visits(members: DataFrame, probes: DataFrame, stars: DataFrame, scratc
 
 
 def _tiles(visits: DataFrame, sets: DataFrame, pack_shingles: int, scratch: Scratch) -> DataFrame:
-    """The pairs of packs of which one probes a list that the other is on, each with its ``sets``."""
+    """The pairs of packs of which each probes a list that the other is on, with their ``sets``."""
     packs = _packs(visits, sets, pack_shingles, scratch)
     on_lists = visits.join(packs, "doc_id").groupBy(*LIST, "pack", "large").agg(F.bool_or("probes").alias("probes"))
     on_lists = scratch.store(on_lists)
     # The packs of a list's leading large component are connected, and stay on one side so that they never meet.
     leaders = scratch.store(on_lists.where("large IS NOT NULL").groupBy(LIST).agg(F.mode("large", True).alias("large")))
     others = on_lists.select(*LIST, *(F.col(name).alias(f"other_{name}") for name in ("pack", "large", "probes")))
+    sides = F.struct("pack", "probes"), F.expr("struct(other_pack AS pack, other_probes AS probes)")
+    low, high = F.least(*sides), F.greatest(*sides)
     pairs = (
         on_lists.join(leaders, [*LIST, "large"], "anti")
         .join(others, LIST)
         .where("(probes OR other_probes) AND (large = other_large) IS NOT TRUE")
-        .select(F.least("pack", "other_pack").alias("pack"), F.greatest("pack", "other_pack").alias("other_pack"))
-        .distinct()
+        .groupBy(low["pack"].alias("low"), high["pack"].alias("high"))
+        .agg((F.bool_or(low["probes"]) & F.bool_or(high["probes"])).alias("is_mutual"))
+        .where("is_mutual")
+        .select(F.col("low").alias("pack"), F.col("high").alias("other_pack"))
     )
     packed_sets = F.collect_list(F.struct("doc_id", "shingles")).alias("sets")
     contents = scratch.store(sets.join(packs, "doc_id").groupBy("pack").agg(packed_sets))

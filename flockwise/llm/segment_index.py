@@ -117,13 +117,13 @@ def _one_count_per_role(doc_ids: np.ndarray, roles: np.ndarray, counts: np.ndarr
 def probe_index(sets: DataFrame, partitioning: Partitioning, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Index ``sets`` (``doc_id``, ``n_shingles``, ``shingles``) and let each choose its lists.
 
-    Returns the members of the lists and the probes, both as ``LIST`` and ``doc_id``. A probe also has the list's
-    ``first`` member. Of any two linked sets, one probes a list that has the other as a member.
+    Returns the members of the lists and the probes, both as ``LIST`` and ``doc_id``. Of any two linked sets, each
+    probes a list that has the other as a member. A set that needs no probe thus has no link, and leaves its lists.
     """
     entries = map_batches(
         sets.select("doc_id", "shingles"),
         lambda batches: _entries(batches, partitioning),
-        "key bigint, deletion boolean, doc_id bigint, home_segment int",
+        "key bigint, deletion boolean, doc_id bigint, as_guest boolean, segment int",
     )
     is_deletion = F.col("deletion")
     whole = scratch.store(entries.where(~is_deletion))
@@ -131,28 +131,25 @@ def probe_index(sets: DataFrame, partitioning: Partitioning, scratch: Scratch) -
     entries = whole.unionByName(
         scratch.store(entries.where(is_deletion).join(scratch.store(whole.select("key").distinct()), "key", "semi"))
     )
-    lists = entries.groupBy("key").agg(
-        F.count_if(~is_deletion).alias("n_whole"),
-        F.count_if(is_deletion).alias("n_deletions"),
-        F.min(F.when(~is_deletion, F.col("doc_id"))).alias("first_whole"),
-        F.coalesce(F.min(F.when(is_deletion, F.col("doc_id"))), F.lit(0)).alias("first_deletion"),
-    )
+    lengths = F.count_if(~is_deletion).alias("n_whole"), F.count_if(is_deletion).alias("n_deletions")
+    lists = entries.groupBy("key").agg(*lengths)
     members = scratch.store(entries.join(scratch.store(lists.where("n_whole + n_deletions > 1")), "key"))
 
-    option = F.struct("home_segment", is_deletion.cast("int").alias("deletion"), *lists.columns)
-    options = members.where("home_segment >= 0").groupBy("doc_id").agg(F.collect_list(option).alias("options"))
+    option = F.struct("segment", is_deletion.cast("int").alias("deletion"), *lists.columns)
+    options = members.groupBy("doc_id", "as_guest").agg(F.collect_list(option).alias("options"))
     probes = map_batches(
         options.join(sets.select("doc_id", "n_shingles"), "doc_id"),
         lambda batches: (_probes(batch, partitioning) for batch in batches),
-        "key bigint, deletion boolean, doc_id bigint, first bigint",
+        "key bigint, deletion boolean, doc_id bigint",
     )
-    return members.select(*LIST, "doc_id"), scratch.store(probes)
+    probes = scratch.store(probes)
+    return members.join(probes.select("doc_id").distinct(), "doc_id", "semi").select(*LIST, "doc_id"), probes
 
 
 def _entries(batches: Iterator[pa.RecordBatch], partitioning: Partitioning) -> Iterator[Columns]:
     for batch, as_guest in ((batch, role) for batch in slices(batches, column="shingles") for role in (False, True)):
         segments = partitioning.segments(ShingleSets.of_column(batch["shingles"]), as_guest)
-        owners = batch["doc_id"].to_numpy()[segments.rows], np.where(as_guest, -1, segments.numbers)
+        owners = batch["doc_id"].to_numpy()[segments.rows], np.full(len(segments.rows), as_guest), segments.numbers
         yield segments.keys, np.zeros(len(segments.keys), bool), *owners
         deletions = segments.deletion_keys()
         yield deletions, np.ones(len(deletions), bool), *(np.repeat(column, segments.sizes) for column in owners)
@@ -170,24 +167,22 @@ def allocate(first_costs: np.ndarray, second_costs: np.ndarray, n_points: int) -
 
 
 def _probes(batch: pa.RecordBatch, partitioning: Partitioning) -> Columns:
-    rows, segments, deletion, keys = flat_fields(batch["options"], "home_segment", "deletion", "key")
+    rows, segments, deletion, keys = flat_fields(batch["options"], "segment", "deletion", "key")
     _, n_whole, n_deletions = flat_fields(batch["options"], "n_whole", "n_deletions")
-    _, first_whole, first_deletion = flat_fields(batch["options"], "first_whole", "first_deletion")
-    sizes, is_whole = batch["n_shingles"].to_numpy(), deletion == 0
-    offsets = offsets_of(partitioning.segment_counts(sizes))
-    price = np.where(keys == partitioning.empty_keys(sizes[rows], segments), _STRANGER_PRICE, 1)
+    sizes, as_guest, is_whole = batch["n_shingles"].to_numpy(), np.asarray(batch["as_guest"]), deletion == 0
+    offsets = offsets_of(partitioning.segment_counts(sizes, as_guest))
+    price = np.where(keys == partitioning.empty_keys(sizes[rows], segments, as_guest[rows]), _STRANGER_PRICE, 1)
     segments = offsets[rows] + segments
     first_costs = np.bincount(segments, price * np.where(is_whole, n_whole - 1, 0), offsets[-1])
     second_costs = np.bincount(segments, price * np.where(is_whole, n_deletions, n_whole), offsets[-1])
     points = np.concatenate(
         [
             allocate(first_costs[start:end], second_costs[start:end], tolerance + 1)
-            for start, end, tolerance in zip(offsets, offsets[1:], partitioning.tolerances(sizes))
+            for start, end, tolerance in zip(offsets, offsets[1:], partitioning.tolerances(sizes, as_guest))
         ]
     )[segments]
 
     to_whole = np.flatnonzero(np.where(is_whole, (points > 0) & (n_whole > 1), points > 1))
     to_deletions = np.flatnonzero(is_whole & (points > 1) & (n_deletions > 0))
     chosen = np.append(to_whole, to_deletions)
-    firsts = np.append(first_whole[to_whole], first_deletion[to_deletions])
-    return keys[chosen], np.arange(len(chosen)) >= len(to_whole), batch["doc_id"].take(rows[chosen]), firsts
+    return keys[chosen], np.arange(len(chosen)) >= len(to_whole), batch["doc_id"].take(rows[chosen])

@@ -99,7 +99,7 @@ class Partitioning:
         """The exact test, from the size of the intersection and the sum of both sizes."""
         return shared * self.threshold.denominator >= (total_sizes - shared) * self.threshold.numerator
 
-    def tolerances(self, sizes: np.ndarray, as_guest: bool = False) -> np.ndarray:
+    def tolerances(self, sizes: np.ndarray, as_guest: bool | np.ndarray) -> np.ndarray:
         """In how many shingles each set can differ from a set it meets in that role; -1 if it meets none."""
         bands = np.searchsorted(self._tops, sizes) - as_guest
         smaller = np.minimum(sizes, self._tops[bands])
@@ -120,11 +120,11 @@ class Partitioning:
         sizes[places[runs[:-1]]] = np.diff(runs)
         return Segments(np.repeat(rows, counts), numbers, sizes, keys, sets.shingles)
 
-    def empty_keys(self, sizes: np.ndarray, numbers: np.ndarray, as_guest: bool = False) -> np.ndarray:
+    def empty_keys(self, sizes: np.ndarray, numbers: np.ndarray, as_guest: bool | np.ndarray) -> np.ndarray:
         """The keys that the segments with these numbers, in sets of these sizes, have when they are empty."""
         return scramble((np.searchsorted(self._tops, sizes) - as_guest + 1 << 40) + numbers).view(np.int64)
 
-    def segment_counts(self, sizes: np.ndarray, as_guest: bool = False) -> np.ndarray:
+    def segment_counts(self, sizes: np.ndarray, as_guest: bool | np.ndarray) -> np.ndarray:
         """The number of segments of each set in that role."""
         needed = self._max_difference(self._tops[np.searchsorted(self._tops, sizes) - as_guest]) + 1
         return needed + np.ceil(_SPARE_SEGMENTS * needed).astype(np.int64)

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from flockwise.llm import components, queries
+from flockwise.llm import components, near_copies, queries
 from flockwise.llm.arrays import offsets_of
 from flockwise.llm.near_copies import group_near_copies
 from flockwise.llm.scratch import Scratch
@@ -23,7 +23,7 @@ def test_points_avoid_expensive_segments():
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.85])
-def test_every_linked_pair_is_a_candidate(spark, threshold):
+def test_every_linked_pair_is_a_candidate_from_both_sides(spark, threshold):
     rng, partitioning = np.random.default_rng(0), Partitioning(threshold)
     sets = set()
     for size in (3, 7, 12, 20, 29, 45, 90):
@@ -35,11 +35,11 @@ def test_every_linked_pair_is_a_candidate(spark, threshold):
     with Scratch(spark, "test") as scratch:
         members, probes = probe_index(spark.createDataFrame(pa.table(table)), partitioning, scratch)
         pairs = probes.join(members.withColumnRenamed("doc_id", "member"), LIST).select("doc_id", "member").distinct()
-        candidates = {frozenset(pair) for pair in pairs.collect()}
+        candidates = set(map(tuple, pairs.collect()))
         assert not probes.where("deletion").isEmpty()
     linked = {
-        frozenset((one, other))
-        for (one, first), (other, second) in itertools.combinations(enumerate(map(set, sets)), 2)
+        (one, other)
+        for (one, first), (other, second) in itertools.permutations(enumerate(map(set, sets)), 2)
         if len(first & second) >= partitioning.threshold * len(first | second)
     }
     assert len(linked) > 500 and linked <= candidates
@@ -56,6 +56,20 @@ def test_groups_around_the_threshold(spark, shingle_words, threshold, pack_shing
     assert found == brute_force.near_groups(dict(enumerate(texts)), shingle_words, threshold)
 
 
+def test_near_copies_among_pages_of_one_template_need_no_tile(spark, monkeypatch):
+    tiles, find_tiles = [], near_copies._tiles
+
+    def counted(*arguments):
+        tiles.append((found := find_tiles(*arguments)).count())
+        return found
+
+    monkeypatch.setattr(near_copies, "_tiles", counted)
+    texts = [f"{prose(0, 200)} {prose(seed, 100)}" for seed in range(1, 201)]
+    texts += [f"{prose(0, 290)} copy{number}" for number in range(400)]
+    found = by_id(group_near_copies(documents(spark, texts), 4, 0.85), "component_id")
+    assert found == {doc_id: (min(doc_id, 200),) for doc_id in range(600)} and tiles == [0]
+
+
 def test_components_of_links_that_no_task_sees_together(spark, monkeypatch):
     monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 1)
     ids = random.Random(0).sample(range(-50, 1000), 60)
