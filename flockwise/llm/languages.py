@@ -176,8 +176,8 @@ def keep_known_languages(docs: DataFrame, model: LanguageModel, min_score: float
 
     @F.arrow_udf("boolean")
     def is_known(column: pa.Array) -> pa.Array:
-        verdicts = [_nearest(model, batch["text"]) for batch in slices([pa.record_batch({"text": column})])]
-        return pa.array(np.concatenate([(names != UNDETERMINED) & (scores >= min_score) for names, scores in verdicts]))
+        guesses = [_nearest(model, batch["text"]) for batch in slices([pa.record_batch({"text": column})])]
+        return pa.array(np.concatenate([(names != UNDETERMINED) & (scores >= min_score) for names, scores in guesses]))
 
     return docs.where(is_known(F.coalesce(F.col("text").cast("string"), F.lit(""))))
 
