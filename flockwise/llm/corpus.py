@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flockwise.llm.arrays import portions
+from flockwise.llm.arrays import offsets_of
 
 # Text that a task works on at once. Working arrays are a few dozen times as large.
 SLICE_BYTES = 1 << 20
@@ -67,6 +68,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batch for batch in batches if batch.num_rows):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
@@ -87,11 +89,15 @@ def slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES, column: str = "text"
 ) -> Iterator[pa.RecordBatch]:
     """The same rows, in order, in batches with at most ``slice_bytes`` in ``column``. A longer value comes alone."""
-    waiting = None
+    waiting, room = [], slice_bytes
     for batch in batches:
-        batch = batch if waiting is None else pa.concat_batches([waiting, batch])
-        *full, last = portions(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES, slice_bytes)
-        yield from (batch[rows] for rows in full)
-        waiting = pa.concat_batches([batch[last]])
-    if waiting is not None:
-        yield waiting
+        offsets, start = offsets_of(pc.binary_length(batch[column]).to_numpy() + _ROW_BYTES), 0
+        while start < batch.num_rows:
+            end = max(int(np.searchsorted(offsets, offsets[start] + room, "right")) - 1, start + (not waiting))
+            waiting.append(batch[start:end])
+            room, start = room - (offsets[end] - offsets[start]), end
+            if end < batch.num_rows:
+                full, waiting, room = pa.concat_batches(waiting), [], slice_bytes
+                yield full
+    if waiting:
+        yield pa.concat_batches(waiting)

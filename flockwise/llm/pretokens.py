@@ -23,7 +23,7 @@ from tokenizers import Token, Tokenizer
 
 from flockwise.llm.arrays import binary_column, flat_bytes
 
-MAX_REMEMBERED_PRETOKENS = 600_000
+MAX_REMEMBERED_PRETOKENS = 340_000
 MAX_REMEMBERED_BYTES = 15
 
 _LETTER, _NUMBER, _OTHER, _SPACE = range(4)

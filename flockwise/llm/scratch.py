@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from flockwise.session import scratch_folder, sql_setting
 
+# A batch of texts is held several times over, in the JVM and in Python, so it should not be much larger than a slice.
+_ARROW_BATCH_BYTES = "1m"
+
 # Parquet options for rows of several megabytes that are compressed already. Readers hold one row group at a time.
 LARGE_ROWS = {
     "compression": "none",
@@ -24,7 +27,10 @@ LARGE_ROWS = {
 
 def write_step(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Store rows at a new path, free the shuffle files that made them, and return the stored table."""
-    with sql_setting(rows.sparkSession, "classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        sql_setting(rows.sparkSession, "classic.shuffleDependency.fileCleanup.enabled", "true"),
+        sql_setting(rows.sparkSession, "execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES),
+    ):
         rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -22,7 +22,7 @@ from flockwise.llm.range_coder import CorruptBlockError, decode_block, encode_bl
 from flockwise.llm.scratch import LARGE_ROWS, write_step
 from flockwise.session import collect_bounded, local_table
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 
 _BLOCKS = "part int, offset bigint, n_ids bigint, doc_ids array<bigint>, n_tokens array<bigint>, data binary"
 _PARTS = "part int, start bigint"
