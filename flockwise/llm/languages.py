@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from flockwise.session import collect_bounded
 UNDETERMINED = "und"
 MAX_MODEL_VALUES = 4_000_000
 
+_STRETCH_CHARS = 1 << 20
 _BOUND_AT_ONCE = 512
 _COUNTED_AT_ONCE = 1 << 22
 
@@ -43,7 +45,15 @@ class Encoder:
             raise ValueError("dimensions must be positive, and gram_letters from 2 to 5")
 
     def bundle(self, batch: pa.Array, groups: np.ndarray, n_groups: int) -> np.ndarray:
-        """For each group, the sum of the n-gram vectors of its texts. Texts without a letter add nothing."""
+        """For each group, the sum of the n-gram vectors of its texts. Texts without a letter add nothing.
+
+        To bound memory, a very long text is read in stretches, and each cut between them counts as a space.
+        """
+        starts = range(0, pc.max(pc.utf8_length(batch)).as_py() or 1, _STRETCH_CHARS)
+        stretches = (pc.utf8_slice_codeunits(batch, start, start + _STRETCH_CHARS) for start in starts)
+        return sum(self._bundle_at_once(stretch, groups, n_groups) for stretch in stretches)
+
+    def _bundle_at_once(self, batch: pa.Array, groups: np.ndarray, n_groups: int) -> np.ndarray:
         alphabet, letters, owners = self._letters(batch)
         grams, numbers, places = self._grams(letters, owners, len(alphabet))
         vectors = np.stack([self.letter_vector(letter) for letter in alphabet])

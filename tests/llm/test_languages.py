@@ -28,6 +28,12 @@ def test_a_bundle_is_the_sum_of_bound_rotated_letters(monkeypatch, gram_letters)
         assert np.array_equal(bundle, sum((np.prod(vectors, axis=0) for vectors in bound), np.zeros(64)))
 
 
+def test_a_long_text_counts_to_its_end(monkeypatch):
+    monkeypatch.setattr(languages, "_STRETCH_CHARS", 4)
+    whole, parts = pa.array(["éabcdefghi"]), pa.array(["éabc", "defg", "hi"])
+    assert np.array_equal(*(Encoder(64).bundle(batch, np.zeros(len(batch), int), 1) for batch in (whole, parts)))
+
+
 def test_unseen_texts_get_the_nearest_language(spark):
     rows = [(None, text, lang) for lang, text in [*SENTENCES.items(), (None, "ignored"), ("xx", "123")]]
     model = learn_languages(local_table(spark, rows, "doc_id bigint, text string, lang string"))
