@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flockwise.llm.pretokens import BytePairTokenizer
 from flockwise.session import spread
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``documents.parquet``, with ``DOCUMENT_COLUMNS``."""
+    """``documents.parquet``: ``doc_id``, ``text``, ``lang``, ``source`` and any other columns."""
     return spread(spark.read.parquet(f"{folder}/documents.parquet"))
 
 
