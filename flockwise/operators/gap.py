@@ -6,15 +6,16 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import double, uniform
 from flockwise.functions.numbers import NEGLIGIBLE
 from flockwise.functions.vectors import pack
-from flockwise.operators.blocks import cached_blocks
-from flockwise.operators.centers import load_center_sets, max_centers
-from flockwise.operators.lloyd import StopRule, fit_many
+from flockwise.operators.blocks import PointBlocks, cached_blocks
+from flockwise.operators.centers import Centers, load_center_sets, max_centers
+from flockwise.operators.lloyd import Fit, StopRule, fit_many
 from flockwise.operators.sampling import DEFAULT_SEED
 from flockwise.operators.seeding import draw_seeds, k_grid
 from flockwise.session import TooLargeError, local_table, materialize
@@ -22,6 +23,9 @@ from flockwise.session import TooLargeError, local_table, materialize
 # In noise, centers wander long after the cost has settled, so these fits end on the cost.
 COST_SETTLED = StopRule(tolerance=0.0, max_iterations=100, min_gain=0.0002)
 
+# A model is a new best one if it costs this much less than the best so far.
+_CLEAR_GAIN = 0.005
+
 _DATA = 0
 _NOISE_VALUES_PER_TASK = 4_000_000
 
@@ -38,7 +42,7 @@ def gap_curve(
     """``(k, log_sse, noise_log_sse, gap, std_error, levels_off, is_chosen)`` for each k up to the number of points.
 
     Each set of noise has as many points as the data, uniform within its range. The data and the noise are treated
-    alike: for every k, the best of ``restarts`` fits from random points of their own counts. All fits share passes.
+    alike: for every k, both get ``restarts`` fits from random points of their own, in shared passes.
 
     The gap ``levels_off`` where it is within a standard error of the next one. The smallest such k is chosen. If
     there is none, no k is, and a wider range is worth trying.
@@ -51,25 +55,46 @@ def gap_curve(
     noise = [_noise(spark, lows, highs, total, seed, number) for number in range(noise_sets)]
     sets = dict(enumerate([points.select("point_id", "features"), *noise], start=_DATA))
     runs = [
-        (cohort, centers)
+        (cohort, len(centers), centers)
         for cohort, members in sets.items()
         for centers in load_center_sets(draw_seeds(members, k_grid(spark, ks, restarts), total, seed), width).values()
     ]
-    cohorts = {run: cohort for run, (cohort, _) in enumerate(runs)}
-    starts = {run: centers for run, (_, centers) in enumerate(runs)}
-    if sum(map(len, starts.values())) > max_centers(width):
+    if sum(k for _, k, _ in runs) > max_centers(width):
         raise TooLargeError(f"too many centers in all fits together: the limit is {max_centers(width):,}")
 
     numbered = (members.selectExpr(f"{cohort} AS cohort", "features") for cohort, members in sets.items())
     with cached_blocks(reduce(DataFrame.union, numbered), width, cohort="cohort") as blocks:
-        fits = fit_many(blocks, starts, COST_SETTLED, cohorts=cohorts)
+        least = _least_costs(blocks, runs, np.random.default_rng(seed).normal(size=width))
+    costs = ((k, cohort, math.log(max(sse, total * NEGLIGIBLE**2))) for (cohort, k), sse in least.items())
+    return materialize(_compare(local_table(spark, costs, "k int, cohort int, cost double")), "values of k")
 
-    costs = (
-        (len(starts[run]), cohorts[run], math.log(max(fit.sse - fit.gain, total * NEGLIGIBLE**2)))
-        for run, fit in fits.items()
-    )
-    best = local_table(spark, costs, "k int, cohort int, cost double").groupBy("k", "cohort").agg(F.min("cost"))
-    return materialize(_compare(best.toDF("k", "cohort", "cost")), "values of k")
+
+def _least_costs(
+    blocks: PointBlocks, runs: list[tuple[int, int, Centers]], direction: np.ndarray
+) -> dict[tuple[int, int], float]:
+    """The least squared cost by cohort and k, from runs given as cohort, k and start.
+
+    If all restarts of one k end badly, the gap seems to level off before it. So each new best model also starts a run
+    for the next k, with its largest cluster split along ``direction``.
+    """
+    least = {(cohort, k): math.inf for cohort, k, _ in runs}
+    while runs:
+        cohorts, ks, starts = (dict(enumerate(column)) for column in zip(*runs, strict=True))
+        improved = {}
+        for run, fit in fit_many(blocks, starts, COST_SETTLED, cohorts=cohorts).items():
+            key, sse = (cohorts[run], ks[run]), max(fit.sse - fit.gain, 0.0)
+            if sse < (1 - _CLEAR_GAIN) * least[key]:
+                improved[key] = fit
+            least[key] = min(least[key], sse)
+        following = ((cohort, k + 1, fit) for (cohort, k), fit in improved.items() if (cohort, k + 1) in least)
+        runs = [(cohort, k, _split_largest(fit, direction)) for cohort, k, fit in following]
+    return least
+
+
+def _split_largest(fit: Fit, direction: np.ndarray) -> Centers:
+    vectors, radius = fit.centers.vectors, math.sqrt(fit.sse / fit.sizes.sum())
+    largest = vectors[fit.sizes[fit.sizes > 0].argmax()]
+    return Centers.numbered(np.vstack([vectors, largest + radius / 100 * direction]))
 
 
 def _noise(spark: SparkSession, lows: list[float], highs: list[float], size: int, seed: int, number: int) -> DataFrame:

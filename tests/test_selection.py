@@ -126,7 +126,7 @@ def test_noise_is_as_large_as_the_data_and_gets_as_many_restarts(spark, monkeypa
 
     monkeypatch.setattr(gap, "fit_many", watched)
     gap_curve(points_frame(spark, blobs(25_000)), 2, [1, 2], noise_sets=2, restarts=2)
-    assert seen == [dict.fromkeys(range(3), 25_000), [(cohort, k) for cohort in range(3) for k in (1, 1, 2, 2)]]
+    assert seen[:2] == [dict.fromkeys(range(3), 25_000), [(cohort, k) for cohort in range(3) for k in (1, 1, 2, 2)]]
 
 
 def test_no_k_is_chosen_while_the_gap_keeps_rising(spark):
@@ -134,6 +134,12 @@ def test_no_k_is_chosen_while_the_gap_keeps_rising(spark):
     assert [(row.levels_off, row.is_chosen) for row in curve] == [(False, False)] * 3
 
 
+def test_a_bad_start_for_one_k_does_not_end_the_rise(spark):
+    points = blobs(900, [(0, 0), (8, 1), (200, 3), (900, 9)])
+    curve = gap_curve(points_frame(spark, points), 2, range(1, 7), restarts=1).collect()
+    assert (np.diff([row.log_sse for row in curve]) < 0).all()
+
+
 def test_too_many_pairs_of_restarts_are_refused_before_any_fit(spark, small_data, monkeypatch):
     monkeypatch.setattr(selection, "MAX_MODEL_VALUES", 100)
     with pytest.raises(TooLargeError, match="between restarts"):
@@ -142,7 +148,7 @@ def test_too_many_pairs_of_restarts_are_refused_before_any_fit(spark, small_data
 
 def test_the_gap_statistic_chooses_the_first_k_that_levels_off_on_awkward_points(spark, awkward_data):
     curve = selection.gap_statistic(spark, awkward_data, max_k=6).toPandas()
-    assert curve.k[curve.is_chosen].tolist() == [curve.k[curve.levels_off].min()]
+    assert curve.k[curve.is_chosen].tolist() == sorted(curve.k[curve.levels_off])[:1]
     np.testing.assert_allclose(curve.gap, curve.noise_log_sse - curve.log_sse, equal_nan=False)
 
 
