@@ -16,7 +16,7 @@ from flockwise.operators.lloyd import SWEEP, Fit, StopRule, final_centers, stepp
 from flockwise.operators.totals import cluster_totals, distance_to
 
 # Restarts are compared this often, in iterations. In between, no distance is measured.
-_REVIEW_EVERY = 5
+_COMPARE_EVERY = 5
 # A restart is calm once its shift has fallen this many times in a row, each time to at most this fraction,
 _CALM_ITERATIONS = 7
 _CALM_FALL = 0.95
@@ -86,7 +86,7 @@ def run_race(
         fits |= step(running)
         for config_id in running:
             shifts[config_id].append(fits[config_id].shift)
-        if fits[config_id].iterations % _REVIEW_EVERY:
+        if fits[config_id].iterations % _COMPARE_EVERY:
             continue
 
         for field in fields:
