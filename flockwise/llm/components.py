@@ -38,6 +38,24 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         links = moved.select(F.explode(F.array("doc_id", F.greatest(*ends))), F.least(*ends)).toDF("doc_id", "other_id")
 
 
+def add_links(stars: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """``connected_components`` of its earlier result ``stars`` together with further ``links``.
+
+    Each star acts as one node, so only the links that bridge two of them go through the rounds.
+    """
+    links = _moved_to_roots(_moved_to_roots(links, "doc_id", stars), "other_id", stars)
+    bridges, n_bridges = scratch.store_measuring(links.where("doc_id != other_id"), F.count("*"))
+    if not n_bridges:
+        return stars
+    merged = connected_components(bridges, scratch)
+    return _moved_to_roots(stars, "other_id", merged).unionByName(merged)
+
+
+def _moved_to_roots(links: DataFrame, end: str, stars: DataFrame) -> DataFrame:
+    moved = links.join(stars.toDF(end, "root"), end, "left").withColumn(end, F.coalesce("root", end))
+    return moved.select("doc_id", "other_id")
+
+
 def as_stars(first_ends: np.ndarray, second_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same ids as the given ones: from each id to the smallest that it can reach."""
     ids, ends = np.unique(np.stack([first_ends, second_ends]), return_inverse=True)

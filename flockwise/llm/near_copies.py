@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flockwise.llm.arrays import owners_of
-from flockwise.llm.components import LINKS, as_stars, connected_components
+from flockwise.llm.components import LINKS, add_links, as_stars, connected_components
 from flockwise.llm.corpus import Columns, map_batches, map_slices, one_row_per_id, texts
 from flockwise.llm.membership import with_ids, without_ids
-from flockwise.llm.scratch import Scratch, stored
+from flockwise.llm.scratch import Scratch, stored, totals_by
 from flockwise.llm.segment_index import LIST, contested_ids, probe_index
 from flockwise.llm.shingle_sets import Partitioning, ShingleSets
 
@@ -87,7 +87,7 @@ def _with_originals(profiles: DataFrame, scratch: Scratch) -> DataFrame:
 def _connect(sets: DataFrame, partitioning: Partitioning, pack_shingles: int, scratch: Scratch) -> DataFrame:
     members, probes = probe_index(sets, partitioning, scratch)
 
-    firsts = scratch.store(members.groupBy(LIST).agg(F.min("doc_id").alias("other_id")))
+    firsts = totals_by(members, LIST, F.min("doc_id").alias("other_id"))
     pairs = probes.join(firsts, LIST).where("doc_id > other_id").select("doc_id", "other_id").distinct()
     others = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other_shingles"))
     pairs = pairs.join(sets.drop("n_shingles"), "doc_id").join(others, "other_id")
@@ -96,9 +96,7 @@ def _connect(sets: DataFrame, partitioning: Partitioning, pack_shingles: int, sc
 
     visits = _open_visits(members, probes, stars, scratch)
     tiles = _tiles(visits, sets, pack_shingles, scratch)
-    links = map_batches(tiles, lambda batches: _links_in_tiles(batches, partitioning), LINKS)
-    links, n_links = scratch.store_measuring(links, F.count("*"))
-    return connected_components(links.unionByName(stars), scratch) if n_links else stars
+    return add_links(stars, map_batches(tiles, lambda batches: _links_in_tiles(batches, partitioning), LINKS), scratch)
 
 
 def _linked_pairs(batch: pa.RecordBatch, partitioning: Partitioning) -> Columns:
@@ -115,8 +113,8 @@ def _open_visits(members: DataFrame, probes: DataFrame, stars: DataFrame, scratc
     visits = visits.unionByName(probes.withColumn("probes", F.lit(True)))
     visits = visits.join(stars, "doc_id", "left").withColumn("component", F.coalesce("other_id", "doc_id"))
     is_open = F.bool_or("probes") & (F.min("component") != F.max("component"))
-    lists = visits.groupBy(LIST).agg(F.min("component").alias("home"), is_open.alias("is_open"))
-    visits = visits.join(scratch.store(lists.where("is_open")), LIST)
+    lists = totals_by(visits, LIST, F.min("component").alias("home"), is_open.alias("is_open"))
+    visits = visits.join(lists.where("is_open"), LIST)
     return scratch.store(visits.select(*LIST, "doc_id", "probes", "component", "home"))
 
 
@@ -126,7 +124,7 @@ def _tiles(visits: DataFrame, sets: DataFrame, pack_shingles: int, scratch: Scra
     on_lists = visits.join(packs, "doc_id").groupBy(*LIST, "pack", "large").agg(F.bool_or("probes").alias("probes"))
     on_lists = scratch.store(on_lists)
     # The packs of a list's leading large component are connected, and stay on one side so that they never meet.
-    leaders = scratch.store(on_lists.where("large IS NOT NULL").groupBy(LIST).agg(F.mode("large", True).alias("large")))
+    leaders = totals_by(on_lists.where("large IS NOT NULL"), LIST, F.mode("large", True).alias("large"))
     others = on_lists.select(*LIST, *(F.col(name).alias(f"other_{name}") for name in ("pack", "large", "probes")))
     sides = F.struct("pack", "probes"), F.expr("struct(other_pack AS pack, other_probes AS probes)")
     low, high = F.least(*sides), F.greatest(*sides)
@@ -147,12 +145,12 @@ def _tiles(visits: DataFrame, sets: DataFrame, pack_shingles: int, scratch: Scra
 def _packs(visits: DataFrame, sets: DataFrame, pack_shingles: int, scratch: Scratch) -> DataFrame:
     """Each set's ``pack``. Sets from the same lists share packs, but a ``large`` component gets packs of its own."""
     homes = visits.groupBy("doc_id", "component").agg(F.min("home").alias("home"))
-    placed = homes.join(sets.drop("shingles"), "doc_id")
+    placed = scratch.store(homes.join(sets.drop("shingles"), "doc_id"))
     n_packs = F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / pack_shingles).alias("n_packs")
-    large = placed.groupBy("component").agg(n_packs).where("n_packs > 1").select(F.col("component").alias("large"))
-    placed = placed.join(scratch.store(large), F.col("component") == F.col("large"), "left")
+    large = totals_by(placed, ["component"], n_packs).where("n_packs > 1").select(F.col("component").alias("large"))
+    placed = placed.join(large, F.col("component") == F.col("large"), "left")
     placed = placed.withColumn("family", F.xxhash64("home", "large"))
-    placed = placed.join(scratch.store(placed.groupBy("family").agg(n_packs)), "family")
+    placed = placed.join(totals_by(placed, ["family"], n_packs), "family")
     pack = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "n_packs")).alias("pack")
     return scratch.store(placed.select("doc_id", pack, "large"))
 

@@ -1,15 +1,17 @@
 """Intermediate tables in the shared checkpoint folder.
 
 A stored table outlives lost executors and is computed once. It also lets Spark split a hot key: a skewed join is
-only split if neither side comes straight out of an aggregation, so per-key totals are stored before they are joined
-back to their rows.
+only split if neither side comes straight out of an aggregation, so per-key totals are either stored or made by
+``totals_by`` before they are joined back to their rows.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from flockwise.session import scratch_folder, sql_setting
 
@@ -40,6 +42,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return write_step(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+def totals_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates per key that can be joined to rows with a hot key without being stored first.
+
+    Grouping by one more column, which follows from the keys, changes no group. It makes Spark shuffle the totals
+    anew for the join, which can then be split.
+    """
+    return rows.groupBy(*keys, (F.hash(*keys) < 0).alias("key_sign")).agg(*aggregates).drop("key_sign")
+
+
 class Scratch:
     """A new folder for tables that are needed only inside a ``with`` block, and removed at its end."""
 

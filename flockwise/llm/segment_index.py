@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from flockwise.llm.arrays import binary_column, flat_bytes, flat_fields, offsets_of, reduce_each, run_offsets, scramble
 from flockwise.llm.corpus import Columns, map_batches, slices
-from flockwise.llm.scratch import Scratch
+from flockwise.llm.scratch import Scratch, totals_by
 from flockwise.llm.shingle_sets import Partitioning, ShingleSets
 
 # A list of the index holds the sets that have a key as a whole segment, or those that have it after a deletion.
@@ -37,7 +37,7 @@ _STRANGER_PRICE = 1 << 20
 def contested_ids(
     docs: DataFrame, profiles: DataFrame, n_shingles: int, shingle_words: int, partitioning: Partitioning
 ) -> DataFrame:
-    """The ids of the documents that cannot place all their points for free, at home or as a guest.
+    """The id of a document for each role, at home or as a guest, in which it cannot place all its points for free.
 
     ``docs`` must have distinct sets, with ``n_shingles`` in all, and ``profiles`` gives their ``tolerances`` by role.
     Keys are shuffled in packed arrays, and so are the counts on their way back to the documents. A key that repeats
@@ -67,7 +67,7 @@ def contested_ids(
     owned = map_batches(counts.repartitionById(n_tasks, "task"), add_up, "doc_id bigint, role int, n_owned bigint")
     tolerances = profiles.select("doc_id", F.posexplode("tolerances").alias("role", "tolerance"))
     roles = tolerances.join(owned, ["doc_id", "role"], "left")
-    return roles.where(F.coalesce("n_owned", F.lit(0)) <= F.col("tolerance")).select("doc_id").distinct()
+    return roles.where(F.coalesce("n_owned", F.lit(0)) <= F.col("tolerance")).select("doc_id")
 
 
 def _packed_by_task(columns: Columns, n_tasks: int) -> Columns:
@@ -128,12 +128,11 @@ def probe_index(sets: DataFrame, partitioning: Partitioning, scratch: Scratch) -
     is_deletion = F.col("deletion")
     whole = scratch.store(entries.where(~is_deletion))
     # A deletion can only ever meet a whole segment, so the others need no list.
-    entries = whole.unionByName(
-        scratch.store(entries.where(is_deletion).join(scratch.store(whole.select("key").distinct()), "key", "semi"))
-    )
+    deletions = entries.where(is_deletion).join(totals_by(whole, ["key"], F.count("*")), "key", "semi")
+    entries = whole.unionByName(scratch.store(deletions))
     lengths = F.count_if(~is_deletion).alias("n_whole"), F.count_if(is_deletion).alias("n_deletions")
-    lists = entries.groupBy("key").agg(*lengths)
-    members = scratch.store(entries.join(scratch.store(lists.where("n_whole + n_deletions > 1")), "key"))
+    lists = totals_by(entries, ["key"], *lengths)
+    members = scratch.store(entries.join(lists.where("n_whole + n_deletions > 1"), "key"))
 
     option = F.struct("segment", is_deletion.cast("int").alias("deletion"), *lists.columns)
     options = members.groupBy("doc_id", "as_guest").agg(F.collect_list(option).alias("options"))

@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flockwise.llm.languages import identify_languages, learn_languages
 from flockwise.llm.personal_data import find_personal_data
 from flockwise.llm.positional_index import build_index, find_phrases, indexed_documents
 from flockwise.llm.quality import classify_quality
 from flockwise.llm.repeated_passages import remove_repeated_passages
+from flockwise.llm.scratch import totals_by
 from flockwise.session import sql_setting
 
 
@@ -49,3 +51,16 @@ def test_removing_passages_shuffles_the_texts_once(spark, docs, executed_plan):
         plan = executed_plan(remove_repeated_passages(docs, 35, max_variants=1))
     assert len(re.findall(r"FileScan parquet \[doc_id#\w+,text", plan)) == 1
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, executed_plan):
+    rows = spark.range(0, 30_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    with (
+        sql_setting(spark, "autoBroadcastJoinThreshold", "-1"),
+        sql_setting(spark, "adaptive.advisoryPartitionSizeInBytes", "4k"),
+        sql_setting(spark, "adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k"),
+        sql_setting(spark, "adaptive.skewJoin.skewedPartitionFactor", "2"),
+    ):
+        joined = rows.join(totals_by(rows, ["key"], F.count("*").alias("n")), "key")
+        assert "skew=true" in executed_plan(joined)
+    assert dict(joined.groupBy("n").count().collect()) == {10_000: 10_000, 1: 20_000}

@@ -79,6 +79,16 @@ def test_components_of_links_that_no_task_sees_together(spark, monkeypatch):
     assert found == {doc_id: (root,) for doc_id, root in brute_force.components(ids, links).items() if doc_id != root}
 
 
+@pytest.mark.parametrize("links", [[], [(3, 2), (6, 5)], [(3, 2), (6, 3), (9, 8), (0, 8), (21, 20)]])
+def test_further_links_merge_the_stars_they_bridge(spark, links):
+    stars = [(2, 1), (3, 1), (5, 4), (6, 4), (8, 7), (11, 10)]
+    with Scratch(spark, "test") as scratch:
+        tables = (scratch.store(local_table(spark, rows, components.LINKS)) for rows in (stars, links))
+        found = by_id(components.add_links(*tables, scratch), "other_id")
+    roots = brute_force.components(list(range(22)), stars + links)
+    assert found == {doc_id: (root,) for doc_id, root in roots.items() if doc_id != root}
+
+
 def test_odd_rows_and_empty_table(odd_docs, odd_texts, no_docs):
     assert by_id(group_near_copies(odd_docs), *COLUMNS) == brute_force.near_groups(odd_texts, 5, 0.8)
     assert group_near_copies(no_docs).isEmpty()
