@@ -11,6 +11,7 @@ neighborhoods.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,7 +27,9 @@ from flockwise.llm.shingle_sets import Partitioning, ShingleSets
 # A list of the index holds the sets that have a key as a whole segment, or those that have it after a deletion.
 LIST = ["key", "deletion"]
 
-_KEYS_PER_TASK = 1 << 20
+# Memory holds one bucket of keys at a time. Where there are more buckets than tasks, each task takes several in turn.
+_KEYS_PER_BUCKET = 1 << 20
+_MAX_TASKS = 1 << 17
 _SLICE_BYTES = 2 << 20
 _SHARED = -1
 # The lists of a set's own shingles name the same relatives again and again, and each is compared once. The list of
@@ -44,48 +47,59 @@ def contested_ids(
     within a slice of documents is sent once, marked as shared.
     """
     n_keys = int(2 * n_shingles * (1 / partitioning.threshold - 1))
-    n_tasks = max(docs.sparkSession.sparkContext.defaultParallelism, n_keys // _KEYS_PER_TASK)
+    n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, n_keys // _KEYS_PER_BUCKET)
+    n_tasks = min(n_buckets, _MAX_TASKS)
+
+    def by_bucket(packed: DataFrame) -> DataFrame:
+        return packed.repartitionById(n_tasks, F.col("bucket") % n_tasks).sortWithinPartitions("bucket")
 
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in slices(batches, _SLICE_BYTES):
             sets = ShingleSets.of_texts(batch["text"], shingle_words)
-            yield _packed_by_task(_claims(batch["doc_id"].to_numpy(), sets, partitioning), n_tasks)
+            yield _packed_by_bucket(_claims(batch["doc_id"].to_numpy(), sets, partitioning), n_buckets)
 
     def count_owned(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        _, doc_ids, roles = _gathered(batches, (np.int64, np.int64, np.int8), _one_claim_per_key)
-        doc_ids, roles = doc_ids[roles != _SHARED], roles[roles != _SHARED]
-        runs = run_offsets(doc_ids, roles)
-        yield _packed_by_task([doc_ids[runs[:-1]], roles[runs[:-1]], np.diff(runs).astype(np.int32)], n_tasks)
+        for _, doc_ids, roles in _gathered(batches, (np.int64, np.int64, np.int8), _one_claim_per_key):
+            doc_ids, roles = doc_ids[roles != _SHARED], roles[roles != _SHARED]
+            runs = run_offsets(doc_ids, roles)
+            yield _packed_by_bucket([doc_ids[runs[:-1]], roles[runs[:-1]], np.diff(runs).astype(np.int32)], n_buckets)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield _gathered(batches, (np.int64, np.int8, np.int32), _one_count_per_role)
+        return _gathered(batches, (np.int64, np.int8, np.int32), _one_count_per_role)
 
-    claims = map_batches(docs, claim, "task int, keys binary, doc_ids binary, roles binary")
-    counts = map_batches(
-        claims.repartitionById(n_tasks, "task"), count_owned, "task int, doc_ids binary, roles binary, counts binary"
-    )
-    owned = map_batches(counts.repartitionById(n_tasks, "task"), add_up, "doc_id bigint, role int, n_owned bigint")
+    claims = map_batches(docs, claim, "bucket int, keys binary, doc_ids binary, roles binary")
+    counts = map_batches(by_bucket(claims), count_owned, "bucket int, doc_ids binary, roles binary, counts binary")
+    owned = map_batches(by_bucket(counts), add_up, "doc_id bigint, role int, n_owned bigint")
     tolerances = profiles.select("doc_id", F.posexplode("tolerances").alias("role", "tolerance"))
     roles = tolerances.join(owned, ["doc_id", "role"], "left")
     return roles.where(F.coalesce("n_owned", F.lit(0)) <= F.col("tolerance")).select("doc_id")
 
 
-def _packed_by_task(columns: Columns, n_tasks: int) -> Columns:
-    """One row per task, with the bytes of the entries that the hash of their first column sends there."""
-    tasks = (scramble(columns[0]) % n_tasks).astype(np.min_scalar_type(n_tasks))
-    order = np.argsort(tasks, kind="stable")
-    runs = run_offsets(tasks[order])
-    return tasks[order[runs[:-1]]], *(binary_column(column[order], runs * column.itemsize) for column in columns)
+def _packed_by_bucket(columns: Columns, n_buckets: int) -> Columns:
+    """One row per bucket, with the bytes of the entries that the hash of their first column sends there."""
+    buckets = (scramble(columns[0]) % n_buckets).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    runs = run_offsets(buckets[order])
+    return buckets[order[runs[:-1]]], *(binary_column(column[order], runs * column.itemsize) for column in columns)
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], types: tuple[type, ...], combine: Callable[..., Columns]) -> Columns:
-    """All entries that were packed for this task, combined as they arrive so that a hot key takes no room."""
-    parts = [[np.empty(0, dtype) for dtype in types]]
-    for batch in batches:
-        parts.append([np.frombuffer(flat_bytes(packed)[0], dtype) for packed, dtype in zip(batch.columns[1:], types)])
-        if sum(len(part[0]) for part in parts[1:]) > _KEYS_PER_TASK:
-            parts = [combine(*map(np.concatenate, zip(*parts)))]
-    return combine(*map(np.concatenate, zip(*parts)))
+def _gathered(
+    batches: Iterator[pa.RecordBatch], types: tuple[type, ...], combine: Callable[..., Columns]
+) -> Iterator[Columns]:
+    """The entries of one bucket after the other, combined as they arrive so that a hot key takes no room."""
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in itertools.pairwise(run_offsets(batch["bucket"].to_numpy()))
+    )
+    for _, bucket in itertools.groupby(runs, lambda run: run["bucket"][0].as_py()):
+        parts = [[np.empty(0, dtype) for dtype in types]]
+        for run in bucket:
+            parts.append([np.frombuffer(flat_bytes(packed)[0], dtype) for packed, dtype in zip(run.columns[1:], types)])
+            if sum(len(part[0]) for part in parts[1:]) > _KEYS_PER_BUCKET:
+                parts = [combine(*map(np.concatenate, zip(*parts)))]
+        parts = [combine(*map(np.concatenate, zip(*parts)))]
+        yield parts.pop()
 
 
 def _claims(doc_ids: np.ndarray, sets: ShingleSets, partitioning: Partitioning) -> Columns:
