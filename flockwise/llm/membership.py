@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILTER_WORDS = 1 << 21
+# With this many keys, the filter lets about a third of all other rows through.
+FILTER_CAPACITY = 22 * FILTER_WORDS
 
 
 def mark_candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,15 +34,23 @@ def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The other rows, unchanged. Hardly any of them is shuffled, at the price of reading both tables twice."""
+    """The other rows, unchanged. Few of them are shuffled, at the price of reading ``docs`` twice.
+
+    That price buys too little if there are more ``ids`` than the filter has room for, so they are joined plainly.
+    """
+    if ids.count() > FILTER_CAPACITY:
+        return _keyed(docs).join(ids.select("doc_id"), "doc_id", "anti").select("row.*")
     marked = _marked(docs, ids)
     cleared = marked.where("is_candidate").join(ids.select("doc_id"), "doc_id", "anti")
     return marked.where("NOT is_candidate").unionByName(cleared).select("row.*")
 
 
+def _keyed(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
+
+
 def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return mark_candidates(docs.select(doc_id, F.struct("*").alias("row")), ids.select(doc_id), ["doc_id"])
+    return mark_candidates(_keyed(docs), _keyed(ids).drop("row"), ["doc_id"])
 
 
 def _six_bits(digest: Column, place: int) -> Column:
