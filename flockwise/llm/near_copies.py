@@ -3,7 +3,8 @@
 Documents with equal sets are merged first. The pigeonhole filter of ``segment_index`` names the candidates among the
 rest, and their whole sets are compared in two steps, neither of which lists the pairs inside a group. Each set is
 compared with the first member of the lists it probes, which connects a group of near copies in linear time. What is
-then still apart is packed into tiles of bounded size and compared there.
+then still apart is packed into tiles of bounded size and compared there. Links are counted, on request, in such
+tiles too.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from flockwise.llm.membership import with_ids, without_ids
 from flockwise.llm.scratch import Scratch, stored, totals_by
 from flockwise.llm.segment_index import LIST, contested_ids, probe_index
 from flockwise.llm.shingle_sets import Partitioning, ShingleSets
+from flockwise.session import local_table
 
 PACK_SHINGLES = 1 << 18
 
@@ -32,7 +34,12 @@ _SHINGLES_AT_ONCE = 2048
 
 
 def group_near_copies(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, pack_shingles: int = PACK_SHINGLES
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    pack_shingles: int = PACK_SHINGLES,
+    *,
+    count_links: bool = False,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a document's links lead to.
 
@@ -40,6 +47,9 @@ def group_near_copies(
     white space, with A-Z lower-cased. Two documents are linked if their intersection is at least ``threshold`` of
     their union. No candidate is dropped; a pair is skipped only if it is connected already.
 
+    ``count_links`` adds ``n_links``, the number of other documents that each is linked with. No pair can be skipped
+    for that, so the work, though not the memory of a task, grows with the square of the different sets in a group.
+
     A text with fewer words is a single shingle. A null text or one without words has an empty set and no links. Rows
     without an id are left out, and rows that share one count once, with their greatest text. Other columns are
     ignored, and an empty table gives an empty one.
@@ -69,11 +79,17 @@ def group_near_copies(
         sets = map_slices(
             with_ids(docs, scratch.store(contested)), whole_sets, "doc_id bigint, n_shingles bigint, shingles binary"
         )
-        roots = _connect(scratch.store(sets), partitioning, pack_shingles, scratch).toDF("original_id", "root")
+        sets = scratch.store(sets)
+        members, probes = probe_index(sets, partitioning, scratch)
+        roots = _connect(sets, members, probes, partitioning, pack_shingles, scratch).toDF("original_id", "root")
 
         component_id = F.coalesce("root", "original_id").alias("component_id")
-        groups = profiles.join(roots, "original_id", "left").select("doc_id", "n_shingles", component_id)
-        return stored(groups, "near-copies")
+        groups = profiles.join(roots, "original_id", "left").select("original_id", "doc_id", "n_shingles", component_id)
+        if count_links:
+            copies = profiles.groupBy(F.col("original_id").alias("doc_id")).agg(F.count("*").alias("copies"))
+            counts = _count_links(sets, scratch.store(copies), members, probes, partitioning, pack_shingles, scratch)
+            groups = groups.join(scratch.store(counts).toDF("original_id", "n_links"), "original_id")
+        return stored(groups.drop("original_id"), "near-copies")
 
 
 def _with_originals(profiles: DataFrame, scratch: Scratch) -> DataFrame:
@@ -84,9 +100,15 @@ def _with_originals(profiles: DataFrame, scratch: Scratch) -> DataFrame:
     return joined.select("doc_id", "n_shingles", "tolerances", F.coalesce("first", "doc_id").alias("original_id"))
 
 
-def _connect(sets: DataFrame, partitioning: Partitioning, pack_shingles: int, scratch: Scratch) -> DataFrame:
-    members, probes = probe_index(sets, partitioning, scratch)
-
+def _connect(
+    sets: DataFrame,
+    members: DataFrame,
+    probes: DataFrame,
+    partitioning: Partitioning,
+    pack_shingles: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """A link from each set to the smallest id of its group, unless it has that id itself."""
     firsts = totals_by(members, LIST, F.min("doc_id").alias("other_id"))
     pairs = probes.join(firsts, LIST).where("doc_id > other_id").select("doc_id", "other_id").distinct()
     others = sets.select(F.col("doc_id").alias("other_id"), F.col("shingles").alias("other_shingles"))
@@ -99,6 +121,24 @@ def _connect(sets: DataFrame, partitioning: Partitioning, pack_shingles: int, sc
     return add_links(stars, map_batches(tiles, lambda batches: _links_in_tiles(batches, partitioning), LINKS), scratch)
 
 
+def _count_links(
+    sets: DataFrame,
+    copies: DataFrame,
+    members: DataFrame,
+    probes: DataFrame,
+    partitioning: Partitioning,
+    pack_shingles: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """``doc_id`` and ``n_links`` of each distinct set, given how many ``copies`` each has. Tiles send on only sums."""
+    unconnected = local_table(sets.sparkSession, [], LINKS)
+    visits = _open_visits(members, probes, unconnected, scratch)
+    tiles = _tiles(visits, sets.join(copies, "doc_id"), pack_shingles, scratch)
+    with_others = map_batches(tiles, lambda batches: _counts_in_tiles(batches, partitioning), "doc_id bigint, n bigint")
+    with_equals = copies.select("doc_id", (F.col("copies") - 1).alias("n"))
+    return with_others.unionByName(with_equals).groupBy("doc_id").agg(F.sum("n").alias("n_links"))
+
+
 def _linked_pairs(batch: pa.RecordBatch, partitioning: Partitioning) -> Columns:
     shared, totals = np.zeros((2, batch.num_rows), np.int64)
     for row, pair in enumerate(zip(batch["shingles"], batch["other_shingles"])):
@@ -137,7 +177,7 @@ def _tiles(visits: DataFrame, sets: DataFrame, pack_shingles: int, scratch: Scra
         .where("is_mutual")
         .select(F.col("low").alias("pack"), F.col("high").alias("other_pack"))
     )
-    packed_sets = F.collect_list(F.struct("doc_id", "shingles")).alias("sets")
+    packed_sets = F.collect_list(F.struct(*sets.drop("n_shingles").columns)).alias("sets")
     contents = scratch.store(sets.join(packs, "doc_id").groupBy("pack").agg(packed_sets))
     return pairs.join(contents, "pack").join(contents.toDF("other_pack", "other_sets"), "other_pack")
 
@@ -145,7 +185,7 @@ def _tiles(visits: DataFrame, sets: DataFrame, pack_shingles: int, scratch: Scra
 def _packs(visits: DataFrame, sets: DataFrame, pack_shingles: int, scratch: Scratch) -> DataFrame:
     """Each set's ``pack``. Sets from the same lists share packs, but a ``large`` component gets packs of its own."""
     homes = visits.groupBy("doc_id", "component").agg(F.min("home").alias("home"))
-    placed = scratch.store(homes.join(sets.drop("shingles"), "doc_id"))
+    placed = scratch.store(homes.join(sets.select("doc_id", "n_shingles"), "doc_id"))
     n_packs = F.ceil(F.sum(F.col("n_shingles") + _SET_WEIGHT) / pack_shingles).alias("n_packs")
     large = totals_by(placed, ["component"], n_packs).where("n_packs > 1").select(F.col("component").alias("large"))
     placed = placed.join(large, F.col("component") == F.col("large"), "left")
@@ -156,13 +196,29 @@ def _packs(visits: DataFrame, sets: DataFrame, pack_shingles: int, scratch: Scra
 
 
 def _links_in_tiles(batches: Iterator[pa.RecordBatch], partitioning: Partitioning) -> Iterator[Columns]:
+    for one, other, linked in _compared(batches, partitioning):
+        rows, columns = np.nonzero(linked)
+        yield as_stars(one.field("doc_id").to_numpy()[rows], other.field("doc_id").to_numpy()[columns])
+
+
+def _counts_in_tiles(batches: Iterator[pa.RecordBatch], partitioning: Partitioning) -> Iterator[Columns]:
+    for one, other, linked in _compared(batches, partitioning):
+        is_itself = one.field("doc_id").to_numpy()[:, None] == other.field("doc_id").to_numpy()
+        yield one.field("doc_id"), (linked & ~is_itself) @ other.field("copies").to_numpy()
+        # A pack that meets itself has been counted from both sides already.
+        if not is_itself.any():
+            yield other.field("doc_id"), one.field("copies").to_numpy() @ linked
+
+
+def _compared(
+    batches: Iterator[pa.RecordBatch], partitioning: Partitioning
+) -> Iterator[tuple[pa.StructArray, pa.StructArray, np.ndarray]]:
+    """The two packs of each tile, and a matrix that tells which of their sets are linked."""
     for batch in batches:
         for one, other in zip(batch["sets"], batch["other_sets"]):
             one_sets, other_sets = (ShingleSets.of_column(pack.values.field("shingles")) for pack in (one, other))
             totals = one_sets.sizes[:, None] + other_sets.sizes
-            rows, columns = np.nonzero(partitioning.are_linked(_intersection_sizes(one_sets, other_sets), totals))
-            one_ids, other_ids = (pack.values.field("doc_id").to_numpy() for pack in (one, other))
-            yield as_stars(one_ids[rows], other_ids[columns])
+            yield one.values, other.values, partitioning.are_linked(_intersection_sizes(one_sets, other_sets), totals)
 
 
 def _intersection_sizes(one: ShingleSets, other: ShingleSets) -> np.ndarray:

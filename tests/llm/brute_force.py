@@ -111,13 +111,25 @@ def components(ids: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
     return {doc_id: min(group) for doc_id, group in groups.items()}
 
 
-def near_groups(texts: dict[int, str], length: int, threshold: float) -> dict[int, tuple[int, int]]:
-    sets = {doc_id: shingles(words(lower(text)), length) for doc_id, text in texts.items()}
-    sets = {doc_id: {" ".join(shingle) for shingle in own} for doc_id, own in sets.items()}
-    links = [
+def shingle_sets(texts: dict[int, str], length: int) -> dict[int, set[str]]:
+    return {doc_id: set(map(" ".join, shingles(words(lower(text)), length))) for doc_id, text in texts.items()}
+
+
+def near_links(sets: dict[int, set[str]], threshold: float) -> list[tuple[int, int]]:
+    return [
         (one, other)
         for one, other in itertools.combinations(sets, 2)
         if (shared := len(sets[one] & sets[other]))
         and Fraction(shared, len(sets[one]) + len(sets[other]) - shared) >= Fraction(str(threshold))
     ]
-    return {doc_id: (len(sets[doc_id]), root) for doc_id, root in components(list(sets), links).items()}
+
+
+def near_groups(texts: dict[int, str], length: int, threshold: float) -> dict[int, tuple[int, int]]:
+    sets = shingle_sets(texts, length)
+    roots = components(list(sets), near_links(sets, threshold))
+    return {doc_id: (len(sets[doc_id]), root) for doc_id, root in roots.items()}
+
+
+def link_counts(texts: dict[int, str], length: int, threshold: float) -> dict[int, tuple[int]]:
+    ends = Counter(itertools.chain.from_iterable(near_links(shingle_sets(texts, length), threshold)))
+    return {doc_id: (ends[doc_id],) for doc_id in texts}

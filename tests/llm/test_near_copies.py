@@ -56,6 +56,16 @@ def test_groups_around_the_threshold(spark, shingle_words, threshold, pack_shing
     assert found == brute_force.near_groups(dict(enumerate(texts)), shingle_words, threshold)
 
 
+def test_links_are_counted_once_across_packs_and_once_per_copy(spark):
+    texts = [edited(prose(length, length), seed, seed % 4) for length in (6, 75, 130) for seed in range(40)]
+    texts += [edited(prose(1, 3500), seed, 25 * seed) for seed in range(4)]
+    texts += texts[::7]
+    groups = group_near_copies(documents(spark, texts), 4, 0.85, pack_shingles=3000, count_links=True)
+    assert groups.columns == ["doc_id", *COLUMNS, "n_links"]
+    assert by_id(groups, *COLUMNS) == brute_force.near_groups(dict(enumerate(texts)), 4, 0.85)
+    assert by_id(groups, "n_links") == brute_force.link_counts(dict(enumerate(texts)), 4, 0.85)
+
+
 def test_near_copies_among_pages_of_one_template_need_no_tile(spark, monkeypatch):
     tiles, find_tiles = [], near_copies._tiles
 
@@ -94,5 +104,10 @@ def test_odd_rows_and_empty_table(odd_docs, odd_texts, no_docs):
     assert group_near_copies(no_docs).isEmpty()
 
 
+def test_link_counts_of_odd_rows_and_empty_table(odd_docs, odd_texts, no_docs):
+    assert by_id(group_near_copies(odd_docs, count_links=True), "n_links") == brute_force.link_counts(odd_texts, 5, 0.8)
+    assert group_near_copies(no_docs, count_links=True).isEmpty()
+
+
 def test_query(spark, medium_data, stored_texts):
     assert by_id(queries.near_copies(spark, medium_data), *COLUMNS) == brute_force.near_groups(stored_texts, 4, 0.85)
