@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import importlib
 from collections.abc import Callable
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from flockwise.sources.tables import SCHEMAS
-
 
 def sql_of(query: Callable) -> str | None:
     """The statement of the same name in the ``*_sql`` module beside a query, if there is one."""
@@ -21,8 +20,8 @@ def sql_of(query: Callable) -> str | None:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a statement over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for table in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
