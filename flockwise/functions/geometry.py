@@ -6,6 +6,8 @@ outgrows the JIT compiler. A matrix product does the same work about ten times f
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -17,6 +19,14 @@ _FEW_CLUSTERS = 16
 
 _EPSILON = float(np.finfo(np.float64).eps)
 _TINY = float(np.finfo(np.float64).tiny)
+_SINGLE_EPSILON = float(np.finfo(np.float32).eps)
+_SINGLE_TINY = float(np.finfo(np.float32).tiny)
+
+# Products of vectors up to this length cannot overflow in single precision.
+_MAX_SINGLE_LENGTH = 1e18
+
+# Up to this many multiplications, BLAS computes a matrix product without first copying the factors.
+_SMALL_PRODUCT = 1_000_000
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -82,6 +92,59 @@ def _nearest_in_tile(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return rows
 
 
+def nearest_in_each(models: Sequence[np.ndarray]) -> Callable[[np.ndarray], list[np.ndarray]]:
+    """A function from points to their ``nearest`` in each model, over as many leading dimensions as that has.
+
+    The points are centered and rounded to single precision once for all models. Whatever that leaves in doubt is
+    settled by ``nearest``, so the labels are the same.
+    """
+    width = max(centers.shape[1] for centers in models)
+    origin = np.median(np.concatenate([centers for centers in models if centers.shape[1] == width]), axis=0)
+    with np.errstate(over="ignore", invalid="ignore"):
+        weights, radii = zip(*(_single_weights(centers, origin) for centers in models), strict=True)
+    rows = np.arange(min(255, max(map(len, models))), dtype=np.uint8)[:, None]
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def label(points: np.ndarray) -> list[np.ndarray]:
+        centered = points.T[:width] - origin[:, None]
+        reach = np.sqrt(np.einsum("ij,ij->j", centered, centered).max(initial=0.0))
+        rounded = np.ones((width + 1, len(points)), np.float32)
+        rounded[:width] = centered
+        workspace, labels = np.empty((len(rows), len(points)), np.float32), []
+        for centers, weight, radius in zip(models, weights, radii, strict=True):
+            if len(centers) > len(rows) or not reach + radius < _MAX_SINGLE_LENGTH:
+                labels.append(nearest(points[:, : centers.shape[1]], centers))
+                continue
+            scores, step = workspace[: len(centers)], max(256, _SMALL_PRODUCT // weight.size)
+            for start in range(0, len(points), step):
+                np.matmul(weight, rounded[:, start : start + step], out=scores[:, start : start + step])
+            bar = np.maximum.reduce(scores) - np.float32(_single_error_bound(width, reach, radius))
+            contenders = scores >= bar
+            labels.append(np.maximum.reduce(contenders.view(np.uint8) * rows[: len(centers)]))
+            if np.count_nonzero(contenders) > len(points):
+                in_doubt = np.flatnonzero(contenders.view(np.uint8).sum(axis=0, dtype=np.uint8) > 1)
+                labels[-1][in_doubt] = nearest(points[in_doubt, : centers.shape[1]], centers)
+        return labels
+
+    return label
+
+
+def _single_weights(centers: np.ndarray, origin: np.ndarray) -> tuple[np.ndarray, float]:
+    """The matrix that takes a centered point with a trailing 1 to its ``_closeness``, and the centers' radius."""
+    centered = centers - origin[: centers.shape[1]]
+    squares = np.square(centered).sum(axis=1)
+    weights = np.zeros((len(centers), len(origin) + 1), np.float32)
+    weights[:, : centers.shape[1]], weights[:, -1] = centered, -0.5 * squares
+    return weights, np.sqrt(squares.max())
+
+
+def _single_error_bound(width: int, reach: float, radius: float) -> float:
+    """How far rounding can shift two scores against each other, given the lengths of centered points and centers."""
+    span = reach + radius
+    rounding = _SINGLE_EPSILON * radius * (reach + radius / 2) + 2 * _EPSILON * span * span
+    return (width + 5) * (rounding + _SINGLE_TINY * (1 + span))
+
+
 def contested(points: np.ndarray, centers: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """Which points could get another nearest center if each center moved by no more than its radius."""
     masks = []

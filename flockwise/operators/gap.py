@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flockwise.functions.columns import double, uniform
+from flockwise.functions.draws import uniform_matrix
 from flockwise.functions.numbers import NEGLIGIBLE
 from flockwise.functions.vectors import pack
-from flockwise.operators.blocks import PointBlocks, cached_blocks
+from flockwise.operators.blocks import Block, PointBlocks, cached_blocks
 from flockwise.operators.centers import Centers, load_center_sets, max_centers
 from flockwise.operators.lloyd import Fit, StopRule, fit_many
 from flockwise.operators.sampling import DEFAULT_SEED
@@ -28,6 +29,11 @@ _CLEAR_GAIN = 0.005
 
 _DATA = 0
 _NOISE_VALUES_PER_TASK = 4_000_000
+_NOISE_POINTS_PER_BLOCK = 7_040
+
+# A pass holds only one block of noise at a time, so its tasks are sized by their work.
+_MIN_NOISE_POINTS_PER_TASK = 10_000
+_MAX_NOISE_POINTS_PER_TASK = 5_000_000
 
 
 def gap_curve(
@@ -62,8 +68,8 @@ def gap_curve(
     if sum(k for _, k, _ in runs) > max_centers(width):
         raise TooLargeError(f"too many centers in all fits together: the limit is {max_centers(width):,}")
 
-    numbered = (members.selectExpr(f"{cohort} AS cohort", "features") for cohort, members in sets.items())
-    with cached_blocks(reduce(DataFrame.union, numbered), width, cohort="cohort") as blocks:
+    with cached_blocks(points, width) as data:
+        blocks = _with_noise(data, lows, highs, seed, noise_sets)
         least = _least_costs(blocks, runs, np.random.default_rng(seed).normal(size=width))
     costs = ((k, cohort, math.log(max(sse, total * NEGLIGIBLE**2))) for (cohort, k), sse in least.items())
     return materialize(_compare(local_table(spark, costs, "k int, cohort int, cost double")), "values of k")
@@ -107,6 +113,32 @@ def _noise(spark: SparkSession, lows: list[float], highs: list[float], size: int
     return ids.selectExpr("id AS point_id", f"{features} AS features")
 
 
+def _with_noise(data: PointBlocks, lows: list[float], highs: list[float], seed: int, noise_sets: int) -> PointBlocks:
+    """The data, and each set of ``_noise`` as a further cohort. Passes draw the noise anew, so it is never stored."""
+    size, decode_data, cores = data.size, data.decode, data.spark.sparkContext.defaultParallelism
+    waves = 1 + size * noise_sets // (cores * _MAX_NOISE_POINTS_PER_TASK)
+    tasks = min(waves * cores, 1 + size * noise_sets // _MIN_NOISE_POINTS_PER_TASK)
+    # Every task has a share of every set, so all stay busy when only one set's fits are left.
+    ranges = data.spark.range(noise_sets * math.ceil(size / _NOISE_POINTS_PER_BLOCK), numPartitions=tasks).selectExpr(
+        f"{_DATA + 1} + id % {noise_sets} AS cohort", f"id div {noise_sets} * {_NOISE_POINTS_PER_BLOCK} AS first_id"
+    )
+
+    def decode(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
+        yield from decode_data(batch.filter(batch["first_id"].is_null()), width)
+        for cohort, first in zip(*batch.select(["cohort", "first_id"]).drop_null().to_pydict().values(), strict=True):
+            ids = np.arange(first, min(first + _NOISE_POINTS_PER_BLOCK, size))
+            points = uniform_matrix([(seed, cohort - _DATA - 1, dim) for dim in range(width)], ids)
+            points *= np.subtract(highs, lows)
+            points += lows
+            yield Block(cohort, ids[:0], points)
+
+    if size and noise_sets and not all(math.isfinite(high - low) for low, high in zip(lows, highs, strict=True)):
+        raise ValueError("the range of every feature must be finite")
+    sizes = dict.fromkeys(range(_DATA, _DATA + 1 + noise_sets), size)
+    frame = ranges.unionByName(data.frame, allowMissingColumns=True)
+    return PointBlocks(frame, data.width, decode, sizes, tasks + data.partitions)
+
+
 def _compare(costs: DataFrame) -> DataFrame:
     """From the logarithm of each cohort's best cost to the curve. Its windows span one row per k."""
     curve = costs.withColumn("is_noise", F.col("cohort") != _DATA).groupBy("k").agg(

@@ -10,13 +10,14 @@ import logging
 import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from flockwise.operators.blocks import PointBlocks
 from flockwise.operators.centers import Centers
+from flockwise.operators.joint_totals import totals_and_sse
 from flockwise.operators.settled import ClusterSums
 from flockwise.operators.totals import cluster_totals, coordinates, distance_to
 from flockwise.session import local_table
@@ -31,7 +32,7 @@ class Fit:
     ``previous`` are the centers that entered the iteration and made its assignment; ``sizes`` counts their
     points. ``centers`` are the survivors after the move, and ``shift`` is the sum of the distances they moved.
     ``gain`` is how much the move lowered the squared cost. ``sum_dist`` and ``sse`` are the cost of
-    ``previous``, if the iteration was asked to measure it.
+    ``previous``, each if the iteration was asked to measure it.
     """
 
     centers: Centers
@@ -106,11 +107,12 @@ ONE_STEP = StopRule(tolerance=0.001, max_iterations=1)
 
 @contextmanager
 def stepper(
-    blocks: PointBlocks, *, cohorts: Mapping[int, int] | None = None, with_cost: bool = False
+    blocks: PointBlocks, *, cohorts: Mapping[int, int] | None = None, with_cost: bool = False, with_sse: bool = False
 ) -> Iterator[Callable[[Mapping[int, Fit]], dict[int, Fit]]]:
     """A function that advances fits by one iteration, in a single pass. Fits may drop out between calls.
 
-    Late passes skip the settled points, unless ``with_cost`` asks for every point's distance.
+    Late passes skip the settled points, unless ``with_cost`` asks for every point's distance, or ``with_sse``
+    for the squared cost alone, which is much cheaper.
     """
     with ClusterSums(blocks, cohorts) as sums:
 
@@ -118,6 +120,9 @@ def stepper(
             models = final_centers(fits)
             if with_cost:
                 totals = cluster_totals(blocks, models, coordinates, distance_to(models), cohorts=cohorts)
+            elif with_sse:
+                measured = totals_and_sse(blocks, models, cohorts)
+                return {key: replace(fits[key].advanced(totals), sse=sse) for key, (totals, sse) in measured.items()}
             else:
                 totals = sums(models)
             return {config_id: fit.advanced(totals[config_id]) for config_id, fit in fits.items()}
@@ -135,7 +140,7 @@ def iterate(
 ) -> Iterator[dict[int, Fit]]:
     """Advance the unfinished fits until none is left, and yield the state of all fits after every pass."""
     fits = dict(fits)
-    with stepper(blocks, cohorts=cohorts, with_cost=rule.min_gain is not None) as step:
+    with stepper(blocks, cohorts=cohorts, with_sse=rule.min_gain is not None) as step:
         while running := unfinished(fits, rule):
             fits = fits | step(running)
             yield fits

@@ -80,13 +80,22 @@ def cluster_totals(
         blocks = blocks.only(cohorts[key] for key in models)
     no_points = np.empty((0, blocks.width))
     shapes = {key: block_totals(no_points, key, model, measures).shape for key, model in models.items()}
+    return merged_totals(blocks, lambda task_blocks: _task_totals(task_blocks, models, measures, cohorts), shapes)
+
+
+def merged_totals(
+    blocks: PointBlocks,
+    task: Callable[[Iterator[Block]], Mapping[int, np.ndarray]],
+    shapes: Mapping[int, tuple[int, int]],
+) -> dict[int, np.ndarray]:
+    """Run ``task`` over each partition and add up, per config id, the matrices of ``shapes`` that it gives."""
     slots, n_slots = {}, 0
     for key, (rows, columns) in shapes.items():
         slots[key] = (n_slots, n_slots + rows * columns)
         n_slots += rows * columns
 
     def partial_totals(task_blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        if totals := _task_totals(task_blocks, models, measures, cohorts):
+        if totals := task(task_blocks):
             slot = np.concatenate([np.arange(*slots[key]) for key in totals])
             yield pa.record_batch({"slot": slot, "total": np.concatenate([part.ravel() for part in totals.values()])})
 
