@@ -14,17 +14,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from flockwise.functions.geometry import sums_by_label
 from flockwise.operators.blocks import Block, PointBlocks
 from flockwise.operators.centers import Centers
 from flockwise.session import local_table
 
-# Up to this many partial sums are fetched as they are, which saves a stage. More are merged by a shuffle first.
-MAX_FETCHED_PARTIALS = 1_000_000
+# Up to this many partial sums are fetched as they are, which saves a stage. More are merged by a shuffle first,
+# so that one copy of the totals arrives however many tasks there are. A fit pays this, 400 kB, in every pass.
+MAX_FETCHED_PARTIALS = 50_000
 
-_PARTIALS = StructType().add("slot", LongType()).add("total", DoubleType())
+# A row holds one task's totals for one model. They start at position ``slot`` among those of all models.
+_PARTIALS = StructType().add("slot", LongType()).add("totals", ArrayType(DoubleType()))
 
 
 class Model(Protocol):
@@ -95,15 +97,18 @@ def merged_totals(
         n_slots += rows * columns
 
     def partial_totals(task_blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
-        if totals := task(task_blocks):
-            slot = np.concatenate([np.arange(*slots[key]) for key in totals])
-            yield pa.record_batch({"slot": slot, "total": np.concatenate([part.ravel() for part in totals.values()])})
+        if rows := {slots[key][0]: part.ravel() for key, part in task(task_blocks).items()}:
+            yield pa.record_batch({"slot": list(rows), "totals": list(rows.values())})
 
     partials = blocks.map(partial_totals, _PARTIALS)
     if blocks.partitions is None or blocks.partitions * n_slots > MAX_FETCHED_PARTIALS:
-        partials = partials.groupBy("slot").agg(F.sum("total").alias("total"))
-    fetched = partials.toArrow()
-    merged = np.bincount(fetched["slot"].to_numpy(), fetched["total"].to_numpy(), n_slots).astype(np.float64)
+        values = partials.selectExpr("slot", "posexplode(totals) AS (place, total)")
+        fetched = values.groupBy(F.expr("int(slot + place) AS slot")).agg(F.expr("sum(total) AS total")).toArrow()
+        merged = np.bincount(fetched["slot"].to_numpy(), fetched["total"].to_numpy(), n_slots).astype(np.float64)
+    else:
+        fetched, merged = partials.toArrow(), np.zeros(n_slots)
+        for slot, row in zip(fetched["slot"].to_numpy(), fetched["totals"].to_numpy(), strict=True):
+            merged[slot : slot + len(row)] += row
     return {key: merged[slice(*slots[key])].reshape(shape) for key, shape in shapes.items()}
 
 
