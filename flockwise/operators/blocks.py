@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flockwise.functions.geometry import as_lists, as_matrix
-from flockwise.session import cached, collect_bounded, cut_lineage, sql_setting
+from flockwise.session import cached, collect_bounded, cut_lineage, small_splits, sql_setting
 
 # From this many points per core on, a pass costs more than scheduling it does.
 LARGE_POINTS_PER_CORE = 100_000
@@ -29,10 +29,9 @@ LARGE_POINTS_PER_CORE = 100_000
 # With fewer points than this, starting a task takes longer than its work.
 _MIN_POINTS_PER_TASK = 25_000
 
-# Each task of a pass must be scheduled and sends its own sums, so small partitions are joined down to this many,
-_TASKS_PER_CORE = 8
-# but only for as long as a task stays short, and cheap to compute again after the loss of an executor.
-_MAX_TASK_BYTES = 512 << 20
+# Each task of a pass must be scheduled and sends its own sums, so small partitions are joined, but only for as long
+# as a task stays short, and cheap to compute again after the loss of an executor.
+_MAX_TASK_BYTES = 64 << 20
 
 _POINTS_PER_BLOCK = 5_000
 
@@ -159,27 +158,30 @@ def _laid_out(
 ) -> Iterator[PointBlocks]:
     """Divide cached blocks into the tasks of a pass. ``release`` frees that cache, should another one replace it.
 
-    A large input is not shuffled unless one partition would hold up every pass, and a lost partition is computed
-    again from its source. A small one is dealt out evenly, to no more tasks than it is worth, and checkpointed so
-    that every pass has a short plan.
+    More points make more tasks, not larger ones. A large input is not shuffled unless one partition would hold up
+    every pass or is too much for two tasks, and a lost partition is computed again from its source. A small one is
+    dealt out evenly, to no more tasks than it is worth, and checkpointed so that every pass has a short plan.
     """
     cores = packed.sparkSession.sparkContext.defaultParallelism
     with ExitStack() as stack:
         stack.enter_context(sql_setting(packed.sparkSession, "execution.arrow.maxBytesPerBatch", _ARROW_BATCH_BYTES))
-        by_cohort, partitions, largest_partition = _count_points(packed)
+        with small_splits(packed.sparkSession):
+            by_cohort, partitions, largest_partition = _count_points(packed)
         blocks = PointBlocks(packed, width, _blocks_from_bytes, by_cohort, partitions)
-        fewest = math.ceil(8 * width * blocks.size / _MAX_TASK_BYTES)
+        task_points = max(1, _MAX_TASK_BYTES // (8 * max(1, width)))
+        fewest = math.ceil(blocks.size / max(task_points, _POINTS_PER_BLOCK))
         if blocks.is_large:
-            is_uneven, tasks = largest_partition > 1.5 * blocks.size / cores, max(cores, fewest)
+            is_uneven, tasks = largest_partition > 1.5 * blocks.size / cores, cores * math.ceil(fewest / cores)
         else:
             is_uneven = not was_dealt and blocks.size > _POINTS_PER_BLOCK
-            tasks = min(cores, max(2, math.ceil(blocks.size / _MIN_POINTS_PER_TASK)))
+            tasks = max(fewest, min(cores, max(2, math.ceil(blocks.size / _MIN_POINTS_PER_TASK))))
+        partitions_per_task = max(1, task_points // max(1, largest_partition))
 
-        if is_uneven:
+        if is_uneven or largest_partition > 2 * max(task_points, _POINTS_PER_BLOCK):
             dealt = cut_lineage(packed.repartition(tasks).sortWithinPartitions("cohort"))
             release()
             blocks = replace(blocks, frame=stack.enter_context(cached(dealt)), partitions=tasks)
-        elif partitions > (most := max(_TASKS_PER_CORE * cores, fewest)):
+        elif partitions > (most := cores * math.ceil(partitions / partitions_per_task / cores)):
             blocks = replace(blocks, frame=packed.coalesce(most), partitions=most)
         yield blocks
 
@@ -234,11 +236,11 @@ def _blocks_from_bytes(batch: pa.RecordBatch, width: int) -> Iterator[Block]:
 
 
 def _count_points(packed: DataFrame) -> tuple[dict[int, int], int, int]:
-    """The points of each cohort, the number of non-empty partitions, and the points of the largest one."""
+    """The points of each cohort, the number of partitions up to the last one in use, and the largest one's points."""
     blocks = packed.selectExpr("cohort", "spark_partition_id() AS part", "n")
     counts = blocks.groupingSets([["cohort"], ["part"]], "cohort", "part").agg(F.expr("sum(n) AS n"))
     # The rows of the partitions have no cohort, and so become a single row here.
-    rows = collect_bounded(counts.groupBy("cohort").agg(F.count("*"), F.max("n")), "cohorts").to_pydict().values()
+    rows = collect_bounded(counts.groupBy("cohort").agg(F.max("part") + 1, F.max("n")), "cohorts").to_pydict().values()
     summary = {cohort: (count, largest) for cohort, count, largest in zip(*rows, strict=True)}
     partitions, largest_partition = summary.pop(None, (0, 0))
     return {cohort: size for cohort, (_, size) in summary.items()}, partitions, largest_partition

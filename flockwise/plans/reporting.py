@@ -14,7 +14,7 @@ from flockwise.operators.centers import centers_table, load_centers
 from flockwise.operators.lloyd import SINGLE_FIT, fit_many, fit_one
 from flockwise.operators.scaling import fit_stats, from_min_max, scaled_vector
 from flockwise.plans import inputs
-from flockwise.session import cached, materialize, spread
+from flockwise.session import cached, materialize, small_splits, spread
 
 
 def _assigned(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +76,7 @@ def scaler_comparison(spark: SparkSession, folder: str) -> DataFrame:
     feature scales to the same value in points and starts, so it has no part in any distance.
     """
     given, methods = centers_table(spark, inputs.start_centers(spark, folder)), ("minmax", "zscore")
-    with cached(spread(inputs.valid_flights(spark, folder))) as flights:
+    with small_splits(spark), cached(spread(inputs.valid_flights(spark, folder))) as flights:
         stats = fit_stats(flights, FEATURES)
         raw_starts = given.selectExpr("cluster_id", *from_min_max("center", stats))
         views = [scaled_vector(stats, method) for method in methods]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,11 @@ def sql_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in small pieces for the length of a ``with`` block: as cached doubles they grow several times over."""
+    return sql_setting(spark, "files.maxPartitionBytes", "8m")
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a file scan that has fewer splits than cores. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
