@@ -32,9 +32,12 @@ def months_of(rows: DataFrame) -> list[date]:
     return sorted(receipts_of(rows))
 
 
-def receipts_of(rows: DataFrame) -> dict[date, Receipt]:
-    """The receipt for each month of a delivery. Only ``loaded_at`` is read."""
-    months = rows.groupBy(F.expr(LOAD_MONTH)).agg(F.count("*"), F.min("loaded_at"), F.max("loaded_at"))
+def receipts_of(rows: DataFrame, *, count: str = "1", since: str = "loaded_at") -> dict[date, Receipt]:
+    """The receipt for each month of a delivery. By default only ``loaded_at`` is read.
+
+    A row may stand for ``count`` rows of its month, loaded from ``since`` up to its own ``loaded_at``.
+    """
+    months = rows.groupBy(F.expr(LOAD_MONTH)).agg(F.sum(F.expr(count)), F.min(since), F.max("loaded_at"))
     return {
         month: Receipt(n_rows, first.isoformat(), last.isoformat())
         for month, n_rows, first, last in zip(*collect_bounded(months, "months").to_pydict().values(), strict=True)

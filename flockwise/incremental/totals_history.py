@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from flockwise.functions.columns import quote
 from flockwise.functions.numbers import snap_to_zero
 from flockwise.functions.vectors import pack
-from flockwise.incremental.months import LOAD_MONTH, Receipt, loaded_in, months_to_merge
+from flockwise.incremental.months import LOAD_MONTH, Receipt, loaded_in, months_to_merge, receipts_of
 from flockwise.operators.scoring import Scorer
 from flockwise.session import cached, collect_bounded
 from flockwise.sources.journal import Journal
 from flockwise.sources.keyed_table import KeyedTable, newest_per_key
 
 _LEDGER = "flight_id bigint, loaded_at timestamp_ntz, cluster_id bigint, features array<double>"
+_ARRIVAL_KEY = ["flight_id", "month"]
+_CONTRIBUTION = ["cluster_id", "features"]
 
 
 class TotalsHistory:
@@ -42,23 +44,25 @@ class TotalsHistory:
         number = self._store_last_merge() + 1
         stored = map(self._versions.load, self._versions.names())
         merged = {date.fromisoformat(version["month_start"]): Receipt(*version["receipt"]) for version in stored}
-        if not (receipts := months_to_merge(deliveries, merged)):
-            return []
-        scored = self._scorer.score(deliveries.where(loaded_in(*receipts))).selectExpr(
-            "flight_id", "loaded_at", "cluster_id", "features", f"{LOAD_MONTH} AS month"
-        )
-        with cached(newest_per_key(scored, ["flight_id", "month"], ["loaded_at"])) as arrivals:
+        # A pass over the load times tells which months to skip or refuse. A first delivery has no such months.
+        if merged:
+            if not (receipts := months_to_merge(deliveries, merged)):
+                return []
+            deliveries = deliveries.where(loaded_in(*receipts))
+        with cached(self._arrivals(deliveries)) as arrivals:
+            if not merged and not (receipts := receipts_of(arrivals, count="n_rows", since="first_loaded_at")):
+                return []
             changes = defaultdict(list)
             for change in collect_bounded(self._changes(arrivals), "changed clusters").to_pylist():
                 changes[change.pop("month")].append(change)
             versions = [self._versions.last() or {"clusters": []}]
-            for month, receipt in receipts.items():
+            for month, receipt in sorted(receipts.items()):
                 clusters = _added_up([*versions[-1]["clusters"], *changes[month]])
                 versions.append({"month_start": month.isoformat(), "receipt": receipt, "clusters": clusters})
             self._merges.save(f"{number:08d}", {"versions": versions[1:]})
-            self._ledger.upsert(arrivals, batch_id=number)
+            self._ledger.upsert(arrivals, batch_id=number, compact=False)
         self._store_last_merge()
-        return list(receipts)
+        return sorted(receipts)
 
     def _store_last_merge(self) -> int:
         """Make sure that the versions of the last merge that counts are stored, and return its number."""
@@ -68,16 +72,35 @@ class TotalsHistory:
                 self._versions.save(name, version)
         return number
 
+    def _arrivals(self, deliveries: DataFrame) -> DataFrame:
+        """Each flight's latest row of each month, scored, with the number and first load time of its rows there."""
+        scored = self._scorer.score(deliveries).selectExpr(
+            "flight_id", "loaded_at", "cluster_id", "features", f"{LOAD_MONTH} AS month"
+        )
+        return newest_per_key(scored, _ARRIVAL_KEY, ["loaded_at"], n_rows="count(*)", first_loaded_at="min(loaded_at)")
+
+    def _replaced(self, arrivals: DataFrame) -> DataFrame:
+        """The arrivals and ledger rows that a later version replaces, with that version's month as ``replaced_in``.
+
+        Arrivals are shuffled without their contribution, unless they lack the id by which to join it back.
+        """
+        unjoinable = [f"if(flight_id IS NULL, {name}, NULL) AS {name}" for name in _CONTRIBUTION]
+        keys = arrivals.selectExpr(*_ARRIVAL_KEY, "loaded_at", *unjoinable)
+        history = keys.unionByName(self._ledger.lookup(arrivals), allowMissingColumns=True)
+        replaced_in = F.lead("month").over(Window.partitionBy("flight_id").orderBy("loaded_at", "month"))
+        return history.withColumn("replaced_in", replaced_in).where(F.col("replaced_in").isNotNull())
+
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         """Per month and cluster, what new versions add less what the versions they replace had added.
 
         A flight has at most one row per month here, however often it was delivered. When a month comes again,
         each row that the ledger already has replaces itself, which changes nothing.
         """
-        history = arrivals.unionByName(self._ledger.lookup(arrivals), allowMissingColumns=True)
-        replaced_in = F.lead("month").over(Window.partitionBy("flight_id").orderBy("loaded_at", "month"))
-        entries = history.withColumn("replaced_in", replaced_in).selectExpr(
-            "cluster_id", "features", "stack(2, month, 1, replaced_in, -1) AS (month, sign)"
+        # The cached arrivals are already partitioned by this key, so they stay where they are.
+        history = arrivals.alias("added").join(self._replaced(arrivals).alias("replaced"), _ARRIVAL_KEY, "full")
+        entries = history.selectExpr(
+            *[f"coalesce(added.{name}, replaced.{name}) AS {name}" for name in _CONTRIBUTION],
+            "stack(2, added.month, 1, replaced_in, -1) AS (month, sign)",
         )
         sums = pack(f"sum(sign * features[{dim}])" for dim in range(self._scorer.centers.width))
         return (

@@ -6,7 +6,7 @@ import math
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,16 +16,22 @@ from flockwise.sources.storage import Location
 from flockwise.sources.tables import write_table
 
 MAX_BROADCAST_KEYS = 2_000_000
+# So many keys take a few megabytes, which Spark by default broadcasts in any join.
+FEW_KEYS = 100_000
 
 _PART = "part"
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the last by ``order``. An aggregate, so a key's copies collapse before the shuffle."""
+def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
+    """One row per key: the last by ``order``. An aggregate, so a key's copies collapse before the shuffle.
+
+    ``totals`` adds columns, each an aggregate over all rows of the key.
+    """
     values = [name for name in rows.columns if name not in keys]
     newest = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS newest")
     restored = [name if name in keys else f"newest.{name}" for name in rows.columns]
-    return rows.groupBy(*keys).agg(newest).selectExpr(*restored)
+    added = [F.expr(total).alias(name) for name, total in totals.items()]
+    return rows.groupBy(*keys).agg(newest, *added).selectExpr(*restored, *totals)
 
 
 class KeyedTable:
@@ -69,29 +75,45 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. The result stays valid while later upserts go on."""
         stored = self._stored(self._state["parts"])
-        return self._merged(stored) if len(self._state["parts"]) > 1 else stored.drop(_PART)
+        keys_may_repeat = len(self._state["parts"]) > 1 or not self._state.get("compact", True)
+        return self._merged(stored) if keys_may_repeat else stored.drop(_PART)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows of some keys. Of all other rows, nothing but the key is shuffled.
 
-        A join of the key columns alone tells which keys are present. These are broadcast, in ranges of about
-        ``MAX_BROADCAST_KEYS``, to a scan that skips what lies outside the range, since parts are sorted by key.
+        The keys are broadcast, in ranges of about ``MAX_BROADCAST_KEYS``, to a scan that skips what lies outside the
+        range, since parts are sorted by key. More than ``FEW_KEYS`` are first narrowed down to those that are present,
+        by a join of the key columns alone.
         """
         stored, leading = self._stored(self._state["parts"]), F.col(self._keys[0])
-        present = cut_lineage(stored.select(*self._keys).join(keys, self._keys, "left_semi").distinct())
+        if not self._state["parts"]:
+            return stored.drop(_PART)
+
+        def extent(wanted: DataFrame) -> tuple[int, Column]:
+            count, lowest, highest = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+            return count, leading.between(F.lit(lowest), F.lit(highest))
 
-        def fetch(wanted: DataFrame) -> DataFrame:
-            in_range = leading.between(*map(F.lit, wanted.agg(F.min(leading), F.max(leading)).first()))
+        def fetch(wanted: DataFrame, in_range: Column) -> DataFrame:
             return self._merged(stored.where(in_range).join(F.broadcast(wanted), self._keys, "left_semi"))
 
-        if (n_ranges := math.ceil(present.count() / MAX_BROADCAST_KEYS)) <= 1:
-            return fetch(present)
-        ranged = present.repartitionByRange(n_ranges, *self._keys).withColumn("_range", F.spark_partition_id())
+        keys = cut_lineage(keys.select(*self._keys))
+        n_keys, in_range = extent(keys)
+        if n_keys > FEW_KEYS:
+            present = stored.where(in_range).select(*self._keys).join(keys, self._keys, "left_semi")
+            keys = cut_lineage(present.distinct())
+            n_keys, in_range = extent(keys)
+        if (n_ranges := math.ceil(n_keys / MAX_BROADCAST_KEYS)) <= 1:
+            return fetch(keys, in_range)
+        ranged = keys.repartitionByRange(n_ranges, *self._keys).withColumn("_range", F.spark_partition_id())
         ranged = write_table(ranged, scratch_folder(self._spark, "key-ranges"))
-        return stored_union(fetch(ranged.where(F.col("_range") == number)) for number in range(n_ranges))
+        ranges = (ranged.where(F.col("_range") == number) for number in range(n_ranges))
+        return stored_union(fetch(wanted, extent(wanted)[1]) for wanted in ranges)
 
-    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
-        """Merge rows into the table. Given rising batch ids, a batch that comes again is skipped."""
+    def upsert(self, changes: DataFrame, batch_id: int | None = None, *, compact: bool = True) -> None:
+        """Merge rows into the table. Given rising batch ids, a batch that comes again is skipped.
+
+        ``compact=False`` saves the shuffle for changes in which few keys repeat: readers and folds merge those.
+        """
         if batch_id is not None and self.has_batch(batch_id):
             return
         parts, commit = self._state["parts"], self._state["commit"] + 1
@@ -99,11 +121,12 @@ class KeyedTable:
         typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
         rows = changes.selectExpr(*typed, f"'{part}' AS {_PART}")
         if parts[kept:]:
-            rows = rows.union(self._stored(parts[kept:]))
-        self._merged(rows).sortWithinPartitions(*self._keys).write.parquet(self._folder_of(part))
+            rows, compact = rows.union(self._stored(parts[kept:])), True
+        rows = self._merged(rows) if compact else rows.drop(_PART)
+        rows.sortWithinPartitions(*self._keys).write.parquet(self._folder_of(part))
 
         last_batch = self._state["batch_id"] if batch_id is None else batch_id
-        state = {"commit": commit, "parts": [*parts[:kept], part], "batch_id": last_batch}
+        state = {"commit": commit, "parts": [*parts[:kept], part], "batch_id": last_batch, "compact": compact}
         self._commits.save(f"{commit:08d}", state)
         self._state = state
 
