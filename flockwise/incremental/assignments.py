assignments_upsert: write the months of a merge in one pass

Symptom: Every month of a merge scanned the scored rows, shuffled and wrote by itself, and the eighth month read back and rewrote the seven just written.
Evidence: On 2,000,000 flights in 14 months the scored rows were scanned 16 times, and the fold in the middle read 1,127,747 stored rows again and shuffled 37 MB.
Fix: The months after the first share one write without a shuffle; each still gets its own part and commit, and a merge counts as one upsert for folding. Readers rank parts by place instead of name, so the extra parts add no shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 614 s, shuffle 1.60 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 11.92 -> 3.39 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2482 -> 1898 s, shuffle 9.61 -> 4.17 GB, spill 2.86 -> 0.00 GB, read 71.49 -> 20.32 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 726 -> 479 s, shuffle 1.60 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 3.38 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -33,11 +33,9 @@ class AssignmentTable:
         scored = self._scorer.score(deliveries).selectExpr(
             "flight_id", "loaded_at", "first_bad IS NULL AS is_valid", "cluster_id", "dist", "first_bad", "cells"
         )
-        # In load order, the cache can skip the batches of other months by their minimum and maximum.
-        with cached(scored.sortWithinPartitions("loaded_at")) as rows:
+        with cached(scored) as rows:
             self._quarantine.upsert(rows.where("NOT is_valid"))
-            for month in months_of(rows):
-                self._flights.upsert(rows.where(loaded_in(month)))
+            self._flights.upsert_in_turn(rows, [loaded_in(month) for month in months_of(rows)])
 
     def read(self) -> DataFrame:
         """``(flight_id, loaded_at, cluster_id, dist)`` for every flight whose latest version is valid."""

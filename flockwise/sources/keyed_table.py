@@ -118,8 +118,7 @@ class KeyedTable:
             return
         parts, commit = self._state["parts"], self._state["commit"] + 1
         part, kept = f"{commit:08d}-{uuid.uuid4().hex[:8]}", len(parts) - self._parts_to_fold(commit)
-        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
-        rows = changes.selectExpr(*typed, f"'{part}' AS {_PART}")
+        rows = self._typed(changes).withColumn(_PART, F.lit(len(parts) + 1))
         if parts[kept:]:
             rows, compact = rows.union(self._stored(parts[kept:])), True
         rows = self._merged(rows) if compact else rows.drop(_PART)
@@ -130,31 +129,60 @@ class KeyedTable:
         self._commits.save(f"{commit:08d}", state)
         self._state = state
 
+    def upsert_in_turn(self, changes: DataFrame, deliveries: Sequence[str]) -> None:
+        """Merge several deliveries in order, each as a commit of its own. ``changes`` should be cached.
+
+        A delivery is the rows that meet one of some exclusive conditions. The first is an ordinary upsert, which folds
+        if that is due. The others share one write, without a shuffle, and are later folded along with the first.
+        """
+        if deliveries:
+            self.upsert(changes.where(deliveries[0]))
+        if len(deliveries) < 2:
+            return
+        parts = {f"{self._state['parts'][-1]}-{turn:06d}": rule for turn, rule in enumerate(deliveries[1:], 1)}
+        part_of_row = " ".join(f"WHEN {rule} THEN '{part}'" for part, rule in parts.items())
+        rows = self._typed(changes, f"CASE {part_of_row} END AS {_PART}").where(F.col(_PART).isNotNull())
+        rows.sortWithinPartitions(_PART, *self._keys).write.parquet(self._parts_folder, "append", partitionBy=_PART)
+
+        written = Location(self._spark, self._parts_folder).names()
+        for part in parts:
+            if f"{_PART}={part}" in written:
+                state = self._state | {"parts": [*self._state["parts"], part]}
+                self._commits.save(part, state)
+                self._state = state
+
     def unused_folders(self) -> list[str]:
         """The folders that were folded or never committed. They may be removed while no reader or writer runs."""
-        present = {f"{self._parts_folder}/{name}" for name in Location(self._spark, self._parts_folder).names()}
+        names = Location(self._spark, self._parts_folder).names()
+        present = {f"{self._parts_folder}/{name}" for name in names if name != "_SUCCESS"}
         return sorted(present - set(map(self._folder_of, self._state["parts"])))
 
     def _parts_to_fold(self, commit: int) -> int:
         """Parts carry over like digits: by default every 8th upsert takes in the 7 parts before it, every 64th 14.
 
         So both the parts to read and the times a row is rewritten grow only with the logarithm of the upserts.
+        The parts of one ``upsert_in_turn`` count as one: their names start with the same number.
         """
         carries = 0
         while commit % self._fold_every ** (carries + 1) == 0:
             carries += 1
-        return carries * (self._fold_every - 1)
+        last_kept = commit - self._fold_every**carries
+        return sum(int(part.partition("-")[0]) > last_kept for part in self._state["parts"])
+
+    def _typed(self, changes: DataFrame, *others: str) -> DataFrame:
+        typed = [f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self._schema]
+        return changes.selectExpr(*typed, *others)
 
     def _folder_of(self, part: str) -> str:
         return f"{self._parts_folder}/{_PART}={part}"
 
     def _stored(self, parts: Sequence[str]) -> DataFrame:
-        """The rows of some parts, each with its part's name. These sort in the order of writing."""
-        schema = f"{self._ddl}, {_PART} string"
+        """The rows of some parts, each with its part's place in the order of writing, which is shorter than a name."""
         if not parts:
-            return local_table(self._spark, [], schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._parts_folder)
-        return reader.parquet(*map(self._folder_of, parts))
+            return local_table(self._spark, [], f"{self._ddl}, {_PART} bigint")
+        reader = self._spark.read.schema(f"{self._ddl}, {_PART} string").option("basePath", self._parts_folder)
+        place = F.array_position(F.lit(list(parts)), F.col(_PART))
+        return reader.parquet(*map(self._folder_of, parts)).withColumn(_PART, place)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         if self._additive:

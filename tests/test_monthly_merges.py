@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from flockwise.incremental import totals_history
+from flockwise.incremental.assignments import AssignmentTable
 from flockwise.incremental.months import Receipt, receipts_of
 from flockwise.incremental.totals_history import TotalsHistory
 from flockwise.operators.centers import Centers
@@ -125,3 +126,55 @@ def test_only_a_lookup_of_many_keys_scans_the_stored_keys_first(spark, tmp_path,
         assert sorted(table.lookup(keys).collect()) == [(3, -3), (7, -7)]
     assert scanned == [False, False, True]
     assert table.lookup(keys.where("id IS NULL")).collect() == table.lookup(keys.where("FALSE")).collect() == []
+
+
+def test_more_months_take_more_commits_but_no_more_jobs(spark, tmp_path):
+    def jobs_for(n_months):
+        table = AssignmentTable(spark, str(tmp_path / str(n_months)), MODEL)
+        flights = flights_of(spark, [(month, month, 1, "1") for month in range(1, n_months + 1)])
+        n_jobs = count_jobs(spark, lambda: table.merge(flights))
+        assert len(Journal(spark, str(tmp_path / f"{n_months}/flights/commits")).names()) == n_months
+        assert table.read().count() == n_months
+        return n_jobs
+
+    assert jobs_for(12) == jobs_for(2)
+
+
+def test_assignments_of_repeated_spoiled_and_unnamed_flights(spark, tmp_path):
+    flights, table = flights_of(spark, ODD_FLIGHTS), AssignmentTable(spark, str(tmp_path), MODEL)
+    table.merge(flights.where("FALSE"))
+    assert table.read().collect() == table.quarantined().collect() == []
+    for delivery in (flights, flights.where("month(loaded_at) <= 2")):
+        table.merge(delivery)
+        current = table.read().orderBy("flight_id").collect()
+        assert current == [(None, datetime(2023, 3, 1), 0, 6), (1, datetime(2023, 3, 5), 0, 8)]
+        assert sorted(table.quarantined().select("flight_id", "cells").collect()) == [(1, [None]), (2, ["NA"])]
+
+
+def test_a_stop_between_months_leaves_the_table_of_the_months_before(spark, tmp_path, monkeypatch):
+    flights, save = flights_of(spark, ODD_FLIGHTS), Journal.save
+
+    def reopen():
+        return AssignmentTable(spark, str(tmp_path), MODEL)
+
+    def save_only_two(journal, name, entry):
+        return save(journal, name, entry) if len(journal.names()) < 2 else 1 / 0
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Journal, "save", save_only_two)
+        reopen().merge(flights)
+    assert dict(reopen().read().select("flight_id", "dist").collect()) == {None: 10, 2: 10}
+    reopen().merge(flights)
+    assert dict(reopen().read().select("flight_id", "dist").collect()) == {None: 6, 1: 8}
+
+
+def test_deliveries_upserted_in_turn_keep_their_order_and_are_folded_together(spark, tmp_path):
+    def upsert(rows):
+        table = KeyedTable(spark, str(tmp_path), "id int, value string", ["id"], fold_every=2)
+        changes = local_table(spark, rows, "turn int, id int, value string")
+        table.upsert_in_turn(changes, [f"turn = {turn}" for turn in range(4)])
+        return dict(table.read().collect()), len(table.unused_folders())
+
+    rows = [(3, 1, "last"), (0, 1, "first"), (1, 1, "second"), (1, 2, "old"), (4, 3, "in no delivery")]
+    assert upsert(rows) == ({1: "last", 2: "old"}, 0)
+    assert upsert([(0, 2, "new"), (0, 3, "old"), (2, 3, "new")]) == ({1: "last", 2: "new", 3: "new"}, 3)
