@@ -77,7 +77,7 @@ class TotalsHistory:
         scored = self._scorer.score(deliveries).selectExpr(
             "flight_id", "loaded_at", "cluster_id", "features", f"{LOAD_MONTH} AS month"
         )
-        return newest_per_key(scored, _ARRIVAL_KEY, ["loaded_at"], n_rows="count(*)", first_loaded_at="min(loaded_at)")
+        return newest_per_key(scored, _ARRIVAL_KEY, "loaded_at", n_rows="count(*)", first_loaded_at="min(loaded_at)")
 
     def _replaced(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals and ledger rows that a later version replaces, with that version's month as ``replaced_in``.

@@ -22,13 +22,15 @@ FEW_KEYS = 100_000
 _PART = "part"
 
 
-def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
+def newest_per_key(rows: DataFrame, keys: Sequence[str], order: str | Sequence[str], **totals: str) -> DataFrame:
     """One row per key: the last by ``order``. An aggregate, so a key's copies collapse before the shuffle.
 
-    ``totals`` adds columns, each an aggregate over all rows of the key.
+    ``order`` lists columns, in which nulls come first. A column without nulls may be given by its bare name, which
+    makes the shuffled rows smaller. ``totals`` adds columns, each an aggregate over all rows of the key.
     """
     values = [name for name in rows.columns if name not in keys]
-    newest = F.expr(f"max_by(struct({', '.join(values)}), struct({', '.join(order)})) AS newest")
+    rank = order if isinstance(order, str) else f"struct({', '.join(order)})"
+    newest = F.expr(f"max_by(struct({', '.join(values)}), {rank}) AS newest")
     restored = [name if name in keys else f"newest.{name}" for name in rows.columns]
     added = [F.expr(total).alias(name) for name, total in totals.items()]
     return rows.groupBy(*keys).agg(newest, *added).selectExpr(*restored, *totals)

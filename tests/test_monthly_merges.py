@@ -69,8 +69,10 @@ def test_cached_features_are_summed_without_another_shuffle(spark, tmp_path, mon
 
     monkeypatch.setattr(totals_history, "collect_bounded", explained)
     TotalsHistory(spark, str(tmp_path), MODEL).merge(flights_of(spark, ODD_FLIGHTS))
-    from_sums_to_cache = re.search(r"partial_sum.*?InMemoryTableScan[^\n]*", capsys.readouterr().out, re.DOTALL)[0]
+    plan = capsys.readouterr().out
+    from_sums_to_cache = re.search(r"partial_sum.*?InMemoryTableScan[^\n]*", plan, re.DOTALL)[0]
     assert "Exchange" not in from_sums_to_cache
+    assert re.search(r"partial_max_by\(struct\([^)]*\), loaded_at#", plan), "ranked without a second struct per row"
 
 
 def test_totals_of_repeated_spoiled_and_unnamed_flights(spark, tmp_path):
